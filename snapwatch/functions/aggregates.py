@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 def nulls_last(*names: str) -> Column:
     """A struct of the columns whose `min` is the first row by them, with nulls sorting last."""
-    return F.struct(*(part for n in names for part in (F.isnull(n).alias(f"no_{n}"), F.col(n))))
+    parts = (f"isnull({name}) AS no_{name}, {name}" for name in names)
+    return F.expr(f"struct({', '.join(parts)})")
 
 
 def first_filled(name: str, by: str, where: Column | None = None) -> Column:

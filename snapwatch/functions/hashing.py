@@ -1,13 +1,19 @@
 """Hashes that stand in for wide rows and for whole disclosures in shuffles."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from snapwatch.functions.text import quoted
 
-_LANES = ("high", "low")
+# Valid UTF-8 holds neither of these bytes, so no value can pass for a cell boundary or a null.
+_BOUNDARY = "string(X'FE')"
+_NULL = "string(X'FF')"
+
+# A hash is summed in six pieces of 21 bits. A bigint holds their sums over 2^42 rows.
+_PIECE_BITS = 21
+_PIECES = [(lane, i * _PIECE_BITS) for lane in ("high", "low") for i in range(3)]
 
 
 def canonical_text(columns: Sequence[str]) -> Column:
@@ -17,35 +23,45 @@ def canonical_text(columns: Sequence[str]) -> Column:
 
 
 def row_hash(columns: Sequence[str]) -> Column:
-    """A 128-bit hash of the columns, as a struct of two differently seeded 64-bit lanes.
+    """A 128-bit hash of the columns, as a struct of the 64-bit lanes `high` and `low`."""
+    return hash_of(map(quoted, columns))
+
 
-    `xxhash64` skips nulls, so each cell is preceded by its null flag. Without the flag a value
-    could move into an empty neighbouring column unnoticed.
+def hash_of(expressions: Iterable[str]) -> Column:
+    """`row_hash` over SQL expressions.
+
+    The cells are joined before they are hashed. That is several times faster than hashing them one
+    by one, and `xxhash64` would skip nulls, letting a value move to an empty neighbour unnoticed.
     """
-    cells = ", ".join(f"isnull({c}), {c}" for c in map(quoted, columns))
-    return F.struct(*(F.expr(f"xxhash64('{lane}', {cells})").alias(lane) for lane in _LANES))
+    cells = ", ".join(f"coalesce(string({cell}), {_NULL})" for cell in expressions)
+    text = f"concat_ws({_BOUNDARY}, {cells})"
+    return F.expr(f"struct(xxhash64(1, {text}) AS high, xxhash64(2, {text}) AS low)")
 
 
-def hash_sum(name: str, sign: Column | None = None) -> Column:
-    """Aggregate row hashes, or earlier sums of them, into a digest of the multiset of rows.
+def hash_sum(name: str, weight: str = "1") -> Column:
+    """Aggregate row hashes, each times the SQL `weight`, into a digest of their multiset.
 
     A sum ignores row order, sees every extra copy and combines map-side, so a disclosure of any
-    size costs two numbers. Rows where `sign` is false are subtracted.
+    size costs a few numbers.
     """
-    sums = []
-    for lane in _LANES:
-        value = F.col(name)[lane].cast("decimal(38,0)")
-        signed = value if sign is None else F.when(sign, value).otherwise(-value)
-        sums.append(F.sum(signed).alias(lane))
-    return F.struct(*sums)
+    pieces = (f"(shiftright({name}.{lane}, {at}) & {2**_PIECE_BITS - 1})" for lane, at in _PIECES)
+    return _digest(f"sum({piece} * {weight})" for piece in pieces)
+
+
+def merged_hash_sums(name: str) -> Column:
+    """Aggregate the `hash_sum`s of several sets of rows into that of them all."""
+    return _digest(f"sum({name}[{i}])" for i in range(len(_PIECES)))
 
 
 def cancels_out(name: str) -> Column:
     """Whether a signed `hash_sum` is zero, that is, both sides held the same rows."""
-    high, low = (F.col(name)[lane] for lane in _LANES)
-    return (high == 0) & (low == 0)
+    return F.expr(f"array_min({name}) = 0 AND array_max({name}) = 0")
 
 
 def digest_text(name: str) -> Column:
     """A `hash_sum` as 64 hex digits."""
-    return F.sha2(F.concat_ws(":", *(F.col(name)[lane].cast("string") for lane in _LANES)), 256)
+    return F.expr(f"sha2(array_join(cast({name} AS array<string>), ':'), 256)")
+
+
+def _digest(sums: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(sums)})")

@@ -17,9 +17,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(value: str) -> str:
+    """A string as it must be written inside a SQL expression."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def text_array(values: Iterable[str]) -> Column:
     """A constant array of strings, which keeps its type when it is empty."""
-    return F.lit(list(values)).cast("array<string>")
+    return F.expr(f"cast(array({', '.join(map(literal, values))}) AS array<string>)")
 
 
 def is_empty(name: str) -> Column:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from snapwatch.functions.dates import valid_date
-from snapwatch.functions.hashing import hash_sum, row_hash
+from snapwatch.functions.hashing import hash_sum
 from snapwatch.operators.running import earlier_rows
-from snapwatch.operators.series import SnapshotSeries, data_columns, date_literal, keyed
+from snapwatch.operators.series import SnapshotSeries, date_literal, hashed, keyed
 from snapwatch.operators.skew import lookup
 from snapwatch.operators.timeline import by_disclosure
 from snapwatch.schema import DISCLOSURE_KEY, schema_of
@@ -81,8 +81,7 @@ def _outcomes(series: SnapshotSeries) -> DataFrame:
     unchanged = F.struct(F.col("next_date").alias("snapshot_date"), "version")
     earlier = earlier_rows(DISCLOSURE_KEY, ["snapshot_no"])
     appearances = (
-        keyed(series.rows)
-        .withColumn("row_hash", row_hash(data_columns(series.rows)))
+        hashed(keyed(series.rows))
         .groupBy("snapshot_date", *DISCLOSURE_KEY)
         .agg(
             hash_sum("row_hash").alias("version"),

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from snapwatch.functions.aggregates import total
 from snapwatch.functions.dates import valid_date
 from snapwatch.functions.text import parse_field_list
-from snapwatch.operators.comparison import Comparison, one_sided
+from snapwatch.operators.comparison import Comparison
 from snapwatch.operators.edits import cell_edits, edit_kind
-from snapwatch.operators.events import ingredient_differences
+from snapwatch.operators.events import edit_summaries
 from snapwatch.operators.running import earlier_count, with_running
 from snapwatch.operators.series import SnapshotSeries, date_literal
 from snapwatch.operators.skew import lookup
@@ -92,21 +92,12 @@ def _past_events(history: DataFrame) -> DataFrame:
 
 
 def _edited_disclosures(comparison: Comparison) -> DataFrame:
-    return (
-        ingredient_differences(comparison)
-        .where(F.isnotnull("first_unmatched"))
-        .withColumn("field", F.explode_outer("edited"))
-        .groupBy(*comparison.disclosure_key)
-        .agg(
-            F.min("first_unmatched").alias("first"),
-            _field_set(F.collect_set("field"), F.bool_or(one_sided())).alias("fields"),
-        )
-        .select(
-            *comparison.disclosure_key,
-            "first.operator_name",
-            "fields",
-            F.datediff("snapshot_date", valid_date("first.job_end_date")).alias("days_after_job"),
-        )
+    job_ended = valid_date("first_unmatched.job_end_date")
+    return edit_summaries(comparison, comparison.disclosure_key).select(
+        *comparison.disclosure_key,
+        "first_unmatched.operator_name",
+        _field_set(F.col("edited"), F.col("has_unpaired")).alias("fields"),
+        F.datediff("snapshot_date", job_ended).alias("days_after_job"),
     )
 
 

@@ -5,13 +5,13 @@ A key may repeat, in which case each of its old rows corresponds to each of its
 never paired up for this: each field's values are counted per side, and the counts are multiplied.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapwatch.functions.aggregates import nulls_last, total
-from snapwatch.functions.text import quoted, text_array
-from snapwatch.operators.comparison import Comparison, one_sided, side
-from snapwatch.operators.events import ingredient_differences
+from snapwatch.functions.aggregates import nulls_last
+from snapwatch.functions.text import literal, quoted, text_array
+from snapwatch.operators.comparison import Comparison, one_sided
+from snapwatch.operators.events import differing_ingredients
 from snapwatch.operators.skew import lookup, repeat_rows, tiled_join
 from snapwatch.schema import HEADER_COLUMNS
 from snapwatch.session import checkpoint
@@ -19,146 +19,119 @@ from snapwatch.session import checkpoint
 
 def is_header() -> Column:
     """Whether `field` names a column that describes the whole disclosure."""
-    return F.col("field").isin(*HEADER_COLUMNS)
+    return F.array_contains(text_array(HEADER_COLUMNS), F.col("field"))
 
 
-def affected_wells(comparison: Comparison) -> DataFrame:
-    """The wells with a row that has no equal on the other side."""
-    return comparison.changed_rows().where(one_sided()).select(*comparison.well_key).distinct()
+def differing_cells(comparison: Comparison) -> DataFrame:
+    """One row per differing cell of the affected wells, with its old and new value."""
+    pairs = checkpoint(_value_pairs(comparison, _value_counts(comparison)))
+    return (
+        repeat_rows(pairs, "n_cells")
+        .select(*comparison.row_key, "field", "old_value", "new_value", "side")
+        .withColumn("is_header", is_header())
+    )
 
 
-def value_counts(comparison: Comparison) -> DataFrame:
-    """`n_old` and `n_new` for each `value` of each differing `field` of an ingredient key.
+def abridged_cells(comparison: Comparison) -> DataFrame:
+    """The distinct `differing_cells` with their number, `n_cells`, and header fields only once.
 
-    `side` says where the key is found. A key on one side only differs in every field.
+    A header field holds one value for its whole disclosure, so only its first cell by ingredient
+    key, old value and new value is kept. That cell lies among the two smallest values of each side,
+    which Spark picks out before the shuffle.
     """
-    key = comparison.row_key
-    differing = (
-        ingredient_differences(comparison)
-        .select(
-            *key,
-            side().alias("side"),
-            F.coalesce("edited", comparison.compared_fields()).alias("differing"),
-        )
-        .where(F.size("differing") > 0)
+    counts = checkpoint(_value_counts(comparison))
+    by_value = Window.partitionBy(*comparison.row_key, "field", "is_new").orderBy(
+        F.asc_nulls_last("value")
     )
-    differing = lookup(differing, affected_wells(comparison), comparison.well_key, "left_semi")
+    smallest = counts.where(is_header()).withColumn("rank", F.row_number().over(by_value))
+    shortlist = counts.where(~is_header()).union(smallest.where("rank <= 2").drop("rank"))
 
-    # Inside a struct, a null ingredient key joins like any other value.
-    ingredient = F.struct("ingredient_key")
-    rows = lookup(
-        comparison.changed_rows().withColumn("ingredient", ingredient),
-        differing.withColumn("ingredient", ingredient).drop("ingredient_key"),
-        [*comparison.disclosure_key, "ingredient"],
-        rescan=True,
-    )
-    cells = F.map_from_arrays(
-        text_array(comparison.fields), F.array(*map(quoted, comparison.fields))
-    )
+    cell = nulls_last("ingredient_key", "old_value", "new_value")
     return (
-        rows.select(*key, "side", "differing", "n_old", "n_new", F.explode(cells))
-        .where(F.array_contains("differing", F.col("key")))
-        .groupBy(*key, "side", F.col("key").alias("field"), "value")
-        .agg(F.sum("n_old").alias("n_old"), F.sum("n_new").alias("n_new"))
+        _value_pairs(comparison, shortlist)
+        .groupBy(*comparison.disclosure_key, "field", F.when(~is_header(), cell).alias("detail"))
+        .agg(F.min(cell).alias("cell"), F.max("n_cells").alias("n_cells"))
+        .selectExpr(
+            *comparison.disclosure_key,
+            "cell.ingredient_key",
+            "field",
+            "cell.old_value",
+            "cell.new_value",
+            "nvl2(detail, n_cells, 1) AS n_cells",
+        )
     )
 
 
-def value_pairs(comparison: Comparison, counts: DataFrame) -> DataFrame:
-    """Each distinct `old_value` and `new_value` in checkpointed `value_counts`, with `n_cells`.
-
-    Only distinct values of one differing cell are joined, and at most one match per value is
-    discarded, so the work is proportional to the result.
-    """
-    cell = [*comparison.row_key, "field"]
-    value = F.col("value")
-    unpaired = counts.where(F.col("side") != "both").select(
-        *cell,
-        F.when(F.col("n_old") > 0, value).alias("old_value"),
-        F.when(F.col("n_new") > 0, value).alias("new_value"),
-        "side",
-        (F.col("n_old") + F.col("n_new")).alias("n_cells"),
-    )
-    shared = counts.where(F.col("side") == "both").withColumn("cell", F.struct(*cell))
-    old = shared.where(F.col("n_old") > 0).select("cell", value.alias("old_value"), "n_old")
-    new = shared.where(F.col("n_new") > 0).select("cell", value.alias("new_value"), "n_new")
-    paired = (
-        tiled_join(old, new, ["cell"])
-        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
-        .select(
-            "cell.*",
-            "old_value",
-            "new_value",
-            F.lit("both").alias("side"),
-            (F.col("n_old") * F.col("n_new")).alias("n_cells"),
-        )
+def change_profile(comparison: Comparison) -> DataFrame:
+    """Per shared disclosure, a changed flag for each header field and a cell count for the rest."""
+    key = comparison.disclosure_key
+    cell = [*comparison.row_key, "side", "field"]
+    unequal_pairs = "sum(n_old) * sum(n_new) - sum(n_old * n_new)"
+    differing = (
+        _value_counts(comparison)
+        .groupBy(*cell, "value")
+        .agg(F.expr("sum(if(is_new, 0, n)) AS n_old"), F.expr("sum(if(is_new, n, 0)) AS n_new"))
+        .groupBy(*cell)
+        .agg(F.expr(f"if(side = 'both', {unequal_pairs}, sum(n_old + n_new)) AS n_cells"))
     )
-    return unpaired.unionByName(paired)
 
+    def summary(name: str) -> Column:
+        n_cells = f"sum(if(field = {literal(name)}, n_cells, 0))"
+        if name in HEADER_COLUMNS:
+            return F.expr(f"{n_cells} > 0 AS {quoted(name + '_changed')}")
+        return F.expr(f"{n_cells} AS {quoted(name + '_cells')}")
 
-def first_value_pairs(comparison: Comparison, counts: DataFrame) -> DataFrame:
-    """The first of the `value_pairs` of each disclosure and field, found without forming them all.
+    profiles = differing.groupBy(*key).agg(*map(summary, comparison.fields))
+    shared = comparison.disclosures().where(~one_sided()).select(*key)
+    return shared.join(profiles, key, "left").fillna(False).fillna(0)
 
-    Pairs are ordered by ingredient key, old value and new value, with nulls last.
-    """
-    cell = [*comparison.row_key, "field"]
-    old, new = (F.when(F.col(n) > 0, nulls_last("value")) for n in ("n_old", "n_new"))
-    values = counts.select(F.struct(*cell).alias("cell"), old.alias("old"), new.alias("new"))
-    least = values.groupBy("cell").agg(F.min("old").alias("old_1"), F.min("new").alias("new_1"))
-    runners_up = (
-        lookup(values, least, ["cell"], rescan=True)
-        .groupBy("cell", "old_1", "new_1")
-        .agg(
-            F.min(F.when(F.col("old") > F.col("old_1"), F.col("old"))).alias("old_2"),
-            F.min(F.when(F.col("new") > F.col("new_1"), F.col("new"))).alias("new_2"),
-        )
-    )
 
-    def pair(old_choice: str, new_choice: str) -> Column:
-        return F.struct(F.col(old_choice).alias("old"), F.col(new_choice).alias("new"))
+def _value_counts(comparison: Comparison) -> DataFrame:
+    """How often, `n`, each `value` of an ingredient key's differing `field`s is old or `is_new`.
 
-    # The least values of the two sides form the first pair unless they are the same value.
-    first = (
-        F.when(~F.col("old_1").eqNullSafe(F.col("new_1")), pair("old_1", "new_1"))
-        .when(F.isnotnull("new_2"), pair("old_1", "new_2"))
-        .otherwise(pair("old_2", "new_1"))
+    `side` says where the key is found. A key on one side only differs in every field.
+    """
+    # Inside a struct, a null ingredient key joins like any other value.
+    ingredient = F.expr("struct(ingredient_key) AS ingredient")
+    differing = differing_ingredients(comparison).select(
+        *comparison.disclosure_key,
+        ingredient,
+        "side",
+        F.coalesce("edited", comparison.compared_fields()).alias("differing"),
+    )
+    rows = lookup(
+        comparison.changed_rows().select("*", ingredient),
+        comparison.affected_wells.join(differing, "left_semi"),
+        [*comparison.disclosure_key, "ingredient"],
+        rescan=True,
     )
+    position = F.array_position(text_array(comparison.fields), F.col("field")).cast("int")
     return (
-        runners_up.select("cell.*", first.alias("pair"))
-        .groupBy(*comparison.disclosure_key, "field")
-        .agg(F.min(nulls_last("ingredient_key", "pair")).alias("first"))
-        .select(
-            *comparison.disclosure_key,
-            "first.ingredient_key",
-            "field",
-            F.col("first.pair.old.value").alias("old_value"),
-            F.col("first.pair.new.value").alias("new_value"),
-        )
+        rows.withColumn("field", F.explode("differing"))
+        .withColumn("value", F.element_at("cells", position))
+        .selectExpr("*", "explode(map(false, n_old, true, n_new)) AS (is_new, n)")
+        .where("n > 0")
+        .groupBy(*comparison.row_key, "side", "field", "is_new", "value")
+        .agg(F.expr("sum(n) AS n"))
     )
 
 
-def differing_cells(comparison: Comparison) -> DataFrame:
-    """One row per differing cell, with its old and new value."""
-    pairs = value_pairs(comparison, checkpoint(value_counts(comparison)))
-    return repeat_rows(pairs, "n_cells").withColumn("is_header", is_header())
-
+def _value_pairs(comparison: Comparison, counts: DataFrame) -> DataFrame:
+    """Each distinct `old_value` and `new_value` among `_value_counts`, with its `n_cells`.
 
-def change_profile(comparison: Comparison) -> DataFrame:
-    """Per shared disclosure, a changed flag for each header field and a cell count for the rest."""
-    key = comparison.disclosure_key
-    n_old, n_new = F.sum("n_old"), F.sum("n_new")
-    n_equal_pairs = F.sum(F.col("n_old") * F.col("n_new"))
-    n_cells = F.when(F.col("side") == "both", n_old * n_new - n_equal_pairs)
-    differing = (
-        value_counts(comparison)
-        .groupBy(*comparison.row_key, "side", "field")
-        .agg(F.coalesce(n_cells, n_old + n_new).alias("n_cells"))
+    Only the distinct values of one differing cell are joined, and at most one match per value is
+    discarded, so the work is proportional to the result.
+    """
+    counts = checkpoint(counts)
+    cell = [*comparison.row_key, "field", "side"]
+    unpaired = counts.where("side <> 'both'").selectExpr(
+        *cell, "if(is_new, NULL, value) old_value", "if(is_new, value, NULL) new_value", "n n_cells"
     )
-    headers = [name for name in comparison.fields if name in HEADER_COLUMNS]
-    details = [name for name in comparison.fields if name not in HEADER_COLUMNS]
-    field = F.col("field")
-    profiles = differing.groupBy(*key).agg(
-        *(F.bool_or(field == name).alias(f"{name}_changed") for name in headers),
-        *(total("n_cells", where=field == name).alias(f"{name}_cells") for name in details),
+    shared = counts.where("side = 'both'").withColumn("cell", F.struct(*cell))
+    old = shared.where("NOT is_new").selectExpr("cell", "value AS old_value", "n AS n_old")
+    new = shared.where("is_new").selectExpr("cell", "value AS new_value", "n AS n_new")
+    return unpaired.union(
+        tiled_join(old, new, ["cell"])
+        .where("old_value IS DISTINCT FROM new_value")
+        .selectExpr("cell.*", "old_value", "new_value", "n_old * n_new")
     )
-    shared = comparison.disclosures().where(~one_sided()).select(*key)
-    return shared.join(profiles, key, "left").fillna(False).fillna(0)

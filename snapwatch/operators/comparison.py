@@ -12,40 +12,41 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapwatch.functions.hashing import cancels_out, hash_sum, row_hash
-from snapwatch.functions.text import quoted, text_array
-from snapwatch.operators.series import SnapshotSeries, data_columns, date_literal, keyed
-from snapwatch.operators.skew import lookup
-from snapwatch.schema import DELIVERY_KEY, DISCLOSURE_KEY, ROW_KEY
+from snapwatch.functions.aggregates import nulls_last
+from snapwatch.functions.hashing import cancels_out, hash_of, hash_sum, row_hash
+from snapwatch.functions.text import literal, quoted, text_array
+from snapwatch.operators.series import SnapshotSeries, data_columns, date_literal, hashed, keyed
+from snapwatch.operators.skew import LookupTable, lookup
+from snapwatch.schema import CARRIED_COLUMNS, DELIVERY_KEY, DISCLOSURE_KEY, ROW_KEY
 from snapwatch.session import checkpoint
 
 
 def side_counts() -> tuple[Column, Column]:
     """The aggregates `n_old` and `n_new` over the rows of a comparison."""
-    is_new = F.col("is_new")
-    return F.count_if(~is_new).alias("n_old"), F.count_if(is_new).alias("n_new")
+    return F.expr("count_if(NOT is_new) AS n_old"), F.expr("count_if(is_new) AS n_new")
+
+
+def balance() -> Column:
+    """The aggregate `balance`: the hashes of the new rows minus those of the old ones."""
+    return hash_sum("row_hash", weight="if(is_new, 1, -1)").alias("balance")
 
 
 def side() -> Column:
     """Where something with `n_old` and `n_new` is found: `left_only` is old, `right_only` new."""
-    return (
-        F.when(F.col("n_new") == 0, "left_only")
-        .when(F.col("n_old") == 0, "right_only")
-        .otherwise("both")
-    )
+    return F.expr("CASE 0 WHEN n_new THEN 'left_only' WHEN n_old THEN 'right_only' ELSE 'both' END")
 
 
 def one_sided() -> Column:
     """Whether something with `n_old` and `n_new` is missing from one side."""
-    return (F.col("n_old") == 0) | (F.col("n_new") == 0)
+    return F.expr("n_old = 0 OR n_new = 0")
 
 
 def status() -> Column:
-    """What became of a disclosure with `n_old`, `n_new` and the signed hash sum `balance`."""
+    """What became of a disclosure with `n_old`, `n_new` and `balance`."""
     return (
-        F.when(F.col("n_new") == 0, "removed")
-        .when(F.col("n_old") == 0, "added")
-        .when((F.col("n_old") == F.col("n_new")) & cancels_out("balance"), "unchanged")
+        F.when(F.expr("n_new = 0"), "removed")
+        .when(F.expr("n_old = 0"), "added")
+        .when(cancels_out("balance"), "unchanged")
         .otherwise("changed")
     )
 
@@ -54,9 +55,9 @@ def status() -> Column:
 class Comparison:
     """One or many pairs of an old and a new snapshot, all compared in the same Spark jobs.
 
-    `rows` holds both sides, marked by `is_new`. `columns` are compared; null equals only null.
-    `scope` names the columns that tell pairs apart, and results carry them along. `label` is the
-    expression over them that events get as their `new_date`.
+    `rows` holds both sides, marked by `is_new`. `columns` are compared, with null equal only to
+    null, and `row_hash` is their hash. `scope` names the columns that tell pairs apart; results
+    carry them along. `label` is the expression over them that events get as their `new_date`.
     """
 
     rows: DataFrame
@@ -67,32 +68,31 @@ class Comparison:
     @classmethod
     def between(cls, old: DataFrame, new: DataFrame, label: str | None = None) -> "Comparison":
         """Two snapshots, compared on the data columns that both have."""
-        shared = [quoted(name) for name in new.columns if name in old.columns]
-        rows = old.selectExpr(*shared, "false AS is_new").union(new.selectExpr(*shared, "true"))
         columns = tuple(name for name in data_columns(new) if name in old.columns)
-        return cls(rows, columns, F.lit(label).cast("string"))
+        rows = old.withColumn("is_new", F.lit(False)).unionByName(
+            new.withColumn("is_new", F.lit(True)), allowMissingColumns=True
+        )
+        absent = {*CARRIED_COLUMNS, "raw_filename"} - set(rows.columns)
+        added = {**dict.fromkeys(absent, F.lit(None).cast("string")), "row_hash": row_hash(columns)}
+        return cls(rows.withColumns(added), columns, F.lit(label).cast("string"))
 
     @classmethod
     def latest(cls, series: SnapshotSeries) -> "Comparison":
         """The two latest snapshots of a series, labelled with the later date."""
         new_date = date_literal(series.latest)
         pair = series.only(series.dates[-2:]).rows
-        rows = pair.withColumn("is_new", F.col("snapshot_date") == new_date)
+        rows = hashed(pair).withColumn("is_new", F.col("snapshot_date") == new_date)
         return cls(rows, data_columns(pair), new_date.cast("string"))
 
     @classmethod
     def consecutive(cls, series: SnapshotSeries) -> "Comparison":
         """Every two consecutive snapshots from one scan. The scope is the later `snapshot_date`."""
-        as_new = F.struct(
-            F.when(F.isnotnull("previous_date"), F.col("snapshot_date")).alias("later_date"),
-            F.lit(True).alias("is_new"),
-        )
-        as_old = F.struct(F.col("next_date").alias("later_date"), F.lit(False).alias("is_new"))
+        roles = F.expr("map(true, nvl2(previous_date, snapshot_date, NULL), false, next_date)")
         rows = (
-            series.with_calendar(series.rows)
-            .select("*", F.inline(F.array(as_new, as_old)))
-            .where(F.isnotnull("later_date"))
-            .drop(*series.calendar().columns)
+            series.with_calendar(hashed(series.rows))
+            .select("*", F.explode(roles).alias("is_new", "later_date"))
+            .where("later_date IS NOT NULL")
+            .drop("snapshot_date", "snapshot_no", "previous_date", "next_date")
             .withColumnRenamed("later_date", "snapshot_date")
         )
         label = F.col("snapshot_date").cast("string")
@@ -108,21 +108,13 @@ class Comparison:
         """
         columns = data_columns(records)
         scope = (*DELIVERY_KEY, "uncompared")
-        dates = F.create_map(F.lit(False), "previous_date", F.lit(True), "arrival_date")
+        roles = F.expr("map(false, previous_date, true, arrival_date)")
         sides = cls.delivery_scopes(pairs, columns).select(
-            *scope, F.explode(dates).alias("is_new", "delivered_on")
-        )
-        paired = lookup(
-            records.withColumnRenamed("arrival_date", "delivered_on"),
-            sides,
-            ["feed", "delivered_on"],
-            rescan=True,
-        )
-        masked = (
-            F.when(~F.array_contains("uncompared", name), F.col(quoted(name))).alias(name)
-            for name in columns
+            *scope, F.explode(roles).alias("is_new", "delivered_on")
         )
-        rows = paired.select(*scope, "is_new", "raw_filename", *masked)
+        delivered = records.withColumnRenamed("arrival_date", "delivered_on")
+        rows = lookup(delivered, sides, ["feed", "delivered_on"], rescan=True)
+        rows = rows.withColumn("row_hash", hash_of(_compared_cells(columns, scope)))
         return cls(rows, columns, F.col("arrival_date").cast("string"), scope)
 
     @staticmethod
@@ -160,29 +152,54 @@ class Comparison:
         `content` names columns, a digest of just those is added as `content`. Catalyst drops the
         hashing, and the columns it would read, when neither is used.
         """
-        rows = keyed(self.rows).withColumn("row_hash", row_hash(self.columns))
+        rows = keyed(self.rows)
         if content:
-            rows = rows.withColumn("content_hash", row_hash(content))
+            rows = rows.withColumn("content_hash", hash_of(_compared_cells(content, self.scope)))
             facts = (*facts, hash_sum("content_hash").alias("content"))
         return (
             rows.groupBy(*self.disclosure_key)
-            .agg(*side_counts(), hash_sum("row_hash", F.col("is_new")).alias("balance"), *facts)
+            .agg(*side_counts(), balance(), *facts)
             .withColumn("status", status())
             .drop("balance")
         )
 
     @cached_property
     def touched_rows(self) -> DataFrame:
-        """Distinct rows of removed and changed disclosures, with `status`, `n_old` and `n_new`."""
+        """The distinct rows of removed and changed disclosures, computed once.
+
+        Each has its row key, its disclosure's `status`, its `fields` as the array `cells`, its
+        copies `n_old` and `n_new`, and the columns that events carry.
+        """
         touched = (
             self.disclosures()
-            .where(F.col("status").isin("removed", "changed"))
+            .where("status IN ('removed', 'changed')")
             .select(*self.disclosure_key, "status")
         )
-        rows = lookup(keyed(self.rows), touched, self.disclosure_key, rescan=True)
-        distinct = rows.groupBy(*self.scope, "status", *map(quoted, self.columns))
-        return checkpoint(distinct.agg(*side_counts()))
+        cells = F.expr(f"array({', '.join(_compared_cells(self.fields, self.scope))}) AS cells")
+        return checkpoint(
+            lookup(keyed(self.rows), touched, self.disclosure_key, rescan=True)
+            .groupBy(*self.row_key, "status", cells)
+            .agg(*side_counts(), F.min(nulls_last(*CARRIED_COLUMNS)).alias("carried"))
+            .selectExpr("* EXCEPT (carried)", *(f"carried.{name}" for name in CARRIED_COLUMNS))
+        )
 
     def changed_rows(self) -> DataFrame:
         """The part of `touched_rows` that belongs to disclosures found on both sides."""
-        return self.touched_rows.where(F.col("status") == "changed")
+        return self.touched_rows.where("status = 'changed'")
+
+    def unmatched_rows(self) -> DataFrame:
+        """The `changed_rows` that have no equal on the other side."""
+        return self.changed_rows().where(one_sided())
+
+    @cached_property
+    def affected_wells(self) -> LookupTable:
+        """The wells that have unmatched rows, computed once."""
+        return LookupTable(self.unmatched_rows().select(*self.well_key).distinct(), self.well_key)
+
+
+def _compared_cells(columns: Sequence[str], scope: Sequence[str]) -> list[str]:
+    """SQL for the columns as text. Those that a row's pair does not compare read as null."""
+    cells = {name: f"string({quoted(name)})" for name in columns}
+    if "uncompared" not in scope:
+        return list(cells.values())
+    return [f"if(array_contains(uncompared, {literal(n)}), NULL, {c})" for n, c in cells.items()]

@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapwatch.functions.text import canonical_decimal, is_empty, quoted, text_array
+from snapwatch.functions.text import canonical_decimal, is_empty, text_array
 from snapwatch.operators.comparison import Comparison
 from snapwatch.operators.skew import lookup
 from snapwatch.schema import DISCLOSURE_KEY
@@ -17,18 +17,16 @@ def cell_edits(comparison: Comparison) -> DataFrame:
     Only ingredient keys with exactly one distinct row on each side count, since for them there is
     no doubt which value became which.
     """
-    cells = F.array(*map(quoted, comparison.fields))
-    in_old, in_new = F.col("n_old") > 0, F.col("n_new") > 0
     return (
         comparison.changed_rows()
         .where(F.isnotnull("ingredient_key"))
         .groupBy(*comparison.row_key)
         .agg(
-            ((F.count_if(in_old) == 1) & (F.count_if(in_new) == 1)).alias("unambiguous"),
-            F.max(F.when(in_old, cells)).alias("old_value"),
-            F.max(F.when(in_new, cells)).alias("new_value"),
+            F.expr("count_if(n_old > 0) = 1 AND count_if(n_new > 0) = 1 AS unambiguous"),
+            F.expr("max(if(n_old > 0, cells, NULL)) AS old_value"),
+            F.expr("max(if(n_new > 0, cells, NULL)) AS new_value"),
         )
-        .where("unambiguous")
+        .where("unambiguous AND old_value <> new_value")
         .withColumn("field", text_array(comparison.fields))
         .select(*comparison.row_key, F.inline(F.arrays_zip("field", "old_value", "new_value")))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))

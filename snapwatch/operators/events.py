@@ -1,13 +1,15 @@
 """Change events: one for each removed disclosure and one for each well with edited disclosures."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapwatch.functions.aggregates import first_filled, nulls_last
-from snapwatch.functions.text import format_field_list, quoted
-from snapwatch.operators.comparison import Comparison, one_sided
+from snapwatch.functions.text import format_field_list, literal
+from snapwatch.operators.comparison import Comparison, side
 from snapwatch.operators.rows import disclosure_presence
-from snapwatch.schema import EDIT, REMOVAL
+from snapwatch.schema import CARRIED_COLUMNS, EDIT, REMOVAL
 
 
 def change_events(comparison: Comparison) -> DataFrame:
@@ -17,22 +19,19 @@ def change_events(comparison: Comparison) -> DataFrame:
     row, so it always points at a disclosure that did change.
     """
     removed = (
-        comparison.touched_rows.where(F.col("status") == "removed")
+        comparison.touched_rows.where("status = 'removed'")
         .groupBy(*comparison.disclosure_key)
-        .agg(
-            first_filled("operator_name", by="ingredient_key").alias("operator_name"),
-            first_filled("job_end_date", by="ingredient_key").alias("job_end_date"),
-        )
+        .agg(*(first_filled(name, by="ingredient_key").alias(name) for name in CARRIED_COLUMNS))
     )
-    edited = _edited_wells(comparison).select("*", "first_unmatched.*")
+    edited = edit_summaries(comparison, comparison.well_key).select("*", "first_unmatched.*")
     return _as_events(comparison, removed, REMOVAL, F.lit("")).unionByName(
-        _as_events(comparison, edited, EDIT, F.col("fields_changed"))
+        _as_events(comparison, edited, EDIT, _fields_changed(comparison))
     )
 
 
 def removal_events(comparison: Comparison) -> DataFrame:
     """The removals alone. This reads five columns once and hashes nothing."""
-    removed = disclosure_presence(comparison).where(F.col("side") == "left_only")
+    removed = disclosure_presence(comparison).where("side = 'left_only'")
     return _as_events(comparison, removed, REMOVAL, F.lit(""))
 
 
@@ -42,57 +41,65 @@ def changed_fields(comparison: Comparison) -> DataFrame:
     `fields_edited` names those that differ between rows with the same ingredient key. An added or
     deleted ingredient changes every field; `fields_changed` includes that effect.
     """
-    wells = _edited_wells(comparison)
-    return wells.select(*comparison.well_key, "fields_changed", "fields_edited")
+    return edit_summaries(comparison, comparison.well_key).select(
+        *comparison.well_key,
+        _fields_changed(comparison).alias("fields_changed"),
+        format_field_list(F.col("edited")).alias("fields_edited"),
+    )
 
 
-def ingredient_differences(comparison: Comparison) -> DataFrame:
-    """One row per ingredient key of the changed disclosures.
+def differing_ingredients(comparison: Comparison) -> DataFrame:
+    """The ingredient keys of changed disclosures that are on one `side` only or were `edited`.
 
-    `n_old` and `n_new` count its rows. `edited` lists the fields in which some old row differs
-    from some new row. When both sides have rows, that is so exactly if the field's values are not
-    all the same, which needs no pairing of rows however often the key repeats. `first_unmatched`
-    is its first row that the other side lacks, if any.
+    `edited` lists the fields in which some old row differs from some new row, and is null for a
+    one-sided key. When both sides have rows, such a pair exists exactly if the field's values are
+    not all the same, which needs no pairing of rows however often the key repeats.
     """
-    hashes = {name: F.expr(f"xxhash64({quoted(name)})") for name in comparison.fields}
-    varying = F.array(*(F.when(F.min(h) != F.max(h), name) for name, h in hashes.items()))
-    row_order = nulls_last("upload_key", "is_new", "ingredient_key", "operator_name", "job_end_date")
+    varying = ", ".join(
+        f"if(min(xxhash64(cells[{i}])) < max(xxhash64(cells[{i}])), {literal(name)}, NULL)"
+        for i, name in enumerate(comparison.fields)
+    )
     return (
         comparison.changed_rows()
-        .withColumn("is_new", F.col("n_old") == 0)
         .groupBy(*comparison.row_key)
-        .agg(
-            F.min(F.when(one_sided(), row_order)).alias("first_unmatched"),
-            F.array_compact(varying).alias("varying"),
-            F.sum("n_old").alias("n_old"),
-            F.sum("n_new").alias("n_new"),
-        )
-        .withColumn("edited", F.when(~one_sided(), F.col("varying")))
-        .drop("varying")
+        .agg(*map(F.expr, ("sum(n_old) n_old", "sum(n_new) n_new", f"array({varying}) varying")))
+        .withColumn("side", side())
+        .selectExpr(*comparison.row_key, "side", "if(side = 'both', array_compact(varying), NULL) edited")
+        .where("edited IS DISTINCT FROM array()")
     )
 
 
-def _edited_wells(comparison: Comparison) -> DataFrame:
-    all_fields = F.when(F.col("has_unpaired"), comparison.compared_fields())
+def edit_summaries(comparison: Comparison, key: Sequence[str]) -> DataFrame:
+    """Per well or disclosure with an unmatched row: what was edited, and the first such row.
+
+    `edited` is the array of edited fields, and `has_unpaired` says whether an ingredient was added
+    or deleted. `first_unmatched` goes by upload, old before new, ingredient and carried columns.
+    """
+    row_order = nulls_last("upload_key", "is_new", "ingredient_key", *CARRIED_COLUMNS)
+    unmatched = (
+        comparison.unmatched_rows()
+        .withColumn("is_new", F.expr("n_old = 0"))
+        .select(*key, row_order.alias("row_order"))
+    )
     return (
-        ingredient_differences(comparison)
-        .withColumn("field", F.explode_outer("edited"))
-        .groupBy(*comparison.well_key)
+        differing_ingredients(comparison)
+        .select(*key, "side", F.explode_outer("edited").alias("field"))
+        .unionByName(unmatched, allowMissingColumns=True)
+        .groupBy(*key)
         .agg(
-            F.min("first_unmatched").alias("first_unmatched"),
-            F.collect_set("field").alias("edited"),
-            F.bool_or(one_sided()).alias("has_unpaired"),
-        )
-        .where(F.isnotnull("first_unmatched"))
-        .select(
-            *comparison.well_key,
-            "first_unmatched",
-            format_field_list(F.coalesce(all_fields, "edited")).alias("fields_changed"),
-            format_field_list(F.col("edited")).alias("fields_edited"),
+            F.expr("min(row_order) AS first_unmatched"),
+            F.expr("collect_set(field) AS edited"),
+            F.expr("bool_or(side <> 'both') AS has_unpaired"),
         )
+        .where("first_unmatched IS NOT NULL")
     )
 
 
+def _fields_changed(comparison: Comparison) -> Column:
+    all_fields = F.when(F.col("has_unpaired"), comparison.compared_fields())
+    return format_field_list(F.coalesce(all_fields, "edited"))
+
+
 def _as_events(comparison: Comparison, found: DataFrame, kind: str, fields: Column) -> DataFrame:
     return found.select(
         *comparison.disclosure_key,

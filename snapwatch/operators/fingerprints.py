@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapwatch.functions.hashing import canonical_text, digest_text, hash_sum, row_hash
+from snapwatch.functions.hashing import canonical_text, digest_text, hash_sum
 from snapwatch.operators.running import earlier_count, with_running
-from snapwatch.operators.series import data_columns, keyed
+from snapwatch.operators.series import data_columns, hashed, keyed
 from snapwatch.schema import DISCLOSURE_KEY, ROW_KEY
 
 
@@ -25,8 +25,7 @@ def normalized_rows(snapshot: DataFrame) -> DataFrame:
 def versions(snapshots: DataFrame) -> DataFrame:
     """One row per date and disclosure with `n_rows` and `version`, a digest of its row multiset."""
     return (
-        keyed(snapshots)
-        .withColumn("row_hash", row_hash(data_columns(snapshots)))
+        hashed(keyed(snapshots))
         .groupBy("snapshot_date", *DISCLOSURE_KEY)
         .agg(F.count("*").alias("n_rows"), hash_sum("row_hash").alias("version"))
     )

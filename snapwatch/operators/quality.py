@@ -9,7 +9,7 @@ from snapwatch.functions.aggregates import nulls_last, total
 from snapwatch.functions.hashing import row_hash
 from snapwatch.functions.text import quoted
 from snapwatch.operators.comparison import Comparison
-from snapwatch.operators.series import data_columns, keyed
+from snapwatch.operators.series import data_columns, hashed, keyed
 from snapwatch.operators.skew import lookup
 from snapwatch.schema import DISCLOSURE_KEY, HEADER_COLUMNS, ROW_KEY
 
@@ -31,7 +31,8 @@ def key_checks(snapshots: DataFrame) -> DataFrame:
     counts = ("n_rows", "n_keyless", "n_null_row_keys", "n_extra_copies", "n_ambiguous_keys")
     ambiguous = ~is_keyless() & F.isnotnull("ingredient_key") & (F.col("n_variants") > 1)
     return (
-        snapshots.groupBy("snapshot_date", *ROW_KEY, row_hash(data_columns(snapshots)))
+        hashed(snapshots)
+        .groupBy("snapshot_date", *ROW_KEY, "row_hash")
         .agg(F.count("*").alias("n"))
         .groupBy("snapshot_date", *ROW_KEY)
         .agg(F.sum("n").alias("n"), F.count("*").alias("n_variants"))

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapwatch.functions.text import text_array
-from snapwatch.operators import cells
+from snapwatch.operators.cells import abridged_cells, is_header
 from snapwatch.operators.comparison import Comparison
 from snapwatch.operators.rows import drifting_files, well_row_counts
-from snapwatch.session import checkpoint
 
 # Within one audit, lines sort by these columns with nulls first, which puts each banner above
 # what it announces.
@@ -17,18 +16,24 @@ LINE_ORDER = ("part", "api_number", "upload_key", "rank", "line")
 
 _OPENING, _FILES, _HEADINGS, _WELLS = range(4)
 _ROW_COUNTS = {"shared": "rows in both", "old_only": "old rows only", "new_only": "new rows only"}
+_HEADING_LINES = (
+    "\n## New disclosures",
+    "These are not silent changes. The ledger lists them.",
+    "\n## Dropped disclosures",
+    "The events file lists them.",
+    "\n## Changed disclosures",
+)
 
 
 def report_items(comparison: Comparison) -> DataFrame:
     """What the report says, one row per distinct item, with its `line` and its `n_copies`.
 
     `section` is `file` for a source file whose row count drifted, `counts` for the three row counts
-    of an edited well, and `pair` for an old and a new value. A header field holds one value for its
-    whole disclosure, so only its first pair is shown; a detail field shows every pair.
+    of an edited well, and `pair` for an old and a new value. A header field shows only its first
+    pair in a disclosure; a detail field shows every pair.
     """
-    return _stack(_file_items(comparison), _count_items(comparison), _pair_items(comparison)).fillna(
-        {"n_copies": 1}
-    )
+    items = _stack(_file_items(comparison), _count_items(comparison), _pair_items(comparison))
+    return items.fillna({"n_copies": 1})
 
 
 def report_lines(
@@ -38,50 +43,32 @@ def report_lines(
 
     `audits` has one row per pair of snapshots: its scope columns, `old_name` and `new_name`.
     """
-    scope = comparison.scope
     opening = F.array(
         F.lit(f"Audit report, created {created_at}"),
-        F.concat(F.lit("Old input: "), "old_name"),
-        F.concat(F.lit("New input: "), "new_name"),
-        F.lit(_heading("Source files whose row count changed")),
-    )
-    headings = text_array(
-        [
-            _heading("New disclosures"),
-            "These are not silent changes. The ledger lists them.",
-            _heading("Dropped disclosures"),
-            "The events file lists them.",
-            _heading("Changed disclosures"),
-        ]
+        F.format_string("Old input: %s", "old_name"),
+        F.format_string("New input: %s", "new_name"),
+        F.lit("\n## Source files whose row count changed"),
     )
-    frame = (
-        audits.select(*scope, F.lit(part).alias("part"), F.posexplode(lines).alias("rank", "line"))
-        for part, lines in ((_OPENING, opening), (_HEADINGS, headings))
+    parts = F.create_map(F.lit(_OPENING), opening, F.lit(_HEADINGS), text_array(_HEADING_LINES))
+    frame = audits.select(*comparison.scope, F.explode(parts).alias("part", "lines")).selectExpr(
+        *comparison.scope, "part", "posexplode(lines) AS (rank, line)"
     )
 
-    def banners(section: str, key: list[str], template: str) -> DataFrame:
-        owners = items.where(F.col("section") == section).select(*key).distinct()
-        return owners.withColumns({"part": F.lit(_WELLS), "line": F.format_string(template, key[-1])})
-
-    is_file = F.col("section") == "file"
-    field_order = text_array([*_ROW_COUNTS, *comparison.columns])
-    repeats = F.when(F.col("n_copies") > 1, F.format_string("(%d times)", "n_copies"))
-    body = items.select(
-        *comparison.disclosure_key,
-        F.when(is_file, _FILES).otherwise(_WELLS).alias("part"),
-        F.when(~is_file, F.array_position(field_order, F.col("field"))).alias("rank"),
-        F.concat_ws(" ", "line", repeats).alias("line"),
+    # A well's counts have no upload key, so they give its banner and its pairs give the others.
+    banner = r"nvl2(upload_key, '  Disclosure ' || upload_key, '\n#### Well ' || api_number)"
+    banners = (
+        items.where("section <> 'file'")
+        .selectExpr(*comparison.disclosure_key, f"{_WELLS} AS part", f"{banner} AS line")
+        .distinct()
     )
-    return _stack(
-        *frame,
-        banners("counts", comparison.well_key, "\n#### Well %s"),
-        banners("pair", comparison.disclosure_key, "  Disclosure %s"),
-        body,
+    field_order = F.array_position(text_array([*_ROW_COUNTS, *comparison.columns]), F.col("field"))
+    body = items.withColumn("field_order", field_order).selectExpr(
+        *comparison.disclosure_key,
+        f"if(section = 'file', {_FILES}, {_WELLS}) AS part",
+        "if(section = 'file', 0, field_order) AS rank",
+        "if(n_copies > 1, format_string('%s (%d times)', line, n_copies), line) AS line",
     )
-
-
-def _heading(title: str) -> str:
-    return f"\n## {title}"
+    return _stack(frame, banners, body)
 
 
 def _stack(*parts: DataFrame) -> DataFrame:
@@ -89,54 +76,40 @@ def _stack(*parts: DataFrame) -> DataFrame:
 
 
 def _shown(name: str) -> Column:
-    """A value on one line, in quotes so that blanks and outer spaces can be seen."""
-    text = F.col(name)
-    for character, escape in (("\r", r"\r"), ("\n", r"\n")):
-        text = F.replace(text, F.lit(character), F.lit(escape))
-    return F.coalesce(F.concat(F.lit('"'), text, F.lit('"')), F.lit("(none)"))
+    """A value in quotes, so that blanks and outer spaces can be seen."""
+    return F.expr(f"""coalesce('"' || {name} || '"', '(none)')""")
 
 
 def _file_items(comparison: Comparison) -> DataFrame:
-    n_old, n_new = F.col("n_old").cast("string"), F.col("n_new").cast("string")
-    before = F.coalesce(n_old, F.lit("(new file)"))
-    return drifting_files(comparison).select(
+    before = "coalesce(string(n_old), '(new file)')"
+    return drifting_files(comparison).selectExpr(
         *comparison.scope,
-        F.lit("file").alias("section"),
-        F.col("raw_filename").alias("field"),
-        n_old.alias("old_value"),
-        n_new.alias("new_value"),
-        F.format_string("%s\t%s -> %s rows", "raw_filename", before, n_new).alias("line"),
+        "'file' AS section",
+        "raw_filename AS field",
+        "string(n_old) AS old_value",
+        "string(n_new) AS new_value",
+        rf"format_string('%s\t%s -> %d rows', raw_filename, {before}, n_new) AS line",
     )
 
 
 def _count_items(comparison: Comparison) -> DataFrame:
-    items = (
-        F.struct(
-            F.lit(field).alias("field"),
-            F.col(f"n_{field}").cast("string").alias("new_value"),
-            F.format_string(f"  {wording}: %d", f"n_{field}").alias("line"),
-        )
+    items = ", ".join(
+        f"'{field}', string(n_{field}), '  {wording}: ' || n_{field}"
         for field, wording in _ROW_COUNTS.items()
     )
-    return well_row_counts(comparison, cells.affected_wells(comparison)).select(
-        *comparison.well_key, F.lit("counts").alias("section"), F.inline(F.array(*items))
+    return well_row_counts(comparison, comparison.affected_wells).selectExpr(
+        *comparison.well_key,
+        "'counts' AS section",
+        f"stack({len(_ROW_COUNTS)}, {items}) AS (field, new_value, line)",
     )
 
 
 def _pair_items(comparison: Comparison) -> DataFrame:
-    counts = checkpoint(cells.value_counts(comparison))
-    pairs = _stack(
-        cells.value_pairs(comparison, counts.where(~cells.is_header())),
-        cells.first_value_pairs(comparison, counts.where(cells.is_header())),
-    )
-    where = F.when(~cells.is_header(), F.concat(F.lit(" of ingredient "), _shown("ingredient_key")))
-    change = F.concat(F.lit(": "), _shown("old_value"), F.lit(" -> "), _shown("new_value"))
-    return pairs.select(
-        *comparison.disclosure_key,
-        F.lit("pair").alias("section"),
-        "field",
-        "old_value",
-        "new_value",
-        F.concat_ws("", F.lit("    "), "field", where, change).alias("line"),
-        F.col("n_cells").alias("n_copies"),
+    of_ingredient = F.format_string(" of ingredient %s", _shown("ingredient_key"))
+    owner = F.when(is_header(), "").otherwise(of_ingredient)
+    values = _shown("old_value"), _shown("new_value")
+    return (
+        abridged_cells(comparison)
+        .withColumn("line", F.format_string("    %s%s: %s -> %s", "field", owner, *values))
+        .selectExpr("* EXCEPT (ingredient_key, n_cells)", "n_cells n_copies", "'pair' AS section")
     )

@@ -3,21 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapwatch.functions.aggregates import first_filled, total
-from snapwatch.functions.hashing import row_hash
+from snapwatch.functions.aggregates import first_filled
 from snapwatch.functions.text import quoted
 from snapwatch.operators.comparison import Comparison, one_sided, side, side_counts
 from snapwatch.operators.series import keyed
-from snapwatch.operators.skew import lookup
+from snapwatch.operators.skew import LookupTable, lookup
+from snapwatch.schema import CARRIED_COLUMNS
 
 
 def disclosure_presence(comparison: Comparison) -> DataFrame:
     """Every disclosure with its `side`, and its operator and job end as the old side has them."""
-    carried = ("operator_name", "job_end_date")
     in_old = ~F.col("is_new")
-    facts = (first_filled(name, by="ingredient_key", where=in_old).alias(name) for name in carried)
+    facts = (first_filled(name, "ingredient_key", in_old).alias(name) for name in CARRIED_COLUMNS)
     return comparison.disclosures(*facts).select(
-        *comparison.disclosure_key, side().alias("side"), *carried
+        *comparison.disclosure_key, side().alias("side"), *CARRIED_COLUMNS
     )
 
 
@@ -43,7 +42,7 @@ def matched_rows(comparison: Comparison) -> DataFrame:
     )
 
 
-def well_row_counts(comparison: Comparison, wells: DataFrame | None = None) -> DataFrame:
+def well_row_counts(comparison: Comparison, wells: LookupTable | None = None) -> DataFrame:
     """`n_shared`, `n_old_only` and `n_new_only` for each well that has an unmatched row.
 
     Only disclosures on both sides count. A row with m old and n new copies is shared m × n times,
@@ -52,23 +51,22 @@ def well_row_counts(comparison: Comparison, wells: DataFrame | None = None) -> D
     """
     rows = keyed(comparison.rows)
     if wells is not None:
-        rows = lookup(rows, wells, comparison.well_key, "left_semi", rescan=True)
-    n_old, n_new = F.col("n_old"), F.col("n_new")
+        rows = wells.join(rows, "left_semi", rescan=True)
     counts = ("n_shared", "n_old_only", "n_new_only")
     return (
-        rows.groupBy(*comparison.disclosure_key, row_hash(comparison.columns).alias("row_hash"))
+        rows.groupBy(*comparison.disclosure_key, "row_hash")
         .agg(*side_counts())
         .groupBy(*comparison.disclosure_key)
         .agg(
-            total(n_old * n_new).alias("n_shared"),
-            total(n_old, where=n_new == 0).alias("n_old_only"),
-            total(n_new, where=n_old == 0).alias("n_new_only"),
-            ((F.max(n_old) > 0) & (F.max(n_new) > 0)).alias("on_both_sides"),
+            F.expr("sum(n_old * n_new) AS n_shared"),
+            F.expr("sum(if(n_new = 0, n_old, 0)) AS n_old_only"),
+            F.expr("sum(if(n_old = 0, n_new, 0)) AS n_new_only"),
+            F.expr("max(n_old) > 0 AND max(n_new) > 0 AS on_both_sides"),
         )
         .where("on_both_sides")
         .groupBy(*comparison.well_key)
         .agg(*(F.sum(name).alias(name) for name in counts))
-        .where(F.col("n_old_only") + F.col("n_new_only") > 0)
+        .where("n_old_only + n_new_only > 0")
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType
 
+from snapwatch.functions.hashing import row_hash
 from snapwatch.schema import DISCLOSURE_KEY, PROVENANCE_COLUMNS, schema_of
 from snapwatch.sources.tables import literal_table
 
@@ -29,8 +30,14 @@ def data_columns(rows: DataFrame) -> tuple[str, ...]:
     return tuple(name for name in rows.columns if name not in PROVENANCE_COLUMNS)
 
 
+def hashed(rows: DataFrame) -> DataFrame:
+    """Add `row_hash`, which stands for all the data columns."""
+    return rows.withColumn("row_hash", row_hash(data_columns(rows)))
+
+
 def date_literal(day: date | None) -> Column:
-    return F.lit(day).cast("date")
+    """A constant date that keeps its type when it is null."""
+    return F.expr(f"DATE '{day}'" if day else "date(NULL)")
 
 
 def in_batches(dates: Sequence[date], size: int) -> list[Sequence[date]]:

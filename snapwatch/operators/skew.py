@@ -17,6 +17,8 @@ from snapwatch.session import BROADCAST_BYTES, HOT_GROUP_ROWS, checkpoint, size_
 # Keys beyond the heaviest 10,000 hold under 0.01% of the rows each and take the ordinary path.
 _MAX_HOT_KEYS = 10_000
 _CELL_OVERHEAD_BYTES = 16
+_KEYS_PER_WORD = 6
+_WORD_BYTES = 32
 _TILES_PER_SIDE = 32
 
 
@@ -28,7 +30,7 @@ def hot_keys(
     `weight` is an aggregate and defaults to the row count. Keys are recognised by a 64-bit hash; a
     light key that shares one merely takes the path for heavy keys, with the same result.
     """
-    key_hash = f"xxhash64({', '.join(['0', *map(quoted, keys)])})"
+    key_hash = _key_hash(keys)
     heaviest = (
         rows.groupBy(F.expr(key_hash).alias("key_hash"))
         .agg((F.count("*") if weight is None else weight).alias("weight"))
@@ -41,14 +43,55 @@ def hot_keys(
     return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in heaviest)})")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure `table` and say whether it is small enough to send to every executor."""
-    widths = (
-        f"{_CELL_OVERHEAD_BYTES}L + coalesce(octet_length(cast({quoted(name)} AS string)), 0)"
-        for name in table.columns
-    )
-    [(n_bytes,)] = table.selectExpr(f"coalesce(sum({' + '.join(widths)}), 0)").collect()
-    return n_bytes <= size_limit(table.sparkSession, BROADCAST_BYTES)
+class LookupTable:
+    """A table with one or two rows per key, checkpointed and measured, to join skewed rows to.
+
+    If it is small, it is broadcast and the rows are not shuffled at all. If it is not, only two
+    things of bounded size are broadcast: the table's rows for hot keys, and a Bloom filter of its
+    keys. The shuffle then takes just those rows that are not hot and may have a match.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str]):
+        self.keys = list(keys)
+        self.table = checkpoint(table)
+        self._budget = size_limit(table.sparkSession, BROADCAST_BYTES)
+        widths = (
+            f"{_CELL_OVERHEAD_BYTES}L + coalesce(octet_length(string({quoted(name)})), 0)"
+            for name in table.columns
+        )
+        size = self.table.selectExpr("count(*)", f"coalesce(sum({' + '.join(widths)}), 0)")
+        [(self.n_rows, self._n_bytes)] = size.collect()
+
+    def join(self, rows: DataFrame, how: str = "inner", *, rescan: bool = False) -> DataFrame:
+        """Join `rows` to the table. `how` is `inner`, `left`, `left_semi` or `left_anti`.
+
+        With a large table `rows` are read more than once, so they are checkpointed unless `rescan`
+        says that they come straight from storage.
+        """
+        if self._n_bytes <= self._budget:
+            return rows.join(F.broadcast(self.table), self.keys, how)
+        rows = self._sieved(rows if rescan else checkpoint(rows))
+        found = hot_keys(rows.where("may_match"), self.keys)
+        hot = F.lit(False) if found is None else found
+        must_move = F.col("may_match") & ~hot
+        joined = rows.where(must_move).join(self.table.hint("merge"), self.keys, how)
+        if found is not None or how in ("left", "left_anti"):
+            in_place = rows.where(~must_move).join(F.broadcast(self.table.where(hot)), self.keys, how)
+            joined = joined.unionByName(in_place)
+        return joined.drop("may_match")
+
+    def _sieved(self, rows: DataFrame) -> DataFrame:
+        """Add `may_match`, from a Bloom filter that sets three bits of one word for each key."""
+        n_words = max(1, min(self.n_rows // _KEYS_PER_WORD, self._budget // _WORD_BYTES))
+        key_hash = _key_hash(self.keys)
+        word = F.expr(f"pmod(shiftright({key_hash}, 18), {n_words})")
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(({key_hash} >> {at}) & 63))" for at in (0, 6, 12)))
+        sieve = self.table.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits_set"))
+        return (
+            rows.join(F.broadcast(checkpoint(sieve)), word == F.col("word"), "left")
+            .withColumn("may_match", F.col("bits_set").bitwiseAND(bits).eqNullSafe(bits))
+            .drop("word", "bits_set")
+        )
 
 
 def lookup(
@@ -59,25 +102,8 @@ def lookup(
     *,
     rescan: bool = False,
 ) -> DataFrame:
-    """Join `rows`, whose keys may be skewed, to a `table` with one or two rows per key.
-
-    A table that is measured to be small is broadcast, and `rows` are not shuffled at all. With a
-    larger one, only the table rows of hot keys are broadcast and the others meet in a shuffle.
-    That reads `rows` more than once, so they are checkpointed unless `rescan` says that they come
-    straight from storage. `how` is `inner`, `left`, `left_semi` or `left_anti`.
-    """
-    keys = list(keys)
-    table = checkpoint(table)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    if not rescan:
-        rows = checkpoint(rows)
-    hot = hot_keys(rows, keys)
-    if hot is None:
-        return rows.join(table.hint("merge"), keys, how)
-    light = rows.where(~hot).join(table.where(~hot).hint("merge"), keys, how)
-    heavy = rows.where(hot).join(F.broadcast(table.where(hot)), keys, how)
-    return light.unionByName(heavy)
+    """Join `rows`, whose keys may be skewed, to a `LookupTable` that is needed only once."""
+    return LookupTable(table, keys).join(rows, how, rescan=rescan)
 
 
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -133,3 +159,7 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
         .withColumn(count, F.explode(F.sequence(F.lit(1), copies)))
         .drop(count)
     )
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *map(quoted, keys)])})"

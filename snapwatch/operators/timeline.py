@@ -7,8 +7,8 @@ holds at most one entry per snapshot, however many rows the disclosure has.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from snapwatch.functions.hashing import hash_sum, row_hash
-from snapwatch.operators.comparison import Comparison, one_sided, side_counts, status
+from snapwatch.functions.hashing import merged_hash_sums
+from snapwatch.operators.comparison import Comparison, balance, one_sided, side_counts, status
 from snapwatch.operators.fingerprints import versions
 from snapwatch.operators.impact import status_counts
 from snapwatch.operators.series import SnapshotSeries, date_literal, keyed
@@ -24,15 +24,14 @@ def snapshot_churn(series: SnapshotSeries) -> DataFrame:
     key = comparison.disclosure_key
     counts = (
         keyed(comparison.rows)
-        .withColumn("row_hash", row_hash(comparison.columns))
         .groupBy(*key, "raw_filename")
-        .agg(*side_counts(), hash_sum("row_hash", F.col("is_new")).alias("balance"))
+        .agg(*side_counts(), balance())
         .groupBy(*key)
         .agg(
             F.bool_or(F.isnotnull("raw_filename") & one_sided()).alias("files_differ"),
             F.sum("n_old").alias("n_old"),
             F.sum("n_new").alias("n_new"),
-            hash_sum("balance").alias("balance"),
+            merged_hash_sums("balance").alias("balance"),
         )
         .withColumn("status", status())
         .groupBy("snapshot_date")

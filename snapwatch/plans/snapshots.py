@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from snapwatch.functions.dates import SATURDAY
-from snapwatch.functions.hashing import row_hash
 from snapwatch.operators.quality import is_keyless, key_checks
-from snapwatch.operators.series import SnapshotSeries, data_columns, date_literal, keyed
+from snapwatch.operators.series import SnapshotSeries, date_literal, hashed, keyed
 from snapwatch.operators.skew import lookup
 from snapwatch.operators.timeline import departures
 from snapwatch.schema import DATA_COLUMNS, DISCLOSURE_KEY, schema_of
@@ -52,7 +51,8 @@ def thin_snapshots(
     kept = [day for day in series.dates if day.weekday() in weekdays or day in newest]
     is_kept = F.col("snapshot_date").isin(kept)
     report = checkpoint(
-        series.rows.groupBy(row_hash(data_columns(series.rows)).alias("row_hash"), "snapshot_date")
+        hashed(series.rows)
+        .groupBy("row_hash", "snapshot_date")
         .agg(F.count("*").alias("n_copies"))
         .groupBy("row_hash")
         .agg(

@@ -51,6 +51,9 @@ DETAIL_COLUMNS = (
 )
 DATA_COLUMNS = (*HEADER_COLUMNS, "ingredient_key", *DETAIL_COLUMNS)
 
+# Columns that are copied onto change events.
+CARRIED_COLUMNS = ("operator_name", "job_end_date")
+
 # Columns that say where a row came from. They are never compared.
 PROVENANCE_COLUMNS = ("raw_filename", "snapshot_date", "loaded_on", *DELIVERY_KEY)
 

@@ -12,7 +12,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         session.SHARED_FOLDER: str(tmp_path_factory.mktemp("shared")),
     }
     spark = session.build_session("local[*]", settings)

@@ -94,11 +94,14 @@ def events(old: Archive, new: Archive) -> list[dict]:
     def by_disclosure(archive: Archive) -> dict:
         found = defaultdict(list)
         for row in archive.rows:
-            found[row["api_number"], row["upload_key"]].append({n: row[n] for n in columns})
+            found[row["api_number"], row["upload_key"]].append(row)
         return found
 
+    def compared(row: dict) -> tuple:
+        return tuple(row[name] for name in columns)
+
     def first_filled(rows: list[dict], name: str):
-        filled = [row for row in rows if row.get(name) is not None]
+        filled = [row for row in rows if row[name] is not None]
         return min(filled, key=lambda r: nulls_last(r["ingredient_key"], r[name]), default={}).get(name)
 
     was, now = by_disclosure(old), by_disclosure(new)
@@ -108,12 +111,12 @@ def events(old: Archive, new: Archive) -> list[dict]:
         if after is None:
             carried = [first_filled(before, name) for name in ("operator_name", "job_end_date")]
             found.append((well, upload, REMOVAL, "", *carried))
-        elif Counter(map(repr, before)) != Counter(map(repr, after)):
+        elif Counter(map(compared, before)) != Counter(map(compared, after)):
             for side, rows, others in (("1 old", before, after), ("2 new", after, before)):
                 unmatched[well] += [
-                    (upload, side, r["ingredient_key"], r.get("operator_name"), r.get("job_end_date"))
+                    (upload, side, r["ingredient_key"], r["operator_name"], r["job_end_date"])
                     for r in rows
-                    if r not in others
+                    if compared(r) not in map(compared, others)
                 ]
             for a, b in product(before, after):
                 if a["ingredient_key"] == b["ingredient_key"]:
