@@ -32,8 +32,8 @@ _TYPICAL_JOB_AGE_DAYS = 730
 def change_risks(series: SnapshotSeries, model_path: str) -> DataFrame:
     """Train a model, save it at `model_path` and score the previous snapshot with the saved copy.
 
-    `changed` is what the latest snapshot really did to each disclosure. It is there to judge the
-    scores by, and neither it nor anything else from that snapshot reaches the model.
+    `changed` is what the latest snapshot really did to each disclosure. It is there to check the
+    scores, and neither it nor anything else from that snapshot reaches the model.
     """
     cases = risk_cases(series)
     fit(cases.where("is_training")).save(model_path)
@@ -73,7 +73,8 @@ def fit(cases: DataFrame) -> LogisticRegressionModel:
 def score(model: LogisticRegressionModel, cases: DataFrame) -> DataFrame:
     """Each case's `risk` beside its outcome."""
     scored = model.transform(cases.withColumn("features", array_to_vector("features")))
-    return scored.select(*DISCLOSURE_KEY, vector_to_array("probability")[1].alias("risk"), "changed")
+    risk = vector_to_array("probability")[1].alias("risk")
+    return scored.select(*DISCLOSURE_KEY, risk, "changed")
 
 
 def _outcomes(series: SnapshotSeries) -> DataFrame:
@@ -132,10 +133,5 @@ def _operator_odds(cases: DataFrame) -> DataFrame:
     rate = (in_other_folds("n_changed") + _SMOOTHING_CASES * overall) / (
         in_other_folds("n_cases") + _SMOOTHING_CASES
     )
-    return (
-        cases.groupBy("operator", "fold")
-        .agg(*counts)
-        .select(
-            "operator", "fold", (log_odds(rate) - log_odds(F.lit(overall))).alias("operator_log_odds")
-        )
-    )
+    excess = (log_odds(rate) - log_odds(F.lit(overall))).alias("operator_log_odds")
+    return cases.groupBy("operator", "fold").agg(*counts).select("operator", "fold", excess)

@@ -1,21 +1,19 @@
 """The latest silent edits, ranked by how unlike routine corrections they are.
 
-An edited disclosure has traits, each of which is one `value` within a `context`:
+An edited disclosure has traits of three aspects:
 
-- `fields`: the set of fields that changed together. Learned from the change history.
-- `operator`: that same set, within the operator's own past. Learned from the change history.
-- `delay`: about how long after the job the edit came. Learned from the change history.
-- `edit`: what was done to a field, such as a respelling or a tenfold increase. Learned from the
-  earlier snapshots.
+- `fields`: the set of fields that changed together.
+- `delay`: about how long after the job the edit came.
+- `edit`: what was done to each field, such as a respelling or a tenfold increase.
 
-The model is the smoothed frequency of each value in its context. A trait's surprise is measured in
-bits, and a disclosure scores the sum over the four aspects of its most surprising trait in each.
+The model is the smoothed frequency of each trait among earlier edits. The earlier snapshots show
+all three aspects, and the change history adds years of the first two. A trait's surprise is
+measured in bits, and a disclosure scores the sum of its most surprising trait of each aspect.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from snapwatch.functions.aggregates import total
 from snapwatch.functions.dates import valid_date
 from snapwatch.functions.text import parse_field_list
 from snapwatch.operators.comparison import Comparison
@@ -27,9 +25,9 @@ from snapwatch.operators.skew import lookup
 from snapwatch.schema import DISCLOSURE_KEY, EDIT
 from snapwatch.session import checkpoint
 
-ASPECTS = ("fields", "operator", "delay", "edit")
+ASPECTS = ("fields", "delay", "edit")
 
-_WHOLE_ROWS = "rows added or deleted"
+_EDIT_KEY = ("snapshot_date", *DISCLOSURE_KEY)
 
 
 def rank_latest_edits(series: SnapshotSeries, history: DataFrame) -> DataFrame:
@@ -39,86 +37,80 @@ def rank_latest_edits(series: SnapshotSeries, history: DataFrame) -> DataFrame:
     """
     comparison = Comparison.consecutive(series)
     is_latest = F.col("snapshot_date") == date_literal(series.latest)
-    edits = checkpoint(_edit_traits(comparison))
-    edited = checkpoint(_edited_disclosures(comparison).where(is_latest))
+    edited = checkpoint(_edited_disclosures(comparison))
+    traits = checkpoint(_event_traits(edited).union(_edit_traits(comparison)))
+    earlier = traits.where(~is_latest).union(_event_traits(_past_events(history, series)))
 
-    past = _event_traits(_past_events(history)).union(edits.where(~is_latest).drop("snapshot_date"))
-    latest = _event_traits(edited).union(edits.where(is_latest).drop("snapshot_date"))
     bits = {
-        f"{aspect}_bits": F.zeroifnull(F.max(F.when(F.col("aspect") == aspect, F.col("bits"))))
-        for aspect in ASPECTS
+        f"{aspect}_bits": F.expr(f"max(if(aspect = '{aspect}', bits, 0))") for aspect in ASPECTS
     }
-    wording = F.concat_ws(" ", "aspect", F.nullif("context", F.lit("")), F.lit("-"), "value")
+    rarest = F.max(F.struct("bits", F.concat_ws(": ", "subject", "value").alias("wording")))
     scores = checkpoint(
-        _with_bits(latest, past)
+        _with_bits(traits.where(is_latest), earlier)
         .groupBy(*DISCLOSURE_KEY)
         .agg(
             sum(bits.values()).alias("score"),
-            F.max(F.struct("bits", wording.alias("text")))["text"].alias("reason"),
+            rarest["wording"].alias("reason"),
             *(value.alias(name) for name, value in bits.items()),
         )
-        .join(edited.drop("snapshot_date"), list(DISCLOSURE_KEY))
+        .join(edited.where(is_latest).drop("snapshot_date"), list(DISCLOSURE_KEY))
     )
     ranked = with_running(scores, [], [F.desc("score"), *DISCLOSURE_KEY], before=earlier_count())
-    return ranked.select((F.col("before") + 1).alias("position"), *scores.columns)
+    return ranked.selectExpr("before + 1 AS position", *scores.columns)
 
 
-def _with_bits(traits: DataFrame, past: DataFrame) -> DataFrame:
-    """Add-one smoothing, with one more slot in each context for values never seen in it."""
-    context, value = ["aspect", "context"], ["aspect", "context", "value"]
-    seen = checkpoint(past.groupBy(*value).agg(F.count("*").alias("n_seen")))
-    slots = seen.groupBy(*context).agg(total(F.col("n_seen") + 1).alias("n_slots"))
-    known = lookup(lookup(traits, seen, value, "left", rescan=True), slots, context, "left")
-    probability = (F.zeroifnull("n_seen") + 1) / (F.coalesce("n_slots", F.lit(1)) + 1)
-    return known.withColumn("bits", -F.log2(probability))
+def _with_bits(traits: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add-one smoothing, with one more slot for each subject's values that were never seen."""
+    subject, trait = ["aspect", "subject"], ["aspect", "subject", "value"]
+    seen = checkpoint(earlier.groupBy(*trait).agg(F.count("*").alias("n_seen")))
+    slots = seen.groupBy(*subject).agg(F.expr("sum(n_seen + 1) + 1 AS n_slots"))
+    known = lookup(lookup(traits, seen, trait, "left", rescan=True), slots, subject, "left")
+    return known.withColumn("bits", F.expr("log2(coalesce(n_slots, 2) / (zeroifnull(n_seen) + 1))"))
 
 
 def _field_set(fields: Column, whole_rows: Column) -> Column:
-    return F.when(whole_rows, _WHOLE_ROWS).otherwise(F.array_join(F.sort_array(fields), ", "))
+    names = F.array_join(F.sort_array(fields), ", ")
+    return F.when(whole_rows, "whole ingredients").otherwise(names).alias("fields")
 
 
-def _past_events(history: DataFrame) -> DataFrame:
-    fields = parse_field_list("fields_changed")
+def _past_events(history: DataFrame, series: SnapshotSeries) -> DataFrame:
+    """The history's edits, without any that record the very edits being ranked."""
+    fields, day = parse_field_list("fields_changed"), valid_date("new_date")
     return (
         history.where(F.col("type_of_diff") == EDIT)
+        .where(~day.eqNullSafe(date_literal(series.latest)))
         .distinct()
         .select(
+            day.alias("snapshot_date"),
             *DISCLOSURE_KEY,
-            "operator_name",
-            _field_set(fields, F.array_contains(fields, "upload_key")).alias("fields"),
-            F.datediff(valid_date("new_date"), valid_date("orig_date")).alias("days_after_job"),
+            _field_set(fields, F.array_contains(fields, "upload_key")),
+            F.datediff(day, valid_date("orig_date")).alias("days_after_job"),
         )
     )
 
 
 def _edited_disclosures(comparison: Comparison) -> DataFrame:
     job_ended = valid_date("first_unmatched.job_end_date")
-    return edit_summaries(comparison, comparison.disclosure_key).select(
-        *comparison.disclosure_key,
+    return edit_summaries(comparison, _EDIT_KEY).select(
+        *_EDIT_KEY,
         "first_unmatched.operator_name",
-        _field_set(F.col("edited"), F.col("has_unpaired")).alias("fields"),
+        _field_set(F.col("edited"), F.col("has_unpaired")),
         F.datediff("snapshot_date", job_ended).alias("days_after_job"),
     )
 
 
-def _trait(aspect: str, context: Column, value: Column) -> Column:
-    return F.struct(F.lit(aspect).alias("aspect"), context.alias("context"), value.alias("value"))
-
-
 def _event_traits(events: DataFrame) -> DataFrame:
-    days, fields, everywhere = F.col("days_after_job"), F.col("fields"), F.lit("")
+    days = F.col("days_after_job")
     doubling = F.pow(2, F.ceil(F.log2(F.greatest(days, F.lit(1))))).cast("long")
     delay = (
         F.when(days < 0, "before the job ended")
         .when(days >= 0, F.format_string("up to %d days after the job", doubling))
-        .otherwise("no valid job date")
+        .otherwise("without a valid job date")
     )
-    traits = F.array(
-        _trait("fields", everywhere, fields),
-        _trait("operator", F.coalesce("operator_name", everywhere), fields),
-        _trait("delay", everywhere, delay),
+    traits = "stack(2, 'fields', 'changed together', fields, 'delay', 'edited', delay)"
+    return events.withColumn("delay", delay).selectExpr(
+        *_EDIT_KEY, f"{traits} AS (aspect, subject, value)"
     )
-    return events.select(*DISCLOSURE_KEY, F.inline(traits))
 
 
 def _edit_traits(comparison: Comparison) -> DataFrame:
@@ -132,10 +124,9 @@ def _edit_traits(comparison: Comparison) -> DataFrame:
         .when(ratio <= 0.1, "cut to a tenth or less")
         .otherwise("rewritten")
     )
-    shape = F.coalesce(F.nullif("kind", F.lit("value")), size)
     return (
         cell_edits(comparison)
-        .withColumn("kind", edit_kind())
-        .select(*comparison.disclosure_key, F.inline(F.array(_trait("edit", F.col("field"), shape))))
+        .withColumns({"kind": edit_kind(), "size": size})
+        .selectExpr(*_EDIT_KEY, "'edit' AS aspect", "field", "if(kind = 'value', size, kind) value")
         .distinct()
     )

@@ -5,7 +5,7 @@ A feed delivers at most one archive a day, so the calendar bounds every window o
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DateType, StringType
 
@@ -58,7 +58,8 @@ def screen(
         .withColumn("is_late", is_late)
         .withColumn("current", current)
         .withColumn("status", status)
-        .withColumns({"retained": is_retained(weekdays, force), **_previous(is_accepted(), earlier)})
+        .withColumn("retained", is_retained(weekdays, force))
+        .withColumns(_previous(is_accepted(), earlier))
         .where("is_pending")
         .select(*SCREENED.names)
     )
@@ -106,7 +107,7 @@ def archive_roles(screened: DataFrame) -> DataFrame:
     )
 
 
-def _previous(counts: Column, earlier) -> dict[str, Column]:
+def _previous(counts: Column, earlier: WindowSpec) -> dict[str, Column]:
     """For rows where `counts` holds, the date and columns of the last earlier such row."""
     last = F.max(F.when(counts, F.struct("arrival_date", "columns"))).over(earlier)
     return {

@@ -62,9 +62,13 @@ def differing_ingredients(comparison: Comparison) -> DataFrame:
     return (
         comparison.changed_rows()
         .groupBy(*comparison.row_key)
-        .agg(*map(F.expr, ("sum(n_old) n_old", "sum(n_new) n_new", f"array({varying}) varying")))
+        .agg(
+            F.expr("sum(n_old) AS n_old"),
+            F.expr("sum(n_new) AS n_new"),
+            F.expr(f"array_compact(array({varying})) AS varying"),
+        )
         .withColumn("side", side())
-        .selectExpr(*comparison.row_key, "side", "if(side = 'both', array_compact(varying), NULL) edited")
+        .selectExpr(*comparison.row_key, "side", "if(side = 'both', varying, NULL) AS edited")
         .where("edited IS DISTINCT FROM array()")
     )
 

@@ -11,7 +11,8 @@ from snapwatch.schema import DISCLOSURE_KEY, ROW_KEY
 
 def normalized_rows(snapshot: DataFrame) -> DataFrame:
     """Each disclosure's rows numbered from 0 in a canonical order, with a text and a SHA-256."""
-    rows = keyed(snapshot).select(*ROW_KEY, canonical_text(data_columns(snapshot)).alias("row_text"))
+    row_text = canonical_text(data_columns(snapshot)).alias("row_text")
+    rows = keyed(snapshot).select(*ROW_KEY, row_text)
     order = [F.asc_nulls_last("ingredient_key"), "row_text"]
     return with_running(rows, DISCLOSURE_KEY, order, position=earlier_count()).select(
         *DISCLOSURE_KEY,

@@ -1,14 +1,31 @@
 """Compact forms of a series of snapshots: periods of validity, and gains and losses.
 
-Both come from one aggregation that gives each distinct row its number of copies on every date, so
-the wide rows are shuffled once however many dates there are.
+Successive snapshots are nearly the same. Hash sums find the disclosures that changed on each date,
+and only their rows are shuffled, so a further date costs scans but little else. Rows with null
+keys take part like any others.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapwatch.functions.aggregates import total
-from snapwatch.operators.series import SnapshotSeries, data_columns
+from snapwatch.functions.hashing import cancels_out, hash_sum, row_hash
+from snapwatch.operators.series import SnapshotSeries, data_columns, date_literal, hashed
+from snapwatch.operators.skew import lookup
+from snapwatch.schema import DISCLOSURE_KEY
+
+
+def differences(start: DataFrame, series: SnapshotSeries) -> DataFrame:
+    """For each date of `series`, the rows gained (positive `n_copies`) and lost (negative).
+
+    The first date is measured against what the `n_copies` of the rows in `start` add up to.
+    """
+    return (
+        _signed_rows(start, series)
+        .groupBy("snapshot_date", *data_columns(series.rows))
+        .agg(F.sum("n_copies").alias("n_copies"))
+        .where("n_copies <> 0")
+    )
 
 
 def extend_periods(open_periods: DataFrame, series: SnapshotSeries) -> DataFrame:
@@ -18,44 +35,49 @@ def extend_periods(open_periods: DataFrame, series: SnapshotSeries) -> DataFrame
     `valid_from` up to, but not including, `valid_to`, which is null while it is open.
     """
     columns = data_columns(series.rows)
-    copies = F.col("copies")
-    starts = F.array_prepend(F.lit(list(series.dates)), F.col("since"))
-    steps = F.sequence(F.lit(0), F.lit(len(series.dates)))
-    turns = F.filter(steps, lambda i: ~copies[i].eqNullSafe(F.get(copies, i - 1)))
+    days = [date_literal(day) for day in series.dates]
+    at_start = F.isnull("snapshot_date")
+    until = [at_start, *(at_start | (F.col("snapshot_date") <= day) for day in days)]
+    # `copies[i]` holds from `starts[i]` on, and `turns` are the indexes at which it changes.
+    turns = f"filter(sequence(0, {len(days)}), i -> copies[i] IS DISTINCT FROM get(copies, i - 1))"
     return (
-        _copies_over_time(open_periods, series, F.max("valid_from").alias("since"))
-        .withColumn("turns", turns)
-        .select("*", F.posexplode("turns").alias("index", "turn"))
-        .select(
+        open_periods.unionByName(_signed_rows(open_periods, series), allowMissingColumns=True)
+        .groupBy(*columns)
+        .agg(
+            F.array(F.max("valid_from"), *days).alias("starts"),
+            F.array(*(total("n_copies", where=counted) for counted in until)).alias("copies"),
+        )
+        .withColumn("turns", F.expr(turns))
+        .selectExpr("*", "posexplode(turns) AS (index, turn)")
+        .selectExpr(
             *columns,
-            F.get(starts, "turn").alias("valid_from"),
-            F.get(starts, F.get("turns", F.col("index") + 1)).alias("valid_to"),
-            F.get(copies, "turn").alias("n_copies"),
+            "starts[turn] AS valid_from",
+            "get(starts, get(turns, index + 1)) AS valid_to",
+            "copies[turn] AS n_copies",
         )
-        .where(F.col("n_copies") > 0)
+        .where("n_copies > 0")
     )
 
 
-def differences(earlier_differences: DataFrame, series: SnapshotSeries) -> DataFrame:
-    """For each date of `series`, the rows gained (positive `n_copies`) and lost (negative).
-
-    The first date is measured against what `earlier_differences` add up to.
-    """
-    step = F.col("step")
-    return (
-        _copies_over_time(earlier_differences.drop("snapshot_date"), series)
-        .select("*", F.posexplode(F.lit(list(series.dates))).alias("step", "snapshot_date"))
-        .withColumn("n_copies", F.get("copies", step + 1) - F.get("copies", step))
-        .where(F.col("n_copies") != 0)
-        .select("snapshot_date", *data_columns(series.rows), "n_copies")
+def _signed_rows(start: DataFrame, series: SnapshotSeries) -> DataFrame:
+    """For each date and disclosure that changed on it: its rows, and minus its rows before."""
+    columns = data_columns(series.rows)
+    first_date = date_literal(min(series.dates, default=None))
+    leaving = start.withColumns({"row_hash": row_hash(columns), "day": first_date}).selectExpr(
+        *columns, "row_hash", "-n_copies AS n_copies", "day AS snapshot_date"
     )
-
-
-def _copies_over_time(start: DataFrame, series: SnapshotSeries, *facts: Column) -> DataFrame:
-    """Each distinct row with the array `copies`: its `n_copies` at the start, then on each date."""
-    on_dates = (F.count_if(F.col("snapshot_date") == day) for day in series.dates)
-    return (
-        series.rows.unionByName(start, allowMissingColumns=True)
-        .groupBy(*data_columns(series.rows))
-        .agg(F.array(total("n_copies"), *on_dates).alias("copies"), *facts)
+    passing = series.with_calendar(hashed(series.rows)).selectExpr(
+        *columns, "row_hash", "explode(map(1L, snapshot_date, -1L, next_date))"
+    )
+    signed = (
+        leaving.union(passing)
+        .where("snapshot_date IS NOT NULL")
+        .withColumn("step", F.xxhash64("snapshot_date", *DISCLOSURE_KEY))
+    )
+    changed = (
+        signed.groupBy("step")
+        .agg(hash_sum("row_hash", weight="n_copies").alias("balance"))
+        .where(~cancels_out("balance"))
+        .select("step")
     )
+    return lookup(signed, changed, ["step"], "left_semi", rescan=True)

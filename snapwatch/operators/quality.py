@@ -1,18 +1,21 @@
 """Checks of the snapshots themselves: keys, headers, empty cells and uncurated values."""
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapwatch.functions.aggregates import nulls_last, total
 from snapwatch.functions.hashing import row_hash
-from snapwatch.functions.text import quoted
+from snapwatch.functions.text import literal, quoted
 from snapwatch.operators.comparison import Comparison
-from snapwatch.operators.series import data_columns, hashed, keyed
+from snapwatch.operators.series import data_columns, hashed, in_batches, keyed
 from snapwatch.operators.skew import lookup
 from snapwatch.schema import DISCLOSURE_KEY, HEADER_COLUMNS, ROW_KEY
 
+_COLUMNS_PER_PROFILE = 7
+
 
 def is_keyless() -> Column:
     """Whether a row lacks its well or its upload key, so that audits skip it."""
@@ -82,40 +85,42 @@ def header_conflicts(snapshot: DataFrame) -> DataFrame:
 def column_profile(snapshots: DataFrame) -> DataFrame:
     """Null, blank and padded cells per snapshot and column, and how the missing ones moved."""
 
-    def profile(name: str) -> Column:
+    def profile(name: str) -> str:
         cell = quoted(name)
-        return F.struct(
-            F.lit(name).alias("field"),
-            F.expr("count(*) AS n_rows"),
-            F.expr(f"count(*) - count({cell}) AS n_null"),
-            F.expr(f"count_if({cell} = '') AS n_blank"),
-            F.expr(f"count_if(startswith({cell}, ' ') OR endswith({cell}, ' ')) AS n_padded"),
-            F.expr(f"bigint(max(length({cell}))) AS max_length"),
-        )
-
-    missing = F.col("n_null") + F.col("n_blank")
-    dates = Window.partitionBy("field").orderBy("snapshot_date")
-    return (
+        return f"""struct(
+            {literal(name)} AS field,
+            count(*) AS n_rows,
+            count(*) - count({cell}) AS n_null,
+            sum(if({cell} = '', 1, 0)) AS n_blank,
+            sum(if(startswith({cell}, ' ') OR endswith({cell}, ' '), 1, 0)) AS n_padded,
+            bigint(max(length({cell}))) AS max_length)"""
+
+    # Spark generates no code for an aggregation with over 100 values, so each reads a few columns.
+    parts = (
         snapshots.groupBy("snapshot_date")
-        .agg(F.array(*map(profile, data_columns(snapshots))).alias("profiles"))
+        .agg(F.expr(f"array({', '.join(map(profile, names))}) AS profiles"))
         .select("snapshot_date", F.inline("profiles"))
-        .withColumn("missing_change", missing - F.lag(missing).over(dates))
+        for names in in_batches(data_columns(snapshots), _COLUMNS_PER_PROFILE)
     )
+    missing = F.col("n_null") + F.col("n_blank")
+    before = F.lag(missing).over(Window.partitionBy("field").orderBy("snapshot_date"))
+    return reduce(DataFrame.union, parts).withColumn("missing_change", missing - before)
 
 
 def uncurated_values(
     comparison: Comparison, cas_lookup: DataFrame, company_lookup: DataFrame
 ) -> DataFrame:
     """Chemical ids and company names of the new snapshot that the lookups do not list yet."""
+    company_fields = ["operator_name", "supplier_name"]
     listed = (
         cas_lookup.select(F.lit("cas_number"), "cas_number")
-        .union(company_lookup.select(F.explode(F.lit(["operator_name", "supplier_name"])), "raw_name"))
+        .union(company_lookup.select(F.explode(F.lit(company_fields)), "raw_name"))
         .toDF("field", "raw_value")
         .distinct()
     )
     cells = comparison.rows.unpivot(
         [*comparison.scope, "is_new", "upload_key"],
-        ["cas_number", "operator_name", "supplier_name"],
+        ["cas_number", *company_fields],
         "field",
         "raw_value",
     ).where(F.col("raw_value") != "")

@@ -65,11 +65,12 @@ def _within(
 def _across_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], wanted: dict[str, Running]
 ) -> DataFrame:
+    n_blocks = task_count(rows.sparkSession)
     # The tie-break lets identical rows fall into different blocks. It and the sampled block
     # boundaries are checkpointed so that a retried task sees the same ones.
     numbered = checkpoint(rows.withColumn("tie_break", F.monotonically_increasing_id()))
     blocks = checkpoint(
-        numbered.repartitionByRange(task_count(rows.sparkSession), *keys, *order, "tie_break")
+        numbered.repartitionByRange(n_blocks, *keys, *order, "tie_break")
         .withColumns({"block": F.spark_partition_id(), "hot_group": F.struct(F.lit(0), *keys)})
         .drop("tie_break")
     )
@@ -79,12 +80,10 @@ def _across_blocks(
     carried = (
         blocks.groupBy(*block_key)
         .agg(*(r.fold(r.value).alias(name) for name, r in wanted.items()))
-        .select(
-            *block_key,
-            *(r.fold(F.col(n)).over(earlier_blocks).alias(f"carried_{n}") for n, r in wanted.items()),
-        )
+        .withColumns({n: r.fold(F.col(n)).over(earlier_blocks) for n, r in wanted.items()})
+        .withColumnsRenamed({name: f"carried_{name}" for name in wanted})
     )
-    spread = blocks.repartition(task_count(rows.sparkSession), *block_key)
+    spread = blocks.repartitionById(n_blocks, "block")
     return (
         _within(spread, block_key, order, wanted)
         .join(F.broadcast(carried), block_key)

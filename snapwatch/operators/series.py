@@ -40,9 +40,9 @@ def date_literal(day: date | None) -> Column:
     return F.expr(f"DATE '{day}'" if day else "date(NULL)")
 
 
-def in_batches(dates: Sequence[date], size: int) -> list[Sequence[date]]:
-    """Cut dates into runs that are each handled by one set of Spark jobs."""
-    return [dates[start : start + size] for start in range(0, len(dates), size)]
+def in_batches(items: Sequence, size: int) -> list[Sequence]:
+    """Cut dates or column names into runs of at most `size`."""
+    return [items[start : start + size] for start in range(0, len(items), size)]
 
 
 @dataclass(frozen=True)

@@ -66,7 +66,10 @@ def publication_lag(snapshot: DataFrame, ledger: DataFrame) -> DataFrame:
     jobs = (
         keyed(snapshot)
         .groupBy(*DISCLOSURE_KEY)
-        .agg(F.min(valid_date("job_end_date")).alias("ended"), F.min("state_name").alias("state_name"))
+        .agg(
+            F.min(valid_date("job_end_date")).alias("ended"),
+            F.min("state_name").alias("state_name"),
+        )
     )
     percents = (50, 90, 99)
     lags = F.percentile_approx("lag", [p / 100 for p in percents], _PERCENTILE_ACCURACY)

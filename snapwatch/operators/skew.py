@@ -76,8 +76,8 @@ class LookupTable:
         must_move = F.col("may_match") & ~hot
         joined = rows.where(must_move).join(self.table.hint("merge"), self.keys, how)
         if found is not None or how in ("left", "left_anti"):
-            in_place = rows.where(~must_move).join(F.broadcast(self.table.where(hot)), self.keys, how)
-            joined = joined.unionByName(in_place)
+            hot_rows = F.broadcast(self.table.where(hot))
+            joined = joined.unionByName(rows.where(~must_move).join(hot_rows, self.keys, how))
         return joined.drop("may_match")
 
     def _sieved(self, rows: DataFrame) -> DataFrame:
@@ -85,7 +85,8 @@ class LookupTable:
         n_words = max(1, min(self.n_rows // _KEYS_PER_WORD, self._budget // _WORD_BYTES))
         key_hash = _key_hash(self.keys)
         word = F.expr(f"pmod(shiftright({key_hash}, 18), {n_words})")
-        bits = F.expr(" | ".join(f"shiftleft(1L, int(({key_hash} >> {at}) & 63))" for at in (0, 6, 12)))
+        places = (f"int(shiftright({key_hash}, {at}) & 63)" for at in (0, 6, 12))
+        bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
         sieve = self.table.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits_set"))
         return (
             rows.join(F.broadcast(checkpoint(sieve)), word == F.col("word"), "left")

@@ -102,14 +102,15 @@ def reverted_edits(series: SnapshotSeries) -> DataFrame:
     )
 
 
+def last_appearances(series: SnapshotSeries) -> DataFrame:
+    """Every disclosure with the last `snapshot_date` that has it."""
+    last_date = F.max("snapshot_date").alias("snapshot_date")
+    return keyed(series.rows).groupBy(*DISCLOSURE_KEY).agg(last_date)
+
+
 def departures(series: SnapshotSeries) -> DataFrame:
-    """Disclosures that the latest snapshot lacks, with the `snapshot_date` they were last seen."""
-    return (
-        keyed(series.rows)
-        .groupBy(*DISCLOSURE_KEY)
-        .agg(F.max("snapshot_date").alias("snapshot_date"))
-        .where(F.col("snapshot_date") < date_literal(series.latest))
-    )
+    """The `last_appearances` of the disclosures that the latest snapshot lacks."""
+    return last_appearances(series).where(F.col("snapshot_date") < date_literal(series.latest))
 
 
 def by_disclosure() -> WindowSpec:

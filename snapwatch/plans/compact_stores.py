@@ -13,8 +13,8 @@ from snapwatch.schema import DATA_COLUMNS, schema_of
 from snapwatch.sources.snapshot_store import SnapshotStore
 from snapwatch.sources.store import StoredTable
 
-# Each date of a batch adds one counter to every distinct row in the shuffle.
-_DATES_PER_BATCH = 32
+# Each date of a merge adds one counter to every distinct row in the shuffle.
+_DATES_PER_MERGE = 32
 
 _PERIODS = schema_of(
     *DATA_COLUMNS,
@@ -38,8 +38,13 @@ class VersionTable:
     def merge(self, series: SnapshotSeries) -> None:
         """Merge in the snapshots that are later than the last one merged."""
         merged = [date.fromisoformat(label) for label in self._table.labels()]
-        for batch in in_batches(series.dates_after(max(merged, default=None)), _DATES_PER_BATCH):
-            periods = extend_periods(self._open_periods(), series.only(batch))
+        for batch in in_batches(series.dates_after(max(merged, default=None)), _DATES_PER_MERGE):
+            if self._table.current():
+                periods = extend_periods(self._open_periods(), series.only(batch))
+            else:
+                first = _single_copies(series, batch[0])
+                opened = first.withColumnRenamed("snapshot_date", "valid_from")
+                periods = extend_periods(opened, series.only(batch[1:]))
             self._table.append(periods.withColumn("is_open", F.isnull("valid_to")), str(batch[-1]))
 
     def read(self) -> DataFrame:
@@ -58,10 +63,11 @@ class DifferenceStore:
 
     def extend(self, series: SnapshotSeries) -> None:
         """Take in the snapshots that are later than the last one stored."""
-        last = max(self.differences.dates(), default=None)
-        for batch in in_batches(series.dates_after(last), _DATES_PER_BATCH):
-            stored = self.differences.read().rows
-            self.differences.put(differences(stored, series.only(batch)), batch)
+        if series.dates and not self.differences.dates():
+            self.differences.put(_single_copies(series, series.dates[0]), series.dates[:1])
+        stored = self.differences.read()
+        if later := series.dates_after(stored.latest):
+            self.differences.put(differences(stored.rows, series.only(later)), later)
 
     def restore(self, day: date) -> DataFrame:
         """What the registry said on `day`: its latest snapshot by then, or nothing."""
@@ -70,3 +76,7 @@ class DifferenceStore:
         copies = by_then.rows.groupBy(*DATA_COLUMNS).agg(F.sum("n_copies").alias("n_copies"))
         snapshot_date = date_literal(by_then.latest).alias("snapshot_date")
         return repeat_rows(copies, "n_copies").select(snapshot_date, *DATA_COLUMNS)
+
+
+def _single_copies(series: SnapshotSeries, day: date) -> DataFrame:
+    return series.on(day).withColumn("n_copies", F.lit(1).cast("long"))

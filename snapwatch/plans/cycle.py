@@ -26,6 +26,7 @@ class RegistryStore:
         self.ledger = StoredTable(spark, f"{path}/ledger", UPLOAD_LEDGER)
         self.history = StoredTable(spark, f"{path}/history", CHANGE_HISTORY)
         self.findings = StoredTable(spark, f"{path}/findings", CHANGE_HISTORY)
+        self.weekly_reports = StoredTable(spark, f"{path}/weekly_reports", UPLOAD_LEDGER)
         self.audits = Editions(spark, f"{path}/audits")
         self.releases = Editions(spark, f"{path}/releases")
 
@@ -68,7 +69,8 @@ def run_cycle(
 
 def snapshot_names(snapshots: SnapshotSeries) -> DataFrame:
     """How a report names the two latest snapshots."""
-    names = (f"snapshot of {day}" if day else "none" for day in (snapshots.previous, snapshots.latest))
+    days = snapshots.previous, snapshots.latest
+    names = (f"snapshot of {day}" if day else "none" for day in days)
     return named_inputs(snapshots.rows.sparkSession, *names)
 
 

@@ -123,7 +123,11 @@ def _process_accepted(archives: DataFrame, store: FeedStore, run: str) -> None:
         lambda: store.history.append(change_events(comparison), run),
         lambda: _register_uploads(store, run),
     )
-    run_together(store.spark, lambda: _write_audits(store, comparison, run), lambda: _publish(store, run))
+    run_together(
+        store.spark,
+        lambda: _write_audits(store, comparison, run),
+        lambda: _publish(store, run),
+    )
 
 
 def _register_uploads(store: FeedStore, run: str) -> None:

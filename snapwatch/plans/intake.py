@@ -35,6 +35,26 @@ def not_listed_in(archives: DataFrame, listing: DataFrame) -> DataFrame:
     return archives.join(listing.select(*DELIVERY_KEY), list(DELIVERY_KEY), "left_anti")
 
 
+class Landing:
+    """Every delivery as it came, saved under its feed and date, and a manifest of the files."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self.manifest = StoredTable(spark, f"{path}/manifest", MANIFEST)
+
+    def land(self, archives: DataFrame) -> DataFrame:
+        """Save the archives that are not here yet, and return the whole manifest.
+
+        The manifest is made by reading the saved files back, so it vouches for what is there.
+        """
+        save_archives(not_listed_in(archives, self.manifest.read()), self.path)
+        files = list_archives(archives.sparkSession, self.path)
+        unlisted = checkpoint(not_listed_in(files, self.manifest.read()))
+        if not unlisted.isEmpty():
+            self.manifest.append(describe_archives(unlisted))
+        return self.manifest.read()
+
+
 class Quarantine:
     """Unreadable archives: the files as they came, and a table of the reasons."""
 
@@ -106,18 +126,6 @@ def next_run(table: StoredTable) -> str:
     return f"run-{len(table.labels()) + 1}"
 
 
-def land_deliveries(archives: DataFrame, landing: str, manifest: StoredTable) -> None:
-    """Save every archive in the `landing` folder, and add the new files to the manifest.
-
-    The manifest is made from the saved files, so it vouches for what is really there.
-    """
-    save_archives(not_listed_in(archives, manifest.read()), landing)
-    files = list_archives(archives.sparkSession, landing)
-    unlisted = checkpoint(not_listed_in(files, manifest.read()))
-    if not unlisted.isEmpty():
-        manifest.append(describe_archives(unlisted))
-
-
 def validate_deliveries(archives: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Check every archive to its last record, quarantine the failing ones and report on all."""
     inspected = checkpoint(inspect_archives(archives, count_records=True))

@@ -28,8 +28,8 @@ class Mirror:
 
     def load(self, snapshot: DataFrame, day: date | None) -> None:
         """Make `snapshot`, less its keyless rows, the mirror's content."""
-        rows = keyed(snapshot).withColumns({"loaded_on": date_literal(day), "action": F.lit("load")})
-        self._table.replace(rows, str(day))
+        stamp = {"loaded_on": date_literal(day), "action": F.lit("load")}
+        self._table.replace(keyed(snapshot).withColumns(stamp), str(day))
 
     def update(self, snapshot: DataFrame, day: date | None) -> None:
         """Write the change set that turns the mirror into `snapshot`, unless `day` has one.

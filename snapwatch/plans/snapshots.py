@@ -8,9 +8,9 @@ from pyspark.sql.types import DateType
 
 from snapwatch.functions.dates import SATURDAY
 from snapwatch.operators.quality import is_keyless, key_checks
-from snapwatch.operators.series import SnapshotSeries, date_literal, hashed, keyed
+from snapwatch.operators.series import SnapshotSeries, date_literal, hashed
 from snapwatch.operators.skew import lookup
-from snapwatch.operators.timeline import departures
+from snapwatch.operators.timeline import departures, last_appearances
 from snapwatch.schema import DATA_COLUMNS, DISCLOSURE_KEY, schema_of
 from snapwatch.session import checkpoint
 from snapwatch.sources.snapshot_store import SnapshotStore
@@ -25,11 +25,9 @@ def current_and_previous(store: SnapshotStore) -> DataFrame:
     """The `role`, date and row count of the two latest stored snapshots."""
     series = store.read()
     is_latest = F.col("snapshot_date") == date_literal(series.latest)
-    return (
-        series.only(series.dates[-2:])
-        .rows.groupBy(F.when(is_latest, "current").otherwise("previous").alias("role"), "snapshot_date")
-        .agg(F.count("*").alias("n_rows"))
-    )
+    role = F.when(is_latest, "current").otherwise("previous").alias("role")
+    rows = series.only(series.dates[-2:]).rows
+    return rows.groupBy(role, "snapshot_date").agg(F.count("*").alias("n_rows"))
 
 
 def check_keys(series: SnapshotSeries, quarantine: SnapshotStore) -> DataFrame:
@@ -90,11 +88,12 @@ class RemovedRowsVault(StoredTable):
         )
         if not missing.isEmpty():
             rows = series.rows.withColumnRenamed("snapshot_date", "last_seen")
-            self.append(lookup(rows, missing, appearance, rescan=True).hint("rebalance", "removed_on"))
+            rows = lookup(rows, missing, appearance, rescan=True)
+            self.append(rows.hint("rebalance", "removed_on"))
         if not earlier_editions:
             return self.read()
 
-        sightings = keyed(series.rows).groupBy(*DISCLOSURE_KEY).agg(F.max("snapshot_date").alias("seen"))
-        outdated = held.join(sightings, list(DISCLOSURE_KEY)).where("seen > last_seen")
+        sightings = held.join(last_appearances(series), list(DISCLOSURE_KEY))
+        outdated = sightings.where("snapshot_date > last_seen")
         standing = lookup(self.read(), outdated, appearance, "left_anti", rescan=True)
         return standing.select(*self.schema.names)

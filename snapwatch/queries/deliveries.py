@@ -5,20 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from snapwatch.operators import deliveries
 from snapwatch.plans import intake
 from snapwatch.queries.inputs import snapshots
-from snapwatch.schema import MANIFEST
 from snapwatch.session import fresh_folder
 from snapwatch.sources.archives import inspect_archives
 from snapwatch.sources.loose_csv import read_loose_csv, write_loose_csv
-from snapwatch.sources.store import StoredTable
 from snapwatch.sources.tables import read_table
 
 
 def archive_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every delivery under its feed and date, and list the files with size and digest."""
-    store = fresh_folder(spark, "landing")
-    manifest = StoredTable(spark, f"{store}/manifest", MANIFEST)
-    intake.land_deliveries(_archives(spark, data_dir), f"{store}/files", manifest)
-    return manifest.read()
+    return intake.Landing(spark, fresh_folder(spark, "landing")).land(_archives(spark, data_dir))
 
 
 def archive_rotation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,5 +29,5 @@ def latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_copy(spark: SparkSession, data_dir: str, name: str) -> StoredTable:
     """Import an input table into a new store, where a job may change it."""
     table = StoredTable(spark, fresh_folder(spark, name), TABLES[name])
-    table.replace(read_table(spark, data_dir, name), "imported")
+    table.start_from(read_table(spark, data_dir, name))
     return table

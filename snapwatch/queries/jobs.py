@@ -20,18 +20,23 @@ def daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_cycle(read_table(spark, data_dir, "landed_archives"), store)
 
 
-def run_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend the ledger, publish and audit for the latest snapshot; one summary row."""
-    store = cycle.RegistryStore(spark, fresh_folder(spark, "registry"))
+def run_cycle(
+    spark: SparkSession, data_dir: str, store_path: str | None = None, audit: bool = True
+) -> DataFrame:
+    """Extend the ledger, publish and audit for the latest snapshot; one summary row.
+
+    A new store starts from the folder's ledger and history.
+    """
+    store = cycle.RegistryStore(spark, store_path or fresh_folder(spark, "registry"))
     series, records, *_ = run_together(
         spark,
         lambda: snapshots(spark, data_dir),
         lambda: latest_records(spark, data_dir),
-        lambda: store.ledger.replace(read_table(spark, data_dir, "upload_ledger"), "imported"),
-        lambda: store.history.replace(read_table(spark, data_dir, "change_history"), "imported"),
+        lambda: store.ledger.start_from(read_table(spark, data_dir, "upload_ledger")),
+        lambda: store.history.start_from(read_table(spark, data_dir, "change_history")),
     )
     lookups = {name: read_table(spark, data_dir, name) for name in _TRANSLATIONS}
-    return cycle.run_cycle(store, series, records, lookups)
+    return cycle.run_cycle(store, series, records, lookups, audit)
 
 
 def audit_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 -- uses: downloads
-WITH judged AS (
+WITH screened AS (
     SELECT arrival_id,
            CASE WHEN NOT passes THEN 'rejected'
                 WHEN digest = lag(digest) OVER (PARTITION BY feed, passes ORDER BY step)
-                THEN 'unchanged' ELSE 'accepted' END AS verdict
+                THEN 'unchanged' ELSE 'accepted' END AS outcome
     FROM downloads
 )
-SELECT arrival_id, feed, arrival_date, coalesce(verdict, 'failed') AS status,
+SELECT arrival_id, feed, arrival_date, coalesce(outcome, 'failed') AS status,
        status IN ('accepted', 'unchanged') AND dayofweek(arrival_date) = 6 AS retain
-FROM arrival_log LEFT JOIN judged USING (arrival_id)
+FROM arrival_log LEFT JOIN screened USING (arrival_id)

@@ -27,7 +27,7 @@ def stream_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload that the ledger lacks, emitted once from a stream of curated snapshots."""
     job = FirstSeen(spark, fresh_folder(spark, "first_seen"))
-    job.ledger.replace(read_table(spark, data_dir, "upload_ledger"), "imported")
+    job.ledger.start_from(read_table(spark, data_dir, "upload_ledger"))
     replay(read_table(spark, data_dir, "chem_records"), F.unix_date("snapshot_date"), job.watch)
     return job.sightings()
 

@@ -67,6 +67,29 @@ EVENT_COLUMNS = (
     "orig_date",
 )
 
+# The publisher's own spelling of the column names.
+PUBLISHED_NAMES = {
+    "APINumber": "api_number",
+    "UploadKey": "upload_key",
+    "JobStartDate": "job_start_date",
+    "JobEndDate": "job_end_date",
+    "OperatorName": "operator_name",
+    "WellName": "well_name",
+    "StateNumber": "state_number",
+    "StateName": "state_name",
+    "CountyNumber": "county_number",
+    "CountyName": "county_name",
+    "Latitude": "latitude",
+    "Longitude": "longitude",
+    "TVD": "tvd",
+    "TotalBaseWaterVolume": "total_base_water_volume",
+    "TotalBaseNonWaterVolume": "total_base_non_water_volume",
+    "FederalWell": "federal_well",
+    "IndianWell": "indian_well",
+    "IngredientKey": "ingredient_key",
+    "CASNumber": "cas_number",
+}
+
 # The two values of an event's `type_of_diff`.
 REMOVAL = "disclosure removed"
 EDIT = "changes within disclosure"

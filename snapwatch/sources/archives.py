@@ -8,8 +8,10 @@ Whether an archive is readable is known only at its end. So archives are first i
 cheap, and only those that are readable and wanted are unpacked.
 """
 
+import posixpath
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,32 +22,11 @@ from snapwatch.functions.text import text_array
 from snapwatch.schema import DATA_COLUMNS, DELIVERY_KEY, ROW_KEY, schema_of
 from snapwatch.session import ARCHIVE_SLICE_BYTES, size_limit, task_count
 from snapwatch.sources import delivery_tasks
+from snapwatch.sources.files import Folder
+from snapwatch.sources.tables import literal_table
 
 READABLE = "ok"
 
-# The publisher's own spelling of the column names, for use as `aliases`.
-PUBLISHED_NAMES = {
-    "APINumber": "api_number",
-    "UploadKey": "upload_key",
-    "JobStartDate": "job_start_date",
-    "JobEndDate": "job_end_date",
-    "OperatorName": "operator_name",
-    "WellName": "well_name",
-    "StateNumber": "state_number",
-    "StateName": "state_name",
-    "CountyNumber": "county_number",
-    "CountyName": "county_name",
-    "Latitude": "latitude",
-    "Longitude": "longitude",
-    "TVD": "tvd",
-    "TotalBaseWaterVolume": "total_base_water_volume",
-    "TotalBaseNonWaterVolume": "total_base_non_water_volume",
-    "FederalWell": "federal_well",
-    "IndianWell": "indian_well",
-    "IngredientKey": "ingredient_key",
-    "CASNumber": "cas_number",
-}
-
 # Every slice of an archive held in a table carries a copy of its bytes, so there are few of them.
 _MAX_SLICES_OF_CONTENT = 8
 _MAX_SLICES_OF_FILE = 4096
@@ -135,6 +116,14 @@ def sound_records(records: DataFrame) -> DataFrame:
     return records.where(F.isnull("malformed")).drop("malformed")
 
 
+def archive_file(spark: SparkSession, path: str) -> DataFrame:
+    """One file as a row of `archives`, with its file name in the key column `archive`."""
+    parent, name = posixpath.split(path)
+    folder = Folder(spark, parent or ".")
+    row = (name, f"{folder.uri()}/{quote(name)}", folder.size(name))
+    return literal_table(spark, schema_of("archive", "path", ("n_bytes", LongType())), [row])
+
+
 def read_archive(
     spark: SparkSession,
     path: str,
@@ -146,19 +135,13 @@ def read_archive(
 
     Raises ValueError if the archive is not readable.
     """
-    files = spark.read.format("binaryFile").load(path)
-    archive = files.select(
-        F.col("_metadata.file_name").alias("archive"),
-        F.col("_metadata.file_path").alias("path"),
-        F.col("length").alias("n_bytes"),
-    )
-    found = inspect_archives(archive, ["archive"], aliases=aliases).take(2)
-    if [row.condition for row in found] != [READABLE]:
-        reason = found[0].condition if len(found) == 1 else "empty, or more than one file"
-        raise ValueError(f"{path} is not a readable delivery: {reason}")
-    columns = [name for name in DATA_COLUMNS if name in found[0].columns]
+    archive = archive_file(spark, path)
+    found = inspect_archives(archive, ["archive"], aliases=aliases).first()
+    if found.condition != READABLE:
+        raise ValueError(f"{path} is not a readable delivery: {found.condition}")
+    columns = [name for name in DATA_COLUMNS if name in found.columns]
     if all_columns:
-        columns += [name for name in found[0].columns if name not in (*columns, "raw_filename")]
+        columns += [name for name in found.columns if name not in (*columns, "raw_filename")]
     records = unpack_archives(archive, ["archive"], columns=columns, aliases=aliases)
     return sound_records(records).drop("archive")
 

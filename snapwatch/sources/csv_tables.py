@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapwatch.schema import CHANGE_HISTORY, UPLOAD_LEDGER, schema_of
+from snapwatch.schema import CHANGE_HISTORY, PUBLISHED_NAMES, UPLOAD_LEDGER, schema_of
 from snapwatch.sources.store import StoredTable
 
 # The history is quoted with `$`, so `US$ 5` is written `$US$$ 5$`.
@@ -82,4 +82,5 @@ def _read_by_name(spark: SparkSession, path: str, options: dict, schema: StructT
     # Spark applies the first file's header to all files by position. With `enforceSchema` off, a
     # file with another header is an error instead of having its columns swapped.
     text = spark.read.options(enforceSchema=False, **options).csv(path)
+    text = text.withColumnsRenamed(PUBLISHED_NAMES)
     return text.select(*schema.names, *(name for name in text.columns if name not in schema.names))

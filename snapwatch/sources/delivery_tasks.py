@@ -19,6 +19,8 @@ import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
+from itertools import islice
+from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote, unquote
 
@@ -31,7 +33,8 @@ Batches = Iterator[pa.RecordBatch]
 FEED_PREFIX = "feed="
 
 _CHUNK_BYTES = 1 << 20
-_BATCH_RECORDS = 4096
+_BATCH_RECORDS = 2048
+_SLICE_COLUMNS = {"content", "path", "n_bytes", "slice", "n_slices"}
 # What the standard library raises on bytes that are not an intact, plain zip.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -171,38 +174,38 @@ def check_archives(
         yield pa.RecordBatch.from_pylist(findings, schema)
 
 
-def _record_batch(schema: pa.Schema, size: int, cells: Mapping, tags: Mapping) -> pa.RecordBatch:
-    """Fill each column from `tags` if it is one, else from `cells`, else with nulls."""
-    columns = [
-        pa.array(cells[field.name], field.type)
-        if field.name in cells and field.name not in tags
-        else pa.repeat(pa.scalar(tags.get(field.name), field.type), size)
-        for field in schema
-    ]
-    return pa.RecordBatch.from_arrays(columns, schema=schema)
-
-
-def _member_batches(
-    stream: BinaryIO, schema: pa.Schema, aliases: Mapping[str, str], tags: Mapping
-) -> Batches:
+def _member_rows(
+    stream: BinaryIO, columns: Sequence[str], aliases: Mapping[str, str], tags: Mapping
+) -> Iterator[tuple]:
+    """Each record's value for each of `columns`: a tag, else the cell of that name, else null."""
     records = _records(_as_text(stream))
     header = _header(records, aliases)
-    while chunk := [record for _, record in zip(range(_BATCH_RECORDS), records)]:
-        if sound := [record for record in chunk if len(record) == len(header)]:
-            cells = dict(zip(header, zip(*sound)))
-            yield _record_batch(schema, len(sound), cells, {**tags, "malformed": None})
-        if malformed := [record for record in chunk if len(record) != len(header)]:
-            yield _record_batch(schema, len(malformed), {"malformed": malformed}, tags)
+    places = {name: i for i, name in enumerate([*header, *tags, "malformed"])}
+    pick = itemgetter(*(places.get(name, -1) for name in columns))
+    sound_tail = [*tags.values(), None, None]
+    for record in records:
+        if len(record) == len(header):
+            yield pick(record + sound_tail)
+        else:
+            yield pick([None] * len(header) + [*tags.values(), record, None])
 
 
 def unzip_records(batches: Batches, schema: pa.Schema, aliases: Mapping[str, str]) -> Batches:
     """The records of readable archives. One that does not fit its header goes to `malformed`."""
-    for row in _each_row(batches):
-        with _open(row) as stream, zipfile.ZipFile(stream) as archive:
-            for member in _members(archive, row):
-                with archive.open(member) as unzipped:
-                    tags = {**row, "raw_filename": member.filename}
-                    yield from _member_batches(unzipped, schema, aliases, tags)
+
+    def unzipped() -> Iterator[tuple]:
+        for row in _each_row(batches):
+            with _open(row) as stream, zipfile.ZipFile(stream) as archive:
+                for member in _members(archive, row):
+                    tags = {name: row[name] for name in row.keys() - _SLICE_COLUMNS}
+                    tags["raw_filename"] = member.filename
+                    with archive.open(member) as content:
+                        yield from _member_rows(content, names, aliases, tags)
+
+    names = schema.names
+    rows = unzipped()
+    while chunk := list(islice(rows, _BATCH_RECORDS)):
+        yield pa.record_batch(list(map(pa.array, zip(*chunk), schema.types)), schema=schema)
 
 
 def read_headers(batches: Batches, schema: pa.Schema, aliases: Mapping[str, str]) -> Batches:

@@ -7,6 +7,11 @@ from pyspark.sql import SparkSession
 _ESCAPED_IN_PARTITIONS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
+def escape_glob(path: str) -> str:
+    """A pattern that matches just this path. Spark's readers take every path as a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder in any storage that Spark can write to. It need not exist yet."""
 
@@ -26,12 +31,15 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._at(name))
 
-    def names(self, subfolder: str = "") -> list[str]:
-        """The sorted names in the folder or in one of its subfolders; none if it is missing."""
-        if not self.has(subfolder):
-            return []
-        entries = self._files.listStatus(self._at(subfolder))
-        return sorted(entries[i].getPath().getName() for i in range(len(entries)))
+    def size(self, name: str) -> int:
+        return self._files.getFileStatus(self._at(name)).getLen()
+
+    def names(self, pattern: str = "*") -> list[str]:
+        """The sorted relative paths that match a glob pattern; none if the folder is missing."""
+        found = self._files.globStatus(self._make_path(f"{escape_glob(self.path)}/{pattern}"))
+        paths = (found[i].getPath().toString() for i in range(len(found or ())))
+        depth = pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def make(self, subfolder: str) -> None:
         self._files.mkdirs(self._at(subfolder))

@@ -29,7 +29,7 @@ def save_archives(archives: DataFrame, path: str) -> int:
 def list_archives(spark: SparkSession, path: str) -> DataFrame:
     """`feed`, `arrival_date`, `n_bytes` and `path` of each file. Feeds are listed in parallel."""
     root = Folder(spark, path)
-    feeds = [(name,) for name in root.names() if name.startswith(delivery_tasks.FEED_PREFIX)]
+    feeds = [(name,) for name in root.names(f"{delivery_tasks.FEED_PREFIX}*")]
     return run_task(
         literal_table(spark, schema_of("folder"), feeds),
         delivery_tasks.list_archives,

@@ -3,7 +3,6 @@
 A source file too large for one task is laid out as a subfolder `source=<name>` of part files.
 """
 
-import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -11,11 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType
 
+from snapwatch.functions.text import text_array
 from snapwatch.schema import DATA_COLUMNS, schema_of
 from snapwatch.session import checkpoint
 from snapwatch.sources import delivery_tasks
 from snapwatch.sources.archives import run_task
 from snapwatch.sources.csv_tables import read_options, write_options
+from snapwatch.sources.files import escape_glob
 from snapwatch.sources.tables import literal_table
 
 # A CSV file whose values may hold line breaks cannot be split, so this bounds a reader's task.
@@ -54,7 +55,9 @@ def read_loose_csv(
         .select(F.col("path").alias("file"), F.col("_metadata.file_path").alias("path"))
     )
     schema = schema_of("file", ("header", ArrayType(StringType())), ("crlf", BooleanType()))
-    headers = checkpoint(run_task(files, delivery_tasks.read_headers, schema, aliases=aliases or {}))
+    headers = checkpoint(
+        run_task(files, delivery_tasks.read_headers, schema, aliases=aliases or {})
+    )
     layouts = headers.select("header", "crlf").distinct().collect()
 
     parts = [literal_table(spark, schema_of("raw_filename", *columns))]
@@ -62,7 +65,7 @@ def read_loose_csv(
         paths = [path]
         if len(layouts) > 1:
             alike = headers.where((F.col("header") == text_array(header)) & (F.col("crlf") == crlf))
-            paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", row.file) for row in alike.collect()]
+            paths = [escape_glob(file) for (file,) in alike.select("file").collect()]
         parts.append(_read_alike(spark, paths, header, crlf, columns))
     return reduce(DataFrame.unionByName, parts)
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from snapwatch.operators.series import SnapshotSeries
 from snapwatch.schema import SNAPSHOT_ROWS
-from snapwatch.sources.files import Folder
+from snapwatch.sources.files import Folder, escape_glob
 from snapwatch.sources.store import Editions
 from snapwatch.sources.tables import literal_table
 
@@ -28,7 +28,7 @@ class SnapshotStore:
     def put(self, rows: DataFrame, dates: Sequence[date]) -> None:
         """Store the rows of these dates in one write, replacing what the dates held before."""
         with self._editions.begin("put") as edition:
-            chosen = rows.where(F.col("snapshot_date").isin(*dates)).select(*self.schema.names)
+            chosen = rows.where(F.col("snapshot_date").isin(*dates)).selectExpr(*self.schema.names)
             chosen.write.partitionBy("snapshot_date").parquet(edition.path)
             for day in dates:
                 edition.make(f"{_STORED}={day}")
@@ -50,7 +50,7 @@ class SnapshotStore:
         if not live:
             return SnapshotSeries(literal_table(self.spark, self.schema), ())
         reader = self.spark.read.schema(self.schema).option("basePath", self._editions.folder.path)
-        rows = reader.parquet(*live.values()).select(*self.schema.names)
+        rows = reader.parquet(*map(escape_glob, live.values())).selectExpr(*self.schema.names)
         return SnapshotSeries(rows, tuple(sorted(live)))
 
     def reclaimable(self) -> list[str]:

@@ -16,11 +16,11 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from snapwatch.sources.files import Folder
+from snapwatch.sources.files import Folder, escape_glob
 from snapwatch.sources.tables import literal_table
 
 _MARKER = "_FINISHED"
-_EDITION_NAME = re.compile(r"edition=(?P<number>\d+)\.(?P<kind>whole|added)\.(?P<label>.*)")
+_EDITION_NAME = re.compile(r"edition=(?P<number>\d+)\.(?P<kind>whole|added)\.(?P<label>[^/]*)")
 
 
 class Edition(NamedTuple):
@@ -39,14 +39,14 @@ class Editions:
         self.folder = Folder(spark, path)
 
     def _begun(self) -> list[re.Match]:
-        return [match for match in map(_EDITION_NAME.fullmatch, self.folder.names()) if match]
+        return [match for match in map(_EDITION_NAME.match, self.folder.names()) if match]
 
     def finished(self) -> list[Edition]:
         """The complete editions, oldest first."""
+        marked = map(_EDITION_NAME.match, self.folder.names(f"edition=*/{_MARKER}"))
         return [
             Edition(f"{self.folder.path}/{m[0]}", unquote(m["label"]), m["kind"] == "whole")
-            for m in self._begun()
-            if self.folder.has(f"{m[0]}/{_MARKER}")
+            for m in marked
         ]
 
     def labels(self) -> list[str]:
@@ -98,7 +98,8 @@ class StoredTable(Editions):
     def read_editions(self, editions: Sequence[Edition]) -> DataFrame:
         if not editions:
             return literal_table(self.spark, self.schema)
-        return self._load([edition.path for edition in editions]).select(*self.schema.names)
+        paths = [escape_glob(edition.path) for edition in editions]
+        return self._load(paths).selectExpr(*self.schema.names)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, matching columns by name. A label that was written before is skipped."""
@@ -108,10 +109,15 @@ class StoredTable(Editions):
         """Make `rows` the table's content. A label that was written before is skipped."""
         self._write(rows, label, whole=True)
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Import `rows` as the table's first content. A table in use is left alone."""
+        if not self.finished():
+            self.replace(rows, "imported")
+
     def _write(self, rows: DataFrame, label: str | None, whole: bool) -> None:
         if label is None or label not in self.labels():
             with self.begin(label or "unlabelled", whole) as edition:
-                self._save(rows.select(*self.schema.names), edition.path)
+                self._save(rows.selectExpr(*self.schema.names), edition.path)
 
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.write.partitionBy(*self.partition_by).parquet(path)

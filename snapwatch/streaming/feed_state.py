@@ -10,14 +10,18 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType
 
 from snapwatch.operators.arrivals import objection, succeeded
-from snapwatch.operators.running import earlier_max, with_running
+from snapwatch.operators.running import Running, earlier_max, with_running
 from snapwatch.schema import ARRIVAL_LOG, schema_of
 from snapwatch.session import checkpoint
 from snapwatch.sources.store import StoredTable
 from snapwatch.streaming.inbox import read_inbox, start
 
 _OUTCOMES = ("failed", "late", "rejected", "unchanged", "accepted")
-_CURRENT = {"current_arrival_id": "arrival_id", "current_bytes": "n_bytes", "current_digest": "digest"}
+_CURRENT = {
+    "current_arrival_id": "arrival_id",
+    "current_bytes": "n_bytes",
+    "current_digest": "digest",
+}
 _STATUS = schema_of(
     "feed",
     *((f"n_{outcome}", LongType()) for outcome in _OUTCOMES),
@@ -72,7 +76,7 @@ def updated_status(status: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
-def _in_log_order(rows: DataFrame, **wanted) -> DataFrame:
+def _in_log_order(rows: DataFrame, **wanted: Running) -> DataFrame:
     return with_running(rows, ["feed"], ["is_attempt", "arrival_id"], **wanted)
 
 

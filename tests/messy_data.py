@@ -16,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from snapwatch.schema import DATA_COLUMNS, DETAIL_COLUMNS, EDIT, HEADER_COLUMNS, REMOVAL, TABLES
 
-TEXTS = [None, "", " ", "a", "A ", "é", "é", "\U0001f9ea", "～", "NA", "null", "#x"]
+TEXTS = [None, "", " ", "a", "A ", "é", "e\u0301", "\U0001f9ea", "\uff5e", "NA", "null", "#x"]
 TEXTS += ['say "b"', "US$ 5", "x,y", "two\r\nlines", "back\\slash", "~", "1:a|"]
 NUMBERS = [None, "", "1", "1.0", "01.00", "-0", "0.00", "10", "4,250", "NaN", "12.345", "7\n"]
 DATES = [None, "", "2023-12-30", "2023-12-31", "2022-02-30", "3/7/2021", "2021-03-07", "2023-1-5"]
@@ -85,7 +85,10 @@ def tables(seed: int) -> dict[str, list[dict]]:
         ),
         "company_lookup": drawn(12, raw_name=[*OPERATORS, "a"], company=[None, "", "Bolt", "z"]),
         "cas_lookup": drawn(
-            16, cas_number=CHEMICALS[:-1], bg_cas=[None, "x", "y"], category=["valid", None, "valid"]
+            16,
+            cas_number=CHEMICALS[:-1],
+            bg_cas=[None, "x", "y"],
+            category=["valid", None, "valid"],
         ),
         "arrival_log": arrival_log(rng),
         "landed_archives": [row for feed in FEEDS for row in landed_archives(rng, feed)],

@@ -28,7 +28,8 @@ class Archive:
 
     def __post_init__(self):
         self.key = {"feed": self.feed, "arrival_date": self.arrival_date}
-        self.size = {"n_bytes": len(self.content), "digest": hashlib.sha256(self.content).hexdigest()}
+        digest = hashlib.sha256(self.content).hexdigest()
+        self.size = {"n_bytes": len(self.content), "digest": digest}
         self.condition = self._read()
 
     def _read(self) -> str:
@@ -47,7 +48,8 @@ class Archive:
             if not set(ROW_KEY) <= set(header):
                 return "missing_key"
             sound = [dict(zip(header, r)) for r in records if len(r) == len(header)]
-            self.rows += [{"raw_filename": name, **{c: r.get(c) for c in DATA_COLUMNS}} for r in sound]
+            for cells in sound:
+                self.rows.append({"raw_filename": name, **{c: cells.get(c) for c in DATA_COLUMNS}})
             self.columns |= set(header)
             self.n_members += 1
             self.n_malformed += len(records) - len(sound)
@@ -101,8 +103,8 @@ def events(old: Archive, new: Archive) -> list[dict]:
         return tuple(row[name] for name in columns)
 
     def first_filled(rows: list[dict], name: str):
-        filled = [row for row in rows if row[name] is not None]
-        return min(filled, key=lambda r: nulls_last(r["ingredient_key"], r[name]), default={}).get(name)
+        filled = [(row["ingredient_key"], row[name]) for row in rows if row[name] is not None]
+        return min(filled)[1] if filled else None
 
     was, now = by_disclosure(old), by_disclosure(new)
     found, unmatched, fields = [], defaultdict(list), defaultdict(set)
@@ -126,7 +128,8 @@ def events(old: Archive, new: Archive) -> list[dict]:
     for well, rows in unmatched.items():
         if rows:
             upload, _, _, *carried = min(rows, key=lambda row: nulls_last(*row))
-            found.append((well, upload, EDIT, "".join(f"{n}; " for n in sorted(fields[well])), *carried))
+            field_list = "".join(f"{name}; " for name in sorted(fields[well]))
+            found.append((well, upload, EDIT, field_list, *carried))
     return [
         {"feed": new.feed, **dict(zip(EVENT_COLUMNS, (well, upload, str(new.arrival_date), *rest)))}
         for well, upload, *rest in found
@@ -156,14 +159,15 @@ def schema_drift(data_dir: str):
     for old, new in (pair for feed in feeds(data_dir) for pair in pairwise(readable(feed))):
         for name in old.columns ^ new.columns:
             change = "added" if name in new.columns else "dropped"
-            yield {**new.key, "column_name": name, "previous_date": old.arrival_date, "change": change}
+            drift = {"column_name": name, "previous_date": old.arrival_date, "change": change}
+            yield {**new.key, **drift}
 
 
 def archive_rotation(data_dir: str):
     for feed in feeds(data_dir):
         decisions = [(archive, status) for archive, status, _ in screened(feed, opened=False)]
         accepted = [archive for archive, status in decisions if status == "accepted"]
-        weekly = [("weekly", archive) for archive, status in decisions if is_weekly(archive, status)]
+        weekly = [("weekly", kept) for kept, status in decisions if is_weekly(kept, status)]
         for role, archive in [*zip(("current", "previous"), reversed(accepted)), *weekly]:
             yield {"feed": archive.feed, "role": role, **archive.key, **archive.size}
 

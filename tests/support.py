@@ -1,7 +1,10 @@
 """Helpers for building small inputs and comparing results."""
 
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pytest
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from snapwatch.queries.catalog import sql_for
 from snapwatch.schema import TABLES, schema_of
+from snapwatch.sources.store import Editions
 from snapwatch.sources.tables import literal_table
 
 
@@ -68,3 +72,28 @@ def input_table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFra
     """One of the input tables. Columns that a row does not give are null."""
     schema = TABLES[name]
     return literal_table(spark, schema, ([row.get(n) for n in schema.names] for row in rows))
+
+
+def files_below(folder: Path) -> dict[Path, int]:
+    """Every file with the time it was written, to tell that a rerun touched nothing."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+class Stopped(Exception):
+    """Stands for the death of the process that runs a job."""
+
+
+@contextmanager
+def stopping_at(path_part: str) -> Iterator[None]:
+    """Stop a job when it has written the files of a matching edition but not yet finished it."""
+    begin = Editions.begin
+
+    @contextmanager
+    def begin_and_stop(editions: Editions, *args, **kwargs):
+        with begin(editions, *args, **kwargs) as folder:
+            yield folder
+            if path_part in folder.path:
+                raise Stopped(folder.path)
+
+    with mock.patch.object(Editions, "begin", begin_and_stop):
+        yield
