@@ -4,7 +4,7 @@ Disclosures are matched by a digest of their content. All candidates for one mat
 reduced to their count and their smallest key, so a crowd of identical filings is never paired up.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapwatch.functions.hashing import hash_sum, row_hash
@@ -45,6 +45,42 @@ def refiled_disclosures(comparison: Comparison) -> DataFrame:
     )
 
 
+def removal_reasons(comparison: Comparison) -> DataFrame:
+    """Each removed disclosure with the first `reason` that accounts for it.
+
+    It has `moved` if its upload stands under another well, is `refiled` if its content stands under
+    other filing keys, and is `superseded` if another disclosure stands for the same well and job
+    end. Otherwise it is `unexplained`: the public has lost sight of that job.
+    """
+    content = [name for name in comparison.columns if name not in _FILING_KEYS]
+    traces = """stack(3,
+        1, 'moved', array(upload_key),
+        2, 'refiled', cast(content AS array<string>),
+        3, 'superseded', if(job_end IS NULL, NULL, array(api_number, job_end))
+    ) AS (priority, reason, trace)"""
+    appearances = checkpoint(
+        keyed(comparison.rows)
+        .withColumn("row_hash", row_hash(content))
+        .groupBy(*comparison.disclosure_key, "is_new")
+        .agg(hash_sum("row_hash").alias("content"), F.expr("min(nullif(job_end_date, '')) job_end"))
+        .withColumn("stands", F.max("is_new").over(Window.partitionBy(*comparison.disclosure_key)))
+        .where("is_new OR NOT stands")
+    ).selectExpr(*comparison.disclosure_key, "stands", traces)
+
+    trace = [*comparison.scope, "reason", "trace"]
+    explained = (
+        appearances.groupBy(*trace)
+        .agg(F.expr("bool_or(stands) AND bool_or(NOT stands) AS applies"))
+        .where("applies")
+    )
+    first_reason = "coalesce(min_by(reason, if(applies, priority, NULL)), 'unexplained') AS reason"
+    return (
+        lookup(appearances.where("NOT stands"), explained, trace, "left", rescan=True)
+        .groupBy(*comparison.disclosure_key)
+        .agg(F.expr(first_reason))
+    )
+
+
 def refiling_chains(series: SnapshotSeries) -> DataFrame:
     """Each refiling, followed through all later ones to the upload key it ended up with.
 

@@ -15,7 +15,7 @@ from snapwatch.operators.rows import drifting_files, well_row_counts
 LINE_ORDER = ("part", "api_number", "upload_key", "rank", "line")
 
 _OPENING, _FILES, _HEADINGS, _WELLS = range(4)
-_ROW_COUNTS = {"shared": "rows in both", "old_only": "old rows only", "new_only": "new rows only"}
+_ROW_COUNTS = ("shared", "old_only", "new_only")
 _HEADING_LINES = (
     "\n## New disclosures",
     "These are not silent changes. The ledger lists them.",
@@ -26,14 +26,16 @@ _HEADING_LINES = (
 
 
 def report_items(comparison: Comparison) -> DataFrame:
-    """What the report says, one row per distinct item, with its `line` and its `n_copies`.
+    """What the report says, one row per distinct item, with its `n_copies`.
 
     `section` is `file` for a source file whose row count drifted, `counts` for the three row counts
     of an edited well, and `pair` for an old and a new value. A header field shows only its first
-    pair in a disclosure; a detail field shows every pair.
+    pair in a disclosure; a detail field shows every pair. `line` words an item so that it can stand
+    alone, and `entry` for its place under the banners of its well and disclosure.
     """
     items = _stack(_file_items(comparison), _count_items(comparison), _pair_items(comparison))
-    return items.fillna({"n_copies": 1})
+    line = "concat_ws(' ', 'Well ' || api_number, 'disclosure ' || upload_key) || entry"
+    return items.withColumn("line", F.expr(line)).fillna({"n_copies": 1})
 
 
 def report_lines(
@@ -66,7 +68,7 @@ def report_lines(
         *comparison.disclosure_key,
         f"if(section = 'file', {_FILES}, {_WELLS}) AS part",
         "if(section = 'file', 0, field_order) AS rank",
-        "if(n_copies > 1, format_string('%s (%d times)', line, n_copies), line) AS line",
+        "if(n_copies > 1, format_string('%s (%d times)', entry, n_copies), entry) AS line",
     )
     return _stack(frame, banners, body)
 
@@ -88,19 +90,16 @@ def _file_items(comparison: Comparison) -> DataFrame:
         "raw_filename AS field",
         "string(n_old) AS old_value",
         "string(n_new) AS new_value",
-        rf"format_string('%s\t%s -> %d rows', raw_filename, {before}, n_new) AS line",
+        rf"format_string('%s\t%s -> %d rows', raw_filename, {before}, n_new) AS entry",
     )
 
 
 def _count_items(comparison: Comparison) -> DataFrame:
-    items = ", ".join(
-        f"'{field}', string(n_{field}), '  {wording}: ' || n_{field}"
-        for field, wording in _ROW_COUNTS.items()
-    )
+    items = ", ".join(f"'{n}', string(n_{n}), '  {n} rows: ' || n_{n}" for n in _ROW_COUNTS)
     return well_row_counts(comparison, comparison.affected_wells).selectExpr(
         *comparison.well_key,
         "'counts' AS section",
-        f"stack({len(_ROW_COUNTS)}, {items}) AS (field, new_value, line)",
+        f"stack({len(_ROW_COUNTS)}, {items}) AS (field, new_value, entry)",
     )
 
 
@@ -110,6 +109,6 @@ def _pair_items(comparison: Comparison) -> DataFrame:
     values = _shown("old_value"), _shown("new_value")
     return (
         abridged_cells(comparison)
-        .withColumn("line", F.format_string("    %s%s: %s -> %s", "field", owner, *values))
+        .withColumn("entry", F.format_string("    %s%s: %s -> %s", "field", owner, *values))
         .selectExpr("* EXCEPT (ingredient_key, n_cells)", "n_cells n_copies", "'pair' AS section")
     )

@@ -7,40 +7,34 @@ hot keys themselves.
 """
 
 from collections.abc import Sequence
+from math import ceil, sqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from snapwatch.functions.text import quoted
+from snapwatch.schema import schema_of
 from snapwatch.session import BROADCAST_BYTES, HOT_GROUP_ROWS, checkpoint, size_limit, task_count
+from snapwatch.sources.tables import literal_table
 
 # Keys beyond the heaviest 10,000 hold under 0.01% of the rows each and take the ordinary path.
 _MAX_HOT_KEYS = 10_000
 _CELL_OVERHEAD_BYTES = 16
 _KEYS_PER_WORD = 6
 _WORD_BYTES = 32
-_TILES_PER_SIDE = 32
+_TILES_PER_TASK = 8
 
 
-def hot_keys(
-    rows: DataFrame, keys: Sequence[str], weight: Column | None = None
-) -> Column | None:
-    """A condition that holds for the keys too heavy for one task, or None if there are none.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition that holds for keys with too many rows for one task, or None if there are none.
 
-    `weight` is an aggregate and defaults to the row count. Keys are recognised by a 64-bit hash; a
-    light key that shares one merely takes the path for heavy keys, with the same result.
+    Keys are recognised by a 64-bit hash. A light key that shares one merely takes the path for hot
+    keys, with the same result.
     """
-    key_hash = _key_hash(keys)
-    heaviest = (
-        rows.groupBy(F.expr(key_hash).alias("key_hash"))
-        .agg((F.count("*") if weight is None else weight).alias("weight"))
-        .where(F.col("weight") > size_limit(rows.sparkSession, HOT_GROUP_ROWS))
-        .orderBy(F.desc("weight"))
-        .take(_MAX_HOT_KEYS)
-    )
-    if not heaviest:
-        return None
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in heaviest)})")
+    sizes = rows.groupBy(F.expr(f"{_key_hash(keys)} AS key_hash")).agg(F.expr("count(*) AS weight"))
+    hashes = ", ".join(f"{key.key_hash}L" for key in _heaviest(sizes))
+    return F.expr(f"{_key_hash(keys)} IN ({hashes})") if hashes else None
 
 
 class LookupTable:
@@ -110,33 +104,40 @@ def lookup(
 def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner join where a key may have many distinct rows on both sides.
 
-    The output of a key with too many matches is cut into a grid of tiles, each joined by its own
-    task. Both inputs are read twice, so they should be checkpointed.
+    The output of a key with too many matches is cut into a grid of tiles that go to different
+    tasks. Both inputs are read twice, so they should be checkpointed.
     """
-    keys = list(keys)
-    sides = left.select(*keys, F.lit(True).alias("is_left")).unionByName(
-        right.select(*keys, F.lit(False).alias("is_left"))
+    spark = left.sparkSession
+    key_hash = f"{_key_hash(keys)} AS key_hash"
+    sizes = (
+        left.selectExpr(key_hash, "1D AS n_left", "0D AS n_right")
+        .union(right.selectExpr(key_hash, "0D", "1D"))
+        .groupBy("key_hash")
+        .agg(F.expr("sum(n_left) AS n_left"), F.expr("sum(n_right) AS n_right"))
+        .selectExpr("*", "(n_left + 1) * (n_right + 1) AS weight")
     )
-    n_matches = F.count_if("is_left").cast("double") * F.count_if(~F.col("is_left"))
-    hot = hot_keys(sides, keys, F.greatest(n_matches, F.count("*")))
-    if hot is None:
-        return left.join(right, keys)
+    grids = [(key.key_hash, *_grid(spark, key)) for key in _heaviest(sizes)]
+    if not grids:
+        return left.join(right, list(keys))
 
-    tile = [*keys, "left_strip", "right_strip"]
+    strips = ["left_strip", "right_strip"]
+    schema = schema_of(*((name, LongType()) for name in ("key_hash", *strips)))
+    n_strips = F.broadcast(literal_table(spark, schema, grids))
 
     def tiles(side: DataFrame, own: str, other: str) -> DataFrame:
-        n_strips = F.when(hot, _TILES_PER_SIDE).otherwise(1).cast("long")
+        """A row lies in one strip of its own side and is sent to every strip of the other."""
         return (
-            side.withColumn(own, F.pmod(F.xxhash64(*side.columns), n_strips))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), n_strips - 1)))
-            .repartition(task_count(side.sparkSession), *tile)
+            side.selectExpr("*", key_hash)
+            .join(n_strips, "key_hash", "left")
+            .fillna(1, strips)
+            .withColumn(own, F.pmod(F.xxhash64(*side.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .drop("key_hash")
+            .repartition(task_count(spark), *keys, *strips)
         )
 
-    return (
-        tiles(left, "left_strip", "right_strip")
-        .join(tiles(right, "right_strip", "left_strip").hint("merge"), tile)
-        .drop("left_strip", "right_strip")
-    )
+    right_tiles = tiles(right, *reversed(strips)).hint("merge")
+    return tiles(left, *strips).join(right_tiles, [*keys, *strips]).drop(*strips)
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
@@ -164,3 +165,17 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
 
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(['0', *map(quoted, keys)])})"
+
+
+def _heaviest(sizes: DataFrame) -> list[Row]:
+    """The rows of `sizes` whose `weight` is too much for one task."""
+    heavy = sizes.where(f"weight > {size_limit(sizes.sparkSession, HOT_GROUP_ROWS)}")
+    return heavy.orderBy(F.desc("weight")).take(_MAX_HOT_KEYS)
+
+
+def _grid(spark: SparkSession, key: Row) -> tuple[int, int]:
+    """Strips per side for a hot key. Nearly square tiles need the fewest copies of rows."""
+    n_wanted = key.weight / size_limit(spark, HOT_GROUP_ROWS)
+    n_tiles = min(n_wanted, _TILES_PER_TASK * task_count(spark))
+    n_left = ceil(min(sqrt(n_tiles * (key.n_left + 1) / (key.n_right + 1)), n_tiles))
+    return n_left, ceil(n_tiles / n_left)

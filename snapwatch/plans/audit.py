@@ -1,6 +1,7 @@
 """Audits from end to end: compare, then write the events, the report and the history."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from snapwatch.operators.events import change_events, removal_events
 from snapwatch.operators.report import LINE_ORDER, report_items, report_lines
 from snapwatch.plans.history import append_events, write_events
 from snapwatch.schema import CHANGE_HISTORY, DELIVERY_KEY, FEED_HISTORY, schema_of
-from snapwatch.session import checkpoint
+from snapwatch.session import checkpoint, run_together
 from snapwatch.sources.archives import (
     inspect_archives,
     read_archive,
@@ -56,8 +57,11 @@ def audit_archives(
     return events
 
 
-def audit_feeds(archives: DataFrame, store: str) -> DataFrame:
-    """Audit the two latest readable archives of every feed at once, and return the events."""
+def audit_feeds(archives: DataFrame, store: str, label: str | None = None) -> DataFrame:
+    """`audit_archives` for the two latest readable archives of every feed, all at once.
+
+    Without a `label`, each feed's audit is named for the date of its newer archive.
+    """
     spark = archives.sparkSession
     pairs = checkpoint(latest_pairs(inspect_archives(archives)))
     wanted = pairs.select("feed", F.explode(F.array("previous_date", "arrival_date")))
@@ -65,8 +69,10 @@ def audit_feeds(archives: DataFrame, store: str) -> DataFrame:
     records = checkpoint(sound_records(unpack_archives(chosen)))
 
     comparison = Comparison.of_deliveries(records, pairs)
+    if label:
+        comparison = replace(comparison, label=F.lit(label))
     events = checkpoint(change_events(comparison).select(*FEED_HISTORY.names))
-    with Editions(spark, f"{store}/audits").begin("latest") as folder:
+    with Editions(spark, f"{store}/audits").begin(label or "latest") as folder:
         write_delivery_audits(comparison, pairs, events, folder)
     append_events(CsvHistory(spark, f"{store}/history", FEED_HISTORY), events.fillna(""))
     return events
@@ -82,9 +88,12 @@ def write_delivery_audits(
             "new_name": F.concat("feed", F.lit(" of "), "arrival_date"),
         }
     )
-    dates = [str(day) for (day,) in pairs.select("arrival_date").distinct().collect()]
-    write_events(events, dates, folder)
-    write_report(comparison, audits, folder)
+    labels = [label for (label,) in pairs.select(comparison.label).distinct().collect()]
+    run_together(
+        folder.spark,
+        lambda: write_events(events, labels, folder),
+        lambda: write_report(comparison, audits, folder),
+    )
 
 
 def named_inputs(spark: SparkSession, old_name: str, new_name: str) -> DataFrame:

@@ -16,7 +16,7 @@ from snapwatch.operators.comparison import Comparison
 from snapwatch.operators.deliveries import SCREENED, is_accepted, screen
 from snapwatch.operators.events import change_events
 from snapwatch.operators.ledger import as_ledger_rows, first_sightings
-from snapwatch.operators.skew import lookup
+from snapwatch.operators.skew import LookupTable
 from snapwatch.plans.audit import write_delivery_audits
 from snapwatch.plans.intake import (
     ArchiveShelf,
@@ -28,7 +28,7 @@ from snapwatch.plans.intake import (
 )
 from snapwatch.plans.release import publish
 from snapwatch.schema import DELIVERY_KEY, EDIT, FEED_HISTORY, REMOVAL, UPLOAD_LEDGER, schema_of
-from snapwatch.session import checkpoint, run_together
+from snapwatch.session import run_together
 from snapwatch.sources.archives import inspect_archives
 from snapwatch.sources.store import Editions, StoredTable
 
@@ -158,16 +158,16 @@ def _publish(store: FeedStore, run: str) -> None:
     if run in store.releases.labels():
         return
     last_added = F.max("date_added").cast("date").alias("released_on")
-    feeds = checkpoint(store.ledger.read_label(run).groupBy("feed").agg(last_added))
-    if feeds.isEmpty():
+    feeds = LookupTable(store.ledger.read_label(run).groupBy("feed").agg(last_added), ["feed"])
+    if not feeds.n_rows:
         return
 
     def released(table: DataFrame, condition: str) -> DataFrame:
-        return lookup(table, feeds, ["feed"], rescan=True).where(condition).drop("released_on")
+        return feeds.join(table, rescan=True).where(condition).drop("released_on")
 
     rows = released(store.records.rows(run), "arrival_date = released_on")
     lookups = {
-        "feeds": feeds,
+        "feeds": feeds.table,
         "upload_ledger": released(store.ledger.read(), "date(date_added) <= released_on"),
         "change_history": released(store.history.read(), "date(new_date) < released_on"),
     }

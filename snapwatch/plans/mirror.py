@@ -8,9 +8,8 @@ from pyspark.sql.types import DateType
 
 from snapwatch.operators.comparison import Comparison
 from snapwatch.operators.series import date_literal, keyed
-from snapwatch.operators.skew import lookup
+from snapwatch.operators.skew import LookupTable, lookup
 from snapwatch.schema import DATA_COLUMNS, DISCLOSURE_KEY, schema_of
-from snapwatch.session import checkpoint
 from snapwatch.sources.store import StoredTable
 
 _ROWS = schema_of(*DATA_COLUMNS, "raw_filename", ("loaded_on", DateType()))
@@ -41,14 +40,15 @@ class Mirror:
             return
         status = F.col("status")
         action = F.when(status == "added", "insert").when(status == "removed", "delete")
-        actions = checkpoint(
+        actions = LookupTable(
             Comparison.between(self.read(), snapshot)
             .disclosures()
             .where(status != "unchanged")
-            .select(*DISCLOSURE_KEY, action.otherwise("replace").alias("action"))
+            .select(*DISCLOSURE_KEY, action.otherwise("replace").alias("action")),
+            DISCLOSURE_KEY,
         )
-        new_rows = lookup(keyed(snapshot), actions, DISCLOSURE_KEY, rescan=True)
-        deletes = actions.where(F.col("action") == "delete")
+        new_rows = actions.join(keyed(snapshot), rescan=True)
+        deletes = actions.table.where(F.col("action") == "delete")
         changes = new_rows.unionByName(deletes, allowMissingColumns=True).hint("rebalance")
         self._table.append(changes.withColumn("loaded_on", date_literal(day)), str(day))
 

@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType
 from snapwatch.functions.dates import SATURDAY
 from snapwatch.operators.quality import is_keyless, key_checks
 from snapwatch.operators.series import SnapshotSeries, date_literal, hashed
-from snapwatch.operators.skew import lookup
+from snapwatch.operators.skew import LookupTable, lookup
 from snapwatch.operators.timeline import departures, last_appearances
 from snapwatch.schema import DATA_COLUMNS, DISCLOSURE_KEY, schema_of
 from snapwatch.session import checkpoint
@@ -80,16 +80,16 @@ class RemovedRowsVault(StoredTable):
         appearance = [*DISCLOSURE_KEY, "last_seen"]
         earlier_editions = self.current()
         held = self.read().select(*appearance).distinct()
-        missing = checkpoint(
+        missing = LookupTable(
             series.with_calendar(departures(series))
             .select(*DISCLOSURE_KEY, "snapshot_date", "next_date")
             .toDF(*appearance, "removed_on")
-            .join(held, appearance, "left_anti")
+            .join(held, appearance, "left_anti"),
+            appearance,
         )
-        if not missing.isEmpty():
+        if missing.n_rows:
             rows = series.rows.withColumnRenamed("snapshot_date", "last_seen")
-            rows = lookup(rows, missing, appearance, rescan=True)
-            self.append(rows.hint("rebalance", "removed_on"))
+            self.append(missing.join(rows, rescan=True).hint("rebalance", "removed_on"))
         if not earlier_editions:
             return self.read()
 

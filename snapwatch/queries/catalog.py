@@ -26,7 +26,6 @@ from snapwatch.schema import DATA_COLUMNS, DETAIL_COLUMNS, HEADER_COLUMNS
 Query = Callable[[SparkSession, str], DataFrame]
 
 _TOPICS = (
-    jobs,
     diff,
     deliveries,
     downloads,
@@ -36,6 +35,7 @@ _TOPICS = (
     storage,
     lives,
     effects,
+    jobs,
     streams,
     estimates,
 )

@@ -57,6 +57,12 @@ def file_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.drifting_files(latest_pair(spark, data_dir))
 
 
+def vanished_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source files that the latest snapshot lacks. One lost file can pass for many removals."""
+    files = rows.drifting_files(latest_pair(spark, data_dir), include_vanished=True)
+    return files.where("n_new IS NULL").drop("n_new")
+
+
 def normalized_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest snapshot's rows in canonical order, each with a canonical text and a hash."""
     return fingerprints.normalized_rows(snapshots(spark, data_dir).current())

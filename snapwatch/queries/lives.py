@@ -37,6 +37,11 @@ def refiled_disclosures(spark: SparkSession, data_dir: str) -> DataFrame:
     return refilings.refiled_disclosures(latest_pair(spark, data_dir))
 
 
+def removal_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each of the latest removals as moved, refiled, superseded or, worth a look, unexplained."""
+    return refilings.removal_reasons(latest_pair(spark, data_dir))
+
+
 def refiling_chains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The upload key that each refiled disclosure ended up with, to resolve old citations."""
     return refilings.refiling_chains(snapshots(spark, data_dir))

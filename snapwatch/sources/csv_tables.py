@@ -61,8 +61,8 @@ def read_history_csv(spark: SparkSession, path: str, line_end: str = "\n") -> Da
 class CsvHistory(StoredTable):
     """A stored change history whose editions are `$`-quoted CSV.
 
-    CSV cannot tell null from `''`. Events from CSV deliveries hold no nulls, so empty fields are
-    read back as `''`, which keeps a stored event equal to the one that was appended.
+    CSV cannot tell null from `''`, and every empty field is read back as `''`. Events must have
+    their nulls filled likewise if they are to be recognised when they are appended again.
     """
 
     def _save(self, rows: DataFrame, path: str) -> None:

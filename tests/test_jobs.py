@@ -73,7 +73,7 @@ def test_an_audit_writes_events_report_and_history(spark, two_zips, tmp_path):
     assert '"US$, Inc."' in written_text(audits, "events/date=2024-01-06_redo")
     report = written_text(audits, "report/date=2024-01-06_redo")
     in_order = ["created 20", "old.zip", "new.zip", "two.csv", "## New", "## Dropped", "## Changed"]
-    in_order += ["Well 01", "old rows only: 1", "Disclosure a", 'tvd: "1" -> "2"', '"p" -> "q"']
+    in_order += ["Well 01", "old_only rows: 1", "Disclosure a", 'tvd: "1" -> "2"', '"p" -> "q"']
     assert sorted(in_order, key=report.index) == in_order
 
 
