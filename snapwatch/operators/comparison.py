@@ -87,14 +87,8 @@ class Comparison:
     @classmethod
     def consecutive(cls, series: SnapshotSeries) -> "Comparison":
         """Every two consecutive snapshots from one scan. The scope is the later `snapshot_date`."""
-        roles = F.expr("map(true, nvl2(previous_date, snapshot_date, NULL), false, next_date)")
-        rows = (
-            series.with_calendar(hashed(series.rows))
-            .select("*", F.explode(roles).alias("is_new", "later_date"))
-            .where("later_date IS NOT NULL")
-            .drop("snapshot_date", "snapshot_no", "previous_date", "next_date")
-            .withColumnRenamed("later_date", "snapshot_date")
-        )
+        first_date = date_literal(min(series.dates, default=None))
+        rows = series.in_pairs(hashed(series.rows)).where(F.col("snapshot_date") > first_date)
         label = F.col("snapshot_date").cast("string")
         return cls(rows, data_columns(series.rows), label, ("snapshot_date",))
 

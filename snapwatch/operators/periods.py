@@ -1,8 +1,8 @@
 """Compact forms of a series of snapshots: periods of validity, and gains and losses.
 
 Successive snapshots are nearly the same. Hash sums find the disclosures that changed on each date,
-and only their rows are shuffled, so a further date costs scans but little else. Rows with null
-keys take part like any others.
+and only their rows are shuffled; all others pass straight from scan to write. Rows with null keys
+take part like any others.
 """
 
 from pyspark.sql import DataFrame
@@ -11,37 +11,33 @@ from pyspark.sql import functions as F
 from snapwatch.functions.aggregates import total
 from snapwatch.functions.hashing import cancels_out, hash_sum, row_hash
 from snapwatch.operators.series import SnapshotSeries, data_columns, date_literal, hashed
-from snapwatch.operators.skew import lookup
+from snapwatch.operators.skew import LookupTable, repeat_rows
 from snapwatch.schema import DISCLOSURE_KEY
 
 
-def differences(start: DataFrame, series: SnapshotSeries) -> DataFrame:
-    """For each date of `series`, the rows gained (positive `n_copies`) and lost (negative).
-
-    The first date is measured against what the `n_copies` of the rows in `start` add up to.
-    """
-    return (
-        _signed_rows(start, series)
-        .groupBy("snapshot_date", *data_columns(series.rows))
-        .agg(F.sum("n_copies").alias("n_copies"))
-        .where("n_copies <> 0")
-    )
+def first_periods(snapshot: DataFrame) -> DataFrame:
+    """One open period for each distinct row of a snapshot."""
+    distinct = snapshot.groupBy(*data_columns(snapshot), F.col("snapshot_date").alias("valid_from"))
+    return distinct.agg(date_literal(None).alias("valid_to"), F.count("*").alias("n_copies"))
 
 
 def extend_periods(open_periods: DataFrame, series: SnapshotSeries) -> DataFrame:
-    """Carry `open_periods` through the later snapshots of `series`.
+    """Carry stored `open_periods` through the later snapshots of `series`.
 
     A period is a longest run of dates on which a row has the same `n_copies`. It lasts from
     `valid_from` up to, but not including, `valid_to`, which is null while it is open.
     """
     columns = data_columns(series.rows)
+    changed, signed_rows = _changes(open_periods, series)
+    touched, untouched = _split(open_periods, changed)
+
     days = [date_literal(day) for day in series.dates]
     at_start = F.isnull("snapshot_date")
     until = [at_start, *(at_start | (F.col("snapshot_date") <= day) for day in days)]
     # `copies[i]` holds from `starts[i]` on, and `turns` are the indexes at which it changes.
     turns = f"filter(sequence(0, {len(days)}), i -> copies[i] IS DISTINCT FROM get(copies, i - 1))"
-    return (
-        open_periods.unionByName(_signed_rows(open_periods, series), allowMissingColumns=True)
+    return untouched.unionByName(
+        touched.unionByName(signed_rows, allowMissingColumns=True)
         .groupBy(*columns)
         .agg(
             F.array(F.max("valid_from"), *days).alias("starts"),
@@ -59,25 +55,61 @@ def extend_periods(open_periods: DataFrame, series: SnapshotSeries) -> DataFrame
     )
 
 
-def _signed_rows(start: DataFrame, series: SnapshotSeries) -> DataFrame:
-    """For each date and disclosure that changed on it: its rows, and minus its rows before."""
+def differences(start: DataFrame, series: SnapshotSeries) -> DataFrame:
+    """For each date of `series`, the rows gained (positive `n_copies`) and lost (negative).
+
+    The first date is measured against what the `n_copies` of the rows in `start` add up to.
+    """
+    _, signed_rows = _changes(start, series)
+    return _net_copies(signed_rows)
+
+
+def apply_differences(first: DataFrame, later: DataFrame) -> DataFrame:
+    """The rows of the `first` snapshot after the gains and losses in `later`."""
+    changed = LookupTable(_tagged(later).select("disclosure").distinct(), ["disclosure"])
+    touched, untouched = _split(first, changed)
+    copies = _net_copies(later.unionByName(touched.withColumn("n_copies", F.lit(1))))
+    return untouched.unionByName(repeat_rows(copies, "n_copies"))
+
+
+def _changes(start: DataFrame, series: SnapshotSeries) -> tuple[LookupTable, DataFrame]:
+    """The disclosures that change, and for each change its rows after minus its rows before."""
     columns = data_columns(series.rows)
     first_date = date_literal(min(series.dates, default=None))
     leaving = start.withColumns({"row_hash": row_hash(columns), "day": first_date}).selectExpr(
         *columns, "row_hash", "-n_copies AS n_copies", "day AS snapshot_date"
     )
-    passing = series.with_calendar(hashed(series.rows)).selectExpr(
-        *columns, "row_hash", "explode(map(1L, snapshot_date, -1L, next_date))"
-    )
-    signed = (
-        leaving.union(passing)
-        .where("snapshot_date IS NOT NULL")
-        .withColumn("step", F.xxhash64("snapshot_date", *DISCLOSURE_KEY))
+    passing = series.in_pairs(hashed(series.rows)).selectExpr(
+        *columns, "row_hash", "if(is_new, 1, -1) AS n_copies", "snapshot_date"
     )
-    changed = (
-        signed.groupBy("step")
+    changed = LookupTable(
+        _tagged(leaving.union(passing))
+        .groupBy("disclosure", "snapshot_date")
         .agg(hash_sum("row_hash", weight="n_copies").alias("balance"))
         .where(~cancels_out("balance"))
-        .select("step")
+        .groupBy("disclosure")
+        .agg(F.collect_list("snapshot_date").alias("dates")),
+        ["disclosure"],
     )
-    return lookup(signed, changed, ["step"], "left_semi", rescan=True)
+    # Joined below the union, rows of unchanged disclosures are dropped before they are assembled.
+    leaving, passing = (changed.join(_tagged(rows), rescan=True) for rows in (leaving, passing))
+    of_changes = leaving.union(passing).where("array_contains(dates, snapshot_date)")
+    return changed, of_changes.selectExpr("snapshot_date", *columns, "n_copies")
+
+
+def _tagged(rows: DataFrame) -> DataFrame:
+    """Add a join key that is never null. Disclosures that share one are just handled together."""
+    return rows.withColumn("disclosure", F.xxhash64(*DISCLOSURE_KEY))
+
+
+def _split(rows: DataFrame, changed: LookupTable) -> list[DataFrame]:
+    """The rows of the changed disclosures, and all others."""
+    return [
+        changed.join(_tagged(rows), how, rescan=True).drop("disclosure")
+        for how in ("left_semi", "left_anti")
+    ]
+
+
+def _net_copies(rows: DataFrame) -> DataFrame:
+    distinct = rows.groupBy(*(name for name in rows.columns if name != "n_copies"))
+    return distinct.agg(F.sum("n_copies").alias("n_copies")).where("n_copies <> 0")

@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType
+from pyspark.sql.types import BooleanType, DateType, IntegerType
 
 from snapwatch.functions.hashing import row_hash
 from snapwatch.schema import DISCLOSURE_KEY, PROVENANCE_COLUMNS, schema_of
@@ -18,6 +19,9 @@ _CALENDAR = schema_of(
     ("previous_date", DateType()),
     ("next_date", DateType()),
 )
+_SIDES = schema_of(
+    ("own_date", DateType()), ("snapshot_date", DateType()), ("is_new", BooleanType())
+)
 
 
 def keyed(rows: DataFrame) -> DataFrame:
@@ -91,3 +95,17 @@ class SnapshotSeries:
     def with_calendar(self, rows: DataFrame) -> DataFrame:
         """Add the calendar's columns to rows that have a `snapshot_date`, without a shuffle."""
         return rows.join(F.broadcast(self.calendar()), "snapshot_date")
+
+    def in_pairs(self, rows: DataFrame) -> DataFrame:
+        """Put each row on the new side of its own date and on the old side of the next one.
+
+        `snapshot_date` becomes the later date of the pair, and `is_new` tells the side.
+        """
+        as_new = [(day, day, True) for day in self.dates]
+        as_old = [(day, later, False) for day, later in pairwise(self.dates)]
+        sides = literal_table(rows.sparkSession, _SIDES, as_new + as_old)
+        return (
+            rows.withColumnRenamed("snapshot_date", "own_date")
+            .join(F.broadcast(sides), "own_date")
+            .drop("own_date")
+        )

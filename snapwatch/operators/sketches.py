@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapwatch.functions.dates import valid_date
-from snapwatch.functions.hashing import row_hash
 from snapwatch.operators.ledger import first_seen_dates
-from snapwatch.operators.series import SnapshotSeries, data_columns, keyed
+from snapwatch.operators.series import SnapshotSeries, hashed, keyed
 from snapwatch.operators.skew import lookup
 from snapwatch.schema import DISCLOSURE_KEY, ROW_KEY
 from snapwatch.session import checkpoint
@@ -45,8 +44,14 @@ def distinct_values(snapshots: DataFrame, fields: Sequence[str] = TRACKED_FIELDS
 
 def snapshot_overlap(snapshots: DataFrame) -> DataFrame:
     """About what share of their distinct rows every two snapshots have in common."""
-    sketch = F.theta_sketch_agg(row_hash(data_columns(snapshots))["high"], _LOG2_SKETCH_SIZE)
-    sketches = SnapshotSeries.of(checkpoint(snapshots.groupBy("snapshot_date").agg(sketch)))
+    sketches = SnapshotSeries.of(
+        checkpoint(
+            hashed(snapshots)
+            .select("snapshot_date", "row_hash.high")
+            .groupBy("snapshot_date")
+            .agg(F.theta_sketch_agg("high", _LOG2_SKETCH_SIZE))
+        )
+    )
     dates = F.lit(list(sketches.dates)).cast("array<date>")
     later_dates = F.filter(dates, lambda day: day > F.col("old_date"))
     either = F.theta_union("old", "new", _LOG2_SKETCH_SIZE)

@@ -6,10 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, LongType
 
-from snapwatch.operators.periods import differences, extend_periods
+from snapwatch.operators.periods import (
+    apply_differences,
+    differences,
+    extend_periods,
+    first_periods,
+)
 from snapwatch.operators.series import SnapshotSeries, date_literal, in_batches
-from snapwatch.operators.skew import repeat_rows
 from snapwatch.schema import DATA_COLUMNS, schema_of
+from snapwatch.session import checkpoint
 from snapwatch.sources.snapshot_store import SnapshotStore
 from snapwatch.sources.store import StoredTable
 
@@ -39,20 +44,21 @@ class VersionTable:
         """Merge in the snapshots that are later than the last one merged."""
         merged = [date.fromisoformat(label) for label in self._table.labels()]
         for batch in in_batches(series.dates_after(max(merged, default=None)), _DATES_PER_MERGE):
+            label = str(batch[-1])
             if self._table.current():
-                periods = extend_periods(self._open_periods(), series.only(batch))
+                opened = self._open_periods()
             else:
-                first = _single_copies(series, batch[0])
-                opened = first.withColumnRenamed("snapshot_date", "valid_from")
-                periods = extend_periods(opened, series.only(batch[1:]))
-            self._table.append(periods.withColumn("is_open", F.isnull("valid_to")), str(batch[-1]))
+                opened, batch = checkpoint(first_periods(series.on(batch[0]))), batch[1:]
+            periods = extend_periods(opened, series.only(batch))
+            self._table.append(periods.withColumn("is_open", F.isnull("valid_to")), label)
 
     def read(self) -> DataFrame:
-        closed = self._table.read().where("NOT is_open")
-        return closed.union(self._open_periods()).drop("is_open")
+        closed = self._table.read().where("NOT is_open").drop("is_open")
+        return closed.union(self._open_periods())
 
     def _open_periods(self) -> DataFrame:
-        return self._table.read_editions(self._table.current()[-1:]).where("is_open")
+        last_merge = self._table.read_editions(self._table.current()[-1:])
+        return last_merge.where("is_open").drop("is_open")
 
 
 class DifferenceStore:
@@ -64,7 +70,8 @@ class DifferenceStore:
     def extend(self, series: SnapshotSeries) -> None:
         """Take in the snapshots that are later than the last one stored."""
         if series.dates and not self.differences.dates():
-            self.differences.put(_single_copies(series, series.dates[0]), series.dates[:1])
+            single_copies = series.rows.withColumn("n_copies", F.lit(1).cast("long"))
+            self.differences.put(single_copies, series.dates[:1])
         stored = self.differences.read()
         if later := series.dates_after(stored.latest):
             self.differences.put(differences(stored.rows, series.only(later)), later)
@@ -72,11 +79,9 @@ class DifferenceStore:
     def restore(self, day: date) -> DataFrame:
         """What the registry said on `day`: its latest snapshot by then, or nothing."""
         stored = self.differences.read()
-        by_then = stored.only([stored_day for stored_day in stored.dates if stored_day <= day])
-        copies = by_then.rows.groupBy(*DATA_COLUMNS).agg(F.sum("n_copies").alias("n_copies"))
-        snapshot_date = date_literal(by_then.latest).alias("snapshot_date")
-        return repeat_rows(copies, "n_copies").select(snapshot_date, *DATA_COLUMNS)
-
-
-def _single_copies(series: SnapshotSeries, day: date) -> DataFrame:
-    return series.on(day).withColumn("n_copies", F.lit(1).cast("long"))
+        dates = [stored_day for stored_day in stored.dates if stored_day <= day]
+        rows = apply_differences(
+            stored.only(dates[:1]).rows.drop("snapshot_date", "n_copies"),
+            stored.only(dates[1:]).rows.drop("snapshot_date"),
+        )
+        return rows.select(date_literal(max(dates, default=None)).alias("snapshot_date"), "*")
