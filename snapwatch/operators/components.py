@@ -1,7 +1,10 @@
 """Connected components, in a number of passes that is polylogarithmic in the longest chain.
 
-The passes are the large-star and small-star steps of Kiveris et al., "Connected Components in
-MapReduce and Beyond" (2014). Between passes, each task also merges the edges it happens to hold.
+Each pass makes the large-star and small-star steps of Kiveris et al., "Connected Components in
+MapReduce and Beyond" (2014), and lets every task merge the edges it happens to hold. Nodes left
+hanging on a single edge are then set aside, so later passes work only on what is still tangled.
+
+An edge always points from a `node` to a smaller one, its `root`.
 """
 
 import sys
@@ -14,8 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from snapwatch.operators.skew import lookup
-from snapwatch.session import checkpoint
+from snapwatch.operators.skew import LookupTable, lookup
+from snapwatch.session import HOT_GROUP_ROWS, checkpoint, size_limit, task_count, written_copy
 
 _EDGES_PER_MERGE = 1_000_000
 
@@ -32,27 +35,35 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("root"), F.count("*").alias("n_nodes"))
         .where(F.col("n_nodes") > 1)
     )
-    edges = _merged(lookup(memberships, hubs, ["link"], rescan=True))
-    while not _are_stars(edges):
-        edges = _merged(_small_star(checkpoint(_large_star(edges))))
-
+    edges = _flattened(lookup(memberships, hubs, ["link"], rescan=True))
     sizes = edges.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
     roots = sizes.withColumn("node", F.col("root"))
     members = lookup(edges, sizes, ["root"], rescan=True)
     return members.unionByName(roots).select("node", "root", "group_size")
 
 
+def _flattened(edges: DataFrame) -> DataFrame:
+    """Edges from every node straight to the smallest node of its component."""
+    edges = _merged(edges)
+    set_aside = []
+    while (tangled := LookupTable(_tangled_nodes(edges), ["node"])).n_rows:
+        set_aside.append(tangled.join(edges, "left_anti", rescan=True))
+        core = checkpoint(tangled.join(edges, "left_semi", rescan=True))
+        large_stars = checkpoint(_followed(core, core).distinct())
+        edges = _merged(_small_star(large_stars))
+    for leaves in reversed(set_aside):
+        edges = written_copy(edges.union(_followed(leaves, edges)))
+    return edges
+
+
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
-    """An edge always points from a `node` to a smaller `root`; this is each node's smallest."""
     return edges.groupBy("node").agg(F.min("root")).toDF(name, "least")
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    return (
-        lookup(edges, _least_neighbours(edges, "root"), ["root"], "left", rescan=True)
-        .select("node", F.coalesce("least", "root").alias("root"))
-        .distinct()
-    )
+def _followed(edges: DataFrame, onward: DataFrame) -> DataFrame:
+    """Move each edge on to the smallest root that `onward` gives its own root."""
+    joined = lookup(edges, _least_neighbours(onward, "root"), ["root"], "left", rescan=True)
+    return joined.select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -62,16 +73,20 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node has one root and no root has a root of its own."""
-    roles = edges.select("node", F.lit(1).alias("n_roots")).union(edges.select("root", F.lit(0)))
-    tangled = (F.sum("n_roots") > 0) & (F.count("*") > 1)
-    return roles.groupBy("node").agg(tangled.alias("tangled")).where("tangled").isEmpty()
+def _tangled_nodes(edges: DataFrame) -> DataFrame:
+    """The nodes that have several roots, or have a root and are one."""
+    roles = edges.selectExpr("node", "true AS has_root").union(edges.selectExpr("root", "false"))
+    tangled = F.expr("bool_or(has_root) AND count(*) > 1 AS tangled")
+    return roles.groupBy("node").agg(tangled).where("tangled").select("node")
 
 
 def _merged(edges: DataFrame) -> DataFrame:
-    proper = edges.select("node", "root").where(F.col("node") != F.col("root")).distinct()
-    return checkpoint(proper.mapInArrow(_merge_partition, proper.schema).distinct())
+    """Merge edges within tasks. Full tasks are used, since more edges meet in them."""
+    spark = edges.sparkSession
+    proper = checkpoint(edges.select("node", "root").where("node <> root").distinct())
+    n_tasks = min(proper.count() // size_limit(spark, HOT_GROUP_ROWS) + 1, task_count(spark))
+    dealt = proper.repartition(n_tasks, "node", "root")
+    return written_copy(dealt.mapInArrow(_merge_partition, proper.schema).distinct())
 
 
 def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,7 +12,7 @@ from snapwatch.operators.comparison import Comparison, one_sided
 from snapwatch.operators.series import SnapshotSeries, data_columns, keyed
 from snapwatch.operators.skew import lookup
 from snapwatch.schema import DISCLOSURE_KEY
-from snapwatch.session import checkpoint
+from snapwatch.session import checkpoint, written_copy
 
 # The keys that the registry issues anew when a disclosure is filed again.
 _FILING_KEYS = ("upload_key", "ingredient_key")
@@ -113,7 +113,7 @@ def refiling_chains(series: SnapshotSeries) -> DataFrame:
             (F.col("n_hops") + F.col("rest.n_hops")).alias("n_hops"),
             "rest.next_on",
         )
-        chains = checkpoint(chains.where(F.isnull("next_on")).unionByName(spliced))
+        chains = written_copy(chains.where(F.isnull("next_on")).unionByName(spliced))
 
     published = keyed(series.current()).select(*DISCLOSURE_KEY).toDF(*target).distinct()
     current = published.join(chains.select(*target).distinct(), target, "left_semi")

@@ -93,6 +93,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written_copy(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but through a table, for use in loops.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop they
+    grow to millions of digits and stall the optimizer. A table has the size of its files.
+    """
+    path = fresh_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], Result]) -> list[Result]:
     """Run independent steps at the same time, so that one's idle executors serve the others.
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import DateType, LongType
 from snapwatch.operators.arrivals import objection, succeeded
 from snapwatch.operators.running import Running, earlier_max, with_running
 from snapwatch.schema import ARRIVAL_LOG, schema_of
-from snapwatch.session import checkpoint
+from snapwatch.session import checkpoint, written_copy
 from snapwatch.sources.store import StoredTable
 from snapwatch.streaming.inbox import read_inbox, start
 
@@ -95,7 +95,7 @@ def _with_current(rows: DataFrame) -> DataFrame:
         rows = checkpoint(_in_log_order(rows, current=earlier_max(candidate)))
         if rows.where(F.col("is_inflated") != _inflated()).isEmpty():
             return rows
-        rows = rows.withColumn("is_inflated", _inflated()).drop("current")
+        rows = written_copy(rows.withColumn("is_inflated", _inflated()).drop("current"))
 
 
 def _inflated() -> Column:

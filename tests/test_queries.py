@@ -1,5 +1,7 @@
 """Every exact query against an independent statement of it: naive SQL, or a sequential loop."""
 
+from collections.abc import Iterable
+
 import pytest
 
 from snapwatch.queries.catalog import all_queries, has_sql
@@ -21,6 +23,12 @@ SIZE_SENSITIVE = [
 ]
 
 
+def sweep(names: Iterable[str]) -> list:
+    """Mark all but a few central queries for the long run, `pytest -m sweep`."""
+    central = ("change_events", "cell_diff", "scan_snapshot", "update_ledger", "admit_snapshots")
+    return [n if n in central else pytest.param(n, marks=pytest.mark.sweep) for n in names]
+
+
 def check(spark, name: str, data_dir: str) -> list[dict]:
     result = QUERIES[name](spark, data_dir)
     if name in one_by_one.EXPECTED:
@@ -38,7 +46,7 @@ def test_on_messy_tables(spark, messy_dir, name):
     assert check(spark, name, messy_dir), "the messy tables should give every query some rows"
 
 
-@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize("name", sweep(EXACT))
 def test_on_sample_tables(spark, sample_dir, name):
     check(spark, name, sample_dir)
 
@@ -48,7 +56,7 @@ def test_on_the_paths_for_large_and_skewed_data(spark, messy_dir, tight_limits,
     check(spark, name, messy_dir)
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", sweep(QUERIES))
 def test_on_empty_tables(spark, empty_dir, name):
     if name in EXACT:
         check(spark, name, empty_dir)
