@@ -39,12 +39,12 @@ def abridged_cells(comparison: Comparison) -> DataFrame:
     key, old value and new value is kept. That cell lies among the two smallest values of each side,
     which Spark picks out before the shuffle.
     """
-    counts = checkpoint(_value_counts(comparison))
-    by_value = Window.partitionBy(*comparison.row_key, "field", "is_new").orderBy(
-        F.asc_nulls_last("value")
+    # Each value of a detail field competes with no other, and so is always kept.
+    rivals = Window.partitionBy(
+        *comparison.row_key, "field", "is_new", F.when(~is_header(), F.col("value"))
     )
-    smallest = counts.where(is_header()).withColumn("rank", F.row_number().over(by_value))
-    shortlist = counts.where(~is_header()).union(smallest.where("rank <= 2").drop("rank"))
+    rank = F.row_number().over(rivals.orderBy(F.asc_nulls_last("value")))
+    shortlist = _value_counts(comparison).withColumn("rank", rank).where("rank <= 2")
 
     cell = nulls_last("ingredient_key", "old_value", "new_value")
     return (

@@ -90,6 +90,7 @@ def reconcile(records: DataFrame, ledger: DataFrame) -> DataFrame:
 def weekly_additions(ledger: DataFrame) -> DataFrame:
     """Uploads and records first seen in each week, and the running total of uploads."""
     dated = ledger.withColumn("day", valid_date("date_added")).where(F.isnotnull("day"))
+    # The window has one row per calendar week.
     weeks_so_far = Window.orderBy("week_ending")
     return (
         _first_entries(dated, "day")

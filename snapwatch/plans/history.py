@@ -66,7 +66,7 @@ def backfill_history(series: SnapshotSeries, store: str, dates_per_batch: int =
         comparison = Comparison.consecutive(needed)
         comparison = replace(comparison, rows=comparison.rows.where(in_batch))
         events = checkpoint(change_events(comparison).select(*EVENT_COLUMNS))
-        with Editions(spark, f"{store}/audits").begin(str(batch[-1])) as folder:
+        with Editions(spark, f"{store}/audits").begin(f"backfill-{batch[-1]}") as folder:
             write_events(events, [str(day) for day in batch], folder)
         append_events(history, events)
         finished.append(needed.calendar().where(in_batch).coalesce(1))

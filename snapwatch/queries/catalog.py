@@ -45,10 +45,10 @@ _COLUMN_LISTS = {
     "data_names": str(list(DATA_COLUMNS)),
     "header_names": str(list(HEADER_COLUMNS)),
     "header_flags": ", ".join(
-        f"count(*) FILTER (field = '{name}') > 0 AS {name}_changed" for name in HEADER_COLUMNS
+        f"count(if(field = '{name}', 1, NULL)) > 0 AS {name}_changed" for name in HEADER_COLUMNS
     ),
     "detail_counts": ", ".join(
-        f"count(*) FILTER (field = '{name}') AS {name}_cells" for name in DETAIL_COLUMNS
+        f"count(if(field = '{name}', 1, NULL)) AS {name}_cells" for name in DETAIL_COLUMNS
     ),
 }
 

@@ -53,7 +53,7 @@ def write_tables(folder, rows_by_table: dict[str, list[dict]]) -> str:
 def tables(seed: int) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     snapshot_rows = [
-        {**row, "snapshot_date": day}
+        {**row, **export_quirks(row, day), "snapshot_date": day}
         for day, rows in zip(SNAPSHOT_DATES, evolving_registry(rng, size=36))
         for row in rows
     ]
@@ -95,6 +95,14 @@ def tables(seed: int) -> dict[str, list[dict]]:
     }
 
 
+def export_quirks(row: dict, day: date) -> dict:
+    """One file is named for its day, and from the 18th on a state is respelled everywhere."""
+    quirks = {"raw_filename": f"{day}.csv"} if row["raw_filename"] == "a.csv" else {}
+    if row["state_name"] == "Texa" and day.day >= 18:
+        quirks["state_name"] = "TEXA"
+    return quirks
+
+
 def evolving_registry(rng: random.Random, size: int):
     """An endless series of snapshots, each made from the last by many small mishaps."""
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from snapwatch.cli import main
 from snapwatch.operators.arrivals import admit
-from snapwatch.plans.audit import audit_archives
+from snapwatch.plans.audit import audit_archives, audit_feeds
 from snapwatch.plans.cycle import RegistryStore
 from snapwatch.plans.daily import FeedStore, daily_cycle
 from snapwatch.plans.history import backfill_history
@@ -85,6 +85,20 @@ def test_an_audit_without_findings_still_writes_its_events_file(spark, two_zips,
     assert not (tmp_path / "history").exists()
 
 
+def test_each_feed_gets_its_own_report_in_order(spark, tight_limits, tmp_path):
+    rows = [
+        {"feed": feed, "arrival_date": date(2024, 1, day), "content": content}
+        for feed in "cab"
+        for day, content in enumerate((NEW_ZIP, OLD_ZIP, b"", NEW_ZIP), start=1)
+    ]
+    events = audit_feeds(input_table(spark, "landed_archives", rows), str(tmp_path))
+    assert tuples(events, "feed", "new_date") == {(feed, "2024-01-04"): 2 for feed in "abc"}
+    report = written_text(Editions(spark, f"{tmp_path}/audits"), "report/date=2024-01-04")
+    first, *others = report.split("Audit report")[1:]
+    assert "Old input: a of 2024-01-02" in first and first.endswith('"p" -> "q"\n')
+    assert others == [first.replace(": a of", f": {feed} of") for feed in "bc"]
+
+
 def test_a_run_survives_a_stop_at_each_write(spark, messy_dir, tmp_path):
     for step in ("/releases/", "/findings/", "/history/", "/audits/"):
         with stopping_at(step), pytest.raises(Stopped):
@@ -142,6 +156,9 @@ def test_a_backfill_takes_up_only_unfinished_dates(spark, messy_dir, tmp_path):
     audited = sorted(folder.name for folder in last_run.glob("events/date=*"))
     assert audited == [f"date={day}" for day in series.dates[4:]]
 
+    regular_run = run_cycle(spark, messy_dir, str(tmp_path)).first()
+    assert regular_run.n_events > 0 and regular_run.n_history == history.count()
+
 
 def test_the_daily_job_resumes_from_landed_files(spark, archives, messy_dir, tmp_path):
     Landing(spark, f"{tmp_path}/landing").land(archives)
