@@ -31,14 +31,22 @@ def land(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def daily(spark: SparkSession, args: Namespace) -> DataFrame:
     """Screen, register, publish and audit the landed archives that are new to the store."""
-    store = FeedStore(spark, args.store, args.aliases)
+    store = FeedStore(spark, args.store, _aliases(args))
     return daily_cycle(list_archives(spark, args.landing), store, force=args.keep_all)
 
 
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
     """Audit two zipped deliveries, and write events, report and history."""
-    options = {name: getattr(args, name) for name in ("removals_only", "all_columns", "aliases")}
-    return audit_archives(spark, args.old, args.new, args.store, args.label, **options)
+    return audit_archives(
+        spark,
+        args.old,
+        args.new,
+        args.store,
+        args.label,
+        removals_only=args.removals_only,
+        all_columns=args.all_columns,
+        aliases=_aliases(args),
+    )
 
 
 def cycle(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -62,6 +70,11 @@ def query(spark: SparkSession, args: Namespace) -> DataFrame:
     return all_queries()[args.name](spark, args.data_dir)
 
 
+def _aliases(args: Namespace) -> dict[str, str]:
+    own = dict(alias.split("=", 1) for alias in args.alias)
+    return {**PUBLISHED_NAMES, **own} if args.published_names else own
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="snapwatch", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -94,11 +107,10 @@ def _parser() -> argparse.ArgumentParser:
         dated.add_argument("--date", type=date.fromisoformat, default=date.today())
     for reading in (daily_run, auditing):
         reading.add_argument(
-            "--published-names",
-            dest="aliases",
-            action="store_const",
-            const=PUBLISHED_NAMES,
-            help="accept header names such as APINumber",
+            "--published-names", action="store_true", help="accept header names such as APINumber"
+        )
+        reading.add_argument(
+            "--alias", action="append", default=[], help="one more name, as Header=column"
         )
     return parser
 

@@ -66,7 +66,13 @@ class FeedStore:
         self.manifest.append(screen(inspected, self.manifest.read(), order, **retention), run)
 
     def unpack_accepted(self, archives: DataFrame, run: str) -> None:
+        """Store the rows of the run's accepted archives, all of which must be in `archives`."""
+        if run in self.records.labels():
+            return
         accepted = self.manifest.read_label(run).where(is_accepted())
+        # An archive that went missing before a restart would read as a mass removal.
+        if lost := not_listed_in(accepted, archives).first():
+            raise ValueError(f"the archive of {lost.feed} dated {lost.arrival_date} is missing")
         self.records.unpack(listed_in(archives, accepted), run, self.aliases)
 
     def pairs(self, run: str) -> DataFrame:
@@ -104,19 +110,19 @@ def daily_cycle(
 
 
 def _carry_out(archives: DataFrame, store: FeedStore, run: str) -> None:
+    store.unpack_accepted(archives, run)
     decisions = store.manifest.read_label(run)
     quarantined = decisions.where(F.col("status") == "quarantined")
     run_together(
         store.spark,
-        lambda: _process_accepted(archives, store, run),
+        lambda: _process_accepted(store, run),
         lambda: store.quarantine.set_aside(archives, quarantined),
         lambda: store.shelf.rotate(archives, store.manifest.read(), run),
     )
     store.outcomes.append(_outcomes(store, run), run)
 
 
-def _process_accepted(archives: DataFrame, store: FeedStore, run: str) -> None:
-    store.unpack_accepted(archives, run)
+def _process_accepted(store: FeedStore, run: str) -> None:
     comparison = store.comparison(run)
     run_together(
         store.spark,

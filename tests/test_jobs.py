@@ -191,6 +191,23 @@ def test_the_daily_job_resumes_from_landed_files(spark, archives, messy_dir, tmp
     )
 
 
+def test_a_restart_refuses_to_audit_an_archive_that_is_gone(spark, tmp_path):
+    store = FeedStore(spark, str(tmp_path))
+    delivery = {"feed": "f", "arrival_date": date(2024, 1, 5), "content": OLD_ZIP}
+    store.screen(input_table(spark, "landed_archives", [delivery]), "run-1", ["arrival_date"])
+    with pytest.raises(ValueError, match="f dated 2024-01-05 is missing"):
+        daily_cycle(input_table(spark, "landed_archives", []), store)
+    assert not store.outcomes.finished() and not store.shelf.roles.finished()
+
+
+def test_the_command_line_runs_a_cycle_and_its_weekly_report(spark, messy_dir, tmp_path):
+    main(["cycle", messy_dir, f"{tmp_path}/store", "--skip-audit"])
+    main(["weekly", f"{tmp_path}/store", "--date", "2024-02-03", "--out", f"{tmp_path}/listed"])
+    main(["query", "new_entities", messy_dir, "--out", f"{tmp_path}/new"])
+    listed, new = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("listed", "new"))
+    assert tuples(listed.where("date_added = '2024-01-29'"), *new.columns) == tuples(new)
+
+
 def test_the_command_line_lands_and_processes_downloads(spark, two_zips, tmp_path):
     old, new = two_zips
     landing, path = f"{tmp_path}/landing", f"{tmp_path}/store"

@@ -1,5 +1,6 @@
 """Streams give the same results whatever their batches, also when one is cut short."""
 
+from datetime import date
 from functools import partial
 from itertools import count
 
@@ -17,7 +18,7 @@ from snapwatch.streaming.first_seen import FirstSeen
 from snapwatch.streaming.inbox import replay
 from snapwatch.streaming.weekly_counts import WeeklyCounts
 from tests import one_by_one
-from tests.support import assert_same_rows, stated_rows, stopping_at, tuples
+from tests.support import assert_same_rows, input_table, stated_rows, stopping_at, tuples
 
 
 def replay_with_a_crash(table, position, watch, step: str) -> None:
@@ -82,3 +83,21 @@ def test_rows_for_a_passed_date_stop_the_disclosure_feed(spark, messy_dir, tmp_p
     snapshot.limit(1).write.parquet(f"{inbox}/straggler")
     with pytest.raises(StreamingQueryException, match="came after the snapshot"):
         job.watch(inbox).awaitTermination()
+
+
+def test_a_running_stream_picks_up_snapshots_as_they_are_moved_in(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = FirstSeen(spark, f"{tmp_path}/store")
+    query = job.watch(str(inbox), every="100 milliseconds")
+    try:
+        for day, uploads in ((1, "ab"), (2, "bc")):
+            rows = [{"snapshot_date": date(2024, 1, day), "upload_key": key} for key in uploads]
+            input_table(spark, "chem_records", rows).write.parquet(f"{tmp_path}/day{day}")
+            (tmp_path / f"day{day}").rename(inbox / f"day{day}")
+            query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    expected = {("a", "2024-01-01"): 1, ("b", "2024-01-01"): 1, ("c", "2024-01-02"): 1}
+    assert tuples(job.sightings(), "upload_key", "date_added") == expected
