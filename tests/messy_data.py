@@ -96,10 +96,10 @@ def tables(seed: int) -> dict[str, list[dict]]:
 
 
 def export_quirks(row: dict, day: date) -> dict:
-    """One file is named for its day, and from the 18th on a state is respelled everywhere."""
+    """One file is named for its day, and on the 10th many wells have a flag respelled at once."""
     quirks = {"raw_filename": f"{day}.csv"} if row["raw_filename"] == "a.csv" else {}
-    if row["state_name"] == "Texa" and day.day >= 18:
-        quirks["state_name"] = "TEXA"
+    if row["state_name"]:
+        quirks["federal_well"] = "True" if day.day < 10 else "TRUE"
     return quirks
 
 
