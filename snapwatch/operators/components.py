@@ -18,7 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapwatch.operators.skew import LookupTable, lookup
-from snapwatch.session import HOT_GROUP_ROWS, checkpoint, size_limit, task_count, written_copy
+from snapwatch.session import (
+    HOT_GROUP_ROWS,
+    checkpoint,
+    measured_checkpoint,
+    size_limit,
+    written_copy,
+)
 
 _EDGES_PER_MERGE = 1_000_000
 
@@ -35,15 +41,18 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
         .agg(F.min("node").alias("root"), F.count("*").alias("n_nodes"))
         .where(F.col("n_nodes") > 1)
     )
-    edges = _flattened(lookup(memberships, hubs, ["link"], rescan=True))
+    edges = component_roots(lookup(memberships, hubs, ["link"], rescan=True))
     sizes = edges.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
     roots = sizes.withColumn("node", F.col("root"))
     members = lookup(edges, sizes, ["root"], rescan=True)
     return members.unionByName(roots).select("node", "root", "group_size")
 
 
-def _flattened(edges: DataFrame) -> DataFrame:
-    """Edges from every node straight to the smallest node of its component."""
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Edges from every `node` straight to the `root`, the smallest node of its component.
+
+    The given edges may point either way. Roots themselves get no row.
+    """
     edges = _merged(edges)
     set_aside = []
     while (tangled := LookupTable(_tangled_nodes(edges), ["node"])).n_rows:
@@ -83,10 +92,11 @@ def _tangled_nodes(edges: DataFrame) -> DataFrame:
 def _merged(edges: DataFrame) -> DataFrame:
     """Merge edges within tasks. Full tasks are used, since more edges meet in them."""
     spark = edges.sparkSession
-    proper = checkpoint(edges.select("node", "root").where("node <> root").distinct())
-    n_tasks = min(proper.count() // size_limit(spark, HOT_GROUP_ROWS) + 1, task_count(spark))
-    dealt = proper.repartition(n_tasks, "node", "root")
-    return written_copy(dealt.mapInArrow(_merge_partition, proper.schema).distinct())
+    proper, size = measured_checkpoint(
+        edges.select("node", "root").where("node <> root").distinct(), n_edges=F.count("*")
+    )
+    filled = proper.coalesce(size["n_edges"] // size_limit(spark, HOT_GROUP_ROWS) + 1)
+    return written_copy(filled.mapInArrow(_merge_partition, proper.schema).distinct())
 
 
 def _merge_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,9 +32,14 @@ def earlier_min(value: Column) -> Running:
     return Running(value, F.min, F.least)
 
 
+def earlier_sum(value: Column) -> Running:
+    """The sum of `value` over the earlier rows; 0 if there are none."""
+    return Running(value, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+
+
 def earlier_count() -> Running:
     """The number of earlier rows, that is, the row's position counted from 0."""
-    return Running(F.lit(1), F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b))
+    return earlier_sum(F.lit(1))
 
 
 def with_running(

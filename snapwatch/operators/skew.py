@@ -15,14 +15,19 @@ from pyspark.sql.types import LongType
 
 from snapwatch.functions.text import quoted
 from snapwatch.schema import schema_of
-from snapwatch.session import BROADCAST_BYTES, HOT_GROUP_ROWS, checkpoint, size_limit, task_count
+from snapwatch.session import (
+    BROADCAST_BYTES,
+    HOT_GROUP_ROWS,
+    checkpoint,
+    measured_checkpoint,
+    size_limit,
+    task_count,
+)
 from snapwatch.sources.tables import literal_table
 
 # Keys beyond the heaviest 10,000 hold under 0.01% of the rows each and take the ordinary path.
 _MAX_HOT_KEYS = 10_000
 _CELL_OVERHEAD_BYTES = 16
-_KEYS_PER_WORD = 6
-_WORD_BYTES = 32
 _TILES_PER_TASK = 8
 
 
@@ -40,21 +45,21 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 class LookupTable:
     """A table with one or two rows per key, checkpointed and measured, to join skewed rows to.
 
-    If it is small, it is broadcast and the rows are not shuffled at all. If it is not, only two
-    things of bounded size are broadcast: the table's rows for hot keys, and a Bloom filter of its
-    keys. The shuffle then takes just those rows that are not hot and may have a match.
+    If it is small, it is broadcast and the rows are not shuffled at all. If it is not, only its
+    rows for hot keys are broadcast, and the shuffle takes the rows that are not hot.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
-        self.table = checkpoint(table)
-        self._budget = size_limit(table.sparkSession, BROADCAST_BYTES)
         widths = (
             f"{_CELL_OVERHEAD_BYTES}L + coalesce(octet_length(string({quoted(name)})), 0)"
             for name in table.columns
         )
-        size = self.table.selectExpr("count(*)", f"coalesce(sum({' + '.join(widths)}), 0)")
-        [(self.n_rows, self._n_bytes)] = size.collect()
+        self.table, size = measured_checkpoint(
+            table, n_rows=F.count("*"), n_bytes=F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")
+        )
+        self.n_rows = size["n_rows"]
+        self.is_small = size["n_bytes"] <= size_limit(table.sparkSession, BROADCAST_BYTES)
 
     def join(self, rows: DataFrame, how: str = "inner", *, rescan: bool = False) -> DataFrame:
         """Join `rows` to the table. `how` is `inner`, `left`, `left_semi` or `left_anti`.
@@ -62,31 +67,15 @@ class LookupTable:
         With a large table `rows` are read more than once, so they are checkpointed unless `rescan`
         says that they come straight from storage.
         """
-        if self._n_bytes <= self._budget:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), self.keys, how)
-        rows = self._sieved(rows if rescan else checkpoint(rows))
-        found = hot_keys(rows.where("may_match"), self.keys)
-        hot = F.lit(False) if found is None else found
-        must_move = F.col("may_match") & ~hot
-        joined = rows.where(must_move).join(self.table.hint("merge"), self.keys, how)
-        if found is not None or how in ("left", "left_anti"):
-            hot_rows = F.broadcast(self.table.where(hot))
-            joined = joined.unionByName(rows.where(~must_move).join(hot_rows, self.keys, how))
-        return joined.drop("may_match")
-
-    def _sieved(self, rows: DataFrame) -> DataFrame:
-        """Add `may_match`, from a Bloom filter that sets three bits of one word for each key."""
-        n_words = max(1, min(self.n_rows // _KEYS_PER_WORD, self._budget // _WORD_BYTES))
-        key_hash = _key_hash(self.keys)
-        word = F.expr(f"pmod(shiftright({key_hash}, 18), {n_words})")
-        places = (f"int(shiftright({key_hash}, {at}) & 63)" for at in (0, 6, 12))
-        bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
-        sieve = self.table.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits_set"))
-        return (
-            rows.join(F.broadcast(checkpoint(sieve)), word == F.col("word"), "left")
-            .withColumn("may_match", F.col("bits_set").bitwiseAND(bits).eqNullSafe(bits))
-            .drop("word", "bits_set")
-        )
+        rows = rows if rescan else checkpoint(rows)
+        hot = hot_keys(rows, self.keys)
+        if hot is None:
+            return rows.join(self.table.hint("merge"), self.keys, how)
+        light = rows.where(~hot).join(self.table.hint("merge"), self.keys, how)
+        heavy = rows.where(hot).join(F.broadcast(self.table.where(hot)), self.keys, how)
+        return light.unionByName(heavy)
 
 
 def lookup(

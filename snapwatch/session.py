@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.snapwatch.broadcastBytes"
@@ -93,14 +93,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, **totals: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint `rows`, and take the named aggregates over them in the same pass."""
+    observation = Observation()
+    named = (total.alias(name) for name, total in totals.items())
+    return checkpoint(rows.observe(observation, *named)), observation.get
+
+
 def written_copy(rows: DataFrame) -> DataFrame:
-    """Like `checkpoint`, but through a table, for use in loops.
+    """Like `checkpoint`, but through a table, for wide or bulky rows and for use in loops.
 
-    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so in a loop they
-    grow to millions of digits and stall the optimizer. A table has the size of its files.
+    A table is compressed, and later scans read only the columns they need. It also has the size of
+    its files, whereas a checkpoint inherits the estimate of its plan: joins multiply estimates, so
+    in a loop they grow to millions of digits and stall the optimizer.
     """
     path = fresh_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
