@@ -1,16 +1,27 @@
 """Each operator with its production parameters, as a function of `(spark, data_dir)`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapwatch.llm.contamination import find_contamination
+from snapwatch.llm.learning import in_fold
 from snapwatch.llm.mixing import Mixer, cyclic_weights
+from snapwatch.llm.neighbours import NeighbourIndex
+from snapwatch.llm.quality import QualityModel, train_quality_model
+from snapwatch.llm.shards import write_training_shards
 from snapwatch.llm.simhash import near_duplicate_groups
 from snapwatch.llm.substrings import remove_repeated_passages
+from snapwatch.llm.toxicity import train_toxicity_model
+from snapwatch.llm.vocabulary import Vocabulary
+from snapwatch.session import fresh_folder
 
 REPEATED_WINDOW_WORDS = 20
 SOURCE_WEIGHTS, MIX_BUDGET, MAX_PASSES = (5, 2, 1), 1.5, 2
 SHINGLE_WORDS, MAX_DIFFERING_BITS = 3, 2
+HELD_OUT_FOLD, N_FOLDS = 2, 4
+MIN_QUALITY, MIN_TOXICITY = 0.7, 0.3
+VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
+QUERY_ID_STEP, N_NEIGHBOURS = 50, 5
 BENCHMARK_WINDOW_WORDS = 10
 
 
@@ -35,8 +46,8 @@ def source_mixer(docs: DataFrame) -> Mixer:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix half as large again as the corpus."""
-    allocation = source_mixer(read_corpus_table(spark, data_dir, "documents")).allocation(MIX_BUDGET)
-    return allocation.selectExpr(
+    mixer = source_mixer(read_corpus_table(spark, data_dir, "documents"))
+    return mixer.allocation(MIX_BUDGET).selectExpr(
         "doc_id", "size", "source_size", "target", "size * copies AS taken", "source", "copies"
     )
 
@@ -48,6 +59,45 @@ def simhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """Learn quality outside the held-out fold. The one metadata input is the band of `n_chars`."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    labels = _training_labels(spark, data_dir, "quality")
+    return train_quality_model(docs, labels, metadata=[F.floor(F.log2("n_chars"))])
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, and whether its label was held out of training."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return _verdicts(docs, quality_model(spark, data_dir).score(), MIN_QUALITY)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, and whether its label was held out of training."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = train_toxicity_model(docs, _training_labels(spark, data_dir, "toxic"))
+    return _verdicts(docs, model.score(), MIN_TOXICITY)
+
+
+def shard_into_shared_folder(docs: DataFrame) -> DataFrame:
+    """Write `docs` as training shards to a new folder. Returns their index, with that `folder`."""
+    path = fresh_folder(docs.sparkSession, "shards")
+    index = write_training_shards(docs, path, Vocabulary(VOCABULARY_FILE))
+    return index.withColumn("folder", F.lit(path))
+
+
+def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as shuffled sequences of token ids in binary shards; one row per sequence."""
+    return shard_into_shared_folder(read_corpus_table(spark, data_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors by cosine for every fiftieth id."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return NeighbourIndex(embeddings).search_with_recall(queries, N_NEIGHBOURS)
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat the benchmark, and a digest of the items' ids."""
     docs, benchmark = (read_corpus_table(spark, data_dir, t) for t in ("documents", "benchmark"))
@@ -60,3 +110,14 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(item_list, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def _training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where(~in_fold(HELD_OUT_FOLD, N_FOLDS)).select("doc_id", F.col(name).alias("label"))
+
+
+def _verdicts(docs: DataFrame, score: Column, threshold: float) -> DataFrame:
+    held_out = in_fold(HELD_OUT_FOLD, N_FOLDS).alias("held_out")
+    scored = docs.select("doc_id", held_out, score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
