@@ -1,8 +1,8 @@
 """A toxicity classifier that is regularised against counterfactuals.
 
-A sentence's logit is the sum of the weights of its words, word beginnings and word pairs, and a
-document is as toxic as its worst sentence. Weights are never negative, so neither length nor
-padding hides an insult.
+A text's logit adds up the evidence of its words, word beginnings and word pairs, less a learned
+allowance for its length, since a long text holds a stray suspect word more often. No word counts
+against toxicity, so polite phrases cannot cancel an insult.
 
 Groups of people are named more often in toxic text than in other text, and a plain classifier
 learns the names themselves as insults. So each labelled sentence that names a group is paired with
@@ -24,9 +24,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from snapwatch.llm.learning import labelled_sample, minimise, sigmoid
-from snapwatch.llm.ragged import as_lists, bounds_of, classes, owners_of, row_sums
+from snapwatch.llm.ragged import as_lists, classes, from_blobs
 from snapwatch.llm.words import NON_ALPHANUMERIC, Words, hash_each, hash_together, text_function
 
+TermGroups = Sequence[Sequence[str]]
+
 # Words for groups of people. Within a line, any may stand for another in a sentence.
 IDENTITY_TERMS = (
     ("gay", "lesbian", "bisexual", "queer", "straight", "heterosexual", "transgender", "cisgender"),
@@ -42,78 +44,79 @@ IDENTITY_TERMS = (
 
 # Quotes and marks beyond ASCII, which would otherwise stick to the words beside them.
 _TYPOGRAPHIC_MARKS = "“”„‘’«»‹›¡¿…–— "
-_BEGINNINGS = (4, 5)
-_ENDS_SENTENCE = bytes(byte in b".!?\n" for byte in range(256))
-_MAX_SENTENCE_WORDS = 64
+_BEGINNING_BYTES = range(4, 9)
 _SENTENCE = re.compile(r"[^.!?\n]{1,400}\w*")
 _SWAPS_PER_SENTENCE = 4
-_MIN_TOXIC_DOCS, _MIN_Z_SCORE = 2, 2.5
-_N_STEPS, _RATE, _DROPOUT, _SPARSITY = 300, 0.3, 0.4, 0.05
-
-
-class _Sentences:
-    """The hashed features of some texts: one row per kind of feature and one column per word."""
-
-    def __init__(self, texts: pa.Array):
-        self.words = words = Words(texts, NON_ALPHANUMERIC)
-        stops = np.flatnonzero(np.frombuffer(words.data.tobytes().translate(_ENDS_SENTENCE), bool))
-        opens = np.zeros(len(words) + 1, bool)
-        opens[np.searchsorted(words.starts, stops)] = True
-        places = np.arange(len(words))
-        opens = (places - np.maximum.accumulate(places * opens[:-1])) % _MAX_SENTENCE_WORDS == 0
-        self.sentence_of = np.cumsum(opens) - 1
-        self.text_of = words.owners[opens]
-
-        encoded = words.spellings().dictionary_encode()
-        forms = encoded.dictionary.view(pa.large_string())
-        forms = pc.utf8_trim(pc.utf8_lower(forms), _TYPOGRAPHIC_MARKS)
-        kinds = [forms, *(pc.utf8_slice_codeunits(forms, 0, length) for length in _BEGINNINGS)]
-        of_forms = np.stack([hash_each(kind) + np.uint64(i) for i, kind in enumerate(kinds)])
-        for row, length in enumerate(_BEGINNINGS, 1):
-            of_forms[row, pc.utf8_length(forms).to_numpy() < length] = 0
-        singles = of_forms[:, encoded.indices.to_numpy()]
-        pairs = hash_together(np.roll(singles[0], 1), singles[0]) * ~opens
-        # Zero stands for a feature that a word does not have.
-        self.features = np.vstack([singles, pairs]).view(np.int64)
-
-    def hits(self, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a sentence and a feature of `vocabulary` in it, by sentence."""
-        places = pc.index_in(self.features.ravel(), pa.array(vocabulary)).fill_null(-1).to_numpy()
-        found = np.flatnonzero(places >= 0)
-        size = max(len(vocabulary), 1)
-        sentences = self.sentence_of[found % max(len(self.words), 1)]
-        return np.divmod(np.unique(sentences * size + places[found]), size)
+_MIN_TOXIC_DOCS, _MIN_Z_SCORE = 3, 2.5
+_N_STEPS, _RATE, _DECAY, _PRIOR_DOCS = 400, 0.3, 0.001, 10
+_ROWS = "struct<features:array<long>,values:array<double>,length:double>"
+
+
+class _Rows(NamedTuple):
+    """Some texts as the entries of a sparse matrix, and the logarithm of each one's length."""
+
+    texts: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+    lengths: np.ndarray
+
+    @classmethod
+    def of(cls, vocabulary: np.ndarray, texts: pa.Array) -> "_Rows":
+        """Features are places in `vocabulary`. Each repeat of one adds less than the last."""
+        words = Words(texts, NON_ALPHANUMERIC)
+        size, found = max(len(vocabulary), 1), []
+        for hashes, at_words in _features(words):
+            places = pc.index_in(hashes, pa.array(vocabulary)).fill_null(-1).to_numpy()[at_words]
+            found.append(words.owners[places >= 0].astype(np.int64) * size + places[places >= 0])
+        entries, counts = np.unique(np.concatenate(found), return_counts=True)
+        return cls(*np.divmod(entries, size), np.log2(1 + counts), np.log1p(words.counts / 100))
+
+    @classmethod
+    def unpacked(cls, packed: pa.ChunkedArray) -> "_Rows":
+        features, values, lengths = packed.combine_chunks().flatten()
+        parts = features.value_parent_indices(), features.flatten(), values.flatten(), lengths
+        return cls(*(part.to_numpy() for part in parts))
+
+    def packed(self) -> pa.StructArray:
+        bounds = np.searchsorted(self.texts, np.arange(len(self.lengths) + 1))
+        parts = [as_lists(self.features, bounds), as_lists(self.values, bounds), self.lengths]
+        return pa.StructArray.from_arrays(parts, ["features", "values", "length"])
+
+    def evidence(self, weights: np.ndarray) -> np.ndarray:
+        return np.bincount(self.texts, weights[self.features] * self.values, len(self.lengths))
+
+    def gradient(self, errors: np.ndarray, n_features: int) -> np.ndarray:
+        """The gradient for the weights, given that for each text's `evidence`."""
+        return np.bincount(self.features, errors[self.texts] * self.values, n_features)
 
 
 class ToxicityModel(NamedTuple):
-    """The features that signal toxicity, their weights, and the logit of a text without any."""
+    """The features that signal toxicity and their weights, with the terms for no text and length."""
 
     vocabulary: np.ndarray
     weights: np.ndarray
     bias: float
+    allowance: float
 
     def score(self, text: Column | str = "text") -> Column:
         """The chance, from 0 to 1, that the whole text is toxic. Null counts as empty."""
-        return text_function(self._scores, "double")(F.make_valid_utf8(text))
 
-    def _scores(self, texts: pa.Array) -> pa.Array:
-        sentences = _Sentences(texts)
-        sentence, feature = sentences.hits(self.vocabulary)
-        logits = np.bincount(sentence, self.weights[feature], len(sentences.text_of))
-        worst = np.zeros(len(texts))
-        np.maximum.at(worst, sentences.text_of, logits)
-        return pa.array(sigmoid(self.bias + worst))
+        def scores(texts: pa.Array) -> pa.Array:
+            rows = _Rows.of(self.vocabulary, texts)
+            logits = self.bias + rows.evidence(self.weights) - self.allowance * rows.lengths
+            return pa.array(sigmoid(logits))
+
+        return text_function(scores, "double")(F.make_valid_utf8(text))
 
 
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
+    identity_terms: TermGroups = IDENTITY_TERMS,
     counterfactual_weight: float = 1.0,
-    max_docs: int = 8_000,
+    max_docs: int = 10_000,
     max_bytes: int = 32 << 20,
     max_features: int = 20_000,
-    seed: int = 0,
 ) -> ToxicityModel:
     """Fit to at most `max_docs` labelled documents with `max_bytes` of text between them.
 
@@ -124,141 +127,119 @@ def train_toxicity_model(
     """
     sample = labelled_sample(docs, labels, max_docs, max_bytes)
     sample = sample.withColumn("text", F.make_valid_utf8("text"))
-    vocabulary = _telling_features(sample, max_features)
-    by_sentence = text_function(partial(_features_by_sentence, vocabulary), "array<array<long>>")
-    cases = sample.select("key", "label", "weight", by_sentence("text").alias("sentences"))
-    swaps = partial(_swap_effects, vocabulary, identity_terms)
-    effects = sample.select("text").mapInArrow(swaps, "gained array<long>, lost array<long>")
-    effects = effects.groupBy("gained", "lost").count().orderBy("gained", "lost")
-    weights, bias = _fit(
-        len(vocabulary),
-        cases.toArrow().sort_by("key"),
-        effects.toArrow(),
-        counterfactual_weight,
-        np.random.default_rng(seed),
+    vocabulary, purities = _telling_features(sample, max_features)
+    as_row = text_function(lambda texts: _Rows.of(vocabulary, texts).packed(), _ROWS)
+    cases = sample.select("key", "label", "weight", as_row("text").alias("row"))
+
+    def swapped(texts: pa.Array) -> pa.Array:
+        pairs = map(partial(counterfactuals, identity_terms=identity_terms), texts.to_pylist())
+        return pa.array(pairs, pa.list_(pa.struct({"said": pa.string(), "swapped": pa.string()})))
+
+    swap = text_function(swapped, "array<struct<said:string,swapped:string>>")
+    pairs = (
+        sample.select(F.inline(swap("text")))
+        .select(as_row("said").alias("said"), as_row("swapped").alias("swapped"))
+        .groupBy("said", "swapped")
+        .count()
+        .orderBy("said", "swapped")
     )
-    return ToxicityModel(vocabulary[weights > 0], weights[weights > 0], bias)
+    fitted = _fit(purities, cases.toArrow().sort_by("key"), pairs.toArrow(), counterfactual_weight)
+    return ToxicityModel(vocabulary, *fitted)
+
+
+def counterfactuals(text: str, identity_terms: TermGroups = IDENTITY_TERMS) -> list[tuple[str, str]]:
+    """Each sentence that names a group, in lower case, paired with copies that name others."""
+    places = {term: (terms, at) for terms in identity_terms for at, term in enumerate(terms)}
+
+    def other(word: str, turn: int) -> str:
+        terms, at = places.get(word, ([word], 0))
+        return terms[(at + 1 + turn % max(len(terms) - 1, 1)) % len(terms)]
+
+    pairs = []
+    for sentence in _SENTENCE.findall(text.lower()):
+        pieces = re.split(r"(\w+)", sentence)
+        if not places.keys().isdisjoint(pieces):
+            for turn in range(_SWAPS_PER_SENTENCE):
+                pairs.append((sentence, "".join(other(piece, turn) for piece in pieces)))
+    return pairs
+
 
+def _features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature, some hashes and each word's place among them. Zero means none."""
+    encoded = words.spellings().dictionary_encode()
+    forms = pc.utf8_lower(encoded.dictionary.view(pa.large_string()))
+    forms, form_of = pc.utf8_trim(forms, _TYPOGRAPHIC_MARKS), encoded.indices.to_numpy()
+    wholes = hash_each(forms)
+    yield wholes.view(np.int64), form_of
+
+    letters, bounds = from_blobs(forms, np.uint8)
+    letters, lengths = np.append(letters, np.zeros(8, np.uint8)), np.diff(bounds)
+    first_eight = letters[bounds[:-1, None] + np.arange(8)].view("<i8").ravel()
+    for n_bytes in _BEGINNING_BYTES:
+        yield (first_eight << 8 * (8 - n_bytes)) * (lengths > n_bytes), form_of
+
+    pairs = hash_together(wholes[form_of], np.roll(wholes[form_of], -1)) * words.window_starts(2)
+    yield pairs.view(np.int64), np.arange(len(words))
+
+
+def _distinct_features(texts: pa.Array) -> pa.ListArray:
+    words = Words(texts, NON_ALPHANUMERIC)
+    by_kind = np.stack([hashes[at_words] for hashes, at_words in _features(words)])
+    owners, features = words.owners[np.nonzero(by_kind)[1]], by_kind[by_kind != 0]
+    short = (hash_together(features.view(np.uint64)) >> np.uint64(24)).view(np.int64)
+    _, first = classes(owners.astype(np.int64) << 40 | short)
+    return as_lists(features[first], np.searchsorted(owners[first], np.arange(len(texts) + 1)))
 
-def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features whose excess in toxic documents is least likely to be chance."""
+
+def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
+    """The features whose excess in toxic documents is least likely to be chance, and their purity.
+
+    That is 0 for a feature as common in other documents, and near 1 for a frequent one that is not
+    found in them at all.
+    """
     [(n_docs, n_toxic)] = sample.selectExpr("count(*)", "coalesce(sum(label), 0)").collect()
     if not 0 < n_toxic < n_docs:
-        return np.empty(0, np.int64)
+        return np.empty(0, np.int64), np.empty(0)
     share, n = n_toxic / n_docs, F.col("n_docs")
-    spread = F.sqrt(n * share * (1 - share) * (1 - n / (n_docs + 1)))
+    excess = F.col("n_toxic") - n * share
     present = text_function(_distinct_features, "array<long>")("text")
     telling = (
         sample.select("label", F.explode(present).alias("feature"))
         .groupBy("feature")
         .agg(F.count("*").alias("n_docs"), F.sum("label").alias("n_toxic"))
-        .withColumn("z_score", (F.col("n_toxic") - n * share) / spread)
+        .withColumn("z_score", excess / F.sqrt(n * share * (1 - share) * (1 - n / (n_docs + 1))))
+        .withColumn("purity", excess / ((n + _PRIOR_DOCS) * (1 - share)))
         .where((F.col("n_toxic") >= _MIN_TOXIC_DOCS) & (F.col("z_score") >= _MIN_Z_SCORE))
         .orderBy(F.desc("z_score"), "feature")
         .limit(max_features)
+        .toArrow()
     )
-    return telling.toArrow()["feature"].to_numpy()
-
-
-def _distinct_features(texts: pa.Array) -> pa.ListArray:
-    sentences = _Sentences(texts)
-    _, word = np.nonzero(sentences.features)
-    owners, features = sentences.words.owners[word], sentences.features[sentences.features != 0]
-    _, first = classes(owners.astype(np.int64) << 40 | features & (1 << 40) - 1)
-    return as_lists(features[first], np.searchsorted(owners[first], np.arange(len(texts) + 1)))
-
-
-def _features_by_sentence(vocabulary: np.ndarray, texts: pa.Array) -> pa.ListArray:
-    """For each text, the places in `vocabulary` of each sentence's features, if it has any."""
-    sentences = _Sentences(texts)
-    sentence, feature = sentences.hits(vocabulary)
-    numbers, counts = np.unique(sentence, return_counts=True)
-    bounds = np.searchsorted(sentences.text_of[numbers], np.arange(len(texts) + 1))
-    return as_lists(as_lists(feature, bounds_of(counts)), bounds)
-
-
-def counterfactuals(
-    text: str, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
-) -> Iterator[tuple[str, str]]:
-    """Each sentence that names a group, in lower case, paired with copies that name others."""
-    others = {
-        term: [*terms[place + 1 :], *terms[:place]] or [term]
-        for terms in identity_terms
-        for place, term in enumerate(terms)
-    }
-    for sentence in _SENTENCE.findall(text.lower()):
-        pieces = re.split(r"(\w+)", sentence)
-        for turn in range(0 if others.keys().isdisjoint(pieces) else _SWAPS_PER_SENTENCE):
-            choices = (others.get(piece, [piece]) for piece in pieces)
-            yield sentence, "".join(choice[turn % len(choice)] for choice in choices)
-
-
-def _swap_effects(
-    vocabulary: np.ndarray, identity_terms: Sequence[Sequence[str]], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """For each counterfactual, the places in `vocabulary` of the features gained and lost."""
-
-    def feature_sets(texts: Sequence[str]) -> list[set[int]]:
-        found = _features_by_sentence(vocabulary, pa.array(texts, pa.string()))
-        return [set().union(*sentences) for sentences in found.to_pylist()]
-
-    for batch in batches:
-        for text in batch["text"].to_pylist():
-            if pairs := list(counterfactuals(text, identity_terms)):
-                before, after = map(feature_sets, zip(*pairs))
-                changes = (map(set.difference, *sides) for sides in ((after, before), (before, after)))
-                lists = [pa.array(map(sorted, sets), pa.list_(pa.int64())) for sets in changes]
-                yield pa.record_batch(lists, ["gained", "lost"])
-
-
-def _unpacked(lists: pa.ChunkedArray | pa.ListArray) -> tuple[pa.Array, np.ndarray]:
-    """The elements of some lists, and the lists' bounds among them."""
-    return pc.list_flatten(lists), bounds_of(pc.list_value_length(lists).to_numpy())
+    return telling["feature"].to_numpy(), telling["purity"].to_numpy()
 
 
 def _fit(
-    n_features: int,
-    cases: pa.Table,
-    effects: pa.Table,
-    counterfactual_weight: float,
-    random: np.random.Generator,
-) -> tuple[np.ndarray, float]:
-    """Minimise the log-loss plus the counterfactual penalty plus a penalty on the weights' sum.
-
-    Features drop out at random, so that each insult learns to suffice without the others.
-    """
-    weights, bias = np.zeros(n_features), np.zeros(1)
-    if not len(cases):
-        return weights, 0.0
+    purities: np.ndarray, cases: pa.Table, pairs: pa.Table, counterfactual_weight: float
+) -> tuple[np.ndarray, float, float]:
+    """Minimise the log-loss, the counterfactual penalty, and a decay that spares pure features."""
+    weights, bias, allowance = np.zeros(len(purities)), np.zeros(1), np.zeros(1)
     labels, shares = cases["label"].to_numpy(), cases["weight"].to_numpy()
-    shares = shares / shares.sum()
-    sentences, doc_bounds = _unpacked(cases["sentences"])
-    features, sentence_bounds = _unpacked(sentences)
-    features, doc_of, sentence_of = features.to_numpy(), *map(owners_of, (doc_bounds, sentence_bounds))
-    sides = [(ids.to_numpy(), at) for ids, at in map(_unpacked, effects.columns[:2])]
-    swap_shares = effects["count"].to_numpy() / max(pc.sum(effects["count"]).as_py() or 0, 1)
-
-    def of_log_loss() -> tuple[np.ndarray, float]:
-        present = random.random(len(features)) >= _DROPOUT
-        logits = row_sums(weights[features] * present, sentence_bounds)
-        worst = np.zeros(len(labels))
-        np.maximum.at(worst, doc_of, logits)
-        errors = (sigmoid(bias + worst) - labels) * shares
-        # Sentences that come close to the worst share its part of the error.
-        blame = np.exp(logits - worst[doc_of])
-        blame *= errors[doc_of] / row_sums(blame, doc_bounds)[doc_of]
-        return np.bincount(features, blame[sentence_of] * present, n_features), errors.sum()
-
-    def of_swaps() -> np.ndarray:
-        gained, lost = (row_sums(weights[ids], bounds) for ids, bounds in sides)
-        errors = 2 * counterfactual_weight * swap_shares * (gained - lost)
-        up, down = (np.bincount(ids, errors[owners_of(at)], n_features) for ids, at in sides)
-        return up - down
+    shares, n_pairs = shares / max(shares.sum(), 1), pairs["count"].to_numpy()
+    pair_shares = counterfactual_weight * n_pairs / max(n_pairs.sum(), 1)
+    rows, said, swapped = map(_Rows.unpacked, (cases["row"], pairs["said"], pairs["swapped"]))
+    decay = _DECAY * shares.min(initial=1) / purities**4
 
-    def gradients() -> list[np.ndarray]:
-        np.maximum(weights, 0, out=weights)
-        of_weights, of_bias = of_log_loss()
-        return [of_weights + of_swaps() + _SPARSITY * shares.min(), of_bias]
+    def project() -> None:
+        for values in (weights, allowance):
+            np.maximum(values, 0, out=values)
 
-    minimise([weights, bias], gradients, _N_STEPS, _RATE)
-    return np.maximum(weights, 0), float(bias[0])
+    def gradients() -> list[np.ndarray]:
+        project()
+        errors = shares * (sigmoid(bias + rows.evidence(weights) - allowance * rows.lengths) - labels)
+        gaps = 2 * pair_shares * (said.evidence(weights) - swapped.evidence(weights))
+        terms = ((rows, errors), (said, gaps), (swapped, -gaps))
+        of_weights = sum(texts.gradient(of_texts, len(weights)) for texts, of_texts in terms)
+        return [of_weights + decay * weights, errors.sum(), -errors @ rows.lengths]
+
+    minimise([weights, bias, allowance], gradients, _N_STEPS, _RATE)
+    project()
+    return weights, bias.item(), allowance.item()
