@@ -23,7 +23,7 @@ from snapwatch.session import written_copy
 
 _N_COLUMNS, _VALUES_PER_COLUMN = 14, 24
 _BATCH_PAGES = 40
-_SHARE_BANDS = (0.02, 0.1, 0.25, 0.5, 0.75, 0.95)
+_SHARE_BANDS = (0.02, 0.1, 0.3, 0.6, 1, 1.5)
 _RUNNING_TEXT = ("title", "heading", "paragraph", "quote", "list", "item")
 _FURNITURE = ("header", "footer", "menu", "aside", "form")
 # Phrases of legal notices, adverts and prompts. They count only in short blocks.
@@ -169,7 +169,7 @@ class _Pages:
         yield self._relation_to(title) * 2 + (shape > 0)
         yield by_shape(1 - (self.prose + 1) / (self.chars + 1), (0.02, 0.3, 0.6, 0.85))
         yield by_shape(self.chars, (1, 20, 60, 200, 1000))
-        yield by_shape(free / np.maximum(free[self.roots], 1), _SHARE_BANDS)
+        yield by_shape(free / np.maximum(free[densest], 1), _SHARE_BANDS)
         yield by_shape(n_blocks, (2, 3, 6))
         yield by_shape(np.bincount(twins)[twins], (2, 4))
         yield by_shape(in_most_blocks(notices), (1,))

@@ -1,5 +1,7 @@
 """Each operator with its production parameters, as a function of `(spark, data_dir)`."""
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,10 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 QUERY_ID_STEP, N_NEIGHBOURS = 50, 5
 BENCHMARK_WINDOW_WORDS = 10
 
+# Naive DuckDB SQL, over views of the tables, for what two of the queries return.
+SUBSTRING_DEDUP_SQL = (files(__package__) / "sql/substring_dedup.sql").read_text(encoding="utf-8")
+DECONTAMINATION_SQL = (files(__package__) / "sql/decontamination.sql").read_text(encoding="utf-8")
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`."""

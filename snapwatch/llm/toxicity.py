@@ -91,20 +91,24 @@ class _Rows(NamedTuple):
 
 
 class ToxicityModel(NamedTuple):
-    """The features that signal toxicity and their weights, with the terms for no text and length."""
+    """The features that signal toxicity, their weights, and the logit of a text without words.
+
+    The `allowance` for length stops growing at that of the `longest` toxic text seen in training.
+    """
 
     vocabulary: np.ndarray
     weights: np.ndarray
     bias: float
     allowance: float
+    longest: float
 
     def score(self, text: Column | str = "text") -> Column:
         """The chance, from 0 to 1, that the whole text is toxic. Null counts as empty."""
 
         def scores(texts: pa.Array) -> pa.Array:
             rows = _Rows.of(self.vocabulary, texts)
-            logits = self.bias + rows.evidence(self.weights) - self.allowance * rows.lengths
-            return pa.array(sigmoid(logits))
+            allowed = self.allowance * np.minimum(rows.lengths, self.longest)
+            return pa.array(sigmoid(self.bias + rows.evidence(self.weights) - allowed))
 
         return text_function(scores, "double")(F.make_valid_utf8(text))
 
@@ -219,7 +223,7 @@ def _telling_features(sample: DataFrame, max_features: int) -> tuple[np.ndarray,
 
 def _fit(
     purities: np.ndarray, cases: pa.Table, pairs: pa.Table, counterfactual_weight: float
-) -> tuple[np.ndarray, float, float]:
+) -> tuple[np.ndarray, float, float, float]:
     """Minimise the log-loss, the counterfactual penalty, and a decay that spares pure features."""
     weights, bias, allowance = np.zeros(len(purities)), np.zeros(1), np.zeros(1)
     labels, shares = cases["label"].to_numpy(), cases["weight"].to_numpy()
@@ -242,4 +246,4 @@ def _fit(
 
     minimise([weights, bias, allowance], gradients, _N_STEPS, _RATE)
     project()
-    return weights, bias.item(), allowance.item()
+    return weights, bias.item(), allowance.item(), rows.lengths[labels >= 0.5].max(initial=0)

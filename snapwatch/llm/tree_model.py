@@ -87,19 +87,26 @@ class TreeModel:
         return edge_marginals(evidence.forest, *self.potentials(evidence)).sum(axis=1)
 
     def gradients(self, evidence: Evidence, states: np.ndarray) -> list[np.ndarray]:
-        """The gradients of the negative log-likelihood of `states`: expected less seen counts."""
+        """The gradients of the loss for the true `states`: expected less seen counts.
+
+        The loss is their negative log-likelihood under the whole model plus that under the edges
+        alone. Without the second part, training would lean on the nodes' evidence, and an article
+        that is a small share of its page would be lost.
+        """
         of_nodes, of_edges = self.potentials(evidence)
-        parents = evidence.forest.parents
-        excess = edge_marginals(evidence.forest, of_nodes, of_edges)
-        excess[np.arange(len(states)), np.where(parents < 0, FRAME, states[parents]), states] -= 1
-        present = np.zeros((len(self.node_weights), len(states)), np.float32)
-        present[evidence.features.T, np.arange(len(states))] = 1
+        nodes, parents = np.arange(len(states)), evidence.forest.parents
+        seen = np.zeros_like(of_edges)
+        seen[nodes, np.where(parents < 0, FRAME, states[parents]), states] = 1
+        excess = edge_marginals(evidence.forest, of_nodes, of_edges) - seen
         at_nodes = excess.sum(axis=1) * evidence.shares[:, None]
-        at_edges = excess - np.exp(of_edges) * excess.sum(axis=2, keepdims=True)
+        at_edges = excess - seen
+        at_edges -= np.exp(of_edges) * at_edges.sum(axis=2, keepdims=True)
+        present = np.zeros((len(self.node_weights), len(nodes)), np.float32)
+        present[evidence.features.T, nodes] = 1
         return [np.tensordot(present, at.astype(np.float32), 1) for at in (at_nodes, at_edges)]
 
     def fit(self, batches: Sequence[tuple[Evidence, np.ndarray]], seed: int = 0) -> None:
-        """Maximise the likelihood of the batches' states, one batch to a step."""
+        """Minimise the loss for the batches' states, one batch to a step."""
         random, weights = np.random.default_rng(seed), [self.node_weights, self.edge_weights]
 
         def gradients() -> list[np.ndarray]:
