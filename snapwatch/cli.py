@@ -8,31 +8,79 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapwatch.operators.curation import by_lookup, from_records
 from snapwatch.plans.audit import audit_archives
+from snapwatch.plans.csv_state import export_csv_state, import_csv_state
 from snapwatch.plans.cycle import RegistryStore
-from snapwatch.plans.daily import FeedStore, daily_cycle
+from snapwatch.plans.daily import FeedStore, daily_cycle, ledger_cycle
 from snapwatch.plans.history import backfill_history
 from snapwatch.plans.intake import Landing
 from snapwatch.plans.ledger import close_weekly_report
+from snapwatch.plans.restatement import RestatedHistory
 from snapwatch.queries.catalog import all_queries
 from snapwatch.queries.inputs import snapshots
 from snapwatch.queries.jobs import run_cycle
-from snapwatch.schema import PUBLISHED_NAMES
+from snapwatch.schema import PUBLISHED_NAMES, TRANSLATIONS, schema_of
 from snapwatch.session import build_session
 from snapwatch.sources.archives import archive_file
 from snapwatch.sources.landing import list_archives
+from snapwatch.sources.tables import literal_table, read_table
 
 
 def land(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Save a downloaded archive under its feed and date, and list it in the manifest."""
+    """Save a download under its feed and date. One with other bytes replaces that day's file."""
     names = {"feed": F.lit(args.feed), "arrival_date": F.lit(args.date)}
     return Landing(spark, args.landing).land(archive_file(spark, args.archive).withColumns(names))
 
 
 def daily(spark: SparkSession, args: Namespace) -> DataFrame:
     """Screen, register, publish and audit the landed archives that are new to the store."""
-    store = FeedStore(spark, args.store, _aliases(args))
-    return daily_cycle(list_archives(spark, args.landing), store, force=args.keep_all)
+    lookups = {name: read_table(spark, args.lookups, name) for name in TRANSLATIONS if args.lookups}
+    if args.records:
+        curate = from_records(spark.read.parquet(args.records))
+    else:
+        curate = by_lookup(lookups["cas_lookup"]) if lookups else None
+    return (ledger_cycle if args.weekly_reports else daily_cycle)(
+        list_archives(spark, args.landing),
+        FeedStore(spark, args.store, _aliases(args), args.all_columns),
+        force=args.keep_all,
+        audit=not args.skip_audit,
+        curate=curate,
+        lookups=lookups,
+    )
+
+
+def backlog(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Show each feed's new and unreported uploads after every accepted archive, newest first."""
+    return FeedStore(spark, args.store).backlogs().orderBy(F.desc("arrival_date"), "feed")
+
+
+def compact(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Shrink a feed store to what later runs need, and list the folders that may be deleted."""
+    store = FeedStore(spark, args.store)
+    if store.unfinished_runs():
+        raise SystemExit("run `daily` to its end first")
+    return literal_table(spark, schema_of("reclaimable"), ((path,) for path in store.compact()))
+
+
+def restate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Work landed archives, however late, into a history, and list the events that change."""
+    return RestatedHistory(spark, args.store).work_in(list_archives(spark, args.landing))
+
+
+def adopt(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Start a store from a ledger and a history that were kept as CSV."""
+    store = RegistryStore(spark, args.store)
+    import_csv_state(store, args.ledger, args.history)
+    return store.ledger.read()
+
+
+def export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a store's ledger and history as CSV below a new folder."""
+    store = RegistryStore(spark, args.store)
+    ledger, line_end = store.ledger.read(), "\r\n" if args.crlf else "\n"
+    export_csv_state(ledger, store.history.read(), args.folder, args.published_names, line_end)
+    return ledger
 
 
 def audit(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -92,11 +140,23 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--feed", required=True, help="the registry that the archive is from")
     daily_run = command(daily, "landing", "store")
     daily_run.add_argument("--keep-all", action="store_true", help="keep weekday archives too")
+    daily_run.add_argument("--records", help="Parquet of curated records by feed and arrival_date")
+    daily_run.add_argument("--lookups", help="folder of translation tables to curate by and release")
+    daily_run.add_argument(
+        "--weekly-reports", action="store_true", help="close past weeks and show the backlog"
+    )
+    command(backlog, "store")
+    command(compact, "store")
+    command(restate, "landing", "store")
+    command(adopt, "ledger", "history", "store")
+    exporting = command(export, "store", "folder")
+    exporting.add_argument("--crlf", action="store_true", help="end records with CRLF")
+    exporting.add_argument("--published-names", action="store_true", help="write APINumber etc.")
     auditing = command(audit, "old", "new", "store")
     auditing.add_argument("--label", help="the events' date; default: today")
     auditing.add_argument("--removals-only", action="store_true", help="do not look for edits")
-    auditing.add_argument("--all-columns", action="store_true", help="compare unknown columns too")
-    command(cycle, "data_dir", "store").add_argument("--skip-audit", action="store_true")
+    for running in (daily_run, command(cycle, "data_dir", "store")):
+        running.add_argument("--skip-audit", action="store_true", help="only register and publish")
     command(backfill, "data_dir", "store")
     reporting = command(weekly, "store")
     querying = command(query)
@@ -106,6 +166,7 @@ def _parser() -> argparse.ArgumentParser:
     for dated in (landing, reporting):
         dated.add_argument("--date", type=date.fromisoformat, default=date.today())
     for reading in (daily_run, auditing):
+        reading.add_argument("--all-columns", action="store_true", help="compare unknown ones too")
         reading.add_argument(
             "--published-names", action="store_true", help="accept header names such as APINumber"
         )
@@ -125,4 +186,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.out:
         result.write.parquet(args.out)
     else:
-        result.show(truncate=40)
+        result.show(truncate=False if args.run is compact else 40)

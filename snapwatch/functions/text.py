@@ -1,6 +1,6 @@
 """Expressions over the registry's text: field lists and numbers as filers typed them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +43,16 @@ def parse_field_list(name: str) -> Column:
     return F.array_remove(F.array_distinct(pieces), "")
 
 
+def renamed_fields(name: str, new_names: Mapping[str, str]) -> Column:
+    """`fields_changed` text with its column names replaced, and every other character as it was."""
+    known = F.map_from_arrays(text_array(new_names), text_array(new_names.values()))
+
+    def renamed(piece: Column) -> Column:
+        return F.coalesce(F.replace(piece, F.trim(piece), known[F.trim(piece)]), piece)
+
+    return F.array_join(F.transform(F.split(name, ";"), renamed), ";")
+
+
 def canonical_decimal(name: str) -> Column:
     """One spelling for all plain decimals of equal value, of any length; null for other text."""
     sign, whole, fraction = (F.regexp_extract(name, _PLAIN_DECIMAL, group) for group in (1, 2, 3))

@@ -8,12 +8,12 @@ never paired up for this: each field's values are counted per side, and the coun
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapwatch.functions.aggregates import nulls_last
+from snapwatch.functions.aggregates import nulls_last, total
 from snapwatch.functions.text import literal, quoted, text_array
 from snapwatch.operators.comparison import Comparison, one_sided
 from snapwatch.operators.events import differing_ingredients
 from snapwatch.operators.skew import lookup, repeat_rows, tiled_join
-from snapwatch.schema import HEADER_COLUMNS
+from snapwatch.schema import ATTEMPT_KEY, DISCLOSURE_KEY, HEADER_COLUMNS
 from snapwatch.session import checkpoint
 
 
@@ -65,15 +65,6 @@ def abridged_cells(comparison: Comparison) -> DataFrame:
 def change_profile(comparison: Comparison) -> DataFrame:
     """Per shared disclosure, a changed flag for each header field and a cell count for the rest."""
     key = comparison.disclosure_key
-    cell = [*comparison.row_key, "side", "field"]
-    unequal_pairs = "sum(n_old) * sum(n_new) - sum(n_old * n_new)"
-    differing = (
-        _value_counts(comparison)
-        .groupBy(*cell, "value")
-        .agg(F.expr("sum(if(is_new, 0, n)) AS n_old"), F.expr("sum(if(is_new, n, 0)) AS n_new"))
-        .groupBy(*cell)
-        .agg(F.expr(f"if(side = 'both', {unequal_pairs}, sum(n_old + n_new)) AS n_cells"))
-    )
 
     def summary(name: str) -> Column:
         n_cells = f"sum(if(field = {literal(name)}, n_cells, 0))"
@@ -81,11 +72,59 @@ def change_profile(comparison: Comparison) -> DataFrame:
             return F.expr(f"{n_cells} > 0 AS {quoted(name + '_changed')}")
         return F.expr(f"{n_cells} AS {quoted(name + '_cells')}")
 
-    profiles = differing.groupBy(*key).agg(*map(summary, comparison.fields))
+    profiles = _cell_counts(comparison).groupBy(*key).agg(*map(summary, comparison.fields))
     shared = comparison.disclosures().where(~one_sided()).select(*key)
     return shared.join(profiles, key, "left").fillna(False).fillna(0)
 
 
+def column_changes(comparison: Comparison, pairs: DataFrame) -> DataFrame:
+    """For the comparison of some `pairs` of deliveries, how much changed in each of their columns.
+
+    `n_edited`, `n_old_only` and `n_new_only` count `differing_cells` by side, and `n_disclosures`
+    the disclosures that have any. They are null for a column that was not `compared`.
+    """
+    sides = {"n_edited": "both", "n_old_only": "left_only", "n_new_only": "right_only"}
+    counts = (
+        _cell_counts(comparison)
+        .groupBy(*ATTEMPT_KEY, *DISCLOSURE_KEY, F.col("field").alias("column_name"))
+        .agg(*(total("n_cells", F.col("side") == side).alias(n) for n, side in sides.items()))
+        .groupBy(*ATTEMPT_KEY, "column_name")
+        .agg(*(F.sum(name).alias(name) for name in sides), F.count("*").alias("n_disclosures"))
+    )
+    compared = F.array_contains(comparison.compared_fields(), F.col("column_name"))
+    return (
+        Comparison.delivery_scopes(pairs, comparison.columns)
+        .withColumn("column_name", F.explode(delivered_fields()))
+        .join(counts, [*ATTEMPT_KEY, "column_name"], "left")
+        .select(
+            *ATTEMPT_KEY,
+            "column_name",
+            "previous_date",
+            compared.alias("compared"),
+            *(F.when(compared, F.zeroifnull(n)).alias(n) for n in (*sides, "n_disclosures")),
+        )
+    )
+
+
+def delivered_fields() -> Column:
+    """The names that either delivery of a pair has, but for those that are never reported."""
+    names = F.array_union("columns", "previous_columns")
+    return F.array_except(names, text_array(["ingredient_key", "raw_filename"]))
+
+
+def _cell_counts(comparison: Comparison) -> DataFrame:
+    """The number of `differing_cells`, `n_cells`, for each ingredient key and `field`."""
+    cell = [*comparison.row_key, "side", "field"]
+    unequal_pairs = "sum(n_old) * sum(n_new) - sum(n_old * n_new)"
+    return (
+        _value_counts(comparison)
+        .groupBy(*cell, "value")
+        .agg(F.expr("sum(if(is_new, 0, n)) AS n_old"), F.expr("sum(if(is_new, n, 0)) AS n_new"))
+        .groupBy(*cell)
+        .agg(F.expr(f"if(side = 'both', {unequal_pairs}, sum(n_old + n_new)) AS n_cells"))
+    )
+
+
 def _value_counts(comparison: Comparison) -> DataFrame:
     """How often, `n`, each `value` of an ingredient key's differing `field`s is old or `is_new`.
 
@@ -105,7 +144,7 @@ def _value_counts(comparison: Comparison) -> DataFrame:
         [*comparison.disclosure_key, "ingredient"],
         rescan=True,
     )
-    position = F.array_position(text_array(comparison.fields), F.col("field")).cast("int")
+    position = F.array_position(comparison.cell_names(), F.col("field")).cast("int")
     return (
         rows.withColumn("field", F.explode("differing"))
         .withColumn("value", F.element_at("cells", position))

@@ -6,7 +6,7 @@ changed have their wide rows fetched, and cell-level work is done on those alone
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +17,11 @@ from snapwatch.functions.hashing import cancels_out, hash_of, hash_sum, row_hash
 from snapwatch.functions.text import literal, quoted, text_array
 from snapwatch.operators.series import SnapshotSeries, data_columns, date_literal, hashed, keyed
 from snapwatch.operators.skew import LookupTable, lookup
-from snapwatch.schema import CARRIED_COLUMNS, DELIVERY_KEY, DISCLOSURE_KEY, ROW_KEY
+from snapwatch.schema import ATTEMPT_KEY, CARRIED_COLUMNS, DISCLOSURE_KEY, ROW_KEY
 from snapwatch.session import checkpoint
 
+_OTHER_CELLS = "transform(others, name -> other_cells[name])"
+
 
 def side_counts() -> tuple[Column, Column]:
     """The aggregates `n_old` and `n_new` over the rows of a comparison."""
@@ -64,6 +66,7 @@ class Comparison:
     columns: tuple[str, ...]
     label: Column
     scope: tuple[str, ...] = ()
+    with_siblings: bool = False
 
     @classmethod
     def between(cls, old: DataFrame, new: DataFrame, label: str | None = None) -> "Comparison":
@@ -93,29 +96,41 @@ class Comparison:
         return cls(rows, data_columns(series.rows), label, ("snapshot_date",))
 
     @classmethod
-    def of_deliveries(cls, records: DataFrame, pairs: DataFrame) -> "Comparison":
+    def of_deliveries(
+        cls, records: DataFrame, pairs: DataFrame, all_columns: bool = False
+    ) -> "Comparison":
         """Pairs of unpacked deliveries, each compared on the columns that both of them have.
 
-        `pairs` has the later delivery's `feed`, `arrival_date` and `columns`, and the earlier
-        one's `previous_date` and `previous_columns`. The scope is the later delivery, together
-        with the array `uncompared` of the columns that its pair leaves out.
+        `pairs` has the later delivery's key and `columns`, and the earlier one's `previous_date`,
+        `previous_attempt` and `previous_columns`. The scope is the later delivery, together with
+        the array `uncompared` of the known columns that its pair leaves out. With `all_columns` it
+        also has `others`, the shared names in the records' `other_cells`. Those are data rather
+        than schema, so every feed may have columns of its own.
         """
-        columns = data_columns(records)
-        scope = (*DELIVERY_KEY, "uncompared")
-        roles = F.expr("map(false, previous_date, true, arrival_date)")
-        sides = cls.delivery_scopes(pairs, columns).select(
-            *scope, F.explode(roles).alias("is_new", "delivered_on")
+        columns = data_columns(records.drop("other_cells"))
+        scope = (*ATTEMPT_KEY, "uncompared", *(["others"] if all_columns else []))
+        sides = cls.delivery_scopes(pairs, columns).selectExpr(
+            *scope,
+            "stack(2, false, previous_date, previous_attempt, true, arrival_date, attempt)"
+            " AS (is_new, own_date, own_attempt)",
         )
-        delivered = records.withColumnRenamed("arrival_date", "delivered_on")
-        rows = lookup(delivered, sides, ["feed", "delivered_on"], rescan=True)
-        rows = rows.withColumn("row_hash", hash_of(_compared_cells(columns, scope)))
+        delivered = records.withColumnsRenamed({"arrival_date": "own_date", "attempt": "own_attempt"})
+        rows = lookup(delivered, sides, ["feed", "own_date", "own_attempt"], rescan=True)
+        further = [f"to_json({_OTHER_CELLS})"] if all_columns else []
+        rows = rows.withColumn("row_hash", hash_of([*_compared_cells(columns, scope), *further]))
         return cls(rows, columns, F.col("arrival_date").cast("string"), scope)
 
     @staticmethod
     def delivery_scopes(pairs: DataFrame, columns: Sequence[str]) -> DataFrame:
-        """`pairs` with all the scope columns that `of_deliveries` gives them."""
+        """`pairs` with all the scope columns that `of_deliveries` can give them."""
         shared = F.array_intersect("columns", "previous_columns")
-        return pairs.withColumn("uncompared", F.array_except(text_array(columns), shared))
+        others = F.array_except(shared, text_array([*columns, "raw_filename"]))
+        uncompared = F.array_except(text_array(columns), shared)
+        return pairs.withColumns({"uncompared": uncompared, "others": F.sort_array(others)})
+
+    def for_report(self) -> "Comparison":
+        """The same comparison, set to fetch in its second pass what a report's counts need too."""
+        return replace(self, with_siblings=True)
 
     @property
     def well_key(self) -> list[str]:
@@ -134,9 +149,14 @@ class Comparison:
         """The columns that can be reported as changed: all but the one that pairs up rows."""
         return [name for name in self.columns if name != "ingredient_key"]
 
-    def compared_fields(self) -> Column:
-        """The array of those `fields` that a row's own pair of snapshots compares."""
+    def cell_names(self) -> Column:
+        """The array of the names of a fetched row's `cells`: the `fields`, then any `others`."""
         names = text_array(self.fields)
+        return F.concat(names, "others") if "others" in self.scope else names
+
+    def compared_fields(self) -> Column:
+        """The array of those `cell_names` that a row's own pair of snapshots compares."""
+        names = self.cell_names()
         return F.array_except(names, "uncompared") if "uncompared" in self.scope else names
 
     def disclosures(self, *facts: Column, content: Sequence[str] = ()) -> DataFrame:
@@ -161,22 +181,40 @@ class Comparison:
     def touched_rows(self) -> DataFrame:
         """The distinct rows of removed and changed disclosures, computed once.
 
-        Each has its row key, its disclosure's `status`, its `fields` as the array `cells`, its
-        copies `n_old` and `n_new`, and the columns that events carry.
+        Each has its row key, its disclosure's `status`, the array `cells`, its copies `n_old` and
+        `n_new`, and the columns that events carry. `with_siblings` adds the unchanged disclosures
+        of wells that have a changed one, with just a hash for `cells`.
         """
-        touched = (
-            self.disclosures()
-            .where("status IN ('removed', 'changed')")
-            .select(*self.disclosure_key, "status")
-        )
-        cells = F.expr(f"array({', '.join(_compared_cells(self.fields, self.scope))}) AS cells")
+        cells = f"array({', '.join(_compared_cells(self.fields, self.scope))})"
+        if "others" in self.scope:
+            cells = f"concat({cells}, {_OTHER_CELLS})"
+        if self.with_siblings:
+            cells = f"if(status = 'unchanged', array(string(row_hash)), {cells})"
+        # Equal rows differ in a carried column only where their pair does not compare it. An edit
+        # is then labelled from one of the rows, but a removal with the first value of each column.
+        firsts = (f"min({name}) AS first_{name}" for name in CARRIED_COLUMNS)
+        carried = (f"if(status = 'removed', first_{n}, carried.{n}) AS {n}" for n in CARRIED_COLUMNS)
         return checkpoint(
-            lookup(keyed(self.rows), touched, self.disclosure_key, rescan=True)
-            .groupBy(*self.row_key, "status", cells)
-            .agg(*side_counts(), F.min(nulls_last(*CARRIED_COLUMNS)).alias("carried"))
-            .selectExpr("* EXCEPT (carried)", *(f"carried.{name}" for name in CARRIED_COLUMNS))
+            lookup(keyed(self.rows), self._touched(), self.disclosure_key, rescan=True)
+            .groupBy(*self.row_key, "status", F.expr(f"{cells} AS cells"))
+            .agg(
+                *side_counts(),
+                F.min(nulls_last(*CARRIED_COLUMNS)).alias("carried"),
+                *map(F.expr, firsts),
+            )
+            .selectExpr(*self.row_key, "status", "cells", "n_old", "n_new", *carried)
         )
 
+    def _touched(self) -> DataFrame:
+        found = self.disclosures().select(*self.disclosure_key, "status")
+        if not self.with_siblings:
+            return found.where("status IN ('removed', 'changed')")
+        found = checkpoint(found.where("status <> 'added'"))
+        wells = found.where("status = 'changed'").select(*self.well_key).distinct()
+        unchanged = found.where("status = 'unchanged'")
+        siblings = lookup(unchanged, wells, self.well_key, "left_semi", rescan=True)
+        return found.where("status <> 'unchanged'").unionByName(siblings)
+
     def changed_rows(self) -> DataFrame:
         """The part of `touched_rows` that belongs to disclosures found on both sides."""
         return self.touched_rows.where("status = 'changed'")

@@ -1,27 +1,30 @@
 """Decisions about inspected deliveries: which to audit, against what, and which to keep.
 
-A feed delivers at most one archive a day, so the calendar bounds every window over a feed.
+A feed delivers one archive a day, or a few if it is tried again, so the calendar bounds every
+window over a feed.
 """
 
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DateType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, DateType, IntegerType, StringType
 
 from snapwatch.functions.dates import SATURDAY
 from snapwatch.operators.arrivals import is_retained, objection
 from snapwatch.operators.running import earlier_rows
-from snapwatch.schema import DELIVERY_KEY, MANIFEST, schema_of
+from snapwatch.schema import ATTEMPT_KEY, DELIVERY_KEY, schema_of
 from snapwatch.sources.archives import READABLE
+from snapwatch.sources.landing import DESCRIBED
 
 SCREENED = schema_of(
-    *MANIFEST,
+    *DESCRIBED,
     "condition",
     ("columns", ArrayType(StringType())),
     "status",
     ("retained", BooleanType()),
     ("previous_date", DateType()),
+    ("previous_attempt", IntegerType()),
     ("previous_columns", ArrayType(StringType())),
 )
 
@@ -38,14 +41,15 @@ def screen(
     `status` is the first that applies: `late` if a later-dated archive came before it, `rejected`
     if it is smaller than the last accepted one, `unchanged` if it equals that one, `quarantined`
     if it is unreadable, and else `accepted`. An accepted archive names the accepted one before it
-    in `previous_date` and `previous_columns`.
+    in `previous_date`, `previous_attempt` and `previous_columns`.
     """
-    earlier = earlier_rows(["feed"], ["is_pending", *order])
+    earlier = earlier_rows(["feed"], ["is_pending", *order, "attempt"])
     is_late = F.coalesce(F.col("arrival_date") < F.max("arrival_date").over(earlier), F.lit(False))
     usable = (F.col("condition") == READABLE) & ~F.col("is_late")
     # Earlier decisions stand: of the known archives, only accepted ones can be the current one.
     candidate = F.when(F.col("is_pending"), usable).otherwise(is_accepted())
-    current = F.max(F.when(candidate, F.struct("n_bytes", "arrival_date", "digest"))).over(earlier)
+    by_size = F.struct("n_bytes", "arrival_date", "attempt", "digest")
+    current = F.max(F.when(candidate, by_size)).over(earlier)
     status = F.coalesce(
         F.col("status"),
         F.when(F.col("is_late"), "late"),
@@ -71,14 +75,15 @@ def is_accepted() -> Column:
 
 def readable_pairs(inspected: DataFrame) -> DataFrame:
     """Each readable archive that follows another, with `previous_date` and `previous_columns`."""
-    earlier = earlier_rows(["feed"], ["arrival_date"])
+    earlier = earlier_rows(["feed"], ["arrival_date", "attempt"])
     paired = inspected.withColumns(_previous(F.col("condition") == READABLE, earlier))
     return paired.where(F.isnotnull("previous_date"))
 
 
 def latest_pairs(inspected: DataFrame) -> DataFrame:
     """The last of each feed's `readable_pairs`."""
-    is_last = F.col("arrival_date") == F.max("arrival_date").over(Window.partitionBy("feed"))
+    moment = F.struct("arrival_date", "attempt")
+    is_last = moment == F.max(moment).over(Window.partitionBy("feed"))
     return readable_pairs(inspected).withColumn("is_last", is_last).where("is_last").drop("is_last")
 
 
@@ -94,23 +99,33 @@ def schema_drift(inspected: DataFrame) -> DataFrame:
     )
 
 
+def landed_late(archives: DataFrame) -> DataFrame:
+    """The feed and date of each archive that a later-dated one of its feed overtook."""
+    overtakers = earlier_rows(["feed"], [F.desc("arrival_date")])
+    is_late = (F.min("landed_at").over(overtakers) < F.col("landed_at")).alias("is_late")
+    return archives.select(*DELIVERY_KEY, is_late).where("is_late").drop("is_late")
+
+
 def archive_roles(screened: DataFrame) -> DataFrame:
-    """The copies to keep, one row per `role`: `current`, `previous` and every `weekly` one."""
-    newest_first = Window.partitionBy("feed").orderBy(F.desc("arrival_date"))
+    """The copies to keep, one row per `role`: `current`, `previous` and a `weekly` one per day."""
+    newest_first = Window.partitionBy("feed").orderBy(F.desc("arrival_date"), F.desc("attempt"))
     age = F.when(is_accepted(), F.count_if(is_accepted()).over(newest_first))
+    retained_attempt = F.when(F.col("retained"), F.col("attempt"))
+    weekly = F.max(retained_attempt).over(Window.partitionBy(*DELIVERY_KEY))
     roles = F.array(
         F.when(F.col("age") == 1, "current").when(F.col("age") == 2, "previous"),
-        F.when(F.col("retained"), "weekly"),
+        F.when(F.col("attempt") == F.col("weekly"), "weekly"),
     )
-    return screened.withColumn("age", age).select(
-        "feed", F.explode(F.array_compact(roles)).alias("role"), "arrival_date", "n_bytes", "digest"
+    return screened.withColumns({"age": age, "weekly": weekly}).select(
+        F.explode(F.array_compact(roles)).alias("role"), *ATTEMPT_KEY, "n_bytes", "digest"
     )
 
 
 def _previous(counts: Column, earlier: WindowSpec) -> dict[str, Column]:
-    """For rows where `counts` holds, the date and columns of the last earlier such row."""
-    last = F.max(F.when(counts, F.struct("arrival_date", "columns"))).over(earlier)
+    """For rows where `counts` holds, the date, attempt and columns of the last earlier such row."""
+    last = F.max(F.when(counts, F.struct("arrival_date", "attempt", "columns"))).over(earlier)
     return {
         "previous_date": F.when(counts, last["arrival_date"]),
+        "previous_attempt": F.when(counts, last["attempt"]),
         "previous_columns": F.when(counts, last["columns"]),
     }

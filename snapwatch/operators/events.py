@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from snapwatch.functions.aggregates import first_filled, nulls_last
 from snapwatch.functions.text import format_field_list, literal
 from snapwatch.operators.comparison import Comparison, side
-from snapwatch.operators.rows import disclosure_presence
+from snapwatch.operators.series import keyed
+from snapwatch.operators.skew import lookup
 from snapwatch.schema import CARRIED_COLUMNS, EDIT, REMOVAL
 
 
@@ -18,21 +19,17 @@ def change_events(comparison: Comparison) -> DataFrame:
     An edit event is labelled with the upload, operator and job end of its well's first unmatched
     row, so it always points at a disclosure that did change.
     """
-    removed = (
-        comparison.touched_rows.where("status = 'removed'")
-        .groupBy(*comparison.disclosure_key)
-        .agg(*(first_filled(name, by="ingredient_key").alias(name) for name in CARRIED_COLUMNS))
-    )
+    removals = _removals(comparison, comparison.touched_rows.where("status = 'removed'"))
     edited = edit_summaries(comparison, comparison.well_key).select("*", "first_unmatched.*")
-    return _as_events(comparison, removed, REMOVAL, F.lit("")).unionByName(
-        _as_events(comparison, edited, EDIT, _fields_changed(comparison))
-    )
+    return removals.unionByName(_as_events(comparison, edited, EDIT, _fields_changed(comparison)))
 
 
 def removal_events(comparison: Comparison) -> DataFrame:
-    """The removals alone. This reads five columns once and hashes nothing."""
-    removed = disclosure_presence(comparison).where("side = 'left_only'")
-    return _as_events(comparison, removed, REMOVAL, F.lit(""))
+    """The removals alone. Keys are counted first, and only the rows of removed ones are sorted."""
+    key = comparison.disclosure_key
+    removed = comparison.disclosures().where("n_new = 0").select(*key)
+    old_rows = keyed(comparison.rows).where("NOT is_new")
+    return _removals(comparison, lookup(old_rows, removed, key, "left_semi", rescan=True))
 
 
 def changed_fields(comparison: Comparison) -> DataFrame:
@@ -55,19 +52,29 @@ def differing_ingredients(comparison: Comparison) -> DataFrame:
     one-sided key. When both sides have rows, such a pair exists exactly if the field's values are
     not all the same, which needs no pairing of rows however often the key repeats.
     """
-    varying = ", ".join(
-        f"if(min(xxhash64(cells[{i}])) < max(xxhash64(cells[{i}])), {literal(name)}, NULL)"
-        for i, name in enumerate(comparison.fields)
-    )
-    return (
-        comparison.changed_rows()
-        .groupBy(*comparison.row_key)
-        .agg(
-            F.expr("sum(n_old) AS n_old"),
-            F.expr("sum(n_new) AS n_new"),
-            F.expr(f"array_compact(array({varying})) AS varying"),
+    counts = F.expr("sum(n_old) AS n_old"), F.expr("sum(n_new) AS n_new")
+    if "others" in comparison.scope:
+        cells = F.explode(F.map_from_arrays(comparison.cell_names(), "cells"))
+        ingredients = (
+            comparison.changed_rows()
+            .select(*comparison.row_key, "n_old", "n_new", cells.alias("field", "cell"))
+            .groupBy(*comparison.row_key, "field")
+            .agg(*counts, F.expr(f"if({_varies('cell')}, field, NULL) AS varying"))
+            .groupBy(*comparison.row_key, "n_old", "n_new")
+            .agg(F.expr("collect_list(varying) AS varying"))
+        )
+    else:
+        varying = ", ".join(
+            f"if({_varies(f'cells[{i}]')}, {literal(name)}, NULL)"
+            for i, name in enumerate(comparison.fields)
         )
-        .withColumn("side", side())
+        ingredients = (
+            comparison.changed_rows()
+            .groupBy(*comparison.row_key)
+            .agg(*counts, F.expr(f"array_compact(array({varying})) AS varying"))
+        )
+    return (
+        ingredients.withColumn("side", side())
         .selectExpr(*comparison.row_key, "side", "if(side = 'both', varying, NULL) AS edited")
         .where("edited IS DISTINCT FROM array()")
     )
@@ -99,6 +106,16 @@ def edit_summaries(comparison: Comparison, key: Sequence[str]) -> DataFrame:
     )
 
 
+def _varies(cell: str) -> str:
+    return f"min(xxhash64({cell})) < max(xxhash64({cell}))"
+
+
+def _removals(comparison: Comparison, removed_rows: DataFrame) -> DataFrame:
+    labels = (first_filled(name, by="ingredient_key").alias(name) for name in CARRIED_COLUMNS)
+    removed = removed_rows.groupBy(*comparison.disclosure_key).agg(*labels)
+    return _as_events(comparison, removed, REMOVAL, F.lit(""))
+
+
 def _fields_changed(comparison: Comparison) -> Column:
     all_fields = F.when(F.col("has_unpaired"), comparison.compared_fields())
     return format_field_list(F.coalesce(all_fields, "edited"))

@@ -12,11 +12,11 @@ from snapwatch.schema import DISCLOSURE_KEY, EDIT, REMOVAL
 
 
 def unrecorded(events: DataFrame, history: DataFrame) -> DataFrame:
-    """The distinct events that equal no history row. Null equals only null.
+    """The distinct events that equal no history row in the columns both have. Null equals only null.
 
     A tagged aggregation rather than an anti join, so that repeats collapse before the shuffle.
     """
-    columns = history.columns
+    columns = [name for name in history.columns if name in events.columns]
     return (
         events.select(*columns, F.lit(False).alias("is_recorded"))
         .union(history.select(*columns, F.lit(True)))

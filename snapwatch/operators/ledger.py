@@ -11,25 +11,30 @@ from pyspark.sql import functions as F
 
 from snapwatch.functions.aggregates import nulls_last, total
 from snapwatch.functions.dates import valid_date, week_ending
+from snapwatch.schema import ATTEMPT_KEY
 
 
-def first_sightings(records: DataFrame, ledger: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def first_sightings(
+    records: DataFrame, ledger: DataFrame, scope: Sequence[str] = (), within_day: Sequence[str] = ()
+) -> DataFrame:
     """Uploads in curated `records` that the ledger has never held.
 
     `date_added` is the first `snapshot_date` with the upload, and `num_records` counts its resolved
     chemicals on that day. Both sides are reduced to one row per upload before they are joined.
-    `scope` names the columns that tell several registries' ledgers apart.
+    `scope` names the columns that tell several registries' ledgers apart, and `within_day` those
+    that order several snapshots of one date.
     """
     upload = [*scope, "upload_key"]
-    first = F.min(F.struct("snapshot_date", "num_records"))
+    first = F.min(F.struct("snapshot_date", *within_day, "num_records"))
     return (
         records.where(F.isnotnull("upload_key"))
-        .groupBy(*upload, "snapshot_date")
+        .groupBy(*upload, "snapshot_date", *within_day)
         .agg(F.count("bg_cas").alias("num_records"))
         .groupBy(*upload)
         .agg(
             first["num_records"].alias("num_records"),
             first["snapshot_date"].cast("string").alias("date_added"),
+            *(first[name].alias(name) for name in within_day),
         )
         .join(ledger.select(*upload).distinct(), upload, "left_anti")
     )
@@ -53,6 +58,42 @@ def reporting_backlog(ledger: DataFrame, sightings: DataFrame) -> DataFrame:
     )
 
 
+def feed_backlogs(accepted: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Each feed's ledger as it stood right after each of its `accepted` deliveries.
+
+    A weekly report is labelled with its day and closes it, so a delivery comes before the report of
+    its own date. The ledger is first reduced to such moments, so the calendar bounds the window.
+    """
+    added = ledger.groupBy("feed", valid_date("date_added").alias("arrival_date"), "attempt").agg(
+        F.count("*").alias("n_added"), total("num_records").alias("n_records")
+    )
+    reports = (
+        ledger.where(F.isnotnull("weekly_report"))
+        .groupBy("feed", "weekly_report", valid_date("weekly_report").alias("arrival_date"))
+        .agg(F.count("*").alias("n_reported"))
+    )
+    deliveries = accepted.select(*ATTEMPT_KEY, F.lit(True).alias("is_delivery"))
+    so_far = Window.partitionBy("feed").orderBy("arrival_date", F.asc_nulls_last("attempt"))
+    n_ledger, n_reported = (F.zeroifnull(F.sum(n).over(so_far)) for n in ("n_added", "n_reported"))
+    return (
+        deliveries.join(added, list(ATTEMPT_KEY), "full")
+        .fillna({"n_added": 0, "n_records": 0})
+        .unionByName(reports, allowMissingColumns=True)
+        .select(
+            *ATTEMPT_KEY,
+            "n_added",
+            "n_records",
+            (F.col("n_added") > 0).alias("published"),
+            n_ledger.alias("n_ledger"),
+            F.max("weekly_report").over(so_far).alias("last_report"),
+            (n_ledger - n_reported).alias("n_unreported"),
+            "is_delivery",
+        )
+        .where("is_delivery")
+        .drop("is_delivery")
+    )
+
+
 def is_due(last_day: date) -> Column:
     """Whether a ledger row belongs in the weekly report that ends on `last_day`."""
     unreported = F.isnull("weekly_report") & F.isnotnull("upload_key")

@@ -11,7 +11,7 @@ from snapwatch.functions.hashing import hash_sum, row_hash
 from snapwatch.operators.comparison import Comparison, one_sided
 from snapwatch.operators.series import SnapshotSeries, data_columns, keyed
 from snapwatch.operators.skew import lookup
-from snapwatch.schema import DISCLOSURE_KEY
+from snapwatch.schema import DISCLOSURE_KEY, PLACEHOLDER_WELL
 from snapwatch.session import checkpoint, written_copy
 
 # The keys that the registry issues anew when a disclosure is filed again.
@@ -51,25 +51,34 @@ def removal_reasons(comparison: Comparison) -> DataFrame:
     It has `moved` if its upload stands under another well, is `refiled` if its content stands under
     other filing keys, and is `superseded` if another disclosure stands for the same well and job
     end. Otherwise it is `unexplained`: the public has lost sight of that job.
+
+    Blank keys, dates and names link nothing. Nor does the placeholder well alone: there, operator
+    and well name must agree too.
     """
     content = [name for name in comparison.columns if name not in _FILING_KEYS]
-    traces = """stack(3,
-        1, 'moved', array(upload_key),
+    job = ("job_end_date", "operator_name", "well_name")
+    job_facts = (F.expr(f"min(nullif({name}, '')) AS {name}") for name in job)
+    traces = f"""stack(3,
+        1, 'moved', array(nullif(upload_key, '')),
         2, 'refiled', cast(content AS array<string>),
-        3, 'superseded', if(job_end IS NULL, NULL, array(api_number, job_end))
+        3, 'superseded', concat(
+            array(nullif(api_number, ''), job_end_date),
+            if(api_number = '{PLACEHOLDER_WELL}', array(operator_name, well_name), array())
+        )
     ) AS (priority, reason, trace)"""
     appearances = checkpoint(
         keyed(comparison.rows)
         .withColumn("row_hash", row_hash(content))
         .groupBy(*comparison.disclosure_key, "is_new")
-        .agg(hash_sum("row_hash").alias("content"), F.expr("min(nullif(job_end_date, '')) job_end"))
+        .agg(hash_sum("row_hash").alias("content"), *job_facts)
         .withColumn("stands", F.max("is_new").over(Window.partitionBy(*comparison.disclosure_key)))
         .where("is_new OR NOT stands")
     ).selectExpr(*comparison.disclosure_key, "stands", traces)
 
     trace = [*comparison.scope, "reason", "trace"]
     explained = (
-        appearances.groupBy(*trace)
+        appearances.where("forall(trace, part -> part IS NOT NULL)")
+        .groupBy(*trace)
         .agg(F.expr("bool_or(stands) AND bool_or(NOT stands) AS applies"))
         .where("applies")
     )

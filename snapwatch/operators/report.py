@@ -43,15 +43,20 @@ def report_lines(
 ) -> DataFrame:
     """`items` with openings, headings and banners, and the columns of `LINE_ORDER`.
 
-    `audits` has one row per pair of snapshots: its scope columns, `old_name` and `new_name`.
+    `audits` has one row per pair of snapshots: its scope columns, `old_name`, `new_name` and the
+    array `left_out` of the delivered columns that were not compared.
     """
+    left_out = F.format_string("Columns not compared: %s", F.array_join("left_out", ", "))
     opening = F.array(
         F.lit(f"Audit report, created {created_at}"),
         F.format_string("Old input: %s", "old_name"),
         F.format_string("New input: %s", "new_name"),
+        F.when(F.size("left_out") > 0, left_out),
         F.lit("\n## Source files whose row count changed"),
     )
-    parts = F.create_map(F.lit(_OPENING), opening, F.lit(_HEADINGS), text_array(_HEADING_LINES))
+    parts = F.create_map(
+        F.lit(_OPENING), F.array_compact(opening), F.lit(_HEADINGS), text_array(_HEADING_LINES)
+    )
     frame = audits.select(*comparison.scope, F.explode(parts).alias("part", "lines")).selectExpr(
         *comparison.scope, "part", "posexplode(lines) AS (rank, line)"
     )
@@ -96,7 +101,7 @@ def _file_items(comparison: Comparison) -> DataFrame:
 
 def _count_items(comparison: Comparison) -> DataFrame:
     items = ", ".join(f"'{n}', string(n_{n}), '  {n} rows: ' || n_{n}" for n in _ROW_COUNTS)
-    return well_row_counts(comparison, comparison.affected_wells).selectExpr(
+    return well_row_counts(comparison).selectExpr(
         *comparison.well_key,
         "'counts' AS section",
         f"stack({len(_ROW_COUNTS)}, {items}) AS (field, new_value, entry)",

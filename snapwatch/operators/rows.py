@@ -7,7 +7,7 @@ from snapwatch.functions.aggregates import first_filled
 from snapwatch.functions.text import quoted
 from snapwatch.operators.comparison import Comparison, one_sided, side, side_counts
 from snapwatch.operators.series import keyed
-from snapwatch.operators.skew import LookupTable, lookup
+from snapwatch.operators.skew import lookup
 from snapwatch.schema import CARRIED_COLUMNS
 
 
@@ -42,21 +42,21 @@ def matched_rows(comparison: Comparison) -> DataFrame:
     )
 
 
-def well_row_counts(comparison: Comparison, wells: LookupTable | None = None) -> DataFrame:
+def well_row_counts(comparison: Comparison) -> DataFrame:
     """`n_shared`, `n_old_only` and `n_new_only` for each well that has an unmatched row.
 
     Only disclosures on both sides count. A row with m old and n new copies is shared m × n times,
-    as a join on the whole row would have it, though no such join is run. A caller that already
-    knows the affected `wells` can pass them to spare the shuffle all other rows.
+    as a join on the whole row would have it, though no such join is run. A comparison
+    `for_report` has fetched the rows of these wells already; any other takes one scan.
     """
-    rows = keyed(comparison.rows)
-    if wells is not None:
-        rows = wells.join(rows, "left_semi", rescan=True)
+    if comparison.with_siblings:
+        distinct_rows = comparison.touched_rows
+    else:
+        by_row = keyed(comparison.rows).groupBy(*comparison.disclosure_key, "row_hash")
+        distinct_rows = by_row.agg(*side_counts())
     counts = ("n_shared", "n_old_only", "n_new_only")
     return (
-        rows.groupBy(*comparison.disclosure_key, "row_hash")
-        .agg(*side_counts())
-        .groupBy(*comparison.disclosure_key)
+        distinct_rows.groupBy(*comparison.disclosure_key)
         .agg(
             F.expr("sum(n_old * n_new) AS n_shared"),
             F.expr("sum(if(n_new = 0, n_old, 0)) AS n_old_only"),

@@ -1,19 +1,22 @@
 """Audits from end to end: compare, then write the events, the report and the history."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapwatch.functions.text import text_array
+from snapwatch.operators.cells import delivered_fields
 from snapwatch.operators.comparison import Comparison
 from snapwatch.operators.deliveries import latest_pairs
 from snapwatch.operators.events import change_events, removal_events
 from snapwatch.operators.report import LINE_ORDER, report_items, report_lines
 from snapwatch.plans.history import append_events, write_events
-from snapwatch.schema import CHANGE_HISTORY, DELIVERY_KEY, FEED_HISTORY, schema_of
-from snapwatch.session import checkpoint, run_together
+from snapwatch.plans.intake import listed_in
+from snapwatch.schema import CHANGE_HISTORY, FEED_HISTORY, schema_of
+from snapwatch.session import checkpoint, run_together, written_copy
 from snapwatch.sources.archives import (
     inspect_archives,
     read_archive,
@@ -44,15 +47,16 @@ def audit_archives(
     """
     label = label or date.today().isoformat()
     old, new = (
-        checkpoint(read_archive(spark, path, all_columns=all_columns, aliases=aliases))
+        written_copy(read_archive(spark, path, all_columns=all_columns, aliases=aliases))
         for path in (old_path, new_path)
     )
-    comparison = Comparison.between(old, new, label)
+    comparison = Comparison.between(old, new, label).for_report()
     events = checkpoint(removal_events(comparison) if removals_only else change_events(comparison))
     with Editions(spark, f"{store}/audits").begin(label) as folder:
         write_events(events, [label], folder)
         if not removals_only:
-            write_report(comparison, named_inputs(spark, old_path, new_path), folder)
+            unshared = sorted(set(old.columns) ^ set(new.columns))
+            write_report(comparison, named_inputs(spark, old_path, new_path, unshared), folder)
     append_events(CsvHistory(spark, f"{store}/history", CHANGE_HISTORY), events.fillna(""))
     return events
 
@@ -64,11 +68,11 @@ def audit_feeds(archives: DataFrame, store: str, label: str | None = None) -> Da
     """
     spark = archives.sparkSession
     pairs = checkpoint(latest_pairs(inspect_archives(archives)))
-    wanted = pairs.select("feed", F.explode(F.array("previous_date", "arrival_date")))
-    chosen = archives.join(wanted.toDF(*DELIVERY_KEY), list(DELIVERY_KEY), "left_semi")
-    records = checkpoint(sound_records(unpack_archives(chosen)))
+    both = "stack(2, previous_date, previous_attempt, arrival_date, attempt)"
+    wanted = pairs.selectExpr("feed", f"{both} AS (arrival_date, attempt)")
+    records = written_copy(sound_records(unpack_archives(listed_in(archives, wanted))))
 
-    comparison = Comparison.of_deliveries(records, pairs)
+    comparison = Comparison.of_deliveries(records, pairs).for_report()
     if label:
         comparison = replace(comparison, label=F.lit(label))
     events = checkpoint(change_events(comparison).select(*FEED_HISTORY.names))
@@ -86,6 +90,7 @@ def write_delivery_audits(
         {
             "old_name": F.concat("feed", F.lit(" of "), "previous_date"),
             "new_name": F.concat("feed", F.lit(" of "), "arrival_date"),
+            "left_out": F.array_except(delivered_fields(), comparison.compared_fields()),
         }
     )
     labels = [label for (label,) in pairs.select(comparison.label).distinct().collect()]
@@ -96,9 +101,12 @@ def write_delivery_audits(
     )
 
 
-def named_inputs(spark: SparkSession, old_name: str, new_name: str) -> DataFrame:
+def named_inputs(
+    spark: SparkSession, old_name: str, new_name: str, left_out: Sequence[str] = ()
+) -> DataFrame:
     """The `audits` of `write_report` for a single pair of snapshots."""
-    return literal_table(spark, schema_of("old_name", "new_name"), [(old_name, new_name)])
+    names = literal_table(spark, schema_of("old_name", "new_name"), [(old_name, new_name)])
+    return names.withColumn("left_out", text_array(left_out))
 
 
 def write_report(comparison: Comparison, audits: DataFrame, folder: Folder) -> DataFrame:

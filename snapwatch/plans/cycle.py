@@ -4,6 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from snapwatch.operators.comparison import Comparison
 from snapwatch.operators.events import change_events
@@ -13,10 +14,12 @@ from snapwatch.plans.audit import named_inputs, write_report
 from snapwatch.plans.history import append_events, write_events
 from snapwatch.plans.ledger import register_uploads
 from snapwatch.plans.release import publish
-from snapwatch.schema import CHANGE_HISTORY, UPLOAD_LEDGER
+from snapwatch.schema import CHANGE_HISTORY, UPLOAD_LEDGER, schema_of
 from snapwatch.session import run_together
 from snapwatch.sources.store import Editions, StoredTable
 
+_BACKLOG = schema_of(("n_added", LongType()), "last_report", ("n_unreported", LongType()))
+
 
 class RegistryStore:
     """What the runs for one registry keep below `path`."""
@@ -27,6 +30,7 @@ class RegistryStore:
         self.history = StoredTable(spark, f"{path}/history", CHANGE_HISTORY)
         self.findings = StoredTable(spark, f"{path}/findings", CHANGE_HISTORY)
         self.weekly_reports = StoredTable(spark, f"{path}/weekly_reports", UPLOAD_LEDGER)
+        self.backlogs = StoredTable(spark, f"{path}/backlogs", _BACKLOG)
         self.audits = Editions(spark, f"{path}/audits")
         self.releases = Editions(spark, f"{path}/releases")
 
@@ -34,29 +38,25 @@ class RegistryStore:
 def run_cycle(
     store: RegistryStore,
     snapshots: SnapshotSeries,
-    records: DataFrame,
+    records: SnapshotSeries,
     lookups: Mapping[str, DataFrame],
     audit: bool = True,
 ) -> DataFrame:
     """Register new uploads, publish if there are any, audit the latest snapshot, and sum up.
 
-    `records` are the curated records of that snapshot. The release comes before the audit, so its
-    history is one run behind. Every write is labelled with the snapshot's date, and a run that is
-    started again skips the writes it finds finished.
+    The latest of the curated `records` count, and may lag behind the snapshots. The release comes
+    before the audit, so its history is one run behind. Every write is labelled with the dates of
+    its inputs, and a run that is started again skips the writes it finds finished. So a second run
+    for one snapshot does just what records that have since caught up call for.
     """
     label = str(snapshots.latest)
-    register_uploads(store.ledger, records, label)
-    added = store.ledger.read_label(label)
-
-    if label not in store.releases.labels() and not added.isEmpty():
-        state = {"upload_ledger": store.ledger.read(), "change_history": store.history.read()}
-        publish(store.releases, {"chem_records": records}, {**lookups, **state}, label)
-
+    intake = label if records.latest == snapshots.latest else f"{label}_records_{records.latest}"
+    if intake not in store.backlogs.labels():
+        _register_and_publish(store, records.current(), lookups, intake)
     if audit and label not in store.audits.labels():
         _audit_latest(store, snapshots, label)
 
-    backlog = reporting_backlog(store.ledger.read(before=label), added)
-    return backlog.select(
+    return store.backlogs.read_label(intake).select(
         date_literal(snapshots.latest).alias("run_date"),
         "n_added",
         (F.col("n_added") > 0).alias("published"),
@@ -74,8 +74,20 @@ def snapshot_names(snapshots: SnapshotSeries) -> DataFrame:
     return named_inputs(snapshots.rows.sparkSession, *names)
 
 
+def _register_and_publish(
+    store: RegistryStore, records: DataFrame, lookups: Mapping[str, DataFrame], label: str
+) -> None:
+    """The backlog is stored last, so that a rerun needs none of the ledger's old editions."""
+    register_uploads(store.ledger, records, label)
+    added = store.ledger.read_label(label)
+    if label not in store.releases.labels() and not added.isEmpty():
+        state = {"upload_ledger": store.ledger.read(), "change_history": store.history.read()}
+        publish(store.releases, {"chem_records": records}, {**lookups, **state}, label)
+    store.backlogs.append(reporting_backlog(store.ledger.read(before=label), added), label)
+
+
 def _audit_latest(store: RegistryStore, snapshots: SnapshotSeries, label: str) -> None:
-    comparison = Comparison.latest(snapshots)
+    comparison = Comparison.latest(snapshots).for_report()
     store.findings.append(change_events(comparison), label)
     events = store.findings.read_label(label)
     with store.audits.begin(label) as folder:

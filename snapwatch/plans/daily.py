@@ -6,53 +6,86 @@ stores its outcomes last. A run that was stopped is finished from those stored d
 """
 
 from collections.abc import Collection, Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, LongType
+from pyspark.sql.types import BooleanType, LongType
 
+from snapwatch.functions.aggregates import total
 from snapwatch.functions.dates import SATURDAY
+from snapwatch.operators.cells import column_changes
 from snapwatch.operators.comparison import Comparison
-from snapwatch.operators.deliveries import SCREENED, is_accepted, screen
+from snapwatch.operators.curation import Curation, as_filed
+from snapwatch.operators.deliveries import SCREENED, archive_roles, is_accepted, screen
 from snapwatch.operators.events import change_events
-from snapwatch.operators.ledger import as_ledger_rows, first_sightings
+from snapwatch.operators.ledger import as_ledger_rows, feed_backlogs, first_sightings
 from snapwatch.operators.skew import LookupTable
 from snapwatch.plans.audit import write_delivery_audits
 from snapwatch.plans.intake import (
     ArchiveShelf,
+    Landing,
     Quarantine,
     RecordTable,
-    listed_in,
     next_run,
     not_listed_in,
 )
-from snapwatch.plans.release import publish
-from snapwatch.schema import DELIVERY_KEY, EDIT, FEED_HISTORY, REMOVAL, UPLOAD_LEDGER, schema_of
+from snapwatch.plans.ledger import close_past_weeks
+from snapwatch.plans.release import merge_releases, publish
+from snapwatch.schema import (
+    ATTEMPT,
+    ATTEMPT_KEY,
+    DELIVERY_KEY,
+    EDIT,
+    FEED_HISTORY,
+    REMOVAL,
+    UPLOAD_LEDGER,
+    schema_of,
+)
 from snapwatch.session import run_together
 from snapwatch.sources.archives import inspect_archives
-from snapwatch.sources.store import Editions, StoredTable
+from snapwatch.sources.store import UNLABELLED, Editions, StoredTable
 
 _COUNTS = ("n_added", "n_removed", "n_edited")
 _OUTCOMES = schema_of(
-    "feed",
-    ("arrival_date", DateType()),
-    "status",
-    ("retained", BooleanType()),
-    *((name, LongType()) for name in _COUNTS),
+    *ATTEMPT, "status", ("retained", BooleanType()), *((name, LongType()) for name in _COUNTS)
+)
+_LEDGER = schema_of("feed", *UPLOAD_LEDGER, ATTEMPT["attempt"])
+_HISTORY = schema_of(*FEED_HISTORY, ATTEMPT["attempt"])
+_COLUMN_CHANGES = schema_of(
+    *ATTEMPT,
+    "column_name",
+    SCREENED["previous_date"],
+    ("compared", BooleanType()),
+    *((name, LongType()) for name in ("n_edited", "n_old_only", "n_new_only", "n_disclosures")),
 )
+_RUNS_PER_COMPACTION = 30
 
 
 class FeedStore:
-    """What is kept for all feeds below `path`. `aliases` translates their CSV header names."""
+    """What is kept for all feeds below `path`.
 
-    def __init__(self, spark: SparkSession, path: str, aliases: Mapping[str, str] | None = None):
+    `aliases` translates their CSV header names. With `all_columns`, audits also compare the columns
+    that have no known name, and `column_changes` says how much changed in each column.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        aliases: Mapping[str, str] | None = None,
+        all_columns: bool = False,
+    ):
         self.spark = spark
         self.path = path
         self.aliases = aliases
+        self.all_columns = all_columns
         self.manifest = StoredTable(spark, f"{path}/manifest", SCREENED)
         self.records = RecordTable(spark, f"{path}/records")
-        self.ledger = StoredTable(spark, f"{path}/ledger", schema_of("feed", *UPLOAD_LEDGER))
-        self.history = StoredTable(spark, f"{path}/history", FEED_HISTORY)
+        self.ledger = StoredTable(spark, f"{path}/ledger", _LEDGER)
+        self.weekly_reports = StoredTable(spark, f"{path}/weekly_reports", _LEDGER)
+        self.history = StoredTable(spark, f"{path}/history", _HISTORY)
+        self.column_changes = StoredTable(spark, f"{path}/column_changes", _COLUMN_CHANGES)
         self.outcomes = StoredTable(spark, f"{path}/outcomes", _OUTCOMES)
         self.audits = Editions(spark, f"{path}/audits")
         self.releases = Editions(spark, f"{path}/releases")
@@ -61,30 +94,59 @@ class FeedStore:
 
     def screen(self, archives: DataFrame, run: str, order: Sequence[str], **retention) -> None:
         """Inspect new archives and list them, with the decision on each, in the manifest."""
-        keys = list(dict.fromkeys([*DELIVERY_KEY, *order]))
+        keys = list(dict.fromkeys([*ATTEMPT_KEY, *order]))
         inspected = inspect_archives(archives, keys, aliases=self.aliases)
         self.manifest.append(screen(inspected, self.manifest.read(), order, **retention), run)
 
     def unpack_accepted(self, archives: DataFrame, run: str) -> None:
         """Store the rows of the run's accepted archives, all of which must be in `archives`."""
-        if run in self.records.labels():
-            return
         accepted = self.manifest.read_label(run).where(is_accepted())
-        # An archive that went missing before a restart would read as a mass removal.
-        if lost := not_listed_in(accepted, archives).first():
-            raise ValueError(f"the archive of {lost.feed} dated {lost.arrival_date} is missing")
-        self.records.unpack(listed_in(archives, accepted), run, self.aliases)
+        self.records.unpack(archives, accepted, run, self.aliases)
 
     def pairs(self, run: str) -> DataFrame:
         """The run's accepted archives that have an earlier one to be audited against."""
         return self.manifest.read_label(run).where(F.isnotnull("previous_date"))
 
     def comparison(self, run: str) -> Comparison:
-        """The run's `pairs`, read from just the date partitions that they need."""
-        pairs = self.pairs(run)
-        dates = pairs.select(F.explode(F.array("previous_date", "arrival_date"))).distinct()
-        needed = F.col("arrival_date").isin([day for (day,) in dates.collect()])
-        return Comparison.of_deliveries(self.records.rows().where(needed), pairs)
+        """The comparison of the run's `pairs`."""
+        return self.records.comparison(self.pairs(run), self.all_columns)
+
+    def unfinished_runs(self) -> list[str]:
+        """The runs that have stored their decisions but not yet their outcomes."""
+        finished = {*self.outcomes.labels(), UNLABELLED}
+        return [run for run in self.manifest.labels() if run not in finished]
+
+    def backlogs(self) -> DataFrame:
+        """After each accepted archive: its feed's new uploads, last report and unreported uploads."""
+        return feed_backlogs(self.outcomes.read().where(is_accepted()), self.ledger.read())
+
+    def compact(self) -> list[str]:
+        """Shrink the store to what later runs need, and return the folders that may be deleted.
+
+        Of the unpacked rows only each feed's last accepted delivery stays, and of the releases each
+        feed's newest. Call it after a finished run.
+        """
+        current = archive_roles(self.manifest.read()).where("role = 'current'")
+        tables = (self.manifest, self.ledger, self.history, self.column_changes, self.outcomes)
+        run_together(
+            self.spark,
+            lambda: self.records.keep_only(current),
+            lambda: merge_releases(self.releases),
+            *(table.compact for table in tables),
+        )
+        everything = (*tables, self.records, self.releases, self.shelf.roles)
+        return [path for editions in everything for path in editions.reclaimable()]
+
+    def compact_if_due(self) -> None:
+        """`compact` every so many runs, which bounds both the live data and the cost of a read."""
+        if len(self.manifest.current()) > _RUNS_PER_COMPACTION:
+            self.compact()
+
+
+class _Steps(NamedTuple):
+    audit: bool
+    curate: Curation | None
+    lookups: Mapping[str, DataFrame]
 
 
 def daily_cycle(
@@ -92,105 +154,156 @@ def daily_cycle(
     store: FeedStore,
     weekdays: Collection[int] = (SATURDAY,),
     force: bool = False,
+    *,
+    audit: bool = True,
+    curate: Curation | None = None,
+    lookups: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Process the archives that the store has not seen, and return the outcome of every archive.
 
     `weekdays` and `force` say which archives are kept for good. An archive that turns up after a
-    later-dated one of its feed was processed is listed as `late` and not audited.
+    later-dated one of its feed was processed is listed as `late` and not audited. Without `audit`,
+    the counts of events are null. The ledger counts the records that `curate` makes, which are then
+    released too, as are the `lookups`.
     """
     pending = not_listed_in(archives, store.manifest.read())
     if not pending.isEmpty():
         run = next_run(store.manifest)
         store.screen(pending, run, ["arrival_date"], weekdays=weekdays, force=force)
-    finished = store.outcomes.labels()
-    for run in store.manifest.labels():
-        if run not in finished:
-            _carry_out(archives, store, run)
-    return store.outcomes.read()
+    for run in store.unfinished_runs():
+        _carry_out(archives, store, run, _Steps(audit, curate, lookups or {}))
+    store.compact_if_due()
+    return store.outcomes.read().drop("attempt")
 
 
-def _carry_out(archives: DataFrame, store: FeedStore, run: str) -> None:
-    store.unpack_accepted(archives, run)
+def ledger_cycle(archives: DataFrame, store: FeedStore, **options) -> DataFrame:
+    """`daily_cycle`, then the report of every Saturday that has passed. Returns the `backlogs`."""
+    [(today,)] = daily_cycle(archives, store, **options).select(F.max("arrival_date")).collect()
+    if today:
+        last_run = [run for run in store.outcomes.labels() if run != UNLABELLED][-1]
+        close_past_weeks(store.ledger, store.weekly_reports, today, last_run)
+    return store.backlogs().drop("attempt")
+
+
+def retry_cycle(attempts: DataFrame, landing: Landing, store: FeedStore, **options) -> DataFrame:
+    """Land and process downloads that are numbered by `attempt`, and sum up each feed's days.
+
+    The digests are those of the day's file, of the current archive and of the day's weekly copy
+    when the day ends. The counts add up the day's accepted attempts.
+    """
+    days, _ = run_together(
+        store.spark, lambda: landing.land(attempts), lambda: daily_cycle(attempts, store, **options)
+    )
+
+    def last_digest(condition: Column) -> Column:
+        return F.max_by("digest", F.when(condition, F.col("attempt")))
+
+    so_far = Window.partitionBy("feed").orderBy("arrival_date")
+    return (
+        store.outcomes.read()
+        .join(store.manifest.read().select(*ATTEMPT_KEY, "digest"), list(ATTEMPT_KEY))
+        .groupBy(*DELIVERY_KEY)
+        .agg(
+            F.count("*").alias("n_attempts"),
+            F.count_if(is_accepted()).alias("n_accepted"),
+            last_digest(is_accepted()).alias("accepted_digest"),
+            last_digest(F.col("retained")).alias("weekly_digest"),
+            *(total(name).alias(name) for name in _COUNTS),
+        )
+        .join(days, list(DELIVERY_KEY))
+        .select(
+            "feed",
+            F.col("arrival_date").alias("download_date"),
+            "n_attempts",
+            "n_accepted",
+            F.col("digest").alias("landed_digest"),
+            F.last("accepted_digest", ignorenulls=True).over(so_far).alias("current_digest"),
+            "weekly_digest",
+            *_COUNTS,
+        )
+    )
+
+
+def _carry_out(archives: DataFrame, store: FeedStore, run: str, steps: _Steps) -> None:
     decisions = store.manifest.read_label(run)
     quarantined = decisions.where(F.col("status") == "quarantined")
+    store.unpack_accepted(archives, run)
     run_together(
         store.spark,
-        lambda: _process_accepted(store, run),
+        lambda: _process_accepted(store, run, steps),
         lambda: store.quarantine.set_aside(archives, quarantined),
         lambda: store.shelf.rotate(archives, store.manifest.read(), run),
     )
     store.outcomes.append(_outcomes(store, run), run)
 
 
-def _process_accepted(store: FeedStore, run: str) -> None:
-    comparison = store.comparison(run)
-    run_together(
-        store.spark,
-        lambda: store.history.append(change_events(comparison), run),
-        lambda: _register_uploads(store, run),
-    )
-    run_together(
-        store.spark,
-        lambda: _write_audits(store, comparison, run),
-        lambda: _publish(store, run),
-    )
+def _process_accepted(store: FeedStore, run: str, steps: _Steps) -> None:
+    first, then = [lambda: _register_uploads(store, run, steps)], [lambda: _publish(store, run, steps)]
+    if steps.audit:
+        comparison = store.comparison(run).for_report()
+        first.append(lambda: store.history.append(change_events(comparison), run))
+        then.append(lambda: _write_audits(store, comparison, run))
+    run_together(store.spark, *first)
+    run_together(store.spark, *then)
 
 
-def _register_uploads(store: FeedStore, run: str) -> None:
-    # The feeds have no curation step, so a record counts if it names a chemical at all.
-    records = store.records.rows(run).select(
-        "feed",
-        "upload_key",
-        F.col("arrival_date").alias("snapshot_date"),
-        F.nullif("cas_number", F.lit("")).alias("bg_cas"),
-    )
-    sightings = first_sightings(records, store.ledger.read(), scope=["feed"])
+def _register_uploads(store: FeedStore, run: str, steps: _Steps) -> None:
+    records = (steps.curate or as_filed)(store.records.rows(run))
+    records = records.withColumn("snapshot_date", F.col("arrival_date"))
+    sightings = first_sightings(records, store.ledger.read(), ["feed"], ["attempt"])
     store.ledger.append(as_ledger_rows(sightings), run)
 
 
 def _write_audits(store: FeedStore, comparison: Comparison, run: str) -> None:
     if run not in store.audits.labels():
         with store.audits.begin(run) as folder:
-            events = store.history.read_label(run)
+            events = store.history.read_label(run).drop("attempt")
             write_delivery_audits(comparison, store.pairs(run), events, folder)
+            if store.all_columns:
+                store.column_changes.append(column_changes(comparison, store.pairs(run)), run)
 
 
-def _publish(store: FeedStore, run: str) -> None:
-    """Release each feed that got new uploads, as of the last day on which it did.
+def _publish(store: FeedStore, run: str, steps: _Steps) -> None:
+    """Release each feed that got new uploads, as of the last delivery with which it did.
 
     The release's `feeds` table says which feeds it holds; those of earlier releases stand for the
-    rest. A feed's history is the one from before that day's audit.
+    rest. A feed's history is the one from before that delivery's audit.
     """
     if run in store.releases.labels():
         return
-    last_added = F.max("date_added").cast("date").alias("released_on")
+
+    def moment(day: str) -> str:
+        return f"named_struct('day', date({day}), 'attempt', attempt)"
+
+    last_added = F.expr(f"max({moment('date_added')}) AS released_at")
     feeds = LookupTable(store.ledger.read_label(run).groupBy("feed").agg(last_added), ["feed"])
     if not feeds.n_rows:
         return
 
-    def released(table: DataFrame, condition: str) -> DataFrame:
-        return feeds.join(table, rescan=True).where(condition).drop("released_on")
+    def released(table: DataFrame, day: str, relation: str) -> DataFrame:
+        condition = f"{moment(day)} {relation} released_at"
+        return feeds.join(table, rescan=True).where(condition).drop("released_at")
 
-    rows = released(store.records.rows(run), "arrival_date = released_on")
+    rows = released(store.records.rows(run), "arrival_date", "=")
+    base_tables = {"rows": rows, **({"chem_records": steps.curate(rows)} if steps.curate else {})}
     lookups = {
-        "feeds": feeds.table,
-        "upload_ledger": released(store.ledger.read(), "date(date_added) <= released_on"),
-        "change_history": released(store.history.read(), "date(new_date) < released_on"),
+        **steps.lookups,
+        "feeds": feeds.table.selectExpr("feed", "released_at.day AS released_on"),
+        "upload_ledger": released(store.ledger.read(), "date_added", "<="),
+        "change_history": released(store.history.read(), "new_date", "<"),
     }
-    publish(store.releases, {"rows": rows}, lookups, run, replaces=False)
+    publish(store.releases, base_tables, lookups, run, replaces=False)
 
 
 def _outcomes(store: FeedStore, run: str) -> DataFrame:
-    added = store.ledger.read_label(run).select("feed", "date_added", F.lit("added"))
-    events = store.history.read_label(run).select("feed", "new_date", "type_of_diff")
+    added = store.ledger.read_label(run).select("feed", "date_added", "attempt", F.lit("added"))
+    events = store.history.read_label(run).select("feed", "new_date", "attempt", "type_of_diff")
     kinds = dict(zip(_COUNTS, ("added", REMOVAL, EDIT)))
     counts = (
         events.union(added)
-        .groupBy("feed", F.col("new_date").cast("date").alias("arrival_date"))
+        .groupBy("feed", F.col("new_date").cast("date").alias("arrival_date"), "attempt")
         .agg(*(F.count_if(F.col("type_of_diff") == kind).alias(n) for n, kind in kinds.items()))
     )
-    return (
-        store.manifest.read_label(run)
-        .join(counts, list(DELIVERY_KEY), "left")
-        .withColumns({name: F.when(is_accepted(), F.zeroifnull(name)) for name in _COUNTS})
-    )
+    counted = _COUNTS if run in store.history.labels() else ("n_added",)
+    filled = {n: F.when(is_accepted() & F.lit(n in counted), F.zeroifnull(n)) for n in _COUNTS}
+    return store.manifest.read_label(run).join(counts, list(ATTEMPT_KEY), "left").withColumns(filled)

@@ -13,7 +13,7 @@ from snapwatch.operators.history import compacted, unrecorded
 from snapwatch.operators.series import SnapshotSeries, in_batches
 from snapwatch.schema import CHANGE_HISTORY, EVENT_COLUMNS, schema_of
 from snapwatch.session import checkpoint
-from snapwatch.sources.csv_tables import write_options
+from snapwatch.sources.csv_files import write_options
 from snapwatch.sources.files import Folder
 from snapwatch.sources.store import Editions, StoredTable
 

@@ -2,57 +2,102 @@
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DateType, StringType
+from pyspark.sql.types import BooleanType
 
 from snapwatch.functions.dates import SATURDAY
+from snapwatch.operators.comparison import Comparison
 from snapwatch.operators.deliveries import SCREENED, archive_roles, screen
-from snapwatch.schema import DATA_COLUMNS, DELIVERY_KEY, MANIFEST, schema_of
-from snapwatch.session import checkpoint, run_together
-from snapwatch.sources.archives import READABLE, inspect_archives, unpack_archives
-from snapwatch.sources.landing import describe_archives, list_archives, save_archives
+from snapwatch.operators.skew import lookup
+from snapwatch.schema import (
+    ATTEMPT,
+    ATTEMPT_KEY,
+    DATA_COLUMNS,
+    DELIVERY_KEY,
+    MALFORMED,
+    OTHER_CELLS,
+    schema_of,
+)
+from snapwatch.session import checkpoint, measured_checkpoint, run_together
+from snapwatch.sources.archives import READABLE, inspect_archives, numbered, unpack_archives
+from snapwatch.sources.files import Folder
+from snapwatch.sources.landing import DESCRIBED, describe_archives, list_archives, save_archives
+from snapwatch.sources.loose_csv import read_loose_csv
 from snapwatch.sources.store import StoredTable
 
-_DELIVERY = ("feed", ("arrival_date", DateType()))
-_ROLES = schema_of("feed", "role", *MANIFEST[1:])
-_RECORDS = schema_of(
-    *_DELIVERY,
-    "raw_filename",
-    *DATA_COLUMNS,
-    ("malformed", ArrayType(StringType())),
-    ("quarantined", BooleanType()),
-)
+_ROLES = schema_of("feed", "role", *DESCRIBED[1:])
+_CELLS = schema_of("raw_filename", *DATA_COLUMNS, MALFORMED, ("quarantined", BooleanType()))
+_RECORDS = schema_of(*ATTEMPT, *_CELLS, OTHER_CELLS)
 
 
 def listed_in(archives: DataFrame, listing: DataFrame) -> DataFrame:
-    """The archives whose feed and date are in `listing`."""
-    return archives.join(listing.select(*DELIVERY_KEY), list(DELIVERY_KEY), "left_semi")
+    """The archives that are in `listing`, by feed and date, and by attempt if it names one."""
+    return _against(archives, listing, "left_semi")
 
 
 def not_listed_in(archives: DataFrame, listing: DataFrame) -> DataFrame:
-    """The archives whose feed and date are not in `listing`."""
-    return archives.join(listing.select(*DELIVERY_KEY), list(DELIVERY_KEY), "left_anti")
+    """The archives that are not `listed_in` the listing."""
+    return _against(archives, listing, "left_anti")
+
+
+def _against(archives: DataFrame, listing: DataFrame, how: str) -> DataFrame:
+    key = [name for name in ATTEMPT_KEY if name in listing.columns]
+    if "content" in archives.columns and not listing.isLocal():
+        # A measured broadcast of the listing spares the archives' bytes the shuffle.
+        return lookup(numbered(archives), listing.select(*key), key, how, rescan=True)
+    return numbered(archives).join(listing.select(*key), key, how)
 
 
 class Landing:
-    """Every delivery as it came, saved under its feed and date, and a manifest of the files."""
+    """Every delivery as it came, saved under its feed and date, and a manifest of the files.
+
+    A download that is tried again on the same day becomes that day's file if its bytes differ. The
+    file it replaces stays beside it, as evidence and for runs that have yet to see it.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self.path = path
-        self.manifest = StoredTable(spark, f"{path}/manifest", MANIFEST)
+        self.manifest = StoredTable(spark, f"{path}/manifest", DESCRIBED)
 
     def land(self, archives: DataFrame) -> DataFrame:
-        """Save the archives that are not here yet, and return the whole manifest.
+        """Save the archives that bring something new, and return the `days` afterwards.
 
-        The manifest is made by reading the saved files back, so it vouches for what is there.
+        Archives without an `attempt` are each the next one of their day.
         """
-        save_archives(not_listed_in(archives, self.manifest.read()), self.path)
-        files = list_archives(archives.sparkSession, self.path)
-        unlisted = checkpoint(not_listed_in(files, self.manifest.read()))
-        if not unlisted.isEmpty():
+        if "attempt" in archives.columns or Folder(self.spark, self.path).names():
+            self._record_files()
+            archives = self._news(archives)
+        save_archives(archives, self.path)
+        self._record_files()
+        return self.days()
+
+    def days(self) -> DataFrame:
+        """The size and digest of each day's file, which is that of its last attempt."""
+        of_last = (F.max_by(name, "attempt").alias(name) for name in ("n_bytes", "digest"))
+        return self.manifest.read().groupBy(*DELIVERY_KEY).agg(*of_last)
+
+    def _news(self, archives: DataFrame) -> DataFrame:
+        """The attempts that are not here yet and differ from the one before them."""
+        known = self.manifest.read()
+        if "attempt" not in archives.columns:
+            following = known.groupBy(*DELIVERY_KEY).agg((F.max("attempt") + 1).alias("attempt"))
+            archives = lookup(archives, following, DELIVERY_KEY, "left", rescan=True)
+            archives = archives.fillna({"attempt": 1})
+        archives = not_listed_in(archives, known)
+        before = F.lag("digest").over(Window.partitionBy(*DELIVERY_KEY).orderBy("attempt"))
+        attempts = known.unionByName(describe_archives(archives)).withColumn("before", before)
+        return listed_in(archives, attempts.where("digest IS DISTINCT FROM before"))
+
+    def _record_files(self) -> None:
+        """Read new files back into the manifest, which thus vouches for what is there."""
+        unlisted, found = measured_checkpoint(
+            not_listed_in(list_archives(self.spark, self.path), self.manifest.read()),
+            n_files=F.count("*"),
+        )
+        if found["n_files"]:
             self.manifest.append(describe_archives(unlisted))
-        return self.manifest.read()
 
 
 class Quarantine:
@@ -60,7 +105,7 @@ class Quarantine:
 
     def __init__(self, spark: SparkSession, path: str):
         self.files = f"{path}/files"
-        self.reasons = StoredTable(spark, f"{path}/reasons", schema_of(*_DELIVERY, "condition"))
+        self.reasons = StoredTable(spark, f"{path}/reasons", schema_of(*ATTEMPT, "condition"))
 
     def set_aside(self, archives: DataFrame, inspected: DataFrame) -> None:
         """Take in those of the `inspected` archives that are unreadable and not here yet."""
@@ -82,12 +127,35 @@ class RecordTable(StoredTable):
         super().__init__(spark, path, _RECORDS, partition_by=["quarantined", "arrival_date"])
 
     def unpack(
-        self, readable: DataFrame, label: str, aliases: Mapping[str, str] | None = None
+        self,
+        archives: DataFrame,
+        readable: DataFrame,
+        label: str,
+        aliases: Mapping[str, str] | None = None,
     ) -> None:
-        records = unpack_archives(readable, aliases=aliases)
+        """Store the records of the archives listed as `readable`, unless this label has done so."""
+        if label in self.labels():
+            return
+        # An archive that went missing before a restart would read as a mass removal.
+        if lost := not_listed_in(readable, numbered(archives)).first():
+            raise ValueError(f"the archive of {lost.feed} dated {lost.arrival_date} is missing")
+        records = unpack_archives(listed_in(archives, readable), other_cells=True, aliases=aliases)
         records = records.withColumn("quarantined", F.isnotnull("malformed"))
         self.append(records.sortWithinPartitions(*self.partition_by, "feed"), label)
 
+    def keep_only(self, deliveries: DataFrame) -> None:
+        """Drop the sound records of all other deliveries. Malformed ones stay in quarantine."""
+        records, wanted = self.read(), deliveries.select(*ATTEMPT_KEY)
+        sound = lookup(records.where("NOT quarantined"), wanted, ATTEMPT_KEY, rescan=True)
+        kept = sound.unionByName(records.where("quarantined"))
+        self.replace(kept.sortWithinPartitions(*self.partition_by, "feed"))
+
+    def comparison(self, pairs: DataFrame, all_columns: bool = False) -> Comparison:
+        """The comparison of some `pairs`, read from just the date partitions that they need."""
+        dates = pairs.select(F.explode(F.array("previous_date", "arrival_date"))).distinct()
+        needed = F.col("arrival_date").isin([day for (day,) in dates.collect()])
+        return Comparison.of_deliveries(self.rows().where(needed), pairs, all_columns)
+
     def rows(self, label: str | None = None) -> DataFrame:
         """The sound records: all of them, or those of one write."""
         records = self.read() if label is None else self.read_label(label)
@@ -95,7 +163,7 @@ class RecordTable(StoredTable):
 
     def malformed(self) -> DataFrame:
         """The records that did not fit their header, each as the array of its fields."""
-        return self.read().where("quarantined").select(*DELIVERY_KEY, "raw_filename", "malformed")
+        return self.read().where("quarantined").select(*ATTEMPT_KEY, "raw_filename", "malformed")
 
 
 class ArchiveShelf:
@@ -138,7 +206,7 @@ def validate_deliveries(archives: DataFrame, quarantine: Quarantine) -> DataFram
 def unpack_deliveries(archives: DataFrame, store: str) -> DataFrame:
     """Unpack the archives that `store` has not seen yet, and return all its sound records."""
     spark = archives.sparkSession
-    seen = StoredTable(spark, f"{store}/seen", schema_of(*_DELIVERY, "condition"))
+    seen = StoredTable(spark, f"{store}/seen", schema_of(*ATTEMPT, "condition"))
     records = RecordTable(spark, f"{store}/records")
     quarantine = Quarantine(spark, f"{store}/quarantine")
 
@@ -149,10 +217,23 @@ def unpack_deliveries(archives: DataFrame, store: str) -> DataFrame:
     def unpack_listed() -> None:
         for run in sorted(set(seen.labels()) - set(records.labels())):
             readable = seen.read_label(run).where(F.col("condition") == READABLE)
-            records.unpack(listed_in(archives, readable), run)
+            records.unpack(archives, readable, run)
 
     run_together(spark, unpack_listed, lambda: quarantine.set_aside(archives, seen.read()))
-    return records.rows()
+    return records.rows().drop("attempt", "other_cells")
+
+
+def unpack_loose_delivery(
+    spark: SparkSession, path: str, store: str, aliases: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Store a folder of CSV files as a table, and return its sound records.
+
+    Records that do not fit their header are kept in the table's partition `quarantined=true`.
+    """
+    table = StoredTable(spark, store, _CELLS, partition_by=["quarantined"])
+    records = read_loose_csv(spark, path, aliases=aliases)
+    table.replace(records.withColumn("quarantined", F.isnotnull("malformed")))
+    return table.read().where("NOT quarantined").drop("malformed", "quarantined")
 
 
 def rotate_archives(
@@ -169,4 +250,4 @@ def rotate_archives(
         screened.append(decisions, next_run(screened))
     if runs := screened.labels():
         shelf.rotate(archives, screened.read(), runs[-1])
-    return shelf.roles.read()
+    return shelf.roles.read().drop("attempt")

@@ -2,9 +2,10 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from snapwatch.functions.dates import valid_date, week_ending
 from snapwatch.operators.ledger import as_ledger_rows, first_sightings, is_due
 from snapwatch.sources.store import StoredTable
 
@@ -15,14 +16,25 @@ def register_uploads(ledger: StoredTable, records: DataFrame, label: str | None
 
 
 def close_weekly_report(ledger: StoredTable, reports: StoredTable, last_day: date) -> DataFrame:
-    """Issue the report that ends on `last_day`, and return its list of ledger rows.
-
-    The list is stored in `reports` before the ledger is marked, since afterwards nothing is due.
-    """
+    """Issue the report that ends on `last_day`, and return its list of ledger rows."""
     label = last_day.isoformat()
-    write = f"report-{label}"
+    return _issue(ledger, reports, is_due(last_day), F.lit(label), f"report-{label}")
+
+
+def close_past_weeks(ledger: StoredTable, reports: StoredTable, today: date, run: str) -> DataFrame:
+    """Issue the reports of all Saturdays up to `today` at once, each for its own week's uploads."""
+    saturday = week_ending(valid_date("date_added"))
+    due = is_due(today) & (saturday <= today)
+    return _issue(ledger, reports, due, saturday.cast("string"), f"reports-after-{run}")
+
+
+def _issue(
+    ledger: StoredTable, reports: StoredTable, due: Column, report: Column, write: str
+) -> DataFrame:
+    """List the `due` rows with all their columns, and then mark them, after which none is due."""
     rows = ledger.read()
-    reports.append(rows.where(is_due(last_day)).withColumn("weekly_report", F.lit(label)), write)
-    marked = F.when(is_due(last_day), label).otherwise(F.col("weekly_report"))
+    lists = StoredTable(reports.spark, reports.folder.path, rows.schema)
+    lists.append(rows.where(due).withColumn("weekly_report", report), write)
+    marked = F.when(due, report).otherwise(F.col("weekly_report"))
     ledger.replace(rows.withColumn("weekly_report", marked), write)
-    return reports.read_label(write)
+    return lists.read_label(write)

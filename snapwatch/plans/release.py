@@ -1,6 +1,6 @@
 """Provisional releases: the latest tables, published before anyone has curated them."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from snapwatch.operators.ledger import first_sightings
+from snapwatch.operators.skew import lookup
 from snapwatch.schema import schema_of
 from snapwatch.session import run_together
-from snapwatch.sources.store import Editions
+from snapwatch.sources.files import Folder, escape_glob
+from snapwatch.sources.store import Edition, Editions
 from snapwatch.sources.tables import literal_table
 
 # Base tables named like this are analysis sets, which users can derive from the others.
@@ -69,5 +71,39 @@ def publish_if_new(
 
 
 def read_released(releases: Editions, kind: str, name: str) -> DataFrame:
-    """One table of the latest release."""
-    return releases.spark.read.parquet(f"{releases.current()[-1].path}/{kind}/{name}")
+    """One table as last released.
+
+    A release for many feeds holds only those in its `feeds` table. So of a table with a `feed`
+    column, each feed's rows come from the newest release that holds that feed.
+    """
+    spark, table = releases.spark, f"{kind}/{name}"
+    in_force = releases.current()
+    holding = [edition for edition in in_force if Folder(spark, edition.path).has(table)]
+    if not holding:
+        raise FileNotFoundError(f"no release in {releases.folder.path} has {table}")
+
+    def stacked(editions: Sequence[Edition], table: str) -> DataFrame:
+        parts = (
+            spark.read.parquet(escape_glob(f"{path}/{table}")).withColumn("edition", F.lit(number))
+            for path, _, _, number in editions
+        )
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+    newest = stacked(holding[-1:], table).drop("edition")
+    if len(in_force) == 1 or "feed" not in newest.columns:
+        return newest
+    feeds = stacked(in_force, "lookup/feeds").groupBy("feed").agg(F.max("edition").alias("edition"))
+    rows = lookup(stacked(holding, table), feeds, ["feed", "edition"], "left_semi", rescan=True)
+    return rows.drop("edition")
+
+
+def merge_releases(releases: Editions) -> None:
+    """Republish the newest tables of all feeds as one release, which supersedes the partial ones."""
+    in_force = releases.current()
+    if len(in_force) > 1:
+        tables: dict[str, dict[str, DataFrame]] = {"base": {}, "lookup": {}}
+        folders = (Folder(releases.spark, edition.path) for edition in in_force)
+        for table in {table for folder in folders for table in folder.names("*/*")}:
+            kind, name = table.split("/")
+            tables[kind][name] = read_released(releases, kind, name)
+        publish(releases, tables["base"], tables["lookup"], in_force[-1].label)

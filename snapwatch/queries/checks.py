@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from snapwatch.operators import quality
+from snapwatch.operators import curation, quality
 from snapwatch.plans.snapshots import check_keys
 from snapwatch.queries.inputs import latest_pair, snapshots
 from snapwatch.session import fresh_folder
@@ -33,3 +33,10 @@ def uncurated_values(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "cas_lookup"),
         read_table(spark, data_dir, "company_lookup"),
     )
+
+
+def curation_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploads that curation dropped, delayed or altered, and that the ledger may therefore miss."""
+    return curation.curation_gaps(
+        read_table(spark, data_dir, "snapshot_rows"), read_table(spark, data_dir, "chem_records")
+    )

@@ -7,7 +7,7 @@ from snapwatch.plans import intake
 from snapwatch.queries.inputs import snapshots
 from snapwatch.session import fresh_folder
 from snapwatch.sources.archives import inspect_archives
-from snapwatch.sources.loose_csv import read_loose_csv, write_loose_csv
+from snapwatch.sources.loose_csv import write_loose_csv
 from snapwatch.sources.tables import read_table
 
 
@@ -41,7 +41,7 @@ def scan_loose_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the latest snapshot as a folder of CSV files and read that folder as a delivery."""
     folder = fresh_folder(spark, "delivery")
     write_loose_csv(snapshots(spark, data_dir).current(), folder)
-    return read_loose_csv(spark, folder)
+    return intake.unpack_loose_delivery(spark, folder, fresh_folder(spark, "unpacked"))
 
 
 def _archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from snapwatch.operators.comparison import Comparison
+from snapwatch.operators.curation import analysis_set, by_lookup
+from snapwatch.operators.deliveries import landed_late
 from snapwatch.operators.series import SnapshotSeries
 from snapwatch.operators.skew import repeat_rows
 from snapwatch.plans import audit, cycle, daily, history, release
-from snapwatch.queries.inputs import latest_records, snapshots
+from snapwatch.plans.intake import not_listed_in
+from snapwatch.plans.restatement import RestatedHistory
+from snapwatch.queries.inputs import snapshots
+from snapwatch.schema import TRANSLATIONS
 from snapwatch.session import fresh_folder, run_together
-from snapwatch.sources.store import Editions
+from snapwatch.sources.store import Editions, StoredTable
 from snapwatch.sources.tables import read_table
 
-_TRANSLATIONS = ("company_lookup", "cas_lookup")
-
 
 def daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen, shelve, register, publish and audit every landed archive; one outcome for each."""
@@ -20,6 +23,32 @@ def daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_cycle(read_table(spark, data_dir, "landed_archives"), store)
 
 
+def feed_ledger_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job with curation, lookups and Saturday reports; each accepted archive's backlog."""
+    lookups = {name: read_table(spark, data_dir, name) for name in TRANSLATIONS}
+    return daily.ledger_cycle(
+        read_table(spark, data_dir, "landed_archives"),
+        daily.FeedStore(spark, fresh_folder(spark, "feeds")),
+        curate=by_lookup(lookups["cas_lookup"]),
+        lookups=lookups,
+    )
+
+
+def audit_delivered_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily job over all columns that feeds send, known or not; how much changed in each."""
+    store = daily.FeedStore(spark, fresh_folder(spark, "feeds"), all_columns=True)
+    daily.daily_cycle(read_table(spark, data_dir, "landed_archives"), store)
+    return store.column_changes.read().drop("attempt")
+
+
+def restate_late_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events withdrawn from a history and added to it when late archives are worked in."""
+    archives = read_table(spark, data_dir, "landed_archives")
+    job = RestatedHistory(spark, fresh_folder(spark, "restated"))
+    job.work_in(not_listed_in(archives, landed_late(archives)))
+    return job.work_in(archives)
+
+
 def run_cycle(
     spark: SparkSession, data_dir: str, store_path: str | None = None, audit: bool = True
 ) -> DataFrame:
@@ -31,11 +60,11 @@ def run_cycle(
     series, records, *_ = run_together(
         spark,
         lambda: snapshots(spark, data_dir),
-        lambda: latest_records(spark, data_dir),
+        lambda: SnapshotSeries.of(read_table(spark, data_dir, "chem_records")),
         lambda: store.ledger.start_from(read_table(spark, data_dir, "upload_ledger")),
         lambda: store.history.start_from(read_table(spark, data_dir, "change_history")),
     )
-    lookups = {name: read_table(spark, data_dir, name) for name in _TRANSLATIONS}
+    lookups = {name: read_table(spark, data_dir, name) for name in TRANSLATIONS}
     return cycle.run_cycle(store, series, records, lookups, audit)
 
 
@@ -54,7 +83,8 @@ def change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the latest audit's report for people, and return one row per reported item."""
     series = snapshots(spark, data_dir)
     with Editions(spark, fresh_folder(spark, "report")).begin(str(series.latest)) as folder:
-        items = audit.write_report(Comparison.latest(series), cycle.snapshot_names(series), folder)
+        comparison = Comparison.latest(series).for_report()
+        items = audit.write_report(comparison, cycle.snapshot_names(series), folder)
     return repeat_rows(items, "n_copies").select(
         "section", "api_number", "upload_key", "field", "old_value", "new_value", "line"
     )
@@ -64,7 +94,18 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a provisional release if any upload is new; one row per released table."""
     records = SnapshotSeries.of(read_table(spark, data_dir, "chem_records"))
     offered = {"chem_records": records.current(), "full_df": snapshots(spark, data_dir).current()}
-    names = (*_TRANSLATIONS, "upload_ledger", "change_history")
+    names = (*TRANSLATIONS, "upload_ledger", "change_history")
     lookups = {name: read_table(spark, data_dir, name) for name in names}
     releases = Editions(spark, fresh_folder(spark, "releases"))
     return release.publish_if_new(releases, offered, lookups, str(records.latest))
+
+
+def build_analysis_set(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store each current row with its curated chemical, companies and first sighting, anew."""
+    series = snapshots(spark, data_dir)
+    records = SnapshotSeries(read_table(spark, data_dir, "chem_records"), series.dates).current()
+    tables = (read_table(spark, data_dir, n) for n in ("cas_lookup", "company_lookup", "upload_ledger"))
+    rows = analysis_set(series.current(), records, *tables)
+    stored = StoredTable(spark, path or fresh_folder(spark, "analysis_set"), rows.schema)
+    stored.replace(rows)
+    return stored.read()

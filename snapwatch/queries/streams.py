@@ -21,7 +21,7 @@ def stream_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     store = FeedStore(spark, fresh_folder(spark, "change_feed"))
     archives = read_table(spark, data_dir, "landed_archives")
     replay(archives, F.unix_micros("landed_at"), partial(watch_archives, store=store))
-    return store.history.read()
+    return store.history.read().drop("attempt")
 
 
 def stream_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:

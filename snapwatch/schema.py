@@ -6,10 +6,13 @@ rows; detail columns describe one ingredient.
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     DataType,
     DateType,
+    IntegerType,
     LongType,
+    MapType,
     StringType,
     StructField,
     StructType,
@@ -19,6 +22,11 @@ from pyspark.sql.types import (
 DISCLOSURE_KEY = ("api_number", "upload_key")
 ROW_KEY = (*DISCLOSURE_KEY, "ingredient_key")
 DELIVERY_KEY = ("feed", "arrival_date")
+# A download may be tried again on the same day. Attempts count from 1.
+ATTEMPT_KEY = (*DELIVERY_KEY, "attempt")
+
+# The well number that filers enter when they have none. It says nothing about the well.
+PLACEHOLDER_WELL = "00000000000000"
 
 HEADER_COLUMNS = (
     "api_number",
@@ -55,7 +63,7 @@ DATA_COLUMNS = (*HEADER_COLUMNS, "ingredient_key", *DETAIL_COLUMNS)
 CARRIED_COLUMNS = ("operator_name", "job_end_date")
 
 # Columns that say where a row came from. They are never compared.
-PROVENANCE_COLUMNS = ("raw_filename", "snapshot_date", "loaded_on", *DELIVERY_KEY)
+PROVENANCE_COLUMNS = ("raw_filename", "snapshot_date", "loaded_on", *ATTEMPT_KEY)
 
 EVENT_COLUMNS = (
     "api_number",
@@ -67,27 +75,11 @@ EVENT_COLUMNS = (
     "orig_date",
 )
 
-# The publisher's own spelling of the column names.
+# The publisher's own spelling of the column names: CamelCase, with these words in capitals.
+_ACRONYMS = ("api", "cas", "tvd")
 PUBLISHED_NAMES = {
-    "APINumber": "api_number",
-    "UploadKey": "upload_key",
-    "JobStartDate": "job_start_date",
-    "JobEndDate": "job_end_date",
-    "OperatorName": "operator_name",
-    "WellName": "well_name",
-    "StateNumber": "state_number",
-    "StateName": "state_name",
-    "CountyNumber": "county_number",
-    "CountyName": "county_name",
-    "Latitude": "latitude",
-    "Longitude": "longitude",
-    "TVD": "tvd",
-    "TotalBaseWaterVolume": "total_base_water_volume",
-    "TotalBaseNonWaterVolume": "total_base_non_water_volume",
-    "FederalWell": "federal_well",
-    "IndianWell": "indian_well",
-    "IngredientKey": "ingredient_key",
-    "CASNumber": "cas_number",
+    "".join(word.upper() if word in _ACRONYMS else word.title() for word in name.split("_")): name
+    for name in DATA_COLUMNS
 }
 
 # The two values of an event's `type_of_diff`.
@@ -120,7 +112,10 @@ ARRIVAL_LOG = schema_of(
     ("n_bytes", LongType()),
     "digest",
 )
-MANIFEST = schema_of("feed", ("arrival_date", DateType()), ("n_bytes", LongType()), "digest")
+ATTEMPT = schema_of("feed", ("arrival_date", DateType()), ("attempt", IntegerType()))
+# The fields of a CSV record that does not fit its header, and the cells of unknown columns by name.
+MALFORMED = StructField("malformed", ArrayType(StringType()))
+OTHER_CELLS = StructField("other_cells", MapType(StringType(), StringType()))
 COMPANY_LOOKUP = schema_of("raw_name", "company")
 CAS_LOOKUP = schema_of("cas_number", "bg_cas", "category")
 
@@ -134,3 +129,4 @@ TABLES = {
     "company_lookup": COMPANY_LOOKUP,
     "cas_lookup": CAS_LOOKUP,
 }
+TRANSLATIONS = ("company_lookup", "cas_lookup")

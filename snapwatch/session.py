@@ -22,6 +22,7 @@ _DEFAULT_LIMITS = {
     ARCHIVE_SLICE_BYTES: 4 << 20,
 }
 _MAX_STEPS_AT_ONCE = 8
+_BYTES_PER_TASK = 64 << 20
 
 Result = TypeVar("Result")
 
@@ -59,10 +60,13 @@ def size_limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, None) or _DEFAULT_LIMITS[name])
 
 
-def task_count(spark: SparkSession) -> int:
-    """How many tasks to spread work over where its cost does not follow from its bytes."""
+def task_count(spark: SparkSession, n_bytes: int = 0) -> int:
+    """How many tasks to spread work over where Spark cannot tell its cost from the rows.
+
+    Rows that stand for files of `n_bytes` in all get more tasks as those grow.
+    """
     chosen = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(chosen or spark.sparkContext.defaultParallelism)
+    return max(int(chosen or spark.sparkContext.defaultParallelism), n_bytes // _BYTES_PER_TASK)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -1,8 +1,9 @@
 """Zipped CSV deliveries.
 
-`archives` is always a DataFrame with one row per zip: its key columns (`feed` and `arrival_date`
-unless told otherwise), and either its bytes in `content` or a `path` and `n_bytes`. With a path,
-an archive may have any size and its bytes are never shuffled.
+`archives` is always a DataFrame with one row per zip: its key columns (`feed`, `arrival_date` and
+perhaps `attempt`, unless told otherwise), and either its bytes in `content` or a `path` and
+`n_bytes`. The bytes are never shuffled. A small archive in a table is opened by the task that scans
+it. A large one is saved to the shared folder once, and tasks get runs of its members by size.
 
 Whether an archive is readable is known only at its end. So archives are first inspected, which is
 cheap, and only those that are readable and wanted are unpacked.
@@ -19,17 +20,19 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, StructType
 
 from snapwatch.functions.text import text_array
-from snapwatch.schema import DATA_COLUMNS, DELIVERY_KEY, ROW_KEY, schema_of
-from snapwatch.session import ARCHIVE_SLICE_BYTES, size_limit, task_count
+from snapwatch.schema import ATTEMPT_KEY, DATA_COLUMNS, MALFORMED, OTHER_CELLS, ROW_KEY, schema_of
+from snapwatch.session import ARCHIVE_SLICE_BYTES, shared_folder, size_limit, task_count
 from snapwatch.sources import delivery_tasks
 from snapwatch.sources.files import Folder
 from snapwatch.sources.tables import literal_table
 
 READABLE = "ok"
 
-# Every slice of an archive held in a table carries a copy of its bytes, so there are few of them.
-_MAX_SLICES_OF_CONTENT = 8
-_MAX_SLICES_OF_FILE = 4096
+_SHARE = schema_of(
+    "path",
+    *((name, LongType()) for name in ("n_bytes", "first_member", "stop_member")),
+    ("with_digest", BooleanType()),
+)
 
 
 def run_task(rows: DataFrame, task: Callable, schema: StructType, **arguments) -> DataFrame:
@@ -37,9 +40,14 @@ def run_task(rows: DataFrame, task: Callable, schema: StructType, **arguments) -
     return rows.mapInArrow(partial(task, schema=to_arrow_schema(schema), **arguments), schema)
 
 
+def numbered(archives: DataFrame) -> DataFrame:
+    """Archives with an `attempt`. Without that column, each is the first of its day."""
+    return archives if "attempt" in archives.columns else archives.withColumn("attempt", F.lit(1))
+
+
 def inspect_archives(
     archives: DataFrame,
-    keys: Sequence[str] = DELIVERY_KEY,
+    keys: Sequence[str] = ATTEMPT_KEY,
     *,
     count_records: bool = False,
     aliases: Mapping[str, str] | None = None,
@@ -50,6 +58,7 @@ def inspect_archives(
     `ok`. `columns` lists every name in any member's header and `n_members` counts the members.
     With `count_records`, the records are parsed too, for `n_rows` and `n_malformed`.
     """
+    archives = numbered(archives)
     schema = schema_of(
         *(archives.schema[key] for key in keys),
         ("n_bytes", LongType()),
@@ -60,13 +69,8 @@ def inspect_archives(
         ("n_rows", LongType()),
         ("n_malformed", LongType()),
     )
-    findings = run_task(
-        _slices(archives, keys),
-        delivery_tasks.check_archives,
-        schema,
-        aliases=aliases or {},
-        count=count_records,
-    )
+    check = partial(delivery_tasks.check_archives, aliases=aliases or {}, count=count_records)
+    findings = _over_members(archives, keys, check, schema)
     lacks_key = F.size(F.array_except(text_array(ROW_KEY), "header")) > 0
     condition = (
         F.when(F.bool_or("damaged"), "broken")
@@ -91,24 +95,28 @@ def inspect_archives(
 
 def unpack_archives(
     archives: DataFrame,
-    keys: Sequence[str] = DELIVERY_KEY,
+    keys: Sequence[str] = ATTEMPT_KEY,
     *,
     columns: Sequence[str] = DATA_COLUMNS,
+    other_cells: bool = False,
     aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """One row per CSV record of archives known to be readable, with every cell as verbatim text.
 
     Columns are matched by name in each member; those it lacks are null. A record with too many or
-    too few fields has them in the array `malformed`, which is null for sound records.
+    too few fields has them in the array `malformed`, which is null for sound records. With
+    `other_cells`, the map of that name holds the cells of all further columns.
     """
+    archives = numbered(archives)
     schema = schema_of(
         *(archives.schema[key] for key in keys),
         "raw_filename",
         *columns,
-        ("malformed", ArrayType(StringType())),
+        *([OTHER_CELLS] if other_cells else []),
+        MALFORMED,
     )
-    slices = _slices(archives, keys)
-    return run_task(slices, delivery_tasks.unzip_records, schema, aliases=aliases or {})
+    unzip = partial(delivery_tasks.unzip_records, aliases=aliases or {})
+    return _over_members(archives, keys, unzip, schema)
 
 
 def sound_records(records: DataFrame) -> DataFrame:
@@ -146,18 +154,31 @@ def read_archive(
     return sound_records(records).drop("archive")
 
 
-def _slices(archives: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Deal archives out to tasks. A large one becomes several slices that share its members."""
+def _over_members(
+    archives: DataFrame, keys: Sequence[str], task: Callable, schema: StructType
+) -> DataFrame:
+    """Run `task` on small archives in a table where they lie, and on shares of all others."""
     spark = archives.sparkSession
-    if "content" in archives.columns:
-        source, max_slices = "content", _MAX_SLICES_OF_CONTENT
-        archives = archives.withColumn("n_bytes", F.octet_length("content").cast("long"))
+    share_bytes = size_limit(spark, ARCHIVE_SLICE_BYTES)
+    in_table = "content" in archives.columns
+    if in_table:
+        size = F.octet_length("content").cast("long")
+        archives = archives.select(*keys, "content", size.alias("n_bytes"))
+        small, others = archives.where(size <= share_bytes), archives.where(size > share_bytes)
+        done_in_place = run_task(small, task, schema)
     else:
-        source, max_slices = "path", _MAX_SLICES_OF_FILE
-    wanted = F.floor(F.col("n_bytes") / size_limit(spark, ARCHIVE_SLICE_BYTES)) + 1
-    return (
-        archives.select(*keys, source, "n_bytes")
-        .withColumn("n_slices", F.least(wanted, F.lit(max_slices)))
-        .withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
-        .repartition(task_count(spark), *keys, "slice")
+        others, done_in_place = archives.select(*keys, "path", "n_bytes"), literal_table(spark, schema)
+
+    [(n_bytes,)] = others.select(F.sum("n_bytes")).collect()
+    if n_bytes is None:
+        return done_in_place
+    spill = f"{shared_folder(spark)}/archives-{spark.sparkContext.applicationId}"
+    shares = run_task(
+        others if in_table else others.repartition(task_count(spark), *keys),
+        delivery_tasks.share_out,
+        schema_of(*(archives.schema[key] for key in keys), *_SHARE),
+        share_bytes=share_bytes,
+        spill_root=Folder(spark, spill).uri(),
     )
+    dealt = shares.repartition(task_count(spark, n_bytes), *keys, "stop_member")
+    return done_in_place.union(run_task(dealt, task, schema))

@@ -1,4 +1,7 @@
-"""The CSV forms in which the ledger and the change history are exchanged."""
+"""The CSV forms in which the ledger and the change history are exchanged.
+
+Readers take LF and CRLF alike, and the publisher's column names as well as the tables' own.
+"""
 
 from collections.abc import Sequence
 
@@ -6,56 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from snapwatch.schema import CHANGE_HISTORY, PUBLISHED_NAMES, UPLOAD_LEDGER, schema_of
+from snapwatch.functions.text import quoted
+from snapwatch.schema import CHANGE_HISTORY, PUBLISHED_NAMES, UPLOAD_LEDGER
+from snapwatch.sources.csv_files import CsvFiles, write_csv
 from snapwatch.sources.store import StoredTable
 
 # The history is quoted with `$`, so `US$ 5` is written `$US$$ 5$`.
 HISTORY_QUOTE = "$"
 
 
-def _dialect(quote: str) -> dict:
-    # Unless it is given another one, the parser treats NUL as an escape character. U+FFFF is not
-    # a character, so no text holds it.
-    return {"header": True, "quote": quote, "escape": quote, "charToEscapeQuoteEscaping": "\uffff"}
-
-
-def write_options(quote: str = '"') -> dict:
-    """Writer options that keep every value verbatim and write null and `''` as an empty field."""
-    return {
-        **_dialect(quote),
-        "lineSep": "\n",
-        "emptyValue": "",
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    }
-
-
-def read_options(quote: str = '"', line_end: str = "\n") -> dict:
-    """Reader options. Naming the line end stops the parser from rewriting CRLF inside values."""
-    return {**_dialect(quote), "lineSep": line_end, "multiLine": True}
-
-
-def write_ledger_csv(ledger: DataFrame, path: str) -> None:
+def write_ledger_csv(ledger: DataFrame, path: str, line_end: str = "\n") -> None:
     """Write the ledger with a header and its columns in name order."""
-    _write(ledger, path, write_options())
+    write_csv(_in_name_order(ledger), path, line_end=line_end)
 
 
-def read_ledger_csv(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a ledger by column name. Columns that its keepers have added are passed on as text."""
-    text = _read_by_name(spark, path, read_options(line_end=line_end), UPLOAD_LEDGER)
+    text = _read_by_name(CsvFiles(spark, [path], aliases=PUBLISHED_NAMES), UPLOAD_LEDGER)
     # Spreadsheets and pandas write a count such as 12 as `12.0` once the column has a gap.
     return text.withColumn("num_records", F.col("num_records").cast("decimal(19,0)").cast("long"))
 
 
-def write_history_csv(history: DataFrame, path: str) -> None:
+def write_history_csv(history: DataFrame, path: str, line_end: str = "\n") -> None:
     """Write change events with a header, their columns in name order and `$` as the quote."""
-    _write(history, path, write_options(HISTORY_QUOTE))
+    write_csv(_in_name_order(history), path, HISTORY_QUOTE, line_end)
 
 
-def read_history_csv(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read change events by column name, all as text so that well numbers keep their zeros."""
-    options = read_options(HISTORY_QUOTE, line_end)
-    return _read_by_name(spark, path, options, CHANGE_HISTORY).fillna({"fields_changed": ""})
+    files = CsvFiles(spark, [path], HISTORY_QUOTE, PUBLISHED_NAMES)
+    events = _read_by_name(files, CHANGE_HISTORY)
+    return events.withColumn("fields_changed", F.coalesce("fields_changed", F.lit("")))
 
 
 class CsvHistory(StoredTable):
@@ -68,19 +52,28 @@ class CsvHistory(StoredTable):
     def _save(self, rows: DataFrame, path: str) -> None:
         write_history_csv(rows, path)
 
-    def _load(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(schema_of(*sorted(self.schema.names)))
-        reader = reader.options(basePath=self.folder.path, **read_options(HISTORY_QUOTE))
-        return reader.csv(list(paths)).fillna("")
+    def _load(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        return _sound(CsvFiles(self.spark, paths, HISTORY_QUOTE).records(schema.names))
 
 
-def _write(rows: DataFrame, path: str, options: dict) -> None:
-    rows.select(*sorted(rows.columns)).write.options(**options).csv(path)
+def _in_name_order(rows: DataFrame) -> DataFrame:
+    return rows.select(*map(quoted, sorted(rows.columns)))
 
 
-def _read_by_name(spark: SparkSession, path: str, options: dict, schema: StructType) -> DataFrame:
-    # Spark applies the first file's header to all files by position. With `enforceSchema` off, a
-    # file with another header is an error instead of having its columns swapped.
-    text = spark.read.options(enforceSchema=False, **options).csv(path)
-    text = text.withColumnsRenamed(PUBLISHED_NAMES)
-    return text.select(*schema.names, *(name for name in text.columns if name not in schema.names))
+def _read_by_name(files: CsvFiles, schema: StructType) -> DataFrame:
+    """The declared columns and then the others, with null for empty fields.
+
+    A column without a name is a row index, and is left out.
+    """
+    found = files.column_names()
+    if missing := [name for name in schema.names if name not in found]:
+        raise ValueError(f"the CSV has no column {', '.join(missing)}")
+    names = [*schema.names, *(name for name in found if name and name not in schema.names)]
+    cells = (F.nullif(F.col(quoted(name)), F.lit("")).alias(name) for name in names)
+    return _sound(files.records(names)).select(*cells)
+
+
+def _sound(records: DataFrame) -> DataFrame:
+    """State must not lose rows, so a record that does not fit its header fails the job."""
+    complaint = F.concat(F.lit("a record does not fit its header: "), F.to_json("malformed"))
+    return records.where(F.isnull(F.assert_true(F.isnull("malformed"), complaint))).drop("malformed")

@@ -3,38 +3,43 @@
 Each public function is the body of a `mapInArrow` task. Files are streamed, so memory does not
 depend on their size. An input row names its file by `path` or holds its bytes in `content`.
 
-This module imports nothing from the rest of the package and is sent to the executors by value, so
-they need no installed copy of the library.
+This module and the two it imports are sent to the executors by value, so they need no installed
+copy of the library.
 """
 
-import csv
+import codecs
 import hashlib
 import io
 import lzma
+import re
+import shutil
 import struct
 import sys
-import uuid
 import zipfile
 import zlib
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from datetime import date
 from functools import partial
-from itertools import islice
-from operator import itemgetter
+from itertools import pairwise
 from typing import BinaryIO
 from urllib.parse import quote, unquote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
+
+from snapwatch.sources.csv_decoding import CsvFile
+from snapwatch.sources.task_files import CHUNK_BYTES, locate, open_file, whole_file
 
 Batches = Iterator[pa.RecordBatch]
 
 FEED_PREFIX = "feed="
 
-_CHUNK_BYTES = 1 << 20
-_BATCH_RECORDS = 2048
-_SLICE_COLUMNS = {"content", "path", "n_bytes", "slice", "n_slices"}
+_BATCH_BYTES = 4 << 20
+_ARCHIVE_NAME = re.compile(r"(?P<day>\d{4}-\d\d-\d\d)(\.attempt(?P<attempt>\d+))?\.zip$")
+_WORK_COLUMNS = {"content", "path", "n_bytes", "first_member", "stop_member", "with_digest"}
+_NEVER_CELLS = {"raw_filename", "malformed", "other_cells"}
 # What the standard library raises on bytes that are not an intact, plain zip.
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -47,50 +52,10 @@ _DAMAGE = (
     RuntimeError,
     ValueError,
 )
-# A lone surrogate, which decoded UTF-8 cannot hold.
-_HIDDEN_CR = "\ud800"
-
-
-class StorageFailure(Exception):
-    """The storage failed. Unlike a damaged file, this must fail the task so that it is retried."""
-
-
-class _StoredFile(io.RawIOBase):
-    """A seekable file whose read errors cannot be mistaken for damage to its content."""
-
-    def __init__(self, uri: str):
-        files, path = _locate(uri)
-        self._file = files.open_input_file(path)
-
-    def readable(self) -> bool:
-        return True
-
-    def seekable(self) -> bool:
-        return True
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        return self._file.seek(offset, whence)
-
-    def readinto(self, buffer) -> int:
-        try:
-            return self._file.readinto(buffer)
-        except OSError as error:
-            raise StorageFailure(str(error)) from error
-
-    def close(self) -> None:
-        self._file.close()
-        super().close()
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@%=')}")
 
 
 def _open(row: dict) -> BinaryIO:
-    if "content" in row:
-        return io.BytesIO(row["content"])
-    return io.BufferedReader(_StoredFile(row["path"]), _CHUNK_BYTES)
+    return io.BytesIO(row["content"]) if "content" in row else open_file(row["path"])
 
 
 def _each_row(batches: Batches) -> Iterator[dict]:
@@ -98,60 +63,83 @@ def _each_row(batches: Batches) -> Iterator[dict]:
         yield from batch.to_pylist()
 
 
-def _as_text(stream: BinaryIO) -> io.TextIOWrapper:
-    return io.TextIOWrapper(stream, encoding="utf-8-sig", newline="\n")
-
-
-def _records(text: io.TextIOWrapper) -> Iterator[list[str]]:
-    """CSV records without empty lines. Only LF and CRLF end one; a lone CR is part of a cell."""
-    csv.field_size_limit(sys.maxsize)
-    hidden = False
-
-    def lines() -> Iterator[str]:
-        nonlocal hidden
-        for line in text:
-            if n_lone := line.count("\r") - line.endswith("\r\n"):
-                hidden = True
-                line = line.replace("\r", _HIDDEN_CR, n_lone)
-            yield line
-
-    for record in filter(None, csv.reader(lines())):
-        yield [cell.replace(_HIDDEN_CR, "\r") for cell in record] if hidden else record
-        hidden = False
-
-
-def _header(records: Iterator[list[str]], aliases: Mapping[str, str]) -> list[str]:
-    return [aliases.get(name, name) for name in next(records, [])]
+def _chunks(stream: BinaryIO) -> Iterator[bytes]:
+    return iter(partial(stream.read, CHUNK_BYTES), b"")
 
 
 def _members(archive: zipfile.ZipFile, row: dict) -> list[zipfile.ZipInfo]:
-    """The CSV members that fall to this row's slice of the archive."""
+    """The CSV members that fall to this row's share of the archive; all if it names no share."""
     members = [member for member in archive.infolist() if member.filename.endswith(".csv")]
-    return members[row["slice"] :: row["n_slices"]]
+    return members[row.get("first_member") : row.get("stop_member")]
 
 
-def _digest(stream: BinaryIO) -> str:
+def _digest(row: dict) -> str:
     digest = hashlib.sha256()
-    for chunk in iter(partial(stream.read, _CHUNK_BYTES), b""):
-        digest.update(chunk)
+    with _open(row) as stream:
+        for chunk in _chunks(stream):
+            digest.update(chunk)
     return digest.hexdigest()
 
 
-def _check_member(stream: BinaryIO, aliases: Mapping[str, str], count: bool) -> dict:
+def _save(row: dict, files: fs.FileSystem, target: str) -> bool:
+    """Copy the row's file to `target` unless that exists, and say whether it was new."""
+    if files.get_file_info(target).type != fs.FileType.NotFound:
+        return False
+    with _open(row) as source, whole_file(files, target) as copy:
+        shutil.copyfileobj(source, copy, CHUNK_BYTES)
+    return True
+
+
+def share_out(batches: Batches, schema: pa.Schema, share_bytes: int, spill_root: str) -> Batches:
+    """Cut each large archive into runs of members of about `share_bytes`, and one task to hash it.
+
+    An archive held in `content` is first saved below `spill_root`, so shares carry only its path.
+    """
+    for batch in batches:
+        shares = []
+        for row in batch.to_pylist():
+            if "content" in row:
+                row["path"] = f"{spill_root}/{_digest(row)}.zip"
+                _save(row, *locate(row["path"]))
+            if row["n_bytes"] <= share_bytes:
+                shares.append({**row, "with_digest": True})
+                continue
+            shares.append({**row, "stop_member": 0, "with_digest": True})
+            for first, stop in pairwise(_cuts(row, share_bytes)):
+                shares.append({**row, "first_member": first, "stop_member": stop})
+        yield pa.RecordBatch.from_pylist(shares, schema)
+
+
+def _cuts(row: dict, share_bytes: int) -> list[int]:
+    with _open(row) as stream:
+        try:
+            members = _members(zipfile.ZipFile(stream), row)
+        except _DAMAGE:
+            return []
+    cuts, n_bytes = [0], 0
+    for stop, member in enumerate(members, 1):
+        n_bytes += member.compress_size
+        if n_bytes >= share_bytes or stop == len(members):
+            cuts.append(stop)
+            n_bytes = 0
+    return cuts
+
+
+def _check_member(open_member, aliases: Mapping[str, str], count: bool) -> dict:
     """Read a member to its end, which verifies its checksum, and describe it."""
-    text = _as_text(stream)
-    try:
-        records = _records(text)
-        found = {"header": _header(records, aliases), "n_rows": 0, "n_malformed": 0}
-        for record in records if count else ():
-            found["n_rows" if len(record) == len(found["header"]) else "n_malformed"] += 1
-        while text.read(_CHUNK_BYTES):
-            pass
-        return found
-    except UnicodeDecodeError:
-        while stream.read(_CHUNK_BYTES):
-            pass
-        return {"undecodable": True}
+    with open_member() as stream:
+        try:
+            for _ in codecs.iterdecode(_chunks(stream), "utf-8"):
+                pass
+        except UnicodeDecodeError:
+            for _ in _chunks(stream):
+                pass
+            return {"undecodable": True}
+    member = CsvFile(open_member)
+    found = {"header": _names(member, aliases), "n_rows": 0, "n_malformed": 0}
+    for records in member.records() if count else ():
+        found["n_malformed" if isinstance(records, list) else "n_rows"] += len(records)
+    return found
 
 
 def check_archives(
@@ -161,110 +149,170 @@ def check_archives(
     for batch in batches:
         findings = []
         for row in batch.to_pylist():
+            if row.get("with_digest", True):
+                findings.append({**row, "digest": _digest(row)})
             with _open(row) as stream:
-                if row["slice"] == 0:
-                    findings.append({**row, "digest": _digest(stream)})
                 try:
                     archive = zipfile.ZipFile(stream)
                     for member in _members(archive, row):
-                        with archive.open(member) as unzipped:
-                            findings.append({**row, **_check_member(unzipped, aliases, count)})
+                        found = _check_member(partial(archive.open, member), aliases, count)
+                        findings.append({**row, **found})
                 except _DAMAGE:
                     findings.append({**row, "damaged": True})
         yield pa.RecordBatch.from_pylist(findings, schema)
 
 
-def _member_rows(
-    stream: BinaryIO, columns: Sequence[str], aliases: Mapping[str, str], tags: Mapping
-) -> Iterator[tuple]:
-    """Each record's value for each of `columns`: a tag, else the cell of that name, else null."""
-    records = _records(_as_text(stream))
-    header = _header(records, aliases)
-    places = {name: i for i, name in enumerate([*header, *tags, "malformed"])}
-    pick = itemgetter(*(places.get(name, -1) for name in columns))
-    sound_tail = [*tags.values(), None, None]
-    for record in records:
-        if len(record) == len(header):
-            yield pick(record + sound_tail)
+def _names(file: CsvFile, aliases: Mapping[str, str]) -> list[str]:
+    return [aliases.get(name, name) for name in file.header]
+
+
+def _records(file: CsvFile, row: dict, schema: pa.Schema, aliases: Mapping[str, str]) -> Batches:
+    """A file's records under `schema`: the row's own values, else the cells of a name, else null.
+
+    A name that a header repeats means its first place. Cells without a column go to the map
+    `other_cells` if there is one, and the fields of a record that does not fit to `malformed`.
+    """
+    tags = {name: row[name] for name in row.keys() - _WORK_COLUMNS}
+    places = {name: at for at, name in reversed(list(enumerate(_names(file, aliases))))}
+    known = places.keys() & set(schema.names) - tags.keys() - _NEVER_CELLS
+    others = sorted(places.keys() - known - {"raw_filename"})
+    for records in file.records():
+        if isinstance(records, list):
+            columns = {"malformed": pa.array(records, schema.field("malformed").type)}
         else:
-            yield pick([None] * len(header) + [*tags.values(), record, None])
+            columns = {name: records.column(places[name]) for name in known}
+            if others and "other_cells" in schema.names:
+                columns["other_cells"] = _as_maps({n: records.column(places[n]) for n in others})
+        for field in (field for field in schema if field.name not in columns):
+            value = pa.scalar(tags.get(field.name), field.type)
+            columns[field.name] = pa.repeat(value, len(records))
+        yield pa.RecordBatch.from_pydict(columns, schema)
+
+
+def _as_maps(columns: dict[str, pa.Array]) -> pa.MapArray:
+    values = pa.concat_arrays(list(columns.values()))
+    n_rows = len(values) // len(columns)
+    row, column = np.divmod(np.arange(len(values)), len(columns))
+    bounds = np.arange(n_rows + 1, dtype=np.int32) * len(columns)
+    names = pa.array(list(columns)).take(column)
+    return pa.MapArray.from_arrays(bounds, names, values.take(column * n_rows + row))
+
+
+def _gathered(batches: Batches) -> Batches:
+    """Join the small batches of small files, each of which would cost Spark as much as a full one."""
+    held, n_bytes = [], 0
+    for batch in batches:
+        held.append(batch)
+        n_bytes += batch.get_total_buffer_size()
+        if n_bytes >= _BATCH_BYTES:
+            yield pa.concat_batches(held)
+            held, n_bytes = [], 0
+    if held:
+        yield pa.concat_batches(held)
 
 
 def unzip_records(batches: Batches, schema: pa.Schema, aliases: Mapping[str, str]) -> Batches:
-    """The records of readable archives. One that does not fit its header goes to `malformed`."""
+    """The records of readable archives, each with its member's name in `raw_filename`."""
 
-    def unzipped() -> Iterator[tuple]:
+    def unzipped() -> Batches:
         for row in _each_row(batches):
             with _open(row) as stream, zipfile.ZipFile(stream) as archive:
                 for member in _members(archive, row):
-                    tags = {name: row[name] for name in row.keys() - _SLICE_COLUMNS}
-                    tags["raw_filename"] = member.filename
-                    with archive.open(member) as content:
-                        yield from _member_rows(content, names, aliases, tags)
+                    tagged = {**row, "raw_filename": member.filename}
+                    yield from _records(CsvFile(partial(archive.open, member)), tagged, schema, aliases)
+
+    return _gathered(unzipped())
 
-    names = schema.names
-    rows = unzipped()
-    while chunk := list(islice(rows, _BATCH_RECORDS)):
-        yield pa.record_batch(list(map(pa.array, zip(*chunk), schema.types)), schema=schema)
+
+def read_records(
+    batches: Batches, schema: pa.Schema, aliases: Mapping[str, str], quote: str
+) -> Batches:
+    """The records of loose CSV files."""
+    files = ((CsvFile(partial(_open, row), quote), row) for row in _each_row(batches))
+    return _gathered(batch for file in files for batch in _records(*file, schema, aliases))
 
 
-def read_headers(batches: Batches, schema: pa.Schema, aliases: Mapping[str, str]) -> Batches:
-    """The header of each loose CSV file, and whether its first line ends in CRLF."""
+def read_headers(
+    batches: Batches, schema: pa.Schema, aliases: Mapping[str, str], quote: str
+) -> Batches:
+    """The header of each loose CSV file."""
     for batch in batches:
-        rows = batch.to_pylist()
-        for row in rows:
-            with _open(row) as stream:
-                row["crlf"] = stream.readline().endswith(b"\r\n")
-                stream.seek(0)
-                row["header"] = _header(_records(_as_text(stream)), aliases)
-        yield pa.RecordBatch.from_pylist(rows, schema)
+        files = (CsvFile(partial(_open, row), quote) for row in batch.to_pylist())
+        yield pa.record_batch([[_names(file, aliases) for file in files]], schema)
+
+
+def write_lines(batches: Batches, schema: pa.Schema, root: str, header: str) -> Batches:
+    """Write the header and the task's finished lines as one part file below `root`."""
+    files, base = locate(root)
+    with whole_file(files, f"{base}/part-{TaskContext.get().partitionId():05d}.csv") as part:
+        part.write(header.encode())
+        for batch in batches:
+            part.write(b"".join(batch["line"].to_numpy(zero_copy_only=False)))
+    yield pa.RecordBatch.from_pylist([], schema)
+
+
+def list_csv_files(batches: Batches, schema: pa.Schema) -> Batches:
+    """The file at each `root`, or the CSV files below it, whatever else their names look like."""
+    for row in _each_row(batches):
+        files, base = locate(row["root"])
+        base, found = base.rstrip("/"), [files.get_file_info(base)]
+        if not found[0].is_file:
+            found = files.get_file_info(fs.FileSelector(base, recursive=True))
+            found = [entry for entry in found if entry.is_file and entry.path.endswith(".csv")]
+        yield pa.RecordBatch.from_pylist(
+            [
+                {
+                    "path": row["root"] + quote(entry.path.removeprefix(base), safe="/="),
+                    "n_bytes": entry.size,
+                    "folder": entry.path.split("/")[-2],
+                    "raw_filename": entry.base_name,
+                }
+                for entry in found
+                if "/_temporary/" not in entry.path.removeprefix(base)
+            ],
+            schema,
+        )
 
 
 def save_archives(batches: Batches, schema: pa.Schema, root: str) -> Batches:
     """Save each archive as `<root>/feed=<feed>/<arrival_date>.zip`, unless that file exists.
 
-    A file is written under a hidden name and then moved, so a lost task leaves no half of one.
+    A day's later attempts are named like `<arrival_date>.attempt2.zip`.
     """
-    files, base = _locate(root)
+    files, base = locate(root)
     n_saved = 0
     for row in _each_row(batches):
         folder = f"{base}/{FEED_PREFIX}{quote(row['feed'], safe='')}"
-        target = f"{folder}/{row['arrival_date']}.zip"
-        if files.get_file_info(target).type == fs.FileType.NotFound:
-            files.create_dir(folder)
-            draft = f"{folder}/.{uuid.uuid4().hex}.draft"
-            with _open(row) as source, files.open_output_stream(draft, compression=None) as copy:
-                for chunk in iter(partial(source.read, _CHUNK_BYTES), b""):
-                    copy.write(chunk)
-            files.move(draft, target)
-            n_saved += 1
+        retry = f".attempt{row['attempt']}" if row["attempt"] > 1 else ""
+        n_saved += _save(row, files, f"{folder}/{row['arrival_date']}{retry}.zip")
     yield pa.RecordBatch.from_pylist([{"n_saved": n_saved}], schema)
 
 
 def list_archives(batches: Batches, schema: pa.Schema, root: str) -> Batches:
     """The dated files in each feed's folder, empty ones included, which Spark's own scan skips."""
-    files, base = _locate(root)
+    files, base = locate(root)
     for row in _each_row(batches):
-        found = [
-            {
-                "feed": unquote(row["folder"].removeprefix(FEED_PREFIX)),
-                "arrival_date": date.fromisoformat(entry.base_name.removesuffix(".zip")[-10:]),
-                "n_bytes": entry.size,
-                "path": f"{root}/{quote(row['folder'], safe='=')}/{quote(entry.base_name)}",
-            }
-            for entry in files.get_file_info(fs.FileSelector(f"{base}/{row['folder']}"))
-            if entry.is_file and entry.base_name.endswith(".zip")
-        ]
+        found = []
+        for entry in files.get_file_info(fs.FileSelector(f"{base}/{row['folder']}")):
+            if entry.is_file and entry.base_name.endswith(".zip"):
+                if not (name := _ARCHIVE_NAME.search(entry.base_name)):
+                    raise ValueError(f"{entry.path} is not named for a date")
+                found.append(
+                    {
+                        "feed": unquote(row["folder"].removeprefix(FEED_PREFIX)),
+                        "arrival_date": date.fromisoformat(name["day"]),
+                        "attempt": int(name["attempt"] or 1),
+                        "n_bytes": entry.size,
+                        "path": f"{root}/{quote(row['folder'], safe='=')}/{quote(entry.base_name)}",
+                    }
+                )
         yield pa.RecordBatch.from_pylist(found, schema)
 
 
 def hash_files(batches: Batches, schema: pa.Schema) -> Batches:
     """Add the SHA-256 of each file."""
     for batch in batches:
-        rows = batch.to_pylist()
-        for row in rows:
-            with _open(row) as stream:
-                row["digest"] = _digest(stream)
+        rows = [{**row, "digest": _digest(row)} for row in batch.to_pylist()]
         yield pa.RecordBatch.from_pylist(rows, schema)
 
 

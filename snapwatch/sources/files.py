@@ -5,6 +5,7 @@ import re
 from pyspark.sql import SparkSession
 
 _ESCAPED_IN_PARTITIONS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_SEPARATOR = "\0\0"
 
 
 def escape_glob(path: str) -> str:
@@ -18,9 +19,12 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._make_path = self._java("hadoop.fs.Path")
         self._files = self._make_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _java(self, name: str):
+        return getattr(self.spark._jvm, f"org.apache.{name}")
+
     def _at(self, name: str):
         return self._make_path(f"{self.path}/{name}")
 
@@ -37,13 +41,25 @@ class Folder:
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted relative paths that match a glob pattern; none if the folder is missing."""
         found = self._files.globStatus(self._make_path(f"{escape_glob(self.path)}/{pattern}"))
-        paths = (found[i].getPath().toString() for i in range(len(found or ())))
-        depth = pattern.count("/") + 1
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        if not found:
+            return []
+        # Joined in the JVM, since fetching each entry would be several calls into it.
+        paths = self._java("hadoop.fs.FileUtil").stat2Paths(found)
+        listed = self._java("commons.lang3.ArrayUtils").toString(paths)
+        prefix = self._files.makeQualified(self._at("")).toString().rstrip("/")
+        return sorted(f",{listed[1:-1]}".split(f",{prefix}/")[1:])
 
     def make(self, subfolder: str) -> None:
         self._files.mkdirs(self._at(subfolder))
 
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._files.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def write_text(self, name: str, text: str = "") -> None:
         """Create a small UTF-8 file. An existing file is never overwritten."""
         stream = self._files.create(self._at(name), False)

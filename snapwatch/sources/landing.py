@@ -1,24 +1,28 @@
-"""A folder of delivery files laid out as `feed=<feed>/<yyyy-MM-dd>.zip`."""
+"""A folder of delivery files laid out as `feed=<feed>/<yyyy-MM-dd>.zip`.
+
+A day's later attempts lie beside the first as `<yyyy-MM-dd>.attempt<n>.zip`.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType
+from pyspark.sql.types import LongType
 
 from snapwatch.functions.aggregates import total
-from snapwatch.schema import DELIVERY_KEY, MANIFEST, schema_of
+from snapwatch.schema import ATTEMPT, ATTEMPT_KEY, schema_of
 from snapwatch.session import task_count
 from snapwatch.sources import delivery_tasks
-from snapwatch.sources.archives import run_task
+from snapwatch.sources.archives import numbered, run_task
 from snapwatch.sources.files import Folder
 from snapwatch.sources.tables import literal_table
 
+DESCRIBED = schema_of(*ATTEMPT, ("n_bytes", LongType()), "digest")
+
 
 def save_archives(archives: DataFrame, path: str) -> int:
     """Have the executors save each archive unaltered, and return how many files were new."""
     spark = archives.sparkSession
-    source = "content" if "content" in archives.columns else "path"
     saved = run_task(
-        archives.select(*DELIVERY_KEY, source).repartition(task_count(spark), *DELIVERY_KEY),
+        _dealt(archives),
         delivery_tasks.save_archives,
         schema_of(("n_saved", LongType())),
         root=Folder(spark, path).uri(),
@@ -33,16 +37,24 @@ def list_archives(spark: SparkSession, path: str) -> DataFrame:
     return run_task(
         literal_table(spark, schema_of("folder"), feeds),
         delivery_tasks.list_archives,
-        schema_of("feed", ("arrival_date", DateType()), ("n_bytes", LongType()), "path"),
+        schema_of(*ATTEMPT, ("n_bytes", LongType()), "path"),
         root=root.uri(),
     )
 
 
 def describe_archives(archives: DataFrame) -> DataFrame:
     """The size and SHA-256 of each archive, without opening it as a zip."""
+    archives = _dealt(archives)
     if "content" in archives.columns:
         n_bytes = F.octet_length("content").cast("long")
-        described = archives.select(*DELIVERY_KEY, n_bytes, F.sha2("content", 256))
-        return described.toDF(*MANIFEST.names)
-    files = archives.repartition(task_count(archives.sparkSession), *DELIVERY_KEY)
-    return run_task(files, delivery_tasks.hash_files, MANIFEST)
+        return archives.select(*ATTEMPT_KEY, n_bytes, F.sha2("content", 256)).toDF(*DESCRIBED.names)
+    return run_task(archives, delivery_tasks.hash_files, DESCRIBED)
+
+
+def _dealt(archives: DataFrame) -> DataFrame:
+    """Paths are spread over tasks, whereas bytes stay with the task that scans them."""
+    archives = numbered(archives)
+    if "content" in archives.columns:
+        return archives.select(*ATTEMPT_KEY, "content")
+    files = archives.select(*ATTEMPT_KEY, "path", "n_bytes")
+    return files.repartition(task_count(archives.sparkSession), *ATTEMPT_KEY)

@@ -1,38 +1,37 @@
 """Unpacked deliveries: folders of CSV files.
 
-A source file too large for one task is laid out as a subfolder `source=<name>` of part files.
+A source file too large for one task is laid out as part files in a subfolder `source=<hash>`. A
+table beside those folders gives the name for each hash, so a name may be any text of any length.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StringType
 
-from snapwatch.functions.text import text_array
+from snapwatch.operators.skew import lookup
 from snapwatch.schema import DATA_COLUMNS, schema_of
-from snapwatch.session import checkpoint
-from snapwatch.sources import delivery_tasks
-from snapwatch.sources.archives import run_task
-from snapwatch.sources.csv_tables import read_options, write_options
-from snapwatch.sources.files import escape_glob
-from snapwatch.sources.tables import literal_table
+from snapwatch.sources.csv_files import CsvFiles, write_options
+from snapwatch.sources.files import Folder, escape_glob
 
 # A CSV file whose values may hold line breaks cannot be split, so this bounds a reader's task.
 _ROWS_PER_FILE = 500_000
+_SOURCE_NAMES = "source_names.parquet"
 
 
 def write_loose_csv(snapshot: DataFrame, path: str) -> None:
     """Lay a snapshot out as CSV files by `raw_filename`. Rows without one have no place."""
+    named = snapshot.where(F.col("raw_filename") != "")
+    named = named.withColumn("source", F.sha2("raw_filename", 256))
     (
-        snapshot.where(F.col("raw_filename") != "")
-        .select(F.col("raw_filename").alias("source"), *DATA_COLUMNS)
+        named.select("source", *DATA_COLUMNS)
         .hint("rebalance", "source")
         .write.partitionBy("source")
         .options(maxRecordsPerFile=_ROWS_PER_FILE, **write_options())
         .csv(path)
     )
+    names = named.selectExpr("'source=' || source AS folder", "raw_filename AS source_name")
+    names.distinct().write.parquet(f"{path}/{_SOURCE_NAMES}")
 
 
 def read_loose_csv(
@@ -42,66 +41,15 @@ def read_loose_csv(
     columns: Sequence[str] = DATA_COLUMNS,
     aliases: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Every record below `path` as verbatim text, with `''` for blanks and its `raw_filename`.
+    """Every record below `path` with its `raw_filename`, just as `unpack_archives` would give it.
 
-    Spark's reader assigns columns by position, so the files are grouped by their header and line
-    end, and each group is read on its own terms. Columns that a file lacks are null, and records
-    that do not fit their header are left out.
+    Cells are verbatim text with `''` for blanks, and null in files that lack the column. A record
+    that does not fit its header has its fields in the array `malformed`.
     """
-    files = (
-        _csv_files(spark)
-        .format("binaryFile")
-        .load(path)
-        .select(F.col("path").alias("file"), F.col("_metadata.file_path").alias("path"))
-    )
-    schema = schema_of("file", ("header", ArrayType(StringType())), ("crlf", BooleanType()))
-    headers = checkpoint(
-        run_task(files, delivery_tasks.read_headers, schema, aliases=aliases or {})
-    )
-    layouts = headers.select("header", "crlf").distinct().collect()
-
-    parts = [literal_table(spark, schema_of("raw_filename", *columns))]
-    for header, crlf in (layout for layout in layouts if layout.header):
-        paths = [path]
-        if len(layouts) > 1:
-            alike = headers.where((F.col("header") == text_array(header)) & (F.col("crlf") == crlf))
-            paths = [escape_glob(file) for (file,) in alike.select("file").collect()]
-        parts.append(_read_alike(spark, paths, header, crlf, columns))
-    return reduce(DataFrame.unionByName, parts)
-
-
-def _csv_files(spark: SparkSession):
-    return spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-
-
-def _read_alike(
-    spark: SparkSession, paths: list[str], header: list[str], crlf: bool, columns: Sequence[str]
-) -> DataFrame:
-    positions = {name: f"cell_{i}" for i, name in enumerate(header)}
-    records = (
-        _csv_files(spark)
-        .schema(schema_of(*(f"cell_{i}" for i in range(len(header)))))
-        .options(**read_options(line_end="\r\n" if crlf else "\n"))
-        .options(mode="DROPMALFORMED", columnPruning=False)
-        .csv(paths)
-    )
-    cells = (
-        F.coalesce(positions[name], F.lit("")) if name in positions else F.lit(None).cast("string")
-        for name in columns
-    )
-    return records.select(_source_name(), *cells).toDF("raw_filename", *columns)
-
-
-def _source_name() -> Column:
-    """The name in a row's `source=` folder, or else the name of its file."""
-
-    def unescaped(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
-    uri = F.col("_metadata.file_path")
-    folder = F.substring_index(F.substring_index(uri, "/", -2), "/", 1)
-    # The name was escaped once to become a folder, and again when that became part of a URI.
-    in_folder = unescaped(unescaped(F.substr(folder, F.lit(len("source=") + 1))))
-    return F.when(folder.startswith("source="), in_folder).otherwise(
-        unescaped(F.substring_index(uri, "/", -1))
-    )
+    records = CsvFiles(spark, [path], aliases=aliases).records(columns, ["folder", "raw_filename"])
+    if Folder(spark, path).has(_SOURCE_NAMES):
+        reader = spark.read.schema(schema_of("folder", "source_name"))
+        names = reader.parquet(escape_glob(f"{path}/{_SOURCE_NAMES}"))
+        records = lookup(records, names, ["folder"], "left")
+        records = records.withColumn("raw_filename", F.coalesce("source_name", "raw_filename"))
+    return records.drop("folder", "source_name")

@@ -5,21 +5,32 @@ marker file once it is complete. Readers look only at marked editions. A job tha
 therefore leaves the earlier state readable, and a job may replace a table that it is reading. Each
 edition carries the label of the run that wrote it, which is how a restarted run knows what it has
 done already. A store has one writer at a time.
+
+The markers lie apart from the data, so the record of finished runs outlives editions that the owner
+deletes. They are filed in pages, and a reader lists only those since the table was last replaced.
 """
 
+import json
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from itertools import count
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from snapwatch.functions.text import quoted
 from snapwatch.sources.files import Folder, escape_glob
 from snapwatch.sources.tables import literal_table
 
-_MARKER = "_FINISHED"
+UNLABELLED = "unlabelled"
+
+_MARKERS = "_finished"
+_MARKERS_PER_PAGE = 100
+_SCHEMA = "_schema.json"
 _EDITION_NAME = re.compile(r"edition=(?P<number>\d+)\.(?P<kind>whole|added)\.(?P<label>[^/]*)")
 
 
@@ -29,6 +40,7 @@ class Edition(NamedTuple):
     path: str
     label: str
     whole: bool
+    number: int
 
 
 class Editions:
@@ -37,48 +49,74 @@ class Editions:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._full_pages: dict[str, list[Edition]] = {}
 
-    def _begun(self) -> list[re.Match]:
-        return [match for match in map(_EDITION_NAME.match, self.folder.names()) if match]
+    def _newest_first(self) -> Iterator[Edition]:
+        pages = self.folder.names(f"{_MARKERS}/*")
+        for page in reversed(pages):
+            editions = self._full_pages.get(page) or self._list_page(page)
+            if page != pages[-1]:
+                self._full_pages[page] = editions
+            yield from reversed(editions)
 
-    def finished(self) -> list[Edition]:
-        """The complete editions, oldest first."""
-        marked = map(_EDITION_NAME.match, self.folder.names(f"edition=*/{_MARKER}"))
+    def _list_page(self, page: str) -> list[Edition]:
         return [
-            Edition(f"{self.folder.path}/{m[0]}", unquote(m["label"]), m["kind"] == "whole")
-            for m in marked
+            Edition(
+                path=f"{self.folder.path}/{name[0]}",
+                label=unquote(name["label"]),
+                whole=name["kind"] == "whole",
+                number=int(name["number"]),
+            )
+            for name in map(_EDITION_NAME.search, self.folder.names(f"{page}/edition=*"))
         ]
 
+    def latest(self) -> Edition | None:
+        """The last complete edition, if there is one."""
+        return next(self._newest_first(), None)
+
+    def finished(self) -> list[Edition]:
+        """The complete editions, oldest first. The files of superseded ones may be gone."""
+        return list(self._newest_first())[::-1]
+
     def labels(self) -> list[str]:
         return [edition.label for edition in self.finished()]
 
     def current(self, before: str | None = None) -> list[Edition]:
         """The editions in force now, or just before the one with the given label was written."""
-        in_force: list[Edition] = []
-        for edition in self.finished():
-            if edition.label == before:
+        editions = self._newest_first()
+        if before is not None and not any(edition.label == before for edition in editions):
+            editions = self._newest_first()
+        in_force = []
+        for edition in editions:
+            in_force.append(edition)
+            if edition.whole:
                 break
-            in_force = [edition] if edition.whole else [*in_force, edition]
-        return in_force
+        return in_force[::-1]
 
     def reclaimable(self) -> list[str]:
-        """Superseded and abandoned editions, which the store's owner may delete between runs."""
+        """Superseded and abandoned editions, which the owner may delete after a finished run."""
         in_force = {edition.path for edition in self.current()}
-        paths = (f"{self.folder.path}/{match[0]}" for match in self._begun())
+        paths = (f"{self.folder.path}/{name}" for name in self.folder.names("edition=*"))
         return [path for path in paths if path not in in_force]
 
     @contextmanager
     def begin(self, label: str, whole: bool = False) -> Iterator[Folder]:
         """Give the folder of a new edition, and mark it as finished if the block succeeds."""
-        number = max((int(match["number"]) for match in self._begun()), default=0) + 1
-        name = f"edition={number:08d}.{'whole' if whole else 'added'}.{quote(label, safe='')}"
-        edition = Folder(self.spark, f"{self.folder.path}/{name}")
-        yield edition
-        edition.write_text(_MARKER)
+        latest = self.latest()
+        for number in count(latest.number + 1 if latest else 1):
+            name = f"edition={number:08d}.{'whole' if whole else 'added'}.{quote(label, safe='')}"
+            if not self.folder.has(name):
+                break
+        yield Folder(self.spark, f"{self.folder.path}/{name}")
+        self.folder.write_text(f"{_MARKERS}/{number // _MARKERS_PER_PAGE:06d}/{name}")
 
 
 class StoredTable(Editions):
-    """A Parquet table made of editions. A table that was never written is empty."""
+    """A Parquet table made of editions. A table that was never written is empty.
+
+    `schema` declares the columns that every write must bring. The table also keeps any further ones
+    that it was imported with, or that another job declared for it.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, partition_by: Sequence[str] = ()
@@ -87,6 +125,13 @@ class StoredTable(Editions):
         self.schema = schema
         self.partition_by = tuple(partition_by)
 
+    def stored_schema(self) -> StructType:
+        """The declared columns, followed by the others that the table has."""
+        if not (latest := self.latest()):
+            return self.schema
+        recorded = Folder(self.spark, latest.path).read_text(_SCHEMA)
+        return _widened(self.schema, StructType.fromJson(json.loads(recorded)))
+
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was before the write with the given label."""
         return self.read_editions(self.current(before))
@@ -96,32 +141,57 @@ class StoredTable(Editions):
         return self.read_editions([e for e in self.finished() if e.label == label])
 
     def read_editions(self, editions: Sequence[Edition]) -> DataFrame:
+        schema = self.stored_schema()
         if not editions:
-            return literal_table(self.spark, self.schema)
-        paths = [escape_glob(edition.path) for edition in editions]
-        return self._load(paths).selectExpr(*self.schema.names)
+            return literal_table(self.spark, schema)
+        rows = self._load([edition.path for edition in editions], schema)
+        return rows.selectExpr(*map(quoted, schema.names))
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows, matching columns by name. A label that was written before is skipped."""
-        self._write(rows, label, whole=False)
+        """Add rows, matching columns by name. A label that was written before is skipped.
+
+        Undeclared columns that the rows lack are null.
+        """
+        schema = self.stored_schema()
+        lacking = (field for field in schema[len(self.schema) :] if field.name not in rows.columns)
+        if blanks := {field.name: F.lit(None).cast(field.dataType) for field in lacking}:
+            rows = rows.withColumns(blanks)
+        self._write(rows, schema, label, whole=False)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make `rows` the table's content. A label that was written before is skipped."""
-        self._write(rows, label, whole=True)
+        """Make `rows` the table's content. A label that was written before is skipped.
+
+        Raises ValueError if that would drop one of the table's columns.
+        """
+        schema = self.stored_schema()
+        if dropped := [name for name in schema.names if name not in rows.columns]:
+            raise ValueError(f"{self.folder.path} would lose {', '.join(dropped)}")
+        self._write(rows, schema, label, whole=True)
 
     def start_from(self, rows: DataFrame) -> None:
-        """Import `rows` as the table's first content. A table in use is left alone."""
-        if not self.finished():
-            self.replace(rows, "imported")
+        """Import `rows` with all their columns as the first content. A table in use is left alone."""
+        if not self.latest():
+            self._write(rows, _widened(self.schema, rows.schema), "imported", whole=True)
 
-    def _write(self, rows: DataFrame, label: str | None, whole: bool) -> None:
+    def compact(self) -> None:
+        """Rewrite the editions in force as one, which makes them `reclaimable`."""
+        if len(self.current()) > 1:
+            self.replace(self.read())
+
+    def _write(self, rows: DataFrame, schema: StructType, label: str | None, whole: bool) -> None:
         if label is None or label not in self.labels():
-            with self.begin(label or "unlabelled", whole) as edition:
-                self._save(rows.selectExpr(*self.schema.names), edition.path)
+            with self.begin(label or UNLABELLED, whole) as edition:
+                self._save(rows.selectExpr(*map(quoted, schema.names)), edition.path)
+                edition.write_text(_SCHEMA, schema.json())
 
     def _save(self, rows: DataFrame, path: str) -> None:
         rows.write.partitionBy(*self.partition_by).parquet(path)
 
-    def _load(self, paths: Sequence[str]) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths)
+    def _load(self, paths: Sequence[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        return reader.parquet(*map(escape_glob, paths))
+
+
+def _widened(declared: StructType, found: StructType) -> StructType:
+    further = (field for field in found.toNullable() if field.name not in declared.names)
+    return StructType([*declared, *further])

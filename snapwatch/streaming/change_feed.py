@@ -22,5 +22,6 @@ def watch_archives(inbox: str, store: FeedStore, every: str | None = None) -> St
         store.screen(unseen, label, order=["landed_at", "arrival_date"])
         store.unpack_accepted(archives, label)
         store.history.append(change_events(store.comparison(label)), label)
+        store.compact_if_due()
 
     return start(read_inbox(store.spark, inbox, LANDED_ARCHIVES), store.path, process, every)

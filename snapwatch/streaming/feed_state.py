@@ -4,6 +4,11 @@ The status table is the stream's state. A feed's stored row joins each batch as
 feed's first attempt, and running maxima do the rest, so a busy feed is spread over many tasks.
 """
 
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,8 +16,9 @@ from pyspark.sql.types import DateType, LongType
 
 from snapwatch.operators.arrivals import objection, succeeded
 from snapwatch.operators.running import Running, earlier_max, with_running
+from snapwatch.operators.skew import LookupTable
 from snapwatch.schema import ARRIVAL_LOG, schema_of
-from snapwatch.session import checkpoint, written_copy
+from snapwatch.session import checkpoint, measured_checkpoint
 from snapwatch.sources.store import StoredTable
 from snapwatch.streaming.inbox import read_inbox, start
 
@@ -61,9 +67,9 @@ def updated_status(status: DataFrame, attempts: DataFrame) -> DataFrame:
     dated = F.when(succeeded(), F.col("arrival_date"))
     rows = _in_log_order(rows, latest_date=earlier_max(dated))
     excluded = F.when(~succeeded(), "failed").when(dated < F.col("latest_date"), "late")
-    screened = _with_current(checkpoint(rows.withColumn("excluded", excluded)))
+    screened = _with_outcome(checkpoint(rows.withColumn("excluded", excluded)))
 
-    outcome = F.coalesce("excluded", objection(), F.lit("accepted"))
+    outcome = F.col("outcome")
     counts = (
         (F.zeroifnull(F.max(f"n_{name}")) + F.count_if(F.col("is_attempt") & (outcome == name)))
         for name in _OUTCOMES
@@ -80,25 +86,47 @@ def _in_log_order(rows: DataFrame, **wanted: Running) -> DataFrame:
     return with_running(rows, ["feed"], ["is_attempt", "arrival_id"], **wanted)
 
 
-def _with_current(rows: DataFrame) -> DataFrame:
-    """Add `current`, the last accepted row before each one.
+def _with_outcome(rows: DataFrame) -> DataFrame:
+    """Add each row's `outcome`, in at most two passes.
 
-    That is the latest of the largest earlier rows, leaving out any that was logged with the current
-    digest but a greater size: such a row is unchanged and must not raise the bar. Which rows these
-    are depends on `current` in turn, so both are refined until they agree. A log whose sizes fit
-    its digests agrees at once.
+    The current row is normally the latest of the largest earlier ones, which a running maximum
+    finds. That fails only after a row logged with the current digest but a greater size: it is
+    unchanged, and must not raise the bar. Just the feeds that have such a row are gone over again,
+    in order and with constant state.
     """
-    rows = rows.withColumn("is_inflated", F.lit(False))
-    while True:
-        eligible = F.isnull("excluded") & ~F.col("is_inflated")
-        candidate = F.when(eligible, F.struct("n_bytes", "is_attempt", "arrival_id", "digest"))
-        rows = checkpoint(_in_log_order(rows, current=earlier_max(candidate)))
-        if rows.where(F.col("is_inflated") != _inflated()).isEmpty():
-            return rows
-        rows = written_copy(rows.withColumn("is_inflated", _inflated()).drop("current"))
-
-
-def _inflated() -> Column:
-    same = F.col("digest") == F.col("current.digest")
-    larger = F.col("n_bytes") > F.col("current.n_bytes")
-    return F.coalesce(F.isnull("excluded") & same & larger, F.lit(False))
+    eligible = F.isnull("excluded")
+    candidate = F.when(eligible, F.struct("n_bytes", "is_attempt", "arrival_id", "digest"))
+    outcome = F.coalesce("excluded", objection(), F.lit("accepted"))
+    inflated = F.expr("outcome = 'unchanged' AND n_bytes > current.n_bytes")
+    rows, found = measured_checkpoint(
+        _in_log_order(rows, current=earlier_max(candidate)).withColumn("outcome", outcome),
+        n_inflated=F.count_if(inflated),
+    )
+    if not found["n_inflated"]:
+        return rows
+    feeds = rows.where(inflated).select("feed", F.lit(True).alias("unsettled")).distinct()
+    rows = LookupTable(feeds, ["feed"]).join(rows.drop("current"), "left", rescan=True)
+    in_doubt = F.isnotnull("unsettled") & eligible
+    ordered = rows.where(in_doubt).repartition("feed")
+    ordered = ordered.sortWithinPartitions("feed", "is_attempt", "arrival_id")
+    return rows.where(~in_doubt).union(ordered.mapInArrow(_screen_in_order, rows.schema))
+
+
+def _screen_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current = None
+    for batch in batches:
+        outcomes = []
+        for row in batch.select(["feed", "n_bytes", "digest"]).to_pylist():
+            has_current = current is not None and current["feed"] == row["feed"]
+            if has_current and row["n_bytes"] < current["n_bytes"]:
+                outcomes.append("rejected")
+            elif has_current and row["digest"] == current["digest"]:
+                outcomes.append("unchanged")
+            else:
+                outcomes.append("accepted")
+                current = row
+        place = batch.schema.get_field_index("outcome")
+        yield batch.set_column(place, batch.field(place), pa.array(outcomes, pa.string()))
+
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

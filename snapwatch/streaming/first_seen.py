@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from snapwatch.plans.ledger import register_uploads
+from snapwatch.operators.ledger import as_ledger_rows, first_sightings
 from snapwatch.schema import CHEM_RECORDS, UPLOAD_LEDGER
 from snapwatch.sources.store import StoredTable
 from snapwatch.streaming.inbox import read_inbox, start
@@ -16,16 +16,18 @@ class FirstSeen:
         self.spark = spark
         self.path = path
         self.ledger = StoredTable(spark, f"{path}/ledger", UPLOAD_LEDGER)
+        self._emitted = StoredTable(spark, f"{path}/sightings", UPLOAD_LEDGER)
 
     def watch(self, inbox: str, every: str | None = None) -> StreamingQuery:
         """Register the uploads of whole snapshots that reach the inbox in date order."""
 
         def process(records: DataFrame, label: str) -> None:
-            register_uploads(self.ledger, records, label)
+            sightings = first_sightings(records, self.ledger.read())
+            self._emitted.append(as_ledger_rows(sightings), label)
+            self.ledger.append(self._emitted.read_label(label), label)
 
         return start(read_inbox(self.spark, inbox, CHEM_RECORDS), self.path, process, every)
 
     def sightings(self) -> DataFrame:
         """The uploads that the stream has added, without those the ledger started with."""
-        added = [edition for edition in self.ledger.finished() if not edition.whole]
-        return self.ledger.read_editions(added).select("upload_key", "num_records", "date_added")
+        return self._emitted.read().select("upload_key", "num_records", "date_added")
