@@ -65,7 +65,11 @@ def tables(seed: int) -> dict[str, list[dict]]:
     field_lists = [None, "", "tvd; purpose; ", "purpose;tvd", " tvd ;; tvd; TVD; ", "a b;\tc"]
     return {
         "snapshot_rows": snapshot_rows,
-        "chem_records": [{**row, "bg_cas": row["cas_number"]} for row in snapshot_rows],
+        "chem_records": [
+            {**row, "bg_cas": row["cas_number"], **({"upload_key": "stray"} if i % 97 == 0 else {})}
+            for i, row in enumerate(snapshot_rows)
+            if i % 150 > 12
+        ],
         "upload_ledger": drawn(
             40,
             upload_key=UPLOADS,
@@ -177,7 +181,8 @@ def landed_archives(rng: random.Random, feed: str) -> list[dict]:
         for part in range(3):
             columns = [*(name for name in DATA_COLUMNS if name != dropped), rng.choice("xxxxy")]
             rng.shuffle(columns)
-            body = csv_bytes(rows[part::3], columns, rng.choice(["\n", "\r\n"]))
+            marked = [{**row, "x": row["tvd"], "y": offset // 3} for row in rows[part::3]]
+            body = csv_bytes(marked, columns, rng.choice(["\n", "\r\n"]))
             mark, tail = rng.choice([b"", b"\xef\xbb\xbf"]), rng.choice([b"", b"\n", b"too,short"])
             members[f"d/{part}.csv"] = mark + body + tail
         sound = zipped(members, rng.choice([zipfile.ZIP_DEFLATED] * 20 + [zipfile.ZIP_STORED]))

@@ -7,7 +7,7 @@ import zipfile
 import zlib
 from collections import Counter, defaultdict
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import pairwise, product
 
 import pyarrow.parquet as pq
@@ -22,6 +22,7 @@ class Archive:
     landed_at: datetime
     content: bytes
     rows: list[dict] = field(default_factory=list)
+    records: list[dict] = field(default_factory=list)
     columns: set[str] = field(default_factory=set)
     n_members: int = 0
     n_malformed: int = 0
@@ -50,6 +51,7 @@ class Archive:
             sound = [dict(zip(header, r)) for r in records if len(r) == len(header)]
             for cells in sound:
                 self.rows.append({"raw_filename": name, **{c: cells.get(c) for c in DATA_COLUMNS}})
+            self.records += sound
             self.columns |= set(header)
             self.n_members += 1
             self.n_malformed += len(records) - len(sound)
@@ -177,28 +179,106 @@ def audit_snapshots(data_dir: str):
     return [event for pair in pairs if len(pair) == 2 for event in events(*pair)]
 
 
+def counted(feed: list[Archive]):
+    """Each archive with its status and its numbers of new uploads, removals and edited wells."""
+    known = set()
+    for archive, status, previous in screened(feed):
+        counts = [None] * 3
+        if status == "accepted":
+            uploads = {row["upload_key"] for row in archive.rows}
+            kinds = [e["type_of_diff"] for e in events(previous or archive, archive)]
+            counts = [len(uploads - known), kinds.count(REMOVAL), kinds.count(EDIT)]
+            known |= uploads
+        yield archive, status, dict(zip(("n_added", "n_removed", "n_edited"), counts))
+
+
+def accepted(feed: list[Archive]) -> list[Archive]:
+    return [archive for archive, status, _ in screened(feed) if status == "accepted"]
+
+
+def in_time(feed: list[Archive]) -> list[Archive]:
+    return [
+        a
+        for a in readable(feed)
+        if not any(b.arrival_date > a.arrival_date and b.landed_at < a.landed_at for b in feed)
+    ]
+
+
 def daily_cycle(data_dir: str):
     for feed in feeds(data_dir):
-        known = set()
-        for archive, status, previous in screened(feed):
-            counts = [None] * 3
-            if status == "accepted":
-                uploads = {row["upload_key"] for row in archive.rows}
-                kinds = [e["type_of_diff"] for e in events(previous or archive, archive)]
-                counts = [len(uploads - known), kinds.count(REMOVAL), kinds.count(EDIT)]
-                known |= uploads
-            outcome = {**archive.key, "status": status, "retained": is_weekly(archive, status)}
-            yield {**outcome, **dict(zip(("n_added", "n_removed", "n_edited"), counts))}
+        for archive, status, counts in counted(feed):
+            yield {**archive.key, "status": status, "retained": is_weekly(archive, status), **counts}
+
+
+def feed_ledger_cycle(data_dir: str):
+    translations = pq.read_table(f"{data_dir}/cas_lookup.parquet").to_pylist()
+    curated = {row["cas_number"] for row in translations if row["bg_cas"] is not None} - {None}
+    for feed in feeds(data_dir):
+        labels, by_day = {}, {archive.arrival_date: archive for archive in accepted(feed)}
+        first_day = feed[0].arrival_date
+        for day in (first_day + timedelta(n) for n in range((feed[-1].arrival_date - first_day).days + 1)):
+            if archive := by_day.get(day):
+                new_rows = [row for row in archive.rows if row["upload_key"] not in labels]
+                added = dict.fromkeys(row["upload_key"] for row in new_rows)
+                labels |= added
+                yield {
+                    **archive.key,
+                    "n_added": len(added),
+                    "n_records": sum(row["cas_number"] in curated for row in new_rows),
+                    "published": bool(added),
+                    "n_ledger": len(labels),
+                    "last_report": max(filter(None, labels.values()), default=None),
+                    "n_unreported": list(labels.values()).count(None),
+                }
+            if day.weekday() == 5:
+                labels = {key: label or str(day) for key, label in labels.items()}
+
+
+def differences(old: Archive, new: Archive) -> list[tuple]:
+    """The disclosure, column and side of every differing cell, over all shared columns."""
+    shared = sorted((old.columns & new.columns) - {"raw_filename", "ingredient_key"})
+    was, now = defaultdict(list), defaultdict(list)
+    for rows, archive in ((was, old), (now, new)):
+        for r in archive.records:
+            rows[r["api_number"], r["upload_key"]].append((r["ingredient_key"], *map(r.get, shared)))
+    changed = [key for key in was if key in now and Counter(was[key]) != Counter(now[key])]
+    affected = {key[0] for key in changed if set(was[key]) != set(now[key])}
+    found = []
+    for key in (key for key in changed if key[0] in affected):
+        for (a_key, *a), (b_key, *b) in product(was[key], now[key]):
+            if a_key == b_key:
+                found += [(key, name, "n_edited") for name, x, y in zip(shared, a, b) if x != y]
+        for side, rows, others in (("n_old_only", was, now), ("n_new_only", now, was)):
+            unpaired = [row for row in rows[key] if row[0] not in {r[0] for r in others[key]}]
+            found += [(key, name, side) for name in shared] * len(unpaired)
+    return found
+
+
+def audit_delivered_columns(data_dir: str):
+    for old, new in (pair for feed in feeds(data_dir) for pair in pairwise(accepted(feed))):
+        found = differences(old, new)
+        for name in (old.columns | new.columns) - {"raw_filename", "ingredient_key"}:
+            sides = Counter(side for _, column, side in found if column == name)
+            counts = {side: sides[side] for side in ("n_edited", "n_old_only", "n_new_only")}
+            counts["n_disclosures"] = len({key for key, column, _ in found if column == name})
+            compared = name in old.columns & new.columns
+            about = {"column_name": name, "previous_date": old.arrival_date, "compared": compared}
+            yield {**new.key, **about, **(counts if compared else dict.fromkeys(counts))}
+
+
+def restate_late_audits(data_dir: str):
+    for feed in feeds(data_dir):
+        first, final = (
+            [event for pair in pairwise(archives) for event in events(*pair)]
+            for archives in (in_time(feed), readable(feed))
+        )
+        yield from ({**event, "action": "withdrawn"} for event in first if event not in final)
+        yield from ({**event, "action": "added"} for event in final if event not in first)
 
 
 def stream_change_feed(data_dir: str):
     for feed in feeds(data_dir):
-        in_time = [
-            a
-            for a in readable(feed)
-            if not any(b.arrival_date > a.arrival_date and b.landed_at < a.landed_at for b in feed)
-        ]
-        for archive, status, previous in screened(in_time):
+        for archive, status, previous in screened(in_time(feed)):
             if status == "accepted" and previous:
                 yield from events(previous, archive)
 
@@ -241,6 +321,9 @@ EXPECTED = {
         archive_rotation,
         audit_snapshots,
         daily_cycle,
+        feed_ledger_cycle,
+        audit_delivered_columns,
+        restate_late_audits,
         stream_change_feed,
         stream_feed_state,
     )

@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+import uuid
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -79,6 +80,19 @@ def files_below(folder: Path) -> dict[Path, int]:
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
 
 
+@contextmanager
+def counted_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """Gives a list that, after the block, holds the ids of the Spark jobs started in it."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context.statusTracker().getJobIdsForGroup(group)
+
+
 class Stopped(Exception):
     """Stands for the death of the process that runs a job."""
 

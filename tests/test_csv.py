@@ -1,23 +1,30 @@
 """CSV files, loose and zipped. The garbled texts and damaged files are made up for the tests."""
 
+import csv
+import io
 from collections import Counter
 from itertools import product
+from unittest import mock
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from snapwatch.schema import PUBLISHED_NAMES, ROW_KEY
-from snapwatch.sources.archives import read_archive
+from snapwatch.sources import csv_decoding
+from snapwatch.sources.archives import archive_file, read_archive, sound_records, unpack_archives
 from snapwatch.sources.csv_tables import (
     read_history_csv,
     read_ledger_csv,
     write_history_csv,
     write_ledger_csv,
 )
-from snapwatch.sources.loose_csv import read_loose_csv
+from snapwatch.sources.loose_csv import read_loose_csv, write_loose_csv
 from tests.messy_data import zipped
 from tests.support import input_table, tuples
 
-AWKWARD = ["".join(text) for n in (1, 2, 3) for text in product('a"$,\r\n \\#\0\ufeff', repeat=n)]
+ODD_CHARACTERS = 'a"$,\r\n \\#\0\x01\ufeff\uffff'
+AWKWARD = ["".join(text) for n in (1, 2, 3) for text in product(ODD_CHARACTERS, repeat=n)]
 KEYS = b"api_number,upload_key,ingredient_key"
 MEMBERS = {
     "one.csv": KEYS + b',purpose\n001,NA,," a,""b""\r\nc\\"\n\nshort\n1,2,3,4,5\n',
@@ -37,17 +44,19 @@ def archive(tmp_path, members: dict[str, bytes]) -> str:
     return str(path)
 
 
-def test_any_text_survives_the_ledger_csv(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_any_text_survives_the_ledger_csv(spark, tmp_path, line_end):
     rows = [{"date_added": t, "num_records": 2**62 + 1, "weekly_report": t} for t in AWKWARD]
     ledger = input_table(spark, "upload_ledger", [*rows, {}, {}])
-    write_ledger_csv(ledger, f"{tmp_path}/ledger")
+    write_ledger_csv(ledger, f"{tmp_path}/ledger", line_end)
     assert tuples(read_ledger_csv(spark, f"{tmp_path}/ledger")) == tuples(ledger)
 
 
-def test_any_text_survives_the_history_csv(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_any_text_survives_the_history_csv(spark, tmp_path, line_end):
     rows = [{"api_number": t, "fields_changed": "", "upload_key": t} for t in AWKWARD]
     history = input_table(spark, "change_history", rows)
-    write_history_csv(history, f"{tmp_path}/history")
+    write_history_csv(history, f"{tmp_path}/history", line_end)
     assert tuples(read_history_csv(spark, f"{tmp_path}/history")) == tuples(history)
 
 
@@ -64,7 +73,7 @@ def test_the_history_is_quoted_with_dollars(spark, tmp_path):
 def test_a_hand_kept_ledger_is_read_by_name(spark, tmp_path):
     text = b"weekly_report,note,num_records,UploadKey,date_added\r\n,ok,12.0,007,3/7/2021\r\n"
     (tmp_path / "ledger.csv").write_bytes(text)
-    ledger = read_ledger_csv(spark, f"{tmp_path}/ledger.csv", line_end="\r\n")
+    ledger = read_ledger_csv(spark, f"{tmp_path}/ledger.csv")
     assert tuples(ledger) == {("007", "3/7/2021", 12, None, "ok"): 1}
 
 
@@ -77,12 +86,66 @@ def test_zipped_members_are_matched_by_name_and_kept_verbatim(spark, tmp_path):
 def test_loose_files_are_read_like_zipped_ones(spark, tmp_path):
     for name, content in MEMBERS.items():
         (tmp_path / name).write_bytes(content)
-    rows = read_loose_csv(spark, str(tmp_path))
+    rows = sound_records(read_loose_csv(spark, str(tmp_path)))
     assert tuples(rows, "raw_filename", *ROW_KEY, "purpose") == Counter(RECORDS)
     assert tuples(rows, "api_number") == {("001",): 1, ("02",): 1}
     assert rows.count() == len(RECORDS)
 
 
+def test_mixed_line_ends_and_malformed_records_read_alike_loose_and_zipped(spark, tmp_path):
+    members = {
+        "_crlf header.csv": KEYS + b"\r\n1,u,i\n2,u,i\n3,u,i\n",
+        "lf header.csv": KEYS + b'\n4,u,i\r\n"too\r\nshort"\r\n5,u,i',
+    }
+    (tmp_path / "loose").mkdir()
+    for name, content in members.items():
+        (tmp_path / "loose" / name).write_bytes(content)
+    expected = Counter(
+        [
+            *(("_crlf header.csv", well, "i", None) for well in "123"),
+            *(("lf header.csv", well, "i", None) for well in "45"),
+            ("lf header.csv", None, None, "too\r\nshort"),
+        ]
+    )
+    loose = read_loose_csv(spark, f"{tmp_path}/loose")
+    unzipped = unpack_archives(archive_file(spark, archive(tmp_path, members)), ["archive"])
+    for records in (loose, unzipped):
+        shown = records.selectExpr("raw_filename", "api_number", "ingredient_key", "malformed[0]")
+        assert tuples(shown) == expected
+
+
+def test_any_text_and_any_file_name_survive_the_loose_layout(spark, tmp_path):
+    names = ["x" * 264, "a.csv._COPYING_", "_hidden", ".", "a/b\n", "007"]
+    rows = [{"raw_filename": names[i % 6], "purpose": text} for i, text in enumerate(AWKWARD)]
+    snapshot = input_table(spark, "snapshot_rows", rows)
+    write_loose_csv(snapshot, f"{tmp_path}/loose")
+    found = read_loose_csv(spark, f"{tmp_path}/loose")
+    assert tuples(found, "raw_filename", "purpose") == tuples(snapshot, "raw_filename", "purpose")
+
+
+def test_a_ledger_with_a_broken_record_is_refused(spark, tmp_path):
+    text = "upload_key,date_added,num_records,weekly_report\nu,2024-01-06,1\n"
+    (tmp_path / "ledger.csv").write_text(text)
+    with pytest.raises(Exception, match="does not fit its header"):
+        read_ledger_csv(spark, f"{tmp_path}/ledger.csv").collect()
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(st.text('ab,,""\n\n\r\x01é\ufeff', max_size=120), st.sampled_from([16, 64, 4096]))
+def test_blocks_of_any_size_decode_like_the_standard_library(start, block_bytes):
+    # A file that ends in a line break inside an open quote has no single right reading.
+    body = f"{start}end"
+    lone_returns_hidden = body.replace("\r\n", "\0").replace("\r", "R").replace("\0", "\r\n")
+    records = filter(None, csv.reader(io.StringIO(lone_returns_hidden, newline="")))
+    expected = Counter(tuple(cell.replace("R", "\r") for cell in record) for record in records)
+    found = Counter()
+    with mock.patch.object(csv_decoding, "_BLOCK_BYTES", block_bytes):
+        for block in csv_decoding.CsvFile(lambda: io.BytesIO(f"x,y\n{body}".encode())).records():
+            misfits = isinstance(block, list)
+            found.update(map(tuple, block) if misfits else zip(*block.to_pydict().values()))
+    assert found == expected
+
+
 def test_a_lone_carriage_return_and_a_huge_cell_are_ordinary_text(spark, tmp_path):
     huge = "x" * 3_000_000
     member = KEYS + f"\na\rb,{huge},c\r\r\n".encode()

@@ -17,7 +17,7 @@ from snapwatch.plans.intake import Landing, RecordTable, rotate_archives, unpack
 from snapwatch.plans.release import publish, publish_if_new, read_released
 from snapwatch.queries.inputs import snapshots
 from snapwatch.queries.jobs import run_cycle
-from snapwatch.schema import EDIT, EVENT_COLUMNS, MANIFEST, REMOVAL
+from snapwatch.schema import EDIT, EVENT_COLUMNS, REMOVAL
 from snapwatch.sources.csv_tables import read_history_csv
 from snapwatch.sources.landing import describe_archives, list_archives
 from snapwatch.sources.store import Editions
@@ -181,7 +181,7 @@ def test_the_daily_job_resumes_from_landed_files(spark, archives, messy_dir, tmp
         if status == "accepted" and previous
         for event in one_by_one.events(previous, archive)
     ]
-    assert_same_rows(store.history.read(), expected_events)
+    assert_same_rows(store.history.read().drop("attempt"), expected_events)
     key = ("feed", "arrival_date")
     set_aside = tuples(list_archives(spark, store.quarantine.files), *key)
     assert set_aside and set_aside == tuples(outcomes.where("status = 'quarantined'"), *key)
@@ -240,8 +240,8 @@ def test_intake_jobs_add_only_what_is_new(spark, archives, messy_dir, tmp_path):
         job(archives)
         assert files_below(tmp_path) == written
 
-    shelved = describe_archives(list_archives(spark, f"{tmp_path}/shelf/files"))
-    assert set(tuples(jobs["archive_rotation"](archives), *MANIFEST.names)) <= set(tuples(shelved))
+    shelved = describe_archives(list_archives(spark, f"{tmp_path}/shelf/files")).drop("attempt")
+    assert set(tuples(jobs["archive_rotation"](archives), *shelved.columns)) <= set(tuples(shelved))
     n_malformed = sum(row["n_malformed"] or 0 for row in one_by_one.archive_validation(messy_dir))
     assert RecordTable(spark, f"{tmp_path}/unpacked/records").malformed().count() == n_malformed > 0
 

@@ -29,6 +29,12 @@ def test_removals_read_only_keys_and_carried_columns_of_two_dates(plan_of):
     assert "xxhash64" not in plan
 
 
+def test_archive_bytes_are_never_shuffled(plan_of, tight_limits):
+    shuffles = shuffled_columns(plan_of("schema_drift"))
+    assert any("path" in columns for columns in shuffles)
+    assert not any("content" in columns for columns in shuffles)
+
+
 @pytest.mark.parametrize("name", ["changed_entities", "entity_fingerprints"])
 def test_disclosures_are_compared_in_one_scan_and_one_narrow_shuffle(plan_of, name):
     plan = plan_of(name)

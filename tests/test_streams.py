@@ -13,12 +13,19 @@ from snapwatch.queries.inputs import snapshots
 from snapwatch.sources.tables import read_table
 from snapwatch.streaming.change_feed import watch_archives
 from snapwatch.streaming.disclosure_feed import DisclosureFeed
-from snapwatch.streaming.feed_state import FeedStatus
+from snapwatch.streaming.feed_state import FeedStatus, updated_status
 from snapwatch.streaming.first_seen import FirstSeen
 from snapwatch.streaming.inbox import replay
 from snapwatch.streaming.weekly_counts import WeeklyCounts
-from tests import one_by_one
-from tests.support import assert_same_rows, input_table, stated_rows, stopping_at, tuples
+from tests import messy_data, one_by_one
+from tests.support import (
+    assert_same_rows,
+    counted_jobs,
+    input_table,
+    stated_rows,
+    stopping_at,
+    tuples,
+)
 
 
 def replay_with_a_crash(table, position, watch, step: str) -> None:
@@ -39,7 +46,7 @@ def test_change_feed(spark, messy_dir, tmp_path):
     archives = read_table(spark, messy_dir, "landed_archives")
     watch = partial(watch_archives, store=store)
     replay_with_a_crash(archives, F.unix_micros("landed_at"), watch, "/history/")
-    assert_same_rows(store.history.read(), one_by_one.stream_change_feed(messy_dir))
+    assert_same_rows(store.history.read().drop("attempt"), one_by_one.stream_change_feed(messy_dir))
     manifest = store.manifest.read()
     assert tuples(manifest, "feed", "arrival_date") == tuples(archives, "feed", "arrival_date")
     assert {("late",), ("quarantined",)} <= set(tuples(manifest, "status"))
@@ -60,6 +67,27 @@ def test_feed_state(spark, messy_dir, tmp_path):
     assert_same_rows(job.read(), one_by_one.stream_feed_state(messy_dir))
 
 
+def test_feed_state_takes_no_more_passes_for_a_longer_log_of_misstated_sizes(spark, tmp_path):
+    def n_jobs(n_rows: int) -> int:
+        sizes = (9000 - i // 2 if i % 2 else 100 + i // 2 for i in range(n_rows))
+        log = [
+            {"arrival_id": i, "feed": "f", "n_bytes": size, "digest": f"d{i // 2}"}
+            for i, size in enumerate(sizes)
+        ]
+        log.append({"arrival_id": -1, "feed": "calm", "n_bytes": 1, "digest": "d"})
+        folder = tmp_path / str(n_rows)
+        folder.mkdir()
+        dated = [{**row, "arrival_date": date(2024, 1, 1)} for row in log]
+        data_dir = messy_data.write_tables(folder, {"arrival_log": dated})
+        no_status = FeedStatus(spark, data_dir).read().selectExpr("*", "date(NULL) AS latest_date")
+        with counted_jobs(spark) as jobs:
+            status = updated_status(no_status, read_table(spark, data_dir, "arrival_log"))
+            assert_same_rows(status.drop("latest_date"), one_by_one.stream_feed_state(data_dir))
+        return len(jobs)
+
+    assert n_jobs(2000) == n_jobs(8)
+
+
 def test_disclosure_feed(spark, messy_dir, tmp_path):
     job = DisclosureFeed(spark, str(tmp_path))
     rows = read_table(spark, messy_dir, "snapshot_rows")
