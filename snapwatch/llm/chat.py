@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from snapwatch.operators.running import earlier_count, earlier_rows, with_running
 
 PARTS = (
-    "array<struct<type:string,text:string,uri:string,width:int,height:int,seconds:double,pages:int>>"
+    "array<struct<type:string, text:string, uri:string,"
+    " width:int, height:int, seconds:double, pages:int>>"
 )
 TURN_START, ROLE_END, TURN_END = "### ", ": ", "</turn>\n"
 
@@ -27,7 +28,7 @@ _PENDING_PLACEHOLDER, _PENDING_BACKSLASH = "\\[", "\\]"
 class PartVisitor:
     """How many tokens each type of part expands to. Override a method to suit another encoder.
 
-    A size that is null, not finite or not positive counts as the smallest: one patch, token or page.
+    A size that is null, not finite or not positive counts as one patch, token or page.
     """
 
     bytes_per_token, patch_pixels, tokens_per_second, tokens_per_page = 4, 28, 25, 256
@@ -47,7 +48,8 @@ class PartVisitor:
         return _whole(part["pages"]) * self.tokens_per_page
 
     def handlers(self) -> Mapping[str, Callable[[Column], Column]]:
-        return {"text": self.text, "image": self.image, "audio": self.audio, "document": self.document}
+        """The method for each type of part. Extend this to add a type."""
+        return {kind: getattr(self, kind) for kind in ("text", "image", "audio", "document")}
 
     def visit(self, part: Column) -> Column:
         """The part's `type`, `text`, `uri` and `n_tokens`.
@@ -172,8 +174,9 @@ def audit_formatted(formatted: DataFrame) -> DataFrame:
     """Read each conversation back from its formatted rows, as digests to hold against the source.
 
     Returns `conv_id`, `n_turns`, `turns_sha256` (of each role and content, a line break after
-    each), `loss_chars` and `loss_sha256` (of all trained text) and `formatted_chars`. SHA-256 cannot
-    be computed in parts, so this step, unlike formatting, needs a conversation to fit one value.
+    each), `loss_chars` and `loss_sha256` (of all trained text) and `formatted_chars`.
+
+    SHA-256 cannot be computed in parts, so here, unlike in formatting, a conversation is one value.
     """
 
     def lines(turn: Column) -> Column:

@@ -69,7 +69,7 @@ def _searched(docs: DataFrame, benchmark: DataFrame, window_words: int) -> DataF
 
 
 def _shards(benchmark: DataFrame) -> Iterator[pa.Table]:
-    """The distinct items in at least one shard, each within the broadcast budget but for one item."""
+    """The distinct items in one or more shards, each within the budget but for its last item."""
     weight = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + _ITEM_BYTES
     items, size = measured_checkpoint(
         benchmark.select("item_id", "text").distinct(), n_bytes=F.zeroifnull(F.sum(weight))
@@ -119,7 +119,7 @@ class _Benchmark:
             starts, patterns = starts[inside], patterns[inside]
             hit |= covered(len(words), starts, starts + matcher.length)
             text, item = matcher.items_by_text(words.owners[starts], patterns)
-            listed.append(pa.table({"text": text.astype(np.int64), "id": self._item_ids.take(item)}))
+            listed.append(pa.table([text, self._item_ids.take(item)], schema=listed[0].schema))
 
         distinct = pa.concat_tables(listed).drop_null().group_by(["text", "id"], use_threads=False)
         ids = distinct.aggregate([]).sort_by([("text", "ascending"), ("id", "ascending")])
@@ -177,7 +177,7 @@ class WuManber:
         return bucket << half | self._hashes(symbols, starts) >> half
 
     def candidates(self, text: np.ndarray) -> np.ndarray:
-        """The starts that the shift table cannot skip. Many cursors each scan a stretch, in step."""
+        """The starts that the shift table cannot skip. Many cursors scan a stretch each."""
         n_windows = len(text) - self.length + 1
         cursors = np.arange(0, n_windows, _WORDS_PER_CURSOR)
         stops = np.minimum(cursors + _WORDS_PER_CURSOR, n_windows)

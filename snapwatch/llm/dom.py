@@ -32,7 +32,7 @@ HINT_WORDS = {
     "notice": "cookie cookies consent gdpr notice alert banner popup modal overlay dialog paywall",
     "form": "form search login signin signup register subscribe subscription newsletter",
     "links": "related recommended popular trending teaser share sharing social tags more",
-    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager skip toolbar",
+    "menu": "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager skip",
     "aside": "sidebar side aside rail widget widgets complementary",
     "footer": "footer foot bottom copyright legal contentinfo colophon",
     "header": "header head masthead topbar top logo",
@@ -91,7 +91,7 @@ def page_nodes(html: str | None) -> list[Node]:
     """The tree of a whole page, however malformed. Node 0 is the page itself."""
     builder = _TreeBuilder()
     # Marked sections are comments to a browser, but some make the standard parser give up.
-    builder.feed((html or "").removeprefix("﻿").replace("<![", "<!-["))
+    builder.feed((html or "").removeprefix("\ufeff").replace("<![", "<!-["))
     builder.close()
     builder.end_block()
     return builder.nodes
@@ -151,8 +151,8 @@ class _TreeBuilder(HTMLParser):
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
                 parent = self._open[-1].node
-                depth, n_link_chars = self.nodes[parent].depth + 1, min(self._n_link_chars, len(text))
-                self.nodes.append(Node(parent, depth, _TEXT, 0, n_link_chars, text))
+                depth, n_linked = self.nodes[parent].depth + 1, min(self._n_link_chars, len(text))
+                self.nodes.append(Node(parent, depth, _TEXT, 0, n_linked, text))
             self._pieces, self._n_link_chars = [], 0
 
     def _close_from(self, at: int) -> None:
@@ -168,7 +168,8 @@ def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:
     hints, hidden = [], False
     for name, value in attrs:
         if name in _NAMING_ATTRIBUTES and value:
-            hints += filter(None, (_HINT_OF.get(word.lower()) for word in _NAME_WORD.findall(value)))
+            words = map(str.lower, _NAME_WORD.findall(value))
+            hints += filter(None, map(_HINT_OF.get, words))
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
             hidden = True
     return min(hints, default=0), hidden

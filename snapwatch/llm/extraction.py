@@ -21,7 +21,7 @@ from snapwatch.llm.tree_model import BOILERPLATE, CONTENT, FRAME, Evidence, Fore
 from snapwatch.llm.words import text_function
 from snapwatch.session import written_copy
 
-_N_COLUMNS, _VALUES_PER_COLUMN = 14, 24
+_N_COLUMNS, _VALUES_PER_COLUMN = 15, 24
 _BATCH_PAGES = 40
 _SHARE_BANDS = (0.02, 0.1, 0.3, 0.6, 1, 1.5)
 _RUNNING_TEXT = ("title", "heading", "paragraph", "quote", "list", "item")
@@ -110,8 +110,10 @@ class _Pages:
         named = self._is(*_FURNITURE) | ((self.hints > 0) & (self.hints != HINTS.index("content")))
         # What holds the title and much of the text wraps the page, whatever it is called, and an
         # article's own header is not the site's.
-        self.wraps = named & (self.titles > 0) & (self.shares > 0.5) & (self.prose > 2 * self.titles)
-        self.heads = named & (self.titles > 0) & self.forest.any_above(self._is("article"))
+        titled = named & (self.titles > 0)
+        self.promising = self._is("article", "main") | (self.hints == HINTS.index("content"))
+        self.wraps = titled & (self.shares > 0.5) & (self.prose > 2 * self.titles)
+        self.heads = titled & self.forest.any_above(self.promising)
         self.furniture = named & ~self.wraps & ~self.heads
         self.in_furniture = self.forest.any_above(self.furniture)
 
@@ -139,13 +141,22 @@ class _Pages:
         ]
         return np.select(relations, range(1, len(relations) + 1))
 
+    def _with_headline(self, bodies: np.ndarray, free: np.ndarray) -> np.ndarray:
+        """Each of `bodies`, or its parent if it has no title and follows a headline there."""
+        headlines = self._is("title", "heading") | (free <= 2 * self.titles)
+        headlines = np.flatnonzero(headlines & (free > 0))
+        first = np.full(len(bodies), len(bodies))
+        np.minimum.at(first, self.above[headlines], headlines)
+        follows = (first[self.above[bodies]] < bodies) & (self.titles[bodies] == 0)
+        return np.where(follows, self.above[bodies], bodies)
+
     def _columns(self) -> Iterator[np.ndarray]:
         """The features, each as small whole numbers."""
         running, is_text = self._is(*_RUNNING_TEXT), self._is("text")
         free_prose = self.own_prose * ~self.in_furniture
         holders = np.where(running[self.above], self.above[self.above], self.above)
         held = np.bincount(holders, free_prose, len(holders))
-        promising = self._is("article", "main") | (self.hints == HINTS.index("content"))
+        promising = self.promising
         densest = self._best_of_page(held * (1 + 3 * (self.titles > 0)) * (1 + 3 * promising))
         title = self._best_of_page(self._is("title") * ~self.in_furniture * self.prose)
         free = self.forest.sum_below(free_prose)
@@ -166,6 +177,7 @@ class _Pages:
         yield self.kinds[self.above]
         yield np.select([self.furniture, self.wraps, self.heads, promising], [1, 2, 3, 4])
         yield self._relation_to(densest) * 2 + (shape > 0)
+        yield self._relation_to(self._with_headline(densest, free)) * 2 + (shape > 0)
         yield self._relation_to(title) * 2 + (shape > 0)
         yield by_shape(1 - (self.prose + 1) / (self.chars + 1), (0.02, 0.3, 0.6, 0.85))
         yield by_shape(self.chars, (1, 20, 60, 200, 1000))
@@ -178,7 +190,8 @@ class _Pages:
 
     def evidence(self) -> Evidence:
         features = np.stack(list(self._columns()), axis=1)
-        return Evidence(self.forest, features + np.arange(_N_COLUMNS) * _VALUES_PER_COLUMN, self.shares)
+        features += np.arange(_N_COLUMNS) * _VALUES_PER_COLUMN
+        return Evidence(self.forest, features, self.shares)
 
     def states(self, main_texts: Sequence[str]) -> np.ndarray:
         """The states under which the pages have these main texts.
@@ -199,7 +212,7 @@ class _Pages:
         return states
 
     def marked_article(self) -> np.ndarray:
-        """The nodes of a page's only `<article>`, if that holds most of the text outside furniture."""
+        """The nodes of a page's only `<article>`, if it has most of the text outside furniture."""
         articles = self._is("article") & ~self.in_furniture
         free = self.forest.sum_below(self.own_prose * ~self.in_furniture)
         alone = self.forest.sum_below(articles)[self.roots] == 1

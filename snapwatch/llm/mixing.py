@@ -47,10 +47,10 @@ class Mixer:
     """A corpus, measured once, from which mixes of any budget can be drawn.
 
     `docs` needs `doc_id`, `text` and `source`, and is read again by `mixed`. `size` defaults to the
-    number of words, and null counts as 0. A budget is a multiple of the corpus's size. Sources share
-    it by weight, but none gives more than `max_passes` times its own size: the excess goes to the
-    others, and is left unspent if all are exhausted. Each source misses its target by at most half
-    a document.
+    number of words, and null counts as 0. A budget is a multiple of the corpus's size. Sources
+    share it by weight, but none gives more than `max_passes` times its own size: the excess goes to
+    the others, and is left unspent if all are exhausted. Each source misses its target by at most
+    half a document.
 
     A null source is a source like any other. One without size or weight gives nothing. Rows equal
     in id and text count separately and are taken equally often. An empty table gives no rows. The
@@ -96,7 +96,7 @@ class Mixer:
         return unwrapped(rows.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))))
 
     def _targets(self, budget: float) -> DataFrame:
-        """Raise the share per unit of weight until the sources not yet exhausted fill the budget."""
+        """Raise the share per unit of weight until the unexhausted sources fill the budget."""
         if budget < 0:
             raise ValueError("the budget must not be negative")
         size, weight = F.col("source_size"), F.greatest("weight", F.lit(0.0))

@@ -154,7 +154,7 @@ class NeighbourIndex:
         return np.array([counts.get(partition, 0) for partition in range(self.n_partitions)])
 
     def _strips(self, counts: np.ndarray) -> Column:
-        """The number of strips into which a row's partition is cut on the side with these counts."""
+        """Into how many strips a row's partition is cut on the side that has these counts."""
         n_strips = ", ".join(map(str, -(-counts // self._tile_rows)))
         return F.expr(f"array({n_strips})[partition]")
 
@@ -230,7 +230,8 @@ def _nearest(k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:
     if len(queries) and len(rows):
         rows = _without_surplus_copies(rows, k + 1)
         (asked, asked_norms), (held, held_norms) = _scaled(queries), _scaled(rows)
-        query_ids, ids, held_units = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy(), _units(rows)
+        query_ids, ids = queries["vec_id"].to_numpy(), rows["vec_id"].to_numpy()
+        held_units = held / held_norms[:, None]
 
         def cosines(query: np.ndarray, row: np.ndarray) -> np.ndarray:
             return (asked[query] * held[row]).sum(axis=1) / (asked_norms[query] * held_norms[row])
@@ -246,10 +247,8 @@ def _nearest(k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:
             best = _first_of_each(query, (-scores, ids[row]), k)
             found.append((query[best], row[best], scores[best]))
     query, row, scores = map(np.concatenate, zip(*found))
-    matched = rows.select(["vec_id", "partition"]).take(row).columns
-    return pa.table(
-        [queries["vec_id"].take(query), *matched, scores], ["query_id", "vec_id", "partition", "score"]
-    )
+    matched = {name: rows[name].take(row) for name in ("vec_id", "partition")}
+    return pa.table({"query_id": queries["vec_id"].take(query), **matched, "score": scores})
 
 
 def _without_surplus_copies(rows: pa.Table, n_needed: int) -> pa.Table:

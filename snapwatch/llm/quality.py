@@ -1,7 +1,7 @@
 """A quality classifier: a factorisation machine over words, structure and metadata.
 
 Every feature has a weight and a short vector of factors, and each two features interact by the dot
-product of their vectors (Rendle, "Factorization Machines", 2010). That lets a share of symbols count
+product of their vectors (Rendle, "Factorization Machines", 2010). So a share of symbols can count
 differently in a short text and in a long one, or beside different words. No pair is ever formed,
 since the sum over all pairs is half of the square of the sum less the sum of the squares.
 
@@ -71,7 +71,8 @@ class FactorisationMachine:
     def logits(self, x: Features) -> np.ndarray:
         square_of_sum = (self._weighted_sums(x, self.factors) ** 2).sum(axis=1)
         sum_of_squares = self._weighted_sums(x, np.einsum("fr,fr->f", *[self.factors] * 2), 2)
-        return self.bias + self._weighted_sums(x, self.weights) + (square_of_sum - sum_of_squares) / 2
+        interactions = (square_of_sum - sum_of_squares) / 2
+        return self.bias + self._weighted_sums(x, self.weights) + interactions
 
     def gradients(self, x: Features, errors: np.ndarray) -> list[np.ndarray]:
         """The gradients for bias, weights and factors, given those for the documents' logits."""
@@ -83,7 +84,8 @@ class FactorisationMachine:
 
         sums = self._weighted_sums(x, self.factors)
         of_factors = np.stack([spread(errors * column) for column in sums.T], axis=1)
-        return [errors.sum(), spread(errors), of_factors - spread(errors, 2)[:, None] * self.factors]
+        of_factors -= spread(errors, 2)[:, None] * self.factors
+        return [errors.sum(), spread(errors), of_factors]
 
     def fit(
         self, x: Features, labels: np.ndarray, weights: np.ndarray, random: np.random.Generator

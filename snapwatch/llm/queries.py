@@ -119,8 +119,8 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _training_labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    labels = read_corpus_table(spark, data_dir, "labels")
-    return labels.where(~in_fold(HELD_OUT_FOLD, N_FOLDS)).select("doc_id", F.col(name).alias("label"))
+    labels = read_corpus_table(spark, data_dir, "labels").where(~in_fold(HELD_OUT_FOLD, N_FOLDS))
+    return labels.select("doc_id", F.col(name).alias("label"))
 
 
 def _verdicts(docs: DataFrame, score: Column, threshold: float) -> DataFrame:

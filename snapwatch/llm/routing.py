@@ -29,7 +29,9 @@ class Router(NamedTuple):
         return np.argsort(-self.logits(units), axis=1, kind="stable")
 
 
-def balanced_parts(neighbours: np.ndarray, n_halvings: int, random: np.random.Generator) -> np.ndarray:
+def balanced_parts(
+    neighbours: np.ndarray, n_halvings: int, random: np.random.Generator
+) -> np.ndarray:
     """Each node's part after halving the graph that often. Parts differ by one node at most.
 
     All parts are halved together, by spectral bisection: noise that is averaged over and over along

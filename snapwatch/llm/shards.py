@@ -148,7 +148,8 @@ def read_sequences(uri: str, first_slot: int = 0) -> Iterator[np.ndarray]:
         with open_file(f"{uri}/{name}") as stream:
             stream.seek(byte_offset)
             while slot < layout.n_sequences and layout.place(slot)[0] == name:
-                yield np.frombuffer(stream.read(layout.stride), layout.dtype, layout.sequence_length)
+                stored = stream.read(layout.stride)
+                yield np.frombuffer(stored, layout.dtype, layout.sequence_length)
                 slot += 1
 
 

@@ -77,7 +77,9 @@ def near_duplicate_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """Keep one row, with all its columns, of each group of `near_duplicate_groups`.
 
     The smallest id stays, and a null id only if there is no other. Among rows with that id the

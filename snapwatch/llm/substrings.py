@@ -7,7 +7,7 @@ past the wanted length, since every longer repeat is covered by repeated windows
 
 Texts are dealt by hash into blocks of a few megabytes, once; every level reuses that shuffle. At
 each level a block asks about its *distinct* windows, in one packed message per bucket of hashes,
-and gets a bit back for each. A passage that fills a third of the corpus is thus one entry per block.
+and gets a bit back for each. A passage that fills a third of the corpus is one entry per block.
 Short windows only narrow the search, so four bytes name them: a chance match costs a candidate and
 loses nothing. The last level decides, and compares 96 bits within a bucket.
 """
@@ -39,7 +39,7 @@ _SHORTEST_WINDOW = 5
 _ROW_BYTES = 64
 _NO_ID = np.iinfo(np.int64).max
 
-# One message of each block carries `candidates`, the block's own note of the windows it asked about,
+# One message of each block carries `candidates`, the block's note of the windows it asked about,
 # which the bucket hands back unread.
 _ADDRESS = [("block", pa.int64()), ("bucket", pa.int64()), ("candidates", pa.binary())]
 _QUESTIONS = pa.schema(

@@ -43,7 +43,7 @@ IDENTITY_TERMS = (
 )
 
 # Quotes and marks beyond ASCII, which would otherwise stick to the words beside them.
-_TYPOGRAPHIC_MARKS = "“”„‘’«»‹›¡¿…–— "
+_TYPOGRAPHIC_MARKS = "“”„‘’«»‹›¡¿…–—\xa0"
 _BEGINNING_BYTES = range(4, 9)
 _SENTENCE = re.compile(r"[^.!?\n]{1,400}\w*")
 _SWAPS_PER_SENTENCE = 4
@@ -151,7 +151,7 @@ def train_toxicity_model(
     return ToxicityModel(vocabulary, *fitted)
 
 
-def counterfactuals(text: str, identity_terms: TermGroups = IDENTITY_TERMS) -> list[tuple[str, str]]:
+def counterfactuals(text: str, identity_terms: TermGroups) -> list[tuple[str, str]]:
     """Each sentence that names a group, in lower case, paired with copies that name others."""
     places = {term: (terms, at) for terms in identity_terms for at, term in enumerate(terms)}
 
@@ -238,7 +238,8 @@ def _fit(
 
     def gradients() -> list[np.ndarray]:
         project()
-        errors = shares * (sigmoid(bias + rows.evidence(weights) - allowance * rows.lengths) - labels)
+        logits = bias + rows.evidence(weights) - allowance * rows.lengths
+        errors = shares * (sigmoid(logits) - labels)
         gaps = 2 * pair_shares * (said.evidence(weights) - swapped.evidence(weights))
         terms = ((rows, errors), (said, gaps), (swapped, -gaps))
         of_weights = sum(texts.gradient(of_texts, len(weights)) for texts, of_texts in terms)

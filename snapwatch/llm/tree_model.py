@@ -18,7 +18,7 @@ FRAME, CONTENT, BOILERPLATE = range(3)
 # Added to the edge potentials, by parent and child state. Content holds no frame, and boilerplate
 # holds nothing else.
 _RULED_OUT = np.array([[0, 0, 0], [-1, 0, 0], [-1, -1, 0]]) * 1e4
-_N_STEPS, _RATE, _DECAY = 240, 0.15, 2e-4
+_N_STEPS, _RATE, _DECAY = 400, 0.15, 2e-4
 
 
 class Forest:

@@ -24,7 +24,8 @@ class Vocabulary:
 
     def __init__(self, path: str, folder: str | None = None, pattern: str = SPLIT_PATTERN):
         lines = Path(folder or os.environ.get("TOKENIZER_DIR", ""), path).read_bytes().splitlines()
-        self._ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        entries = map(bytes.split, lines)
+        self._ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self._pattern = pattern
         self.name = Path(path).name
         self.end_of_text = max(self._ranks.values()) + 1

@@ -93,8 +93,8 @@ class Words:
         """Ordered runs of words as one `SPANS` value per text."""
         bounds = np.searchsorted(starts, self.bounds)
         first_word = np.repeat(self.bounds[:-1], np.diff(bounds))
-        runs = pa.StructArray.from_arrays([starts - first_word, ends - first_word], ["start", "end"])
-        return as_lists(runs, bounds)
+        edges = [starts - first_word, ends - first_word]
+        return as_lists(pa.StructArray.from_arrays(edges, ["start", "end"]), bounds)
 
 
 def hash_each(values: pa.Array) -> np.ndarray:

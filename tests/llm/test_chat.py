@@ -44,9 +44,9 @@ def test_no_text_or_role_can_forge_a_mark(spark):
 
 
 def test_nulls_ties_repeats_and_a_very_long_text(spark):
-    rows = [(1, 1, "user", "b"), (1, 1, "assistant", "z"), (1, 1, "assistant", "a"), (1, 1, "user", "b")]
+    rows = [*[(1, 1, "user", "b")] * 2, (1, 1, "assistant", "z"), (1, 1, "assistant", "a")]
     rows += [(1, None, "assistant", "last"), (1, 0, None, None), (2, 0, "assistant", "")]
-    rows += [(None, 0, "user", "x"), (None, 1, "assistant", "é#" * 1_000_000), (3, 0, "user", "only")]
+    rows += [(None, 0, "user", "x"), (None, 1, "assistant", "é#" * 10**6), (3, 0, "user", "only")]
     assert read_back(formatted(spark, rows)) == digests(rows)
     assert read_back(formatted(spark, [])) == {}
 
@@ -84,7 +84,8 @@ def test_parts_become_ordered_placeholders_with_references_and_token_counts(spar
         (1, "image", None, 1),
     ]
     assert row.n_tokens == 571 + 4
-    assert [row.text[start:][:length] for start, length in row.loss_spans] == ["<|document|><|image|>"]
+    [(start, length)] = row.loss_spans
+    assert row.text[start:][:length] == "<|document|><|image|>"
 
 
 def test_the_plan_has_no_python_and_one_shuffle(spark, capsys):

@@ -45,9 +45,10 @@ def test_odd_rows_against_brute_force(spark, budget):
     for _, item in items[:21]:
         texts += [f"{prose(rng, 5, 9)}.\n{item[rng.choice([0, 3]) :].upper()}", item[:-3]]
     rows = [*enumerate(texts), (2, "LONE"), (None, "lone lone")]
+    docs = with_clashes(table(spark, DOCS, rows))
 
     with session.default_settings(spark, {session.BROADCAST_BYTES: budget}):
-        found = find_contamination(with_clashes(table(spark, DOCS, rows)), table(spark, ITEMS, items))
+        found = find_contamination(docs, table(spark, ITEMS, items))
     assert Counter(
         (*row[:3], tuple(at for span in row.hit_spans for at in range(*span)), tuple(row.item_ids))
         for row in found.collect()
@@ -69,12 +70,13 @@ def test_clean_rows_stay_whole(spark):
     clean = [(1, "nothing to see"), (1, "nothing to see"), (2, None), (3, "the answer")]
     docs = with_clashes(table(spark, DOCS, [*clean, (3, "So: the answer is 42.")]))
     benchmark = table(spark, "item_id string, text string", [("q1", "The answer is 42")])
-    assert tuples(drop_contaminated(docs, benchmark)) == tuples(with_clashes(table(spark, DOCS, clean)))
+    kept = drop_contaminated(docs, benchmark)
+    assert tuples(kept) == tuples(with_clashes(table(spark, DOCS, clean)))
 
 
 def test_either_table_may_be_empty(spark):
     docs, items = table(spark, DOCS, [(1, "a b")]), table(spark, ITEMS, [(1, "a b")])
-    assert list(map(tuple, find_contamination(docs, items.limit(0)).collect())) == [(1, 2, 0, [], [])]
+    assert find_contamination(docs, items.limit(0)).collect() == [(1, 2, 0, [], [])]
     assert find_contamination(docs.limit(0), items).collect() == []
 
 

@@ -16,6 +16,7 @@ from snapwatch.llm.tree_model import FRAME, Evidence, Forest, TreeModel
 from tests.llm.support import prose, table, with_clashes
 from tests.support import tuples
 
+LABELLED = "html string, text string"
 PARENTS = np.array([-1, 0, 1, 1, 0, -1])
 
 
@@ -25,7 +26,8 @@ def model_and_evidence():
     for weights in (model.node_weights, model.edge_weights):
         weights += numbers.normal(size=weights.shape)
     features = numbers.integers(3, size=(6, 2)) + [0, 3]
-    return model, Evidence(Forest(PARENTS, np.array([0, 1, 2, 2, 1, 0])), features, numbers.random(6))
+    forest = Forest(PARENTS, depths=np.array([0, 1, 2, 2, 1, 0]))
+    return model, Evidence(forest, features, numbers.random(6))
 
 
 def all_assignments(model: TreeModel, evidence: Evidence) -> dict[tuple, float]:
@@ -38,7 +40,8 @@ def all_assignments(model: TreeModel, evidence: Evidence) -> dict[tuple, float]:
 
 def test_messages_give_the_marginals_of_all_assignments(model_and_evidence):
     model, evidence = model_and_evidence
-    expected = sum(p * np.eye(3)[list(states)] for states, p in all_assignments(model, evidence).items())
+    chances = all_assignments(model, evidence)
+    expected = sum(chance * np.eye(3)[list(states)] for states, chance in chances.items())
     assert model.marginals(evidence) == pytest.approx(expected)
 
 
@@ -66,7 +69,7 @@ def test_gradients_equal_finite_differences(model_and_evidence):
         ("<p><b>one<br>two<p>three</b> more</p></div>four</p>five", "one|two|three more|four|five"),
         ('<title>t</title><script>var p = "</p>";</script><!-- <p>no --><p>yes', ["yes"]),
         ("<ul><li>a<li>b<ul><li>c</ul></ul><table><tr><td>d<td>e<tr><td>f", list("abcdef")),
-        ("<div><button>x</div>a<p hidden>x<p>b <i style='display: none'>x</i><svg/>c", ["a", "b c"]),
+        ("<div><button>x</div>a<p hidden>x<p>b <i style='display:none'>x</i><svg/>c", ["a", "b c"]),
         ("<![if x]><![odd]>a<p title='>'>b", ["a", "b"]),
     ],
 )
@@ -80,7 +83,8 @@ def unmarked_page(rng: random.Random, n_paragraphs: int, n_comments: int) -> tup
     lines = [prose(rng, 5), *(f"{prose(rng, rng.randint(1, 60))}." for _ in range(n_paragraphs))]
     paragraphs = [f"<p>{line}</p>" for line in lines[1:]]
     paragraphs.insert(rng.randrange(n_paragraphs), f"<div class=ad><p>{prose(rng, 30)}.</div>")
-    comments = (f"<div><div>{prose(rng, 2)}</div><p>{prose(rng, 30)}.</div>" for _ in range(n_comments))
+    comment = "<div><div>{}</div><p>{}.</div>"
+    comments = (comment.format(prose(rng, 2), prose(rng, 30)) for _ in range(n_comments))
     parts = [f"<a href=/>{prose(rng, 6)}</a>", f"<h1>{lines[0]}</h1>{''.join(paragraphs)}"]
     parts += ["".join(comments), f"&copy; {prose(rng, 9)}."]
     return "".join(f"<div>{part}</div>" for part in parts), "\n".join(lines)
@@ -89,11 +93,11 @@ def unmarked_page(rng: random.Random, n_paragraphs: int, n_comments: int) -> tup
 def test_held_out_pages_of_any_length_and_odd_rows(spark):
     rng = random.Random(9)
     pages = [unmarked_page(rng, rng.randint(2, 9), rng.randint(0, 5)) for _ in range(160)]
-    training = table(spark, "html string, text string", [*pages[:120], pages[0], (None, ""), ("", "")])
+    training = table(spark, LABELLED, [*pages[:120], pages[0], (None, ""), ("", "")])
     model = train_extractor(with_clashes(training))
     held_out = [*pages[120:], unmarked_page(rng, 8000, 2), unmarked_page(rng, 5, 300)]
     held_out += [held_out[0], (None, ""), ("", ""), ("<div>" * 3000, "")]
-    expected = with_clashes(table(spark, "html string, text string", held_out))
+    expected = with_clashes(table(spark, LABELLED, held_out))
     assert tuples(extract_main_text(expected, model)) == tuples(expected.drop("html"))
     assert extract_main_text(expected.limit(0), model).collect() == []
 

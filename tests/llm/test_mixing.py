@@ -1,6 +1,5 @@
 """The mix against targets worked out by hand and against sorting each source by hash."""
 
-import random
 from collections import Counter
 
 import pytest

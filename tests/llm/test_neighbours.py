@@ -22,7 +22,7 @@ def recall(found: list, vectors: np.ndarray, query_ids: range, k: int) -> float:
         rows = sorted(row for row in found if row.query_id == query)
         assert [row.rank for row in rows] == list(range(1, k + 1))
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
-        assert [row.score for row in rows] == pytest.approx(cosines[[r.vec_id for r in rows]], abs=1e-14)
+        assert all(row.score == pytest.approx(cosines[row.vec_id], abs=1e-14) for row in rows)
         n_true += sum(row.score > np.sort(cosines)[-k] - 1e-12 for row in rows)
     return n_true / (k * len(query_ids))
 
@@ -37,7 +37,8 @@ def test_bisection_is_balanced_and_finds_the_weak_cuts():
 
 def test_clustered_vectors_need_few_probes_and_a_hot_partition_is_tiled(spark):
     numbers = np.random.default_rng(1)
-    vectors = numbers.normal(size=(40, 16))[np.arange(3000) % 40] + numbers.normal(0, 0.2, (3000, 16))
+    vectors = numbers.normal(size=(40, 16))[np.arange(3000) % 40]
+    vectors += numbers.normal(0, 0.2, (3000, 16))
     vectors[::3] = vectors[0]
     rows = with_clashes(table(spark, VECTORS, enumerate(vectors.tolist())))
     index = NeighbourIndex(rows, sample_size=1500, tile_bytes=200 * 16 * 8)
@@ -49,7 +50,8 @@ def test_clustered_vectors_need_few_probes_and_a_hot_partition_is_tiled(spark):
 
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
-    usable = [(1, [1, 0]), (1, [1, 0]), (2, [0, 1e300]), (3, [0, 1e-300]), (4, [-2, 0]), (4, [5, 5])]
+    usable = [(1, [1, 0]), (1, [1, 0]), (2, [0, 1e300]), (3, [0, 1e-300])]
+    usable += [(4, [-2, 0]), (4, [5, 5])]
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1], [1, 0, 0]]
     rows = table(spark, VECTORS, [*usable, *enumerate(unusable, 10), (None, [1, 0])])
     found = NeighbourIndex(rows).search(rows.where("vec_id NOT IN (2, 3, 4)"), k=5, n_probes=1)

@@ -44,5 +44,6 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_clean(spark, sam
 
 def test_empty_tables_give_an_empty_index(spark, sample_dir, tmp_path):
     for name in ("documents", "labels", "benchmark"):
-        read_corpus_table(spark, sample_dir, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+        no_rows = read_corpus_table(spark, sample_dir, name).limit(0)
+        no_rows.write.parquet(f"{tmp_path}/{name}.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []

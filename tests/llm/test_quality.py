@@ -42,10 +42,12 @@ def test_linear_time_scoring_equals_the_sum_over_all_pairs(machine_and_input):
 def test_gradients_equal_finite_differences(machine_and_input):
     machine, x = machine_and_input
     errors, numbers = np.array([1.0, -2.0, 0.5]), np.random.default_rng(1)
-    for values, gradient in zip((machine.weights, machine.factors), machine.gradients(x, errors)[1:]):
+    _, *gradients = machine.gradients(x, errors)
+    for values, gradient in zip((machine.weights, machine.factors), gradients):
         step, before = numbers.normal(0, 1e-6, values.shape), errors @ machine.logits(x)
         values += step
-        assert errors @ machine.logits(x) - before == pytest.approx((gradient * step).sum(), rel=1e-3)
+        change = errors @ machine.logits(x) - before
+        assert change == pytest.approx((gradient * step).sum(), rel=1e-3)
 
 
 def test_odd_rows_are_scored_and_a_long_text_is_judged_as_a_whole(spark):
@@ -74,7 +76,8 @@ def test_without_labels_every_score_is_one_half(spark):
 
 
 def test_the_sample_keeps_its_bounds_and_the_classes_their_shares(spark):
-    docs = spark.range(1000).selectExpr("id AS doc_id", "lpad(id, if(id < 100, 50, 5), 'x') AS text")
+    text = "lpad(id, if(id < 100, 50, 5), 'x') AS text"
+    docs = spark.range(1000).selectExpr("id AS doc_id", text)
     labels = docs.selectExpr("doc_id", "int(doc_id < 100) AS label")
     sample = labelled_sample(docs, labels, max_docs=60, max_bytes=1000)
     assert tuples(sample, "label", "weight") == {(1.0, 10.0): 10, (0.0, 30.0): 30}
@@ -89,7 +92,7 @@ def test_held_out_accuracy(spark, large_sample_dir):
 def test_held_out_labels_language_and_source_change_no_score(spark, samples, tmp_path, query):
     data_dir = f"{samples}/sf0.001"
     docs, labels = (queries.read_corpus_table(spark, data_dir, t) for t in ("documents", "labels"))
-    flipped = {n: F.when(in_fold(2, 4), 1 - F.col(n)).otherwise(F.col(n)) for n in labels.columns[1:]}
+    flipped = {name: F.abs(F.col(name) - in_fold(2, 4).cast("int")) for name in labels.columns[1:]}
     labels.withColumns(flipped).write.parquet(f"{tmp_path}/labels.parquet")
     docs.drop("lang", "source").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
     assert tuples(query(spark, str(tmp_path))) == tuples(query(spark, data_dir))

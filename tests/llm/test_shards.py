@@ -48,7 +48,8 @@ def test_keys_give_unrelated_orders_also_of_huge_ranges():
 def test_odd_rows_come_back_from_the_files(spark, vocabulary, tmp_path):
     rng = random.Random(7)
     texts = [None, "", "<|endoftext|>", "é\U0001f9ea\r\n\0", " " * 70_000, prose(rng, 12_000)]
-    rows = [*enumerate(texts), (None, "no id"), *((9, prose(rng, rng.randrange(40))) for _ in range(60))]
+    rows = [*enumerate(texts), (None, "no id")]
+    rows += [(9, prose(rng, rng.randrange(40))) for _ in range(60)]
     rows += rows[-2:]
     docs = with_clashes(table(spark, DOCS, rows))
     folder = tmp_path / "some shards"

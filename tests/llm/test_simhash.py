@@ -32,7 +32,7 @@ def plain_groups(rows: list[tuple]) -> Counter:
             group.update(dict.fromkeys(merged, merged))
 
     def smallest_id(value: int) -> int | None:
-        return min((i for i, other in prints if other in group[value] and i is not None), default=None)
+        return min({i for i, other in prints if other in group[value]} - {None}, default=None)
 
     return Counter((doc_id, value, smallest_id(value)) for doc_id, value in prints)
 
@@ -94,7 +94,8 @@ def test_one_whole_row_of_each_group_stays_also_without_broadcasts(spark, odd_ro
 
 def test_the_query_on_the_sample_tables(spark, sample_dir):
     docs = queries.read_corpus_table(spark, sample_dir, "documents").select("doc_id", "text")
-    expected = Counter((i, f"{value:016x}", group) for i, value, group in plain_groups(docs.collect()))
+    groups = plain_groups(docs.collect())
+    expected = Counter((doc_id, f"{value:016x}", group) for doc_id, value, group in groups)
     result = queries.simhash_dedup(spark, sample_dir)
     assert tuples(result, "doc_id", "fingerprint", "component_id") == expected
 

@@ -42,8 +42,8 @@ def test_odd_rows_against_brute_force(spark, length):
         return "".join(piece + rng.choice(gaps) for piece in pieces)
 
     rows = [(rng.choice([None, *range(-5, 60)]), patchwork()) for _ in range(90)]
-    rows += [*rows[:5], (70, None), (70, ""), (71, " \n"), (72, "la " * 500), (-(2**63), passages[0])]
-    rows.append((73, prose(rng, 60_000) + " " + rows[0][1]))
+    rows += [*rows[:5], (70, None), (70, ""), (71, " \n"), (72, "la " * 500)]
+    rows += [(-(2**63), passages[0]), (73, prose(rng, 60_000) + " " + rows[0][1])]
     docs = with_clashes(table(spark, DOCS, rows))
     found = Counter(
         (

@@ -26,7 +26,8 @@ def biased(spark):
     insults = ["idiot", "moron", "clown", "fool"]
     toxic = [f"{prose(rng, 4)} gay {prose(rng, 2)} {insults[i % 4]}." for i in range(60)]
     neutral = [f"{prose(rng, 4)} straight {prose(rng, 3)}." for _ in range(140)]
-    docs = table(spark, DOCS, [*enumerate(toxic + neutral), (200, None), (None, "x"), (0, toxic[0])])
+    odd_rows = [(200, None), (None, "x"), (0, toxic[0])]
+    docs = table(spark, DOCS, [*enumerate(toxic + neutral), *odd_rows])
     labels = [*((i, int(i < 60)) for i in range(201)), (7, None), (None, 1)]
     return with_clashes(docs), table(spark, LABELS, labels)
 
