@@ -65,4 +65,4 @@ if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("data_dir")
     index = run(build_session(), parser.parse_args().data_dir)
-    index.groupBy("folder").agg(F.count("*").alias("sequences"), F.sum("n_tokens")).show(truncate=False)
+    index.groupBy("folder").agg(F.count("slot"), F.sum("n_tokens")).show(truncate=False)
