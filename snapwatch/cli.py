@@ -141,7 +141,7 @@ def _parser() -> argparse.ArgumentParser:
     daily_run = command(daily, "landing", "store")
     daily_run.add_argument("--keep-all", action="store_true", help="keep weekday archives too")
     daily_run.add_argument("--records", help="Parquet of curated records by feed and arrival_date")
-    daily_run.add_argument("--lookups", help="folder of translation tables to curate by and release")
+    daily_run.add_argument("--lookups", help="folder of translation tables to use and release")
     daily_run.add_argument(
         "--weekly-reports", action="store_true", help="close past weeks and show the backlog"
     )

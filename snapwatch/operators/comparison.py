@@ -114,8 +114,8 @@ class Comparison:
             "stack(2, false, previous_date, previous_attempt, true, arrival_date, attempt)"
             " AS (is_new, own_date, own_attempt)",
         )
-        delivered = records.withColumnsRenamed({"arrival_date": "own_date", "attempt": "own_attempt"})
-        rows = lookup(delivered, sides, ["feed", "own_date", "own_attempt"], rescan=True)
+        own = {"arrival_date": "own_date", "attempt": "own_attempt"}
+        rows = lookup(records.withColumnsRenamed(own), sides, ["feed", *own.values()], rescan=True)
         further = [f"to_json({_OTHER_CELLS})"] if all_columns else []
         rows = rows.withColumn("row_hash", hash_of([*_compared_cells(columns, scope), *further]))
         return cls(rows, columns, F.col("arrival_date").cast("string"), scope)
@@ -193,7 +193,7 @@ class Comparison:
         # Equal rows differ in a carried column only where their pair does not compare it. An edit
         # is then labelled from one of the rows, but a removal with the first value of each column.
         firsts = (f"min({name}) AS first_{name}" for name in CARRIED_COLUMNS)
-        carried = (f"if(status = 'removed', first_{n}, carried.{n}) AS {n}" for n in CARRIED_COLUMNS)
+        labels = (f"if(status = 'removed', first_{n}, carried.{n}) AS {n}" for n in CARRIED_COLUMNS)
         return checkpoint(
             lookup(keyed(self.rows), self._touched(), self.disclosure_key, rescan=True)
             .groupBy(*self.row_key, "status", F.expr(f"{cells} AS cells"))
@@ -202,7 +202,7 @@ class Comparison:
                 F.min(nulls_last(*CARRIED_COLUMNS)).alias("carried"),
                 *map(F.expr, firsts),
             )
-            .selectExpr(*self.row_key, "status", "cells", "n_old", "n_new", *carried)
+            .selectExpr(*self.row_key, "status", "cells", "n_old", "n_new", *labels)
         )
 
     def _touched(self) -> DataFrame:

@@ -11,7 +11,7 @@ from snapwatch.operators.skew import LookupTable, lookup
 from snapwatch.schema import ATTEMPT_KEY, DATA_COLUMNS, DELIVERY_KEY
 from snapwatch.session import run_together
 
-# Turns the rows of some deliveries into records with the deliveries' key, `upload_key` and `bg_cas`.
+# Turns the rows of some deliveries into records with a delivery's key, `upload_key` and `bg_cas`.
 Curation = Callable[[DataFrame], DataFrame]
 
 _RECORD = (*ATTEMPT_KEY, "upload_key", "ingredient_key", "bg_cas")
@@ -29,7 +29,7 @@ def by_lookup(cas_lookup: DataFrame) -> Curation:
 
 
 def from_records(records: DataFrame) -> Curation:
-    """Curation that was done elsewhere. `records` name their delivery by `feed` and `arrival_date`."""
+    """Curation done elsewhere. `records` name their delivery by `feed` and `arrival_date`."""
 
     def of_deliveries(rows: DataFrame) -> DataFrame:
         deliveries = rows.groupBy(*DELIVERY_KEY).agg(F.max("attempt").alias("attempt"))
@@ -73,8 +73,8 @@ def curation_gaps(snapshots: DataFrame, records: DataFrame) -> DataFrame:
     """The uploads whose curated ingredients differ from the raw ones, date by date.
 
     An upload is `orphaned` without raw rows and `mismatched` if it has both kinds. Without records
-    it is `delayed` if it gets some later, on `curated_on`, and else `missing`. The sides are counted
-    in one aggregation rather than joined, so a giant upload combines map-side.
+    it is `delayed` if it gets some later, on `curated_on`, and else `missing`. The sides are
+    counted in one aggregation rather than joined, so a giant upload combines map-side.
     """
     upload = ["snapshot_date", "upload_key"]
     later = earlier_rows(["upload_key"], [F.desc("snapshot_date")])

@@ -12,7 +12,7 @@ from snapwatch.schema import DISCLOSURE_KEY, EDIT, REMOVAL
 
 
 def unrecorded(events: DataFrame, history: DataFrame) -> DataFrame:
-    """The distinct events that equal no history row in the columns both have. Null equals only null.
+    """The distinct events that equal no history row in their shared columns, nulls included.
 
     A tagged aggregation rather than an anti join, so that repeats collapse before the shuffle.
     """

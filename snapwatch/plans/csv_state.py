@@ -56,7 +56,8 @@ def export_csv_state(
 ) -> None:
     """Write the two tables to the new folders `ledger` and `history` below `path`."""
     if published_names:
-        history = history.withColumn("fields_changed", renamed_fields("fields_changed", _AS_PUBLISHED))
+        fields = renamed_fields("fields_changed", _AS_PUBLISHED)
+        history = history.withColumn("fields_changed", fields)
         ledger, history = (table.withColumnsRenamed(_AS_PUBLISHED) for table in (ledger, history))
     run_together(
         ledger.sparkSession,
@@ -66,7 +67,7 @@ def export_csv_state(
 
 
 def read_csv_state(spark: SparkSession, path: str) -> DataFrame:
-    """All rows of an export as they stand in the files, each with the table that is its `source`."""
+    """All rows of an export as they stand in the files, each with its table as `source`."""
     ledger = read_ledger_csv(spark, f"{path}/ledger").selectExpr("'ledger' AS source", "*")
     history = read_history_csv(spark, f"{path}/history").selectExpr("'history' AS source", "*")
     return ledger.unionByName(history, allowMissingColumns=True)

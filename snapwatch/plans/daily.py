@@ -117,7 +117,7 @@ class FeedStore:
         return [run for run in self.manifest.labels() if run not in finished]
 
     def backlogs(self) -> DataFrame:
-        """After each accepted archive: its feed's new uploads, last report and unreported uploads."""
+        """After each accepted archive: its feed's new and unreported uploads, and last report."""
         return feed_backlogs(self.outcomes.read().where(is_accepted()), self.ledger.read())
 
     def compact(self) -> list[str]:
@@ -238,7 +238,8 @@ def _carry_out(archives: DataFrame, store: FeedStore, run: str, steps: _Steps) -
 
 
 def _process_accepted(store: FeedStore, run: str, steps: _Steps) -> None:
-    first, then = [lambda: _register_uploads(store, run, steps)], [lambda: _publish(store, run, steps)]
+    first = [lambda: _register_uploads(store, run, steps)]
+    then = [lambda: _publish(store, run, steps)]
     if steps.audit:
         comparison = store.comparison(run).for_report()
         first.append(lambda: store.history.append(change_events(comparison), run))
@@ -306,4 +307,5 @@ def _outcomes(store: FeedStore, run: str) -> DataFrame:
     )
     counted = _COUNTS if run in store.history.labels() else ("n_added",)
     filled = {n: F.when(is_accepted() & F.lit(n in counted), F.zeroifnull(n)) for n in _COUNTS}
-    return store.manifest.read_label(run).join(counts, list(ATTEMPT_KEY), "left").withColumns(filled)
+    decisions = store.manifest.read_label(run)
+    return decisions.join(counts, list(ATTEMPT_KEY), "left").withColumns(filled)

@@ -98,7 +98,7 @@ def read_released(releases: Editions, kind: str, name: str) -> DataFrame:
 
 
 def merge_releases(releases: Editions) -> None:
-    """Republish the newest tables of all feeds as one release, which supersedes the partial ones."""
+    """Republish the newest tables of all feeds as one release in place of the partial ones."""
     in_force = releases.current()
     if len(in_force) > 1:
         tables: dict[str, dict[str, DataFrame]] = {"base": {}, "lookup": {}}

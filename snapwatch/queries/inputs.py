@@ -1,17 +1,25 @@
 """The inputs that several queries start from."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from snapwatch.operators.comparison import Comparison
 from snapwatch.operators.series import SnapshotSeries
 from snapwatch.schema import TABLES
 from snapwatch.session import fresh_folder
+from snapwatch.sources.files import Folder
 from snapwatch.sources.store import StoredTable
 from snapwatch.sources.tables import read_table
 
 
-def snapshots(spark: SparkSession, data_dir: str) -> SnapshotSeries:
-    return SnapshotSeries.of(read_table(spark, data_dir, "snapshot_rows"))
+def snapshots(spark: SparkSession, data_dir: str, name: str = "snapshot_rows") -> SnapshotSeries:
+    """A table of dated snapshots. If it is partitioned by date, its folders give the dates."""
+    rows = read_table(spark, data_dir, name)
+    partitions = Folder(spark, f"{data_dir}/{name}.parquet").names("snapshot_date=????-??-??")
+    if not partitions:
+        return SnapshotSeries.of(rows)
+    return SnapshotSeries(rows, tuple(date.fromisoformat(folder[-10:]) for folder in partitions))
 
 
 def latest_pair(spark: SparkSession, data_dir: str) -> Comparison:
@@ -23,7 +31,7 @@ def consecutive_pairs(spark: SparkSession, data_dir: str) -> Comparison:
 
 
 def latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return SnapshotSeries.of(read_table(spark, data_dir, "chem_records")).current()
+    return snapshots(spark, data_dir, "chem_records").current()
 
 
 def stored_copy(spark: SparkSession, data_dir: str, name: str) -> StoredTable:

@@ -24,7 +24,7 @@ def daily_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_ledger_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily job with curation, lookups and Saturday reports; each accepted archive's backlog."""
+    """The daily job with curation, lookups and Saturday reports; the backlog at each delivery."""
     lookups = {name: read_table(spark, data_dir, name) for name in TRANSLATIONS}
     return daily.ledger_cycle(
         read_table(spark, data_dir, "landed_archives"),
@@ -60,7 +60,7 @@ def run_cycle(
     series, records, *_ = run_together(
         spark,
         lambda: snapshots(spark, data_dir),
-        lambda: SnapshotSeries.of(read_table(spark, data_dir, "chem_records")),
+        lambda: snapshots(spark, data_dir, "chem_records"),
         lambda: store.ledger.start_from(read_table(spark, data_dir, "upload_ledger")),
         lambda: store.history.start_from(read_table(spark, data_dir, "change_history")),
     )
@@ -92,7 +92,7 @@ def change_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a provisional release if any upload is new; one row per released table."""
-    records = SnapshotSeries.of(read_table(spark, data_dir, "chem_records"))
+    records = snapshots(spark, data_dir, "chem_records")
     offered = {"chem_records": records.current(), "full_df": snapshots(spark, data_dir).current()}
     names = (*TRANSLATIONS, "upload_ledger", "change_history")
     lookups = {name: read_table(spark, data_dir, name) for name in names}
@@ -104,7 +104,8 @@ def build_analysis_set(spark: SparkSession, data_dir: str, path: str | None = No
     """Store each current row with its curated chemical, companies and first sighting, anew."""
     series = snapshots(spark, data_dir)
     records = SnapshotSeries(read_table(spark, data_dir, "chem_records"), series.dates).current()
-    tables = (read_table(spark, data_dir, n) for n in ("cas_lookup", "company_lookup", "upload_ledger"))
+    names = ("cas_lookup", "company_lookup", "upload_ledger")
+    tables = (read_table(spark, data_dir, name) for name in names)
     rows = analysis_set(series.current(), records, *tables)
     stored = StoredTable(spark, path or fresh_folder(spark, "analysis_set"), rows.schema)
     stored.replace(rows)

@@ -167,7 +167,8 @@ def _over_members(
         small, others = archives.where(size <= share_bytes), archives.where(size > share_bytes)
         done_in_place = run_task(small, task, schema)
     else:
-        others, done_in_place = archives.select(*keys, "path", "n_bytes"), literal_table(spark, schema)
+        others = archives.select(*keys, "path", "n_bytes")
+        done_in_place = literal_table(spark, schema)
 
     [(n_bytes,)] = others.select(F.sum("n_bytes")).collect()
     if n_bytes is None:

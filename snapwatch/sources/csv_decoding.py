@@ -71,7 +71,9 @@ class CsvFile:
             self._read_header(stream)
             batches = arrow_csv.open_csv(
                 _EscapedStream(stream),
-                arrow_csv.ReadOptions(column_names=names, block_size=block_bytes, use_threads=False),
+                arrow_csv.ReadOptions(
+                    column_names=names, block_size=block_bytes, use_threads=False
+                ),
                 arrow_csv.ParseOptions(
                     quote_char=self._quote,
                     escape_char=_ESCAPE,

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType
 
@@ -79,9 +79,9 @@ def write_csv(rows: DataFrame, path: str, quote: str = '"', line_end: str = "\n"
     if folder.has(""):
         raise FileExistsError(path)
 
-    def field(name: str):
-        text = F.coalesce(F.col(quoted(name)).cast("string"), F.lit(""))
-        enclosed = F.concat(F.lit(quote), F.replace(text, F.lit(quote), F.lit(2 * quote)), F.lit(quote))
+    def field(name: str) -> Column:
+        text, mark = F.coalesce(F.col(quoted(name)).cast("string"), F.lit("")), F.lit(quote)
+        enclosed = F.concat(mark, F.replace(text, mark, F.lit(2 * quote)), mark)
         return F.when(text.contains(quote) | text.rlike(r"[,\r\n]"), enclosed).otherwise(text)
 
     def heading(name: str) -> str:

@@ -76,4 +76,5 @@ def _read_by_name(files: CsvFiles, schema: StructType) -> DataFrame:
 def _sound(records: DataFrame) -> DataFrame:
     """State must not lose rows, so a record that does not fit its header fails the job."""
     complaint = F.concat(F.lit("a record does not fit its header: "), F.to_json("malformed"))
-    return records.where(F.isnull(F.assert_true(F.isnull("malformed"), complaint))).drop("malformed")
+    checked = F.isnull(F.assert_true(F.isnull("malformed"), complaint))
+    return records.where(checked).drop("malformed")

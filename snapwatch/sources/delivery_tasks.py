@@ -199,7 +199,7 @@ def _as_maps(columns: dict[str, pa.Array]) -> pa.MapArray:
 
 
 def _gathered(batches: Batches) -> Batches:
-    """Join the small batches of small files, each of which would cost Spark as much as a full one."""
+    """Join the small batches of small files, which would cost Spark as much as full ones."""
     held, n_bytes = [], 0
     for batch in batches:
         held.append(batch)
@@ -218,8 +218,9 @@ def unzip_records(batches: Batches, schema: pa.Schema, aliases: Mapping[str, str
         for row in _each_row(batches):
             with _open(row) as stream, zipfile.ZipFile(stream) as archive:
                 for member in _members(archive, row):
+                    file = CsvFile(partial(archive.open, member))
                     tagged = {**row, "raw_filename": member.filename}
-                    yield from _records(CsvFile(partial(archive.open, member)), tagged, schema, aliases)
+                    yield from _records(file, tagged, schema, aliases)
 
     return _gathered(unzipped())
 

@@ -169,7 +169,7 @@ class StoredTable(Editions):
         self._write(rows, schema, label, whole=True)
 
     def start_from(self, rows: DataFrame) -> None:
-        """Import `rows` with all their columns as the first content. A table in use is left alone."""
+        """Import `rows`, with all their columns, unless the table is in use already."""
         if not self.latest():
             self._write(rows, _widened(self.schema, rows.schema), "imported", whole=True)
 

@@ -61,7 +61,7 @@ def open_file(uri: str) -> BinaryIO:
 
 @contextmanager
 def whole_file(files: fs.FileSystem, path: str) -> Iterator[BinaryIO]:
-    """Write under a hidden name and then move to `path`, so a lost task leaves no half of a file."""
+    """Write under a hidden name and then move to `path`, so a lost task leaves no half file."""
     folder = path.rpartition("/")[0]
     files.create_dir(folder)
     draft = f"{folder}/.{uuid.uuid4().hex}.draft"

@@ -207,7 +207,8 @@ def in_time(feed: list[Archive]) -> list[Archive]:
 def daily_cycle(data_dir: str):
     for feed in feeds(data_dir):
         for archive, status, counts in counted(feed):
-            yield {**archive.key, "status": status, "retained": is_weekly(archive, status), **counts}
+            decision = {"status": status, "retained": is_weekly(archive, status)}
+            yield {**archive.key, **decision, **counts}
 
 
 def feed_ledger_cycle(data_dir: str):
@@ -215,8 +216,8 @@ def feed_ledger_cycle(data_dir: str):
     curated = {row["cas_number"] for row in translations if row["bg_cas"] is not None} - {None}
     for feed in feeds(data_dir):
         labels, by_day = {}, {archive.arrival_date: archive for archive in accepted(feed)}
-        first_day = feed[0].arrival_date
-        for day in (first_day + timedelta(n) for n in range((feed[-1].arrival_date - first_day).days + 1)):
+        first, last = feed[0].arrival_date, feed[-1].arrival_date
+        for day in (first + timedelta(n) for n in range((last - first).days + 1)):
             if archive := by_day.get(day):
                 new_rows = [row for row in archive.rows if row["upload_key"] not in labels]
                 added = dict.fromkeys(row["upload_key"] for row in new_rows)
@@ -240,7 +241,8 @@ def differences(old: Archive, new: Archive) -> list[tuple]:
     was, now = defaultdict(list), defaultdict(list)
     for rows, archive in ((was, old), (now, new)):
         for r in archive.records:
-            rows[r["api_number"], r["upload_key"]].append((r["ingredient_key"], *map(r.get, shared)))
+            cells = (r["ingredient_key"], *map(r.get, shared))
+            rows[r["api_number"], r["upload_key"]].append(cells)
     changed = [key for key in was if key in now and Counter(was[key]) != Counter(now[key])]
     affected = {key[0] for key in changed if set(was[key]) != set(now[key])}
     found = []

@@ -5,6 +5,8 @@ import re
 import pytest
 
 from snapwatch.queries.catalog import all_queries
+from snapwatch.queries.inputs import snapshots
+from tests.support import counted_jobs
 
 
 @pytest.fixture
@@ -29,6 +31,14 @@ def test_removals_read_only_keys_and_carried_columns_of_two_dates(plan_of):
     assert "xxhash64" not in plan
 
 
+def test_the_dates_of_a_partitioned_table_are_found_without_a_job(spark, messy_dir, tmp_path):
+    series = snapshots(spark, messy_dir)
+    series.rows.write.partitionBy("snapshot_date").parquet(f"{tmp_path}/snapshot_rows.parquet")
+    with counted_jobs(spark) as jobs:
+        assert snapshots(spark, str(tmp_path)).dates == series.dates
+    assert not jobs
+
+
 def test_archive_bytes_are_never_shuffled(plan_of, tight_limits):
     shuffles = shuffled_columns(plan_of("schema_drift"))
     assert any("path" in columns for columns in shuffles)
