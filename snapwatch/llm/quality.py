@@ -36,7 +36,7 @@ _BYTE_KINDS = (
 )
 _FEATURES = "struct<slots:array<int>,values:array<float>,structure:array<float>>"
 _N_STEPS, _BATCH_DOCS, _RATE = 300, 128, 0.03
-_WORD_DECAY, _STRUCTURE_DECAY = 1e-2, 1e-4
+_WORD_DECAY, _FACTOR_DECAY, _STRUCTURE_DECAY = 1e-1, 1e-3, 1e-4
 
 
 class Features(NamedTuple):
@@ -90,16 +90,21 @@ class FactorisationMachine:
     def fit(
         self, x: Features, labels: np.ndarray, weights: np.ndarray, random: np.random.Generator
     ) -> None:
-        """Minimise the weighted log-loss. Words are many and rare, so they are held back most."""
+        """Minimise the weighted log-loss.
+
+        Words and interactions are held back most. Otherwise a kind of junk that a small sample has
+        in one language only would be learned as junk in that language only.
+        """
         decay = np.full(len(self.weights), _STRUCTURE_DECAY, np.float32)
         decay[:_N_SLOTS] = _WORD_DECAY
+        factor_decay = np.maximum(decay, _FACTOR_DECAY)[:, None]
 
         def gradients() -> list[np.ndarray]:
             docs = random.integers(len(labels), size=_BATCH_DOCS)
             batch = x.take(docs)
             shares = weights[docs] / weights[docs].sum()
             found = self.gradients(batch, (sigmoid(self.logits(batch)) - labels[docs]) * shares)
-            penalties = [0, decay * self.weights, decay[:, None] * self.factors]
+            penalties = [0, decay * self.weights, factor_decay * self.factors]
             return list(map(np.add, found, penalties))
 
         minimise([self.bias, self.weights, self.factors], gradients, _N_STEPS, _RATE)
