@@ -21,7 +21,7 @@ from snapwatch.llm.tree_model import BOILERPLATE, CONTENT, FRAME, Evidence, Fore
 from snapwatch.llm.words import text_function
 from snapwatch.session import written_copy
 
-_N_COLUMNS, _VALUES_PER_COLUMN = 15, 24
+_N_COLUMNS, _VALUES_PER_COLUMN = 17, 24
 _BATCH_PAGES = 40
 _SHARE_BANDS = (0.02, 0.1, 0.3, 0.6, 1, 1.5)
 _RUNNING_TEXT = ("title", "heading", "paragraph", "quote", "list", "item")
@@ -160,7 +160,9 @@ class _Pages:
         densest = self._best_of_page(held * (1 + 3 * (self.titles > 0)) * (1 + 3 * promising))
         title = self._best_of_page(self._is("title") * ~self.in_furniture * self.prose)
         free = self.forest.sum_below(free_prose)
+        declared = self._best_of_page(promising * (free + held) * (1 + 99 * self._is("article")))
         twins, _ = classes(self.above, self.kinds, self.hints)
+        like_densest = twins == twins[densest]
         notices = [len(text) < _NOTICE_CHARS and bool(_NOTICE.search(text)) for text in self.texts]
         sentences = [text.endswith((".", "!", "?")) for text in self.texts]
         n_blocks = self.forest.sum_below(is_text)
@@ -178,6 +180,8 @@ class _Pages:
         yield np.select([self.furniture, self.wraps, self.heads, promising], [1, 2, 3, 4])
         yield self._relation_to(densest) * 2 + (shape > 0)
         yield self._relation_to(self._with_headline(densest, free)) * 2 + (shape > 0)
+        yield self._relation_to(declared) * 2 + (shape > 0)
+        yield np.select([like_densest, self.above == densest], [1 + promising, 3 + shape])
         yield self._relation_to(title) * 2 + (shape > 0)
         yield by_shape(1 - (self.prose + 1) / (self.chars + 1), (0.02, 0.3, 0.6, 0.85))
         yield by_shape(self.chars, (1, 20, 60, 200, 1000))
