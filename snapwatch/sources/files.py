@@ -5,7 +5,6 @@ import re
 from pyspark.sql import SparkSession
 
 _ESCAPED_IN_PARTITIONS = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
-_SEPARATOR = "\0\0"
 
 
 def escape_glob(path: str) -> str:
@@ -46,7 +45,7 @@ class Folder:
         # Joined in the JVM, since fetching each entry would be several calls into it.
         paths = self._java("hadoop.fs.FileUtil").stat2Paths(found)
         listed = self._java("commons.lang3.ArrayUtils").toString(paths)
-        prefix = self._files.makeQualified(self._at("")).toString().rstrip("/")
+        prefix = paths[0].toString().rsplit("/", pattern.count("/") + 1)[0]
         return sorted(f",{listed[1:-1]}".split(f",{prefix}/")[1:])
 
     def make(self, subfolder: str) -> None:
