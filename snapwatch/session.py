@@ -104,7 +104,7 @@ def measured_checkpoint(rows: DataFrame, **totals: Column) -> tuple[DataFrame, d
     return checkpoint(rows.observe(observation, *named)), observation.get
 
 
-def written_copy(rows: DataFrame) -> DataFrame:
+def written_copy(rows: DataFrame, compression_level: int = 3) -> DataFrame:
     """Like `checkpoint`, but through a table, for wide or bulky rows and for use in loops.
 
     A table is compressed, and later scans read only the columns they need. It also has the size of
@@ -112,7 +112,8 @@ def written_copy(rows: DataFrame) -> DataFrame:
     in a loop they grow to millions of digits and stall the optimizer.
     """
     path = fresh_folder(rows.sparkSession, "step")
-    rows.write.parquet(path, compression="zstd")
+    writer = rows.write.option("parquet.compression.codec.zstd.level", compression_level)
+    writer.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
