@@ -223,8 +223,8 @@ def _graph_edges(sample: np.ndarray, batches: Batches) -> Batches:
 def _nearest(k: int, queries: pa.Table, rows: pa.Table) -> pa.Table:
     """The exact `k` nearest of `rows` for each query.
 
-    A matrix product shortlists. It may round equal vectors differently, so the scores that decide
-    are computed pair by pair, which gives the same bits in every tile.
+    A matrix product shortlists. Its last bits may differ for equal vectors, so the scores that
+    decide are computed pair by pair, which gives the same bits in every tile.
     """
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(queries) and len(rows):

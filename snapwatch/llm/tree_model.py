@@ -4,7 +4,7 @@ Each node is a FRAME around the article, part of its CONTENT, or BOILERPLATE. An
 says how likely the child's state is under each state of the parent, given the child's features. A
 node's own potential is evidence for its state, weighted by its share of the page, so a thousand
 comments outvote their container no more than ten do. Messages carry that evidence up to the root
-and the verdict back down. All trees of a forest are handled together, one depth at a time.
+and the beliefs back down. All trees of a forest are handled together, one depth at a time.
 """
 
 from collections.abc import Sequence
