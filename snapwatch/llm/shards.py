@@ -24,7 +24,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from snapwatch.llm.feistel import Permutation
 from snapwatch.llm.ragged import as_blobs, as_lists, bounds_of, from_blobs, ranges
-from snapwatch.llm.vocabulary import Vocabulary
+from snapwatch.llm.vocabulary import Encoder, Vocabulary
 from snapwatch.llm.words import chunks
 from snapwatch.session import task_count, written_copy
 from snapwatch.sources.files import Folder, escape_glob
@@ -32,6 +32,7 @@ from snapwatch.sources.task_files import locate, open_file, whole_file
 
 Batches = Iterator[pa.RecordBatch]
 
+_BYTES_ENCODED_AT_ONCE = 16 << 20
 _LAYOUT_FILE = "layout.json"
 _TOKENISED = "doc_id long, start long, n_tokens long, tokens binary"
 _PIECES = "slot long, start long, tokens binary, doc_ids array<long>"
@@ -112,7 +113,8 @@ def write_training_shards(
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     tokenised = texts.mapInArrow(partial(_tokenise, vocabulary), _TOKENISED)
-    tokenised = written_copy(tokenised.withColumn("task", F.spark_partition_id()))
+    tokenised = tokenised.withColumn("task", F.spark_partition_id())
+    tokenised = written_copy(tokenised, compression_level=6)
     task_sizes = dict(tokenised.groupBy("task").agg(F.sum("n_tokens")).collect())
     task_starts = bounds_of([task_sizes.get(n, 0) for n in range(max(task_sizes, default=0) + 1)])
     layout = Layout(
@@ -155,17 +157,16 @@ def read_sequences(uri: str, first_slot: int = 0) -> Iterator[np.ndarray]:
 
 def _tokenise(vocabulary: Vocabulary, batches: Batches) -> Batches:
     """Each document's tokens, and where they `start` among those of this task."""
-    encode, n_earlier = vocabulary.encoder(), 0
+    encoder, n_earlier = Encoder(vocabulary), 0
     for batch in filter(len, batches):
-        for rows in chunks(batch["text"]):
-            ids = list(map(encode, batch["text"][rows].to_pylist()))
-            bounds = bounds_of(list(map(len, ids)))
+        for rows in chunks(batch["text"], _BYTES_ENCODED_AT_ONCE):
+            ids, bounds = encoder.encode(batch["text"][rows])
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows],
                     "start": n_earlier + bounds[:-1],
                     "n_tokens": np.diff(bounds),
-                    "tokens": as_blobs(np.concatenate(ids), bounds).cast(pa.binary()),
+                    "tokens": as_blobs(ids, bounds).cast(pa.binary()),
                 }
             )
             n_earlier += bounds[-1]

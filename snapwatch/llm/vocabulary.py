@@ -2,17 +2,23 @@
 
 import base64
 import os
-import re
-from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 
+from snapwatch.llm.ragged import as_blobs, bounds_of, from_blobs
+from snapwatch.llm.words import terminated
+
 # How the public GPT-2 vocabularies split text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A long text is encoded in pieces, which end where that pattern splits anyway if they can.
-_PIECE = re.compile(r".{1,32768}(?= \S|\Z)|.{1,32768}", re.DOTALL)
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# That pattern always splits before a space that is followed by anything but white space. These are
+# the first bytes of UTF-8 characters among which there is none.
+_NEVER_SPACE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+# Valid UTF-8 never holds this byte.
+_END_OF_TEXT = b"\xff"
+_LONGEST_PIECE = 1 << 15
 
 
 class Vocabulary:
@@ -22,28 +28,67 @@ class Vocabulary:
     the process that makes this object needs to see the file.
     """
 
-    def __init__(self, path: str, folder: str | None = None, pattern: str = SPLIT_PATTERN):
+    def __init__(self, path: str, folder: str | None = None):
         lines = Path(folder or os.environ.get("TOKENIZER_DIR", ""), path).read_bytes().splitlines()
-        entries = map(bytes.split, lines)
-        self._ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        self._pattern = pattern
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self.name = Path(path).name
-        self.end_of_text = max(self._ranks.values()) + 1
+        self.end_of_text = max(self.ranks.values()) + 1
         self.dtype = np.dtype("<u2" if self.end_of_text < 1 << 16 else "<u4")
 
     def encoding(self) -> tiktoken.Encoding:
         """The tokenizer. It has no special strings, so no text can produce `end_of_text`."""
         return tiktoken.Encoding(
-            self.name, pat_str=self._pattern, mergeable_ranks=self._ranks, special_tokens={}
+            self.name, pat_str=_SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
         )
 
-    def encoder(self) -> Callable[[str | None], np.ndarray]:
-        """A function from a whole text to its ids, followed by `end_of_text`. Null is empty."""
-        encoding, end = self.encoding(), np.array([self.end_of_text], np.uint32)
 
-        def encode(text: str | None) -> np.ndarray:
-            pieces = (piece[0] for piece in _PIECE.finditer(text or ""))
-            ids = [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in pieces]
-            return np.concatenate([*ids, end]).astype(self.dtype)
+class Encoder:
+    """Encodes many texts at once, and each distinct word among them only once.
+
+    Texts are cut into pieces only where the tokenizer would split them too, so the ids are the ones
+    it gives a whole text. The exception is a run of over 32,768 characters without such a place,
+    which is cut regardless. It still decodes exactly.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary, self._encoding = vocabulary, vocabulary.encoding()
+        self._token_bytes = np.zeros(vocabulary.end_of_text, np.int64)
+        self._token_bytes[list(vocabulary.ranks.values())] = list(map(len, vocabulary.ranks))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, each followed by `end_of_text`, and their bounds. Null is empty."""
+        data, text_bounds = terminated(texts, _END_OF_TEXT)
+        spaces = np.flatnonzero(data == ord(" "))
+        opens_piece = np.zeros(len(data) + 1, bool)
+        for places in (spaces[_NEVER_SPACE[data[spaces + 1]]], text_bounds, text_bounds[1:] - 1):
+            opens_piece[places] = True
+        edges = np.flatnonzero(opens_piece)
+        pieces = as_blobs(data, edges).dictionary_encode()
+        encoded = self._encode_pieces(pieces.dictionary).take(pieces.indices)
+        ids, bounds = from_blobs(encoded, self._vocabulary.dtype)
+        return ids, bounds[np.searchsorted(edges, text_bounds)]
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """Each piece's ids as bytes. Those that begin at a split are joined, and take one call."""
+        data, bounds = terminated(pieces, _END_OF_TEXT)
+        starts = bounds[:-1]
+        joinable = (data[starts] == ord(" ")) & _NEVER_SPACE[data[starts + 1]]
+        joinable &= np.diff(bounds) <= _LONGEST_PIECE
+        words, word_bounds = from_blobs(pieces.filter(joinable), np.uint8)
+        ids = self._ids(words.tobytes().decode())
+        of_words = as_blobs(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), word_bounds))
+        of_others = map(self._encode_alone, pieces.filter(~joinable).to_pylist())
+        encoded = pa.concat_arrays([of_words, pa.array(of_others, pa.large_binary())])
+        places = np.where(joinable, np.cumsum(joinable), len(of_words) + np.cumsum(~joinable))
+        return encoded.take(places - 1)
+
+    def _encode_alone(self, piece: bytes) -> bytes:
+        if piece == _END_OF_TEXT:
+            return np.array(self._vocabulary.end_of_text, self._vocabulary.dtype).tobytes()
+        text = piece.decode()
+        cuts = range(0, len(text), _LONGEST_PIECE)
+        return b"".join(self._ids(text[cut : cut + _LONGEST_PIECE]) for cut in cuts)
 
-        return encode
+    def _ids(self, text: str) -> np.ndarray:
+        ids = self._encoding.encode_to_numpy(text, disallowed_special=())
+        return ids.astype(self._vocabulary.dtype)

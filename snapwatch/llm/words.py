@@ -19,15 +19,14 @@ NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 # Runs of words, counted from 0 within a text. The word at `end` is not part of the run.
 SPANS = "array<struct<start:long,end:long>>"
 
-_CHUNK_BYTES = 2 << 20
 # Two odd constants of the SplitMix64 generator.
 _GOLDEN, _MIX = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9
 
 
-def chunks(texts: pa.Array) -> Iterator[slice]:
-    """Slices of about two megabytes, to keep working arrays small. A text is never cut."""
+def chunks(texts: pa.Array, n_bytes: int = 2 << 20) -> Iterator[slice]:
+    """Slices of about `n_bytes`, to keep working arrays small. A text is never cut."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy()
-    cuts = np.flatnonzero(np.diff(bounds_of(lengths)[:-1] // _CHUNK_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(bounds_of(lengths)[:-1] // n_bytes)) + 1
     return map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(texts)])
 
 
@@ -44,6 +43,13 @@ def text_function(work: Callable[..., pa.Array], result: DataType | str) -> Call
     return F.arrow_udf(over_chunks, result)
 
 
+def terminated(texts: pa.Array | pa.ChunkedArray, end: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, each followed by `end`, and their bounds. Null is empty."""
+    nothing, joint = (pa.scalar(value, pa.large_binary()) for value in (b"", end))
+    texts = texts.cast(pa.large_binary()).fill_null(b"")
+    return from_blobs(pc.binary_join_element_wise(texts, nothing, joint), np.uint8)
+
+
 class Words:
     """The words of some texts: the runs of bytes between `separators`. A null text has none.
 
@@ -52,11 +58,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array | pa.ChunkedArray, separators: bytes = WHITE_SPACE):
-        nothing, line_break = (pa.scalar(end, pa.large_binary()) for end in (b"", b"\n"))
-        texts = texts.cast(pa.large_binary()).fill_null(b"")
-        self.data, self.text_bounds = from_blobs(
-            pc.binary_join_element_wise(texts, nothing, line_break), np.uint8
-        )
+        self.data, self.text_bounds = terminated(texts, b"\n")
         self._separators = separators
         in_word = self.data.tobytes().translate(bytes(b not in separators for b in range(256)))
         edges = np.flatnonzero(np.diff(np.frombuffer(in_word, bool), prepend=False))

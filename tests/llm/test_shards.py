@@ -5,12 +5,13 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from snapwatch.llm import queries
 from snapwatch.llm.feistel import Permutation
 from snapwatch.llm.shards import Layout, read_sequences, write_training_shards
-from snapwatch.llm.vocabulary import Vocabulary
+from snapwatch.llm.vocabulary import Encoder, Vocabulary
 from tests.llm.support import DOCS, prose, table, with_clashes
 
 
@@ -56,8 +57,8 @@ def test_odd_rows_come_back_from_the_files(spark, vocabulary, tmp_path):
     index = sorted(write_training_shards(docs, str(folder), vocabulary, 64, 100, key=3).collect())
     assert texts_in(folder.as_uri(), vocabulary) == [text or "" for _, text in rows]
 
-    encode = vocabulary.encoder()
-    owners = [place for place, (_, text) in enumerate(rows) for _ in encode(text)]
+    _, bounds = Encoder(vocabulary).encode(pa.array(text for _, text in rows))
+    owners = np.repeat(range(len(rows)), np.diff(bounds)).tolist()
     sequences = list(read_sequences(folder.as_uri()))
     assert [row.slot for row in index] == list(range(len(sequences)))
     for row, sequence in zip(index, sequences):
@@ -73,9 +74,16 @@ def test_odd_rows_come_back_from_the_files(spark, vocabulary, tmp_path):
         write_training_shards(docs, str(folder), vocabulary)
 
 
-def test_a_long_text_gets_the_ids_it_would_get_in_one_piece(vocabulary):
-    text = prose(random.Random(8), 30_000).replace("7 ", "7.  \n ")
-    assert vocabulary.encoder()(text)[:-1].tolist() == vocabulary.encoding().encode_ordinary(text)
+def test_texts_get_the_ids_that_the_tokenizer_gives_them_whole(vocabulary):
+    rng = random.Random(8)
+    pieces = [*"   \n\t\x1c\x85\xa0\u1680\u2003\u3000aé語7.'\U0001f9ea", "'s", "the"]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(12))) for _ in range(20_000)]
+    texts.append(prose(rng, 30_000).replace("7 ", "7.  \n "))
+    encoder, whole = Encoder(vocabulary), vocabulary.encoding().encode_ordinary
+    for some in (texts[:100], texts, texts[:1]):
+        ids, bounds = encoder.encode(pa.array(some))
+        found = [of_text.tolist() for of_text in np.split(ids, bounds[1:-1])]
+        assert found == [[*whole(text), vocabulary.end_of_text] for text in some]
 
 
 def test_an_empty_table(spark, vocabulary, tmp_path):
