@@ -29,7 +29,7 @@ def hamming_links(rows: DataFrame, max_distance: int) -> DataFrame:
     """
     spark = rows.sparkSession
     leaves = written_copy(rows.select("fingerprint").dropna().distinct())
-    pairs = spark.range(1, numPartitions=1).selectExpr("0L AS left", "0L AS right", "0 AS errors")
+    pairs = spark.range(1, numPartitions=1).selectExpr("id AS left", "id AS right", "0 AS errors")
     fits_a_task = F.col("size") <= size_limit(spark, HOT_GROUP_ROWS)
     handed_over = []
     for depth in range(_BITS_PER_STEP, 65, _BITS_PER_STEP):
