@@ -12,13 +12,15 @@ Short windows only narrow the search, so four bytes name them: a chance match co
 loses nothing. The last level decides, and compares 96 bits within a bucket.
 """
 
+from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
 from math import ceil
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -41,7 +43,7 @@ _NO_ID = np.iinfo(np.int64).max
 
 # One message of each block carries `candidates`, the block's note of the windows it asked about,
 # which the bucket hands back unread.
-_ADDRESS = [("block", pa.int64()), ("bucket", pa.int64()), ("candidates", pa.binary())]
+_ADDRESS = [("block", pa.int32()), ("bucket", pa.int32()), ("candidates", pa.binary())]
 _QUESTIONS = pa.schema(
     [*_ADDRESS, ("keys", pa.binary()), ("more_keys", pa.binary()), ("doc_ids", pa.binary())]
 )
@@ -68,28 +70,31 @@ def remove_repeated_passages(
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     row_hash = F.xxhash64("doc_id", "text")
     [(n_bytes, has_repeats)] = texts.select(
-        F.sum(F.octet_length("text").cast("long") + _ROW_BYTES),
+        F.zeroifnull(F.sum(F.octet_length("text").cast("long") + _ROW_BYTES)),
         F.count("*") > F.count_distinct(row_hash),
     ).collect()
-    n_blocks = max(ceil((n_bytes or 0) / block_bytes), task_count(docs.sparkSession))
-    blocks = (
-        (texts.distinct() if has_repeats else texts)
-        .withColumn("block", F.pmod(row_hash, F.lit(n_blocks)))
-        .groupBy("block")
-    )
+    n_tasks = task_count(docs.sparkSession, n_bytes)
+    n_blocks = n_tasks * max(ceil(n_bytes / block_bytes / n_tasks), 1)
+
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        """Blocks and buckets go to the tasks in turn. Hashing their numbers would be less even."""
+        return rows.repartitionById(n_tasks, number).groupBy(number)
 
-    def answered(questions: DataFrame, answer):
-        answers = questions.groupBy("bucket").applyInArrow(answer, from_arrow_schema(_ANSWERS))
-        return blocks.cogroup(answers.groupBy("block"))
+    def answered(questions: DataFrame, answer: Callable[[pa.Table], pa.Table]):
+        answers = dealt(questions, "bucket").applyInArrow(answer, from_arrow_schema(_ANSWERS))
+        return blocks.cogroup(dealt(answers, "block"))
 
-    lengths = window_lengths(window_words)
-    ask = partial(_ask, n_buckets=n_blocks, last_length=window_words)
+    texts = texts.distinct() if has_repeats else texts
+    block = F.pmod(row_hash, F.lit(n_blocks)).cast("int")
+    blocks = dealt(texts.withColumn("block", block), "block")
+    levels = [_Level(n, n == window_words, n_blocks) for n in window_lengths(window_words)]
     schema = from_arrow_schema(_QUESTIONS)
-    questions = blocks.applyInArrow(_first_level(lengths[0], ask), schema)
-    for half, length in pairwise(lengths):
-        level = _next_level(half, length, ask)
-        questions = answered(questions, _asked_twice).applyInArrow(level, schema)
-    return answered(questions, _found_earlier).applyInArrow(_removal(window_words), _RESULT)
+    questions = blocks.applyInArrow(lambda rows: levels[0].ask_about_all(rows), schema)
+    for half, level in pairwise(levels):
+        extend = partial(_Level.ask_about_survivors, level, half)
+        questions = answered(questions, _asked_twice).applyInArrow(extend, schema)
+    cut = partial(_Level.cut_later_windows, levels[-1])
+    return answered(questions, _found_earlier).applyInArrow(cut, _RESULT)
 
 
 def window_lengths(window_words: int) -> list[int]:
@@ -108,76 +113,70 @@ class _Block:
         self.words = Words(self.rows["text"])
         self.hashes = self.words.hashes()
 
-    def keys(self, starts: np.ndarray, length: int, deciding: bool) -> list[np.ndarray]:
-        """One 64-bit hash of the window at each start, or two where a match will cut words."""
-        return [window_hashes(self.hashes, length, seed)[starts] for seed in range(1 + deciding)]
-
 
-def _first_level(length: int, ask):
-    def ask_about_all(rows: pa.Table) -> pa.Table:
-        block = _Block(rows)
-        return ask(block, block.words.window_starts(length), length)
+class _Level(NamedTuple):
+    """What a block does about its windows of one `length`. The `deciding` level is the last."""
 
-    return ask_about_all
+    length: int
+    deciding: bool
+    n_buckets: int
 
+    def ask_about_all(self, rows: pa.Table) -> pa.Table:
+        block = _Block(rows)
+        return self._ask(block, block.words.window_starts(self.length))
 
-def _next_level(half: int, length: int, ask):
-    def extend_repeated(rows: pa.Table, answers: pa.Table) -> pa.Table:
+    def ask_about_survivors(self, half: "_Level", rows: pa.Table, answers: pa.Table) -> pa.Table:
+        """Ask about the windows whose halves are both repeated, here or by the `answers`."""
         if not len(answers):
             return _QUESTIONS.empty_table()
-        block = _Block(rows)
-        starts = _asked_starts(answers)
-        window, _ = classes(*block.keys(starts, half, deciding=False))
-        repeated = np.zeros(len(block.words) + length - half, bool)
+        block, starts, shift = _Block(rows), _asked_starts(answers), self.length - half.length
+        window, _ = classes(*half._keys(block, starts))
+        repeated = np.zeros(len(block.words) + shift, bool)
         repeated[starts] = (_read_bits(answers) | (np.bincount(window) > 1))[window]
-        both_halves = repeated[: len(block.words)] & repeated[length - half :]
-        return ask(block, both_halves & block.words.window_starts(length), length)
-
-    return extend_repeated
+        both_halves = repeated[:-shift] & repeated[shift:]
+        return self._ask(block, both_halves & block.words.window_starts(self.length))
 
-
-def _removal(length: int):
-    def cut_later_windows(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        block = _Block(rows)
-        starts = _asked_starts(answers)
-        window, first = classes(*block.keys(starts, length, deciding=True))
+    def cut_later_windows(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
+        """A window is later than one in its own text, in its own block or in another block."""
+        block, starts = _Block(rows), _asked_starts(answers)
+        window, first = classes(*self._keys(block, starts))
         text = block.words.owners[starts]
         doc_id = block.doc_ids[text]
         _, first_in_text = classes(window.astype(np.int64) * len(rows) + text)
         later = np.ones(len(starts), bool)
         later[first_in_text] = False
-        later |= _read_bits(answers)[window] | (doc_id > doc_id[first][window])
-        return _without(block, covered(len(block.words), starts[later], starts[later] + length))
-
-    return cut_later_windows
-
-
-def _ask(
-    block: _Block, candidates: np.ndarray, length: int, n_buckets: int, last_length: int
-) -> pa.Table:
-    """The block's distinct candidate windows in hash order, cut into one message per bucket."""
-    starts = np.flatnonzero(candidates)
-    if not len(starts):
-        return _QUESTIONS.empty_table()
-    keys = block.keys(starts, length, deciding=length == last_length)
-    _, first = classes(*keys)
-    leading = keys[0][first]
-    bucket = (leading >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)
-    bounds = np.flatnonzero(np.diff(bucket.astype(np.int64), prepend=-1, append=-1))
-    n_messages = len(bounds) - 1
-    note = np.packbits(candidates)
-    messages = {
-        "block": np.full(n_messages, block.number),
-        "bucket": bucket[bounds[:-1]],
-        "candidates": as_blobs(note, np.sign(np.arange(n_messages + 1)) * len(note)),
-        "keys": as_blobs(leading.astype(np.uint32), bounds),
-        "more_keys": pa.nulls(n_messages),
-        "doc_ids": pa.nulls(n_messages),
-    }
-    if length == last_length:
-        messages["more_keys"] = as_blobs(keys[1][first], bounds)
-        messages["doc_ids"] = as_blobs(block.doc_ids[block.words.owners[starts[first]]], bounds)
-    return pa.table(messages).cast(_QUESTIONS)
+        starts = starts[later | (doc_id > doc_id[first][window]) | _read_bits(answers)[window]]
+        return _without(block, covered(len(block.words), starts, starts + self.length))
+
+    def _keys(self, block: _Block, starts: np.ndarray) -> list[np.ndarray]:
+        """One 64-bit hash of the window at each start, or two where a match will cut words."""
+        seeds = range(2 if self.deciding else 1)
+        return [window_hashes(block.hashes, self.length, seed)[starts] for seed in seeds]
+
+    def _ask(self, block: _Block, candidates: np.ndarray) -> pa.Table:
+        """The block's distinct candidate windows in hash order, cut into one message per bucket."""
+        starts = np.flatnonzero(candidates)
+        if not len(starts):
+            return _QUESTIONS.empty_table()
+        keys = self._keys(block, starts)
+        _, first = classes(*keys)
+        leading = keys[0][first]
+        bucket = (leading >> np.uint64(32)) * np.uint64(self.n_buckets) >> np.uint64(32)
+        bounds = np.flatnonzero(np.diff(bucket.astype(np.int64), prepend=-1, append=-1))
+        n_messages = len(bounds) - 1
+        note = np.packbits(candidates)
+        messages = {
+            "block": np.full(n_messages, block.number),
+            "bucket": bucket[bounds[:-1]],
+            "candidates": as_blobs(note, np.sign(np.arange(n_messages + 1)) * len(note)),
+            "keys": as_blobs(leading.astype(np.uint32), bounds),
+            "more_keys": pa.nulls(n_messages),
+            "doc_ids": pa.nulls(n_messages),
+        }
+        if self.deciding:
+            messages["more_keys"] = as_blobs(keys[1][first], bounds)
+            messages["doc_ids"] = as_blobs(block.doc_ids[block.words.owners[starts[first]]], bounds)
+        return pa.table(messages).cast(_QUESTIONS)
 
 
 def _asked_twice(questions: pa.Table) -> pa.Table:
