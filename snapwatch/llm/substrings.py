@@ -42,7 +42,7 @@ _ROW_BYTES = 64
 _NO_ID = np.iinfo(np.int64).max
 
 # One message of each block carries `candidates`, the block's note of the windows it asked about,
-# which the bucket hands back unread.
+# which the bucket hands back unread. It is the one nearest the block's own number, to spread them.
 _ADDRESS = [("block", pa.int32()), ("bucket", pa.int32()), ("candidates", pa.binary())]
 _QUESTIONS = pa.schema(
     [*_ADDRESS, ("keys", pa.binary()), ("more_keys", pa.binary()), ("doc_ids", pa.binary())]
@@ -164,11 +164,12 @@ class _Level(NamedTuple):
         bucket = (leading >> np.uint64(32)) * np.uint64(self.n_buckets) >> np.uint64(32)
         bounds = np.flatnonzero(np.diff(bucket.astype(np.int64), prepend=-1, append=-1))
         n_messages = len(bounds) - 1
-        note = np.packbits(candidates)
+        note, carrier = np.packbits(candidates), np.searchsorted(bucket[bounds[:-1]], block.number)
+        note_bounds = len(note) * (np.arange(n_messages + 1) > carrier % n_messages)
         messages = {
             "block": np.full(n_messages, block.number),
             "bucket": bucket[bounds[:-1]],
-            "candidates": as_blobs(note, np.sign(np.arange(n_messages + 1)) * len(note)),
+            "candidates": as_blobs(note, note_bounds),
             "keys": as_blobs(leading.astype(np.uint32), bounds),
             "more_keys": pa.nulls(n_messages),
             "doc_ids": pa.nulls(n_messages),
