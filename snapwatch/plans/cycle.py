@@ -51,10 +51,14 @@ def run_cycle(
     """
     label = str(snapshots.latest)
     intake = label if records.latest == snapshots.latest else f"{label}_records_{records.latest}"
+    comparison = Comparison.latest(snapshots).for_report()
+    auditing = audit and label not in store.audits.labels()
+    steps = [lambda: store.findings.append(change_events(comparison), label)] if auditing else []
     if intake not in store.backlogs.labels():
-        _register_and_publish(store, records.current(), lookups, intake)
-    if audit and label not in store.audits.labels():
-        _audit_latest(store, snapshots, label)
+        steps.append(lambda: _register_and_publish(store, records.current(), lookups, intake))
+    run_together(store.spark, *steps)
+    if auditing:
+        _record_audit(store, comparison, snapshot_names(snapshots), label)
 
     return store.backlogs.read_label(intake).select(
         date_literal(snapshots.latest).alias("run_date"),
@@ -86,14 +90,14 @@ def _register_and_publish(
     store.backlogs.append(reporting_backlog(store.ledger.read(before=label), added), label)
 
 
-def _audit_latest(store: RegistryStore, snapshots: SnapshotSeries, label: str) -> None:
-    comparison = Comparison.latest(snapshots).for_report()
-    store.findings.append(change_events(comparison), label)
+def _record_audit(
+    store: RegistryStore, comparison: Comparison, names: DataFrame, label: str
+) -> None:
     events = store.findings.read_label(label)
     with store.audits.begin(label) as folder:
         run_together(
             store.spark,
             lambda: write_events(events, [label], folder),
-            lambda: write_report(comparison, snapshot_names(snapshots), folder),
+            lambda: write_report(comparison, names, folder),
             lambda: append_events(store.history, events),
         )

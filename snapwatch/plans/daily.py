@@ -6,6 +6,7 @@ stores its outcomes last. A run that was stopped is finished from those stored d
 """
 
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -238,14 +239,18 @@ def _carry_out(archives: DataFrame, store: FeedStore, run: str, steps: _Steps) -
 
 
 def _process_accepted(store: FeedStore, run: str, steps: _Steps) -> None:
-    first = [lambda: _register_uploads(store, run, steps)]
-    then = [lambda: _publish(store, run, steps)]
-    if steps.audit:
+    """The ledger and the events are independent. The release needs both, the report just one."""
+
+    def audit() -> Comparison:
         comparison = store.comparison(run).for_report()
-        first.append(lambda: store.history.append(change_events(comparison), run))
-        then.append(lambda: _write_audits(store, comparison, run))
-    run_together(store.spark, *first)
-    run_together(store.spark, *then)
+        store.history.append(change_events(comparison), run)
+        return comparison
+
+    _, *audited = run_together(
+        store.spark, lambda: _register_uploads(store, run, steps), *[audit] * steps.audit
+    )
+    reports = (partial(_write_audits, store, comparison, run) for comparison in audited)
+    run_together(store.spark, lambda: _publish(store, run, steps), *reports)
 
 
 def _register_uploads(store: FeedStore, run: str, steps: _Steps) -> None:

@@ -2,8 +2,9 @@
 
 `archives` is always a DataFrame with one row per zip: its key columns (`feed`, `arrival_date` and
 perhaps `attempt`, unless told otherwise), and either its bytes in `content` or a `path` and
-`n_bytes`. The bytes are never shuffled. A small archive in a table is opened by the task that scans
-it. A large one is saved to the shared folder once, and tasks get runs of its members by size.
+`n_bytes`. A small archive in a table is opened by the task that scans it. A large one is saved to
+the shared folder once, and tasks get runs of its members by size. So no bytes are shuffled, unless
+all the small archives together are too few to keep the executors busy.
 
 Whether an archive is readable is known only at its end. So archives are first inspected, which is
 cheap, and only those that are readable and wanted are unpacked.
@@ -21,7 +22,13 @@ from pyspark.sql.types import ArrayType, BooleanType, LongType, StringType, Stru
 
 from snapwatch.functions.text import text_array
 from snapwatch.schema import ATTEMPT_KEY, DATA_COLUMNS, MALFORMED, OTHER_CELLS, ROW_KEY, schema_of
-from snapwatch.session import ARCHIVE_SLICE_BYTES, shared_folder, size_limit, task_count
+from snapwatch.session import (
+    ARCHIVE_SLICE_BYTES,
+    BROADCAST_BYTES,
+    shared_folder,
+    size_limit,
+    task_count,
+)
 from snapwatch.sources import delivery_tasks
 from snapwatch.sources.files import Folder
 from snapwatch.sources.tables import literal_table
@@ -164,14 +171,21 @@ def _over_members(
     if in_table:
         size = F.octet_length("content").cast("long")
         archives = archives.select(*keys, "content", size.alias("n_bytes"))
-        small, others = archives.where(size <= share_bytes), archives.where(size > share_bytes)
-        done_in_place = run_task(small, task, schema)
     else:
-        others = archives.select(*keys, "path", "n_bytes")
-        done_in_place = literal_table(spark, schema)
-
-    [(n_bytes,)] = others.select(F.sum("n_bytes")).collect()
-    if n_bytes is None:
+        archives = archives.select(*keys, "path", "n_bytes")
+    is_small = (F.col("n_bytes") <= share_bytes) & F.lit(in_table)
+    others = archives.where(~is_small)
+    totals = (F.sum(F.when(kind, F.col("n_bytes"))) for kind in (is_small, ~is_small))
+    [(small_bytes, other_bytes)] = archives.select(*totals).collect()
+
+    done_in_place = literal_table(spark, schema)
+    if small_bytes is not None:
+        small = archives.where(is_small)
+        # A table this small may be a single scan task, and costs next to nothing to deal out.
+        if small_bytes < size_limit(spark, BROADCAST_BYTES):
+            small = small.repartition(task_count(spark), *keys)
+        done_in_place = run_task(small, task, schema)
+    if other_bytes is None:
         return done_in_place
     spill = f"{shared_folder(spark)}/archives-{spark.sparkContext.applicationId}"
     shares = run_task(
@@ -181,5 +195,5 @@ def _over_members(
         share_bytes=share_bytes,
         spill_root=Folder(spark, spill).uri(),
     )
-    dealt = shares.repartition(task_count(spark, n_bytes), *keys, "stop_member")
+    dealt = shares.repartition(task_count(spark, other_bytes), *keys, "stop_member")
     return done_in_place.union(run_task(dealt, task, schema))

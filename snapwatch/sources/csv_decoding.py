@@ -67,21 +67,19 @@ class CsvFile:
             return "skip"
 
         names = list(map(str, range(len(self.header))))
+        options = (
+            arrow_csv.ReadOptions(column_names=names, block_size=block_bytes, use_threads=False),
+            arrow_csv.ParseOptions(
+                quote_char=self._quote,
+                escape_char=_ESCAPE,
+                newlines_in_values=True,
+                invalid_row_handler=set_aside,
+            ),
+            arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
+        )
         with self._open() as stream:
             self._read_header(stream)
-            batches = arrow_csv.open_csv(
-                _EscapedStream(stream),
-                arrow_csv.ReadOptions(
-                    column_names=names, block_size=block_bytes, use_threads=False
-                ),
-                arrow_csv.ParseOptions(
-                    quote_char=self._quote,
-                    escape_char=_ESCAPE,
-                    newlines_in_values=True,
-                    invalid_row_handler=set_aside,
-                ),
-                arrow_csv.ConvertOptions(column_types=dict.fromkeys(names, pa.string())),
-            )
+            batches = arrow_csv.open_csv(_EscapedStream(stream), *options)
             for batch in chain(batches, [[]]):
                 texts = misfits[:]
                 del misfits[: len(texts)]

@@ -39,7 +39,7 @@ def test_the_dates_of_a_partitioned_table_are_found_without_a_job(spark, messy_d
     assert not jobs
 
 
-def test_archive_bytes_are_never_shuffled(plan_of, tight_limits):
+def test_the_bytes_of_a_large_table_of_archives_are_not_shuffled(plan_of, tight_limits):
     shuffles = shuffled_columns(plan_of("schema_drift"))
     assert any("path" in columns for columns in shuffles)
     assert not any("content" in columns for columns in shuffles)
