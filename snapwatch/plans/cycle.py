@@ -53,7 +53,8 @@ def run_cycle(
     intake = label if records.latest == snapshots.latest else f"{label}_records_{records.latest}"
     comparison = Comparison.latest(snapshots).for_report()
     auditing = audit and label not in store.audits.labels()
-    steps = [lambda: store.findings.append(change_events(comparison), label)] if auditing else []
+    # The audit's scans need not wait for the release, though its writes do.
+    steps = [lambda: comparison.touched_rows] if auditing else []
     if intake not in store.backlogs.labels():
         steps.append(lambda: _register_and_publish(store, records.current(), lookups, intake))
     run_together(store.spark, *steps)
@@ -93,6 +94,7 @@ def _register_and_publish(
 def _record_audit(
     store: RegistryStore, comparison: Comparison, names: DataFrame, label: str
 ) -> None:
+    store.findings.append(change_events(comparison), label)
     events = store.findings.read_label(label)
     with store.audits.begin(label) as folder:
         run_together(
