@@ -53,6 +53,8 @@ class Editions:
 
     def _newest_first(self) -> Iterator[Edition]:
         pages = self.folder.names(f"{_MARKERS}/*")
+        if not pages and self.folder.names("edition=*/_FINISHED"):
+            raise RuntimeError(f"{self.folder.path} has an older layout; start a new store from it")
         for page in reversed(pages):
             editions = self._full_pages.get(page) or self._list_page(page)
             if page != pages[-1]:

@@ -73,6 +73,24 @@ def test_a_weekly_report_and_a_retried_download_between_daily_runs(spark, tmp_pa
     assert "Columns not compared: Extra\n" in "".join(part.read_text() for part in report)
 
 
+def test_outside_records_are_counted_and_released_with_the_lookups(spark, empty_dir, tmp_path):
+    store, records = f"{tmp_path}/store", f"{tmp_path}/records"
+    curated = text_table(spark, "feed,upload_key,bg_cas\nmain,a,x\nmain,a,NULL\nother,b,x")
+    curated.selectExpr("*", "DATE '2024-01-06' AS arrival_date").write.parquet(records)
+    land(tmp_path, 6, delivery("ab"))
+    options = ["--records", records, "--lookups", empty_dir, "--weekly-reports", "--skip-audit"]
+    main(["daily", f"{tmp_path}/landing", store, *options])
+    main(["compact", store])
+    main(["backlog", store, "--out", f"{tmp_path}/backlog"])
+
+    backlog = spark.read.parquet(f"{tmp_path}/backlog")
+    assert tuples(backlog, "n_added", "n_records", "n_unreported") == {(1, 1, 1): 1}
+    feeds = FeedStore(spark, store)
+    assert tuples(feeds.ledger.read(), "upload_key", "weekly_report") == {("a", "2024-01-06"): 1}
+    assert read_released(feeds.releases, "base", "chem_records").count() == 2
+    assert read_released(feeds.releases, "lookup", "company_lookup").isEmpty()
+
+
 def test_releases_hold_every_feed_and_a_tidied_store_carries_on(spark, tmp_path):
     store = FeedStore(spark, str(tmp_path))
     lookups = {"cas_lookup": input_table(spark, "cas_lookup", [{"cas_number": "50-00-0"}])}
@@ -169,6 +187,13 @@ def test_a_write_that_would_drop_a_column_is_refused(spark, tmp_path):
     assert tuples(table.read()) == {("a", "kept"): 1}
 
 
+def test_a_store_of_the_older_layout_is_not_mistaken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "edition=00000001.whole.imported").mkdir()
+    (tmp_path / "edition=00000001.whole.imported" / "_FINISHED").touch()
+    with pytest.raises(RuntimeError, match="older layout"):
+        Editions(spark, str(tmp_path)).reclaimable()
+
+
 def test_a_read_lists_only_the_markers_since_the_last_replacement(spark, tmp_path):
     for number in range(1, 1001):
         page = tmp_path / "_finished" / f"{number // 100:06d}"
