@@ -8,6 +8,7 @@ thresholds are nested: a smaller mix is a subset of every larger one with the sa
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,9 +92,16 @@ class Mixer:
         )
 
     def mixed(self, budget: float) -> DataFrame:
-        """The mix itself: every row, with all its columns, as often as it is taken."""
-        rows = self._thresholds(budget).join(wrapped(self._docs, **self._placing), rescan=True)
-        return unwrapped(rows.select("row", F.explode(F.array_repeat(F.lit(0), _copies()))))
+        """The mix itself: every row, with all its columns, as often as it is taken.
+
+        Each pass is a scan of its own. Copies that stood side by side would be packed into one
+        training sequence, where a model learns to copy the first instead of predicting the second.
+        """
+        thresholds = self._thresholds(budget)
+        [(n_passes,)] = thresholds.table.selectExpr("max(passes + int(threshold > 0))").collect()
+        rows = thresholds.join(wrapped(self._docs, **self._placing), rescan=True)
+        passes = (rows.where(_copies() > n_earlier) for n_earlier in range(n_passes or 1))
+        return unwrapped(reduce(DataFrame.union, passes))
 
     def _targets(self, budget: float) -> DataFrame:
         """Raise the share per unit of weight until the unexhausted sources fill the budget."""

@@ -65,5 +65,15 @@ def test_the_query_meets_its_targets_whatever_the_partitioning(spark, sample_dir
     assert tuples(again, "doc_id", "copies") == Counter((row.doc_id, row.copies) for row in rows)
 
 
+def test_a_row_comes_again_only_after_the_pass_before_has_ended(spark):
+    docs = spark.range(0, 400, 1, 4).selectExpr("id AS doc_id", "'w' AS text", "'a' AS source")
+    mixer = Mixer(docs, cyclic_weights([1]), max_passes=50)
+    ids = [row.doc_id for row in mixer.mixed(2.25).collect()]
+    assert ids[:800] == 2 * list(range(400))
+    assert len(ids[800:]) == len(set(ids[800:])) == 100
+    assert mixer.mixed(0).collect() == []
+
+
 def test_an_empty_table(spark):
-    assert Mixer(table(spark, SOURCED), cyclic_weights([1])).allocation(1.0).collect() == []
+    mixer = Mixer(table(spark, SOURCED), cyclic_weights([1]))
+    assert mixer.allocation(1.0).collect() == mixer.mixed(1.0).collect() == []
