@@ -9,9 +9,9 @@ A partition's vectors and queries meet in a grid of tiles of bounded size, so a
 a third of either is shared by many tasks. No pair of vectors ever becomes a row.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from math import log2
+from math import isqrt, log2
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from snapwatch.session import BROADCAST_BYTES, size_limit, task_count, written_c
 Batches = Iterator[pa.RecordBatch]
 
 _GRAPH_DEGREE = 10
-_MIN_SAMPLE_PER_PARTITION = 32
+_MIN_SAMPLE, _MIN_SAMPLE_PER_PARTITION = 10_000, 32
 _SCORES_AT_ONCE = 1 << 21
 # Far more than a matrix product's rounding can move a cosine.
 _ROUNDING = 1e-11
@@ -36,8 +36,9 @@ _MATCHES = "query_id long, vec_id long, partition int, score double"
 class NeighbourIndex:
     """All usable rows of `vec_id` and `embedding`, filed by partition in the shared folder.
 
-    The router is fitted on at most `sample_size` vectors, and on fewer if they would exceed the
-    broadcast budget. A tile holds about `tile_bytes` of vectors and as much of queries.
+    The partitions, and the sample that the router is fitted on, grow with the square root of the
+    table. The sample stops at `max_sample` vectors, which by default allow 4,096 partitions, or at
+    the broadcast budget. A tile holds about `tile_bytes` of vectors and as much of queries.
 
     Rows take no part if their id is null, or their vector is null, zero, holds a null or non-finite
     component, or lacks the most common length. Of several vectors under one id, the smallest in
@@ -47,7 +48,7 @@ class NeighbourIndex:
     def __init__(
         self,
         embeddings: DataFrame,
-        sample_size: int = 10_000,
+        max_sample: int = 1 << 17,
         tile_bytes: int = 16 << 20,
         seed: int = 0,
     ):
@@ -58,14 +59,15 @@ class NeighbourIndex:
         self._tile_rows = max(1, tile_bytes // (8 * self._length))
         vectors = written_copy(self._one_per_id(embeddings))
 
-        sample = _units(self._sample(vectors, sample_size, "training"))
-        n_wanted = min(vectors.count() ** 0.5, len(sample) / _MIN_SAMPLE_PER_PARTITION)
-        n_halvings = int(log2(max(n_wanted, 1)))
+        n_wanted = isqrt(vectors.count())
+        n_sampled = min(max(_MIN_SAMPLE, n_wanted * _MIN_SAMPLE_PER_PARTITION), max_sample)
+        sample = _units(self._sample(vectors, n_sampled, "training"))
+        n_halvings = int(log2(max(min(n_wanted, len(sample) / _MIN_SAMPLE_PER_PARTITION), 1)))
         graph = self._neighbour_graph(sample) if n_halvings else None
         self.router = train_router(sample, graph, n_halvings, np.random.default_rng(seed))
         self.n_partitions = 2**n_halvings
 
-        home = _routed(self.router, np.ones(self.n_partitions), n_probes=1, n_rows=1)[0]
+        home = _of_units(self.router.home, self.n_partitions, "int")
         self.vectors = written_copy(vectors.withColumn("partition", home))
         self.sizes = self._counts(self.vectors)
 
@@ -174,13 +176,24 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
 def _routed(router: Router, sizes: np.ndarray, n_probes: int, n_rows: int) -> Column:
     """A vector's first `n_probes` partitions, and more until their `sizes` add up to `n_rows`."""
 
-    def route(embeddings: pa.Array) -> pa.Array:
-        ranking = router.ranking(_units(pa.table({"embedding": embeddings})))
+    def route(units: np.ndarray) -> pa.Array:
+        ranking = router.ranking(units)
         n_seen = np.cumsum(sizes[ranking], axis=1) - sizes[ranking]
         probed = (np.arange(len(sizes)) < n_probes) | (n_seen < n_rows)
         return as_lists(ranking[probed].astype(np.int32), bounds_of(probed.sum(axis=1)))
 
-    return F.arrow_udf(route, "array<int>")("embedding")
+    return _of_units(route, len(sizes), "array<int>")
+
+
+def _of_units(route: Callable, n_partitions: int, result: str) -> Column:
+    """Apply `route` to the unit vectors, to fewer at a time the more partitions there are."""
+
+    def in_slices(embeddings: pa.Array) -> pa.Array:
+        units = _units(pa.table({"embedding": embeddings}))
+        slices = _slices(len(units), n_partitions)
+        return pa.concat_arrays([pa.array(route(units[rows])) for rows in slices])
+
+    return F.arrow_udf(in_slices, result)("embedding")
 
 
 def _scaled(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from snapwatch.llm.learning import log_softmax, minimise
+from snapwatch.llm.learning import minimise, softmax
 
 _SMOOTHING_STEPS = 40
 _N_STEPS, _BATCH_ROWS, _RATE = 400, 512, 0.05
@@ -24,6 +24,10 @@ class Router(NamedTuple):
     def logits(self, units: np.ndarray) -> np.ndarray:
         return units @ self.weights + self.bias
 
+    def home(self, units: np.ndarray) -> np.ndarray:
+        """Each vector's most probable partition, which is the first of its `ranking`."""
+        return self.logits(units).argmax(axis=1).astype(np.int32)
+
     def ranking(self, units: np.ndarray) -> np.ndarray:
         """For each vector, all partitions from the most to the least probable."""
         return np.argsort(-self.logits(units), axis=1, kind="stable")
@@ -74,7 +78,7 @@ def train_router(
     def gradients() -> list[np.ndarray]:
         rows = random.integers(len(units), size=_BATCH_ROWS)
         inputs = (units[rows] - centre) * scale
-        errors = np.exp(log_softmax(inputs @ weights + bias))
+        errors = softmax(inputs @ weights + bias)
         places = (np.arange(_BATCH_ROWS)[:, None], nearby_parts[rows])
         np.subtract.at(errors, places, 1 / nearby_parts.shape[1])
         return [inputs.T @ errors, errors.sum(axis=0)]

@@ -23,7 +23,8 @@ def recall(found: list, vectors: np.ndarray, query_ids: range, k: int) -> float:
         assert [row.rank for row in rows] == list(range(1, k + 1))
         assert rows == sorted(rows, key=lambda row: (-row.score, row.vec_id))
         assert all(row.score == pytest.approx(cosines[row.vec_id], abs=1e-14) for row in rows)
-        n_true += sum(row.score > np.sort(cosines)[-k] - 1e-12 for row in rows)
+        last_true = np.partition(cosines, -k)[-k]
+        n_true += sum(row.score > last_true - 1e-12 for row in rows)
     return n_true / (k * len(query_ids))
 
 
@@ -41,7 +42,7 @@ def test_clustered_vectors_need_few_probes_and_a_hot_partition_is_tiled(spark):
     vectors += numbers.normal(0, 0.2, (3000, 16))
     vectors[::3] = vectors[0]
     rows = with_clashes(table(spark, VECTORS, enumerate(vectors.tolist())))
-    index = NeighbourIndex(rows, sample_size=1500, tile_bytes=200 * 16 * 8)
+    index = NeighbourIndex(rows, max_sample=1500, tile_bytes=200 * 16 * 8)
     found = index.search_with_recall(rows.where("vec_id % 5 = 0"), k=5).collect()
     assert index.sizes.sum() == 3000 and index.sizes.max() >= 1000
     assert found[0].n_probes <= index.n_partitions / 4
@@ -49,6 +50,21 @@ def test_clustered_vectors_need_few_probes_and_a_hot_partition_is_tiled(spark):
     assert [row.vec_id for row in sorted(found) if row.query_id == 15] == [0, 3, 6, 9, 12]
 
 
+def test_a_larger_table_gets_more_partitions_and_few_of_them_are_probed(spark):
+    def uniform(seed: str) -> str:
+        return f"xxhash64({seed}, axis) / pow(2, 63)"
+
+    component = f"{uniform('id % 2000')} + 0.1 * {uniform('-1 - id')}"
+    rows = spark.range(0, 270_000, 1, 4).selectExpr(
+        "id AS vec_id", f"transform(sequence(1, 12), axis -> {component}) AS embedding"
+    )
+    index = NeighbourIndex(rows)
+    found = index.search(rows.where("vec_id % 2701 = 0"), k=5, n_probes=8).collect()
+    vectors = np.stack(rows.toArrow()["embedding"].to_numpy())
+    assert (index.n_partitions, index.sizes.sum()) == (512, 270_000)
+    assert recall(found, vectors, range(0, 270_000, 2701), 5) > 0.9
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [0, 1e300]), (3, [0, 1e-300])]
     usable += [(4, [-2, 0]), (4, [5, 5])]
