@@ -9,6 +9,7 @@ from snapwatch.functions.text import text_array
 from snapwatch.operators.cells import abridged_cells, is_header
 from snapwatch.operators.comparison import Comparison
 from snapwatch.operators.rows import drifting_files, well_row_counts
+from snapwatch.session import checkpoint
 
 # Within one audit, lines sort by these columns with nulls first, which puts each banner above
 # what it announces.
@@ -26,7 +27,7 @@ _HEADING_LINES = (
 
 
 def report_items(comparison: Comparison) -> DataFrame:
-    """What the report says, one row per distinct item, with its `n_copies`.
+    """What the report says, one row per distinct item, with its `n_copies`. It is computed once.
 
     `section` is `file` for a source file whose row count drifted, `counts` for the three row counts
     of an edited well, and `pair` for an old and a new value. A header field shows only its first
@@ -35,7 +36,7 @@ def report_items(comparison: Comparison) -> DataFrame:
     """
     items = _stack(_file_items(comparison), _count_items(comparison), _pair_items(comparison))
     line = "concat_ws(' ', 'Well ' || api_number, 'disclosure ' || upload_key) || entry"
-    return items.withColumn("line", F.expr(line)).fillna({"n_copies": 1})
+    return checkpoint(items.withColumn("line", F.expr(line)).fillna({"n_copies": 1}))
 
 
 def report_lines(

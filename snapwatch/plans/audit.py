@@ -51,12 +51,16 @@ def audit_archives(
         for path in (old_path, new_path)
     )
     comparison = Comparison.between(old, new, label).for_report()
-    events = checkpoint(removal_events(comparison) if removals_only else change_events(comparison))
+    if removals_only:
+        events, items = checkpoint(removal_events(comparison)), None
+    else:
+        events, items = events_and_items(comparison)
     with Editions(spark, f"{store}/audits").begin(label) as folder:
         write_events(events, [label], folder)
-        if not removals_only:
+        if items is not None:
             unshared = sorted(set(old.columns) ^ set(new.columns))
-            write_report(comparison, named_inputs(spark, old_path, new_path, unshared), folder)
+            names = named_inputs(spark, old_path, new_path, unshared)
+            write_report(comparison, items, names, folder)
     append_events(CsvHistory(spark, f"{store}/history", CHANGE_HISTORY), events.fillna(""))
     return events
 
@@ -75,15 +79,24 @@ def audit_feeds(archives: DataFrame, store: str, label: str | None = None) -> Da
     comparison = Comparison.of_deliveries(records, pairs).for_report()
     if label:
         comparison = replace(comparison, label=F.lit(label))
-    events = checkpoint(change_events(comparison).select(*FEED_HISTORY.names))
+    events, items = events_and_items(comparison)
+    events = events.select(*FEED_HISTORY.names)
     with Editions(spark, f"{store}/audits").begin(label or "latest") as folder:
-        write_delivery_audits(comparison, pairs, events, folder)
+        write_delivery_audits(comparison, pairs, events, items, folder)
     append_events(CsvHistory(spark, f"{store}/history", FEED_HISTORY), events.fillna(""))
     return events
 
 
+def events_and_items(comparison: Comparison) -> list[DataFrame]:
+    """The events and the report's items, computed side by side from one fetch of the rows."""
+    events = change_events(comparison)
+    return run_together(
+        events.sparkSession, lambda: checkpoint(events), lambda: report_items(comparison)
+    )
+
+
 def write_delivery_audits(
-    comparison: Comparison, pairs: DataFrame, events: DataFrame, folder: Folder
+    comparison: Comparison, pairs: DataFrame, events: DataFrame, items: DataFrame, folder: Folder
 ) -> None:
     """Write the events and reports of many feeds' audits, each date's in one place."""
     audits = Comparison.delivery_scopes(pairs, comparison.columns).withColumns(
@@ -97,7 +110,7 @@ def write_delivery_audits(
     run_together(
         folder.spark,
         lambda: write_events(events, labels, folder),
-        lambda: write_report(comparison, audits, folder),
+        lambda: write_report(comparison, items, audits, folder),
     )
 
 
@@ -109,12 +122,13 @@ def named_inputs(
     return names.withColumn("left_out", text_array(left_out))
 
 
-def write_report(comparison: Comparison, audits: DataFrame, folder: Folder) -> DataFrame:
-    """Write the report to `report/date=<label>` and return its items.
+def write_report(
+    comparison: Comparison, items: DataFrame, audits: DataFrame, folder: Folder
+) -> None:
+    """Write the comparison's `report_items` as text to `report/date=<label>`.
 
     The text is sorted across tasks, so its part files read as one document in name order.
     """
-    items = checkpoint(report_items(comparison))
     created_at = datetime.now(timezone.utc).isoformat(timespec="seconds")
     (
         report_lines(comparison, items, audits, created_at)
@@ -124,4 +138,3 @@ def write_report(comparison: Comparison, audits: DataFrame, folder: Folder) -> D
         .write.partitionBy("date")
         .text(f"{folder.path}/report")
     )
-    return items

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from snapwatch.operators.comparison import Comparison
-from snapwatch.operators.events import change_events
 from snapwatch.operators.ledger import reporting_backlog
 from snapwatch.operators.series import SnapshotSeries, date_literal
-from snapwatch.plans.audit import named_inputs, write_report
+from snapwatch.plans.audit import events_and_items, named_inputs, write_report
 from snapwatch.plans.history import append_events, write_events
 from snapwatch.plans.ledger import register_uploads
 from snapwatch.plans.release import publish
@@ -54,12 +53,13 @@ def run_cycle(
     comparison = Comparison.latest(snapshots).for_report()
     auditing = audit and label not in store.audits.labels()
     # The audit's scans need not wait for the release, though its writes do.
-    steps = [lambda: comparison.touched_rows] if auditing else []
-    if intake not in store.backlogs.labels():
-        steps.append(lambda: _register_and_publish(store, records.current(), lookups, intake))
-    run_together(store.spark, *steps)
+    found, _ = run_together(
+        store.spark,
+        lambda: events_and_items(comparison) if auditing else None,
+        lambda: _register_and_publish(store, records.current(), lookups, intake),
+    )
     if auditing:
-        _record_audit(store, comparison, snapshot_names(snapshots), label)
+        _record_audit(store, comparison, *found, snapshot_names(snapshots), label)
 
     return store.backlogs.read_label(intake).select(
         date_literal(snapshots.latest).alias("run_date"),
@@ -83,6 +83,8 @@ def _register_and_publish(
     store: RegistryStore, records: DataFrame, lookups: Mapping[str, DataFrame], label: str
 ) -> None:
     """The backlog is stored last, so that a rerun needs none of the ledger's old editions."""
+    if label in store.backlogs.labels():
+        return
     register_uploads(store.ledger, records, label)
     added = store.ledger.read_label(label)
     if label not in store.releases.labels() and not added.isEmpty():
@@ -92,14 +94,19 @@ def _register_and_publish(
 
 
 def _record_audit(
-    store: RegistryStore, comparison: Comparison, names: DataFrame, label: str
+    store: RegistryStore,
+    comparison: Comparison,
+    events: DataFrame,
+    items: DataFrame,
+    names: DataFrame,
+    label: str,
 ) -> None:
-    store.findings.append(change_events(comparison), label)
+    store.findings.append(events, label)
     events = store.findings.read_label(label)
     with store.audits.begin(label) as folder:
         run_together(
             store.spark,
             lambda: write_events(events, [label], folder),
-            lambda: write_report(comparison, names, folder),
+            lambda: write_report(comparison, items, names, folder),
             lambda: append_events(store.history, events),
         )

@@ -6,7 +6,6 @@ stores its outcomes last. A run that was stopped is finished from those stored d
 """
 
 from collections.abc import Collection, Mapping, Sequence
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,6 +20,7 @@ from snapwatch.operators.curation import Curation, as_filed
 from snapwatch.operators.deliveries import SCREENED, archive_roles, is_accepted, screen
 from snapwatch.operators.events import change_events
 from snapwatch.operators.ledger import as_ledger_rows, feed_backlogs, first_sightings
+from snapwatch.operators.report import report_items
 from snapwatch.operators.skew import LookupTable
 from snapwatch.plans.audit import write_delivery_audits
 from snapwatch.plans.intake import (
@@ -239,18 +239,25 @@ def _carry_out(archives: DataFrame, store: FeedStore, run: str, steps: _Steps) -
 
 
 def _process_accepted(store: FeedStore, run: str, steps: _Steps) -> None:
-    """The ledger and the events are independent. The release needs both, the report just one."""
+    """The release needs the ledger and the events. The report's items wait for none of these."""
+    if not steps.audit or run in store.audits.labels():
+        _register_uploads(store, run, steps)
+        _publish(store, run, steps)
+        return
 
-    def audit() -> Comparison:
+    def compare() -> tuple[Comparison, DataFrame]:
         comparison = store.comparison(run).for_report()
-        store.history.append(change_events(comparison), run)
-        return comparison
+        return comparison, change_events(comparison)
+
+    def record_and_publish() -> None:
+        store.history.append(events, run)
+        _publish(store, run, steps)
 
-    _, *audited = run_together(
-        store.spark, lambda: _register_uploads(store, run, steps), *[audit] * steps.audit
+    (comparison, events), _ = run_together(
+        store.spark, compare, lambda: _register_uploads(store, run, steps)
     )
-    reports = (partial(_write_audits, store, comparison, run) for comparison in audited)
-    run_together(store.spark, lambda: _publish(store, run, steps), *reports)
+    items, _ = run_together(store.spark, lambda: report_items(comparison), record_and_publish)
+    _write_audits(store, comparison, items, run)
 
 
 def _register_uploads(store: FeedStore, run: str, steps: _Steps) -> None:
@@ -260,13 +267,12 @@ def _register_uploads(store: FeedStore, run: str, steps: _Steps) -> None:
     store.ledger.append(as_ledger_rows(sightings), run)
 
 
-def _write_audits(store: FeedStore, comparison: Comparison, run: str) -> None:
-    if run not in store.audits.labels():
-        with store.audits.begin(run) as folder:
-            events = store.history.read_label(run).drop("attempt")
-            write_delivery_audits(comparison, store.pairs(run), events, folder)
-            if store.all_columns:
-                store.column_changes.append(column_changes(comparison, store.pairs(run)), run)
+def _write_audits(store: FeedStore, comparison: Comparison, items: DataFrame, run: str) -> None:
+    with store.audits.begin(run) as folder:
+        events = store.history.read_label(run).drop("attempt")
+        write_delivery_audits(comparison, store.pairs(run), events, items, folder)
+        if store.all_columns:
+            store.column_changes.append(column_changes(comparison, store.pairs(run)), run)
 
 
 def _publish(store: FeedStore, run: str, steps: _Steps) -> None:

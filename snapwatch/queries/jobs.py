@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from snapwatch.operators.comparison import Comparison
 from snapwatch.operators.curation import analysis_set, by_lookup
 from snapwatch.operators.deliveries import landed_late
+from snapwatch.operators.report import report_items
 from snapwatch.operators.series import SnapshotSeries
 from snapwatch.operators.skew import repeat_rows
 from snapwatch.plans import audit, cycle, daily, history, release
@@ -82,9 +83,10 @@ def backfill_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the latest audit's report for people, and return one row per reported item."""
     series = snapshots(spark, data_dir)
+    comparison = Comparison.latest(series).for_report()
+    items = report_items(comparison)
     with Editions(spark, fresh_folder(spark, "report")).begin(str(series.latest)) as folder:
-        comparison = Comparison.latest(series).for_report()
-        items = audit.write_report(comparison, cycle.snapshot_names(series), folder)
+        audit.write_report(comparison, items, cycle.snapshot_names(series), folder)
     return repeat_rows(items, "n_copies").select(
         "section", "api_number", "upload_key", "field", "old_value", "new_value", "line"
     )
