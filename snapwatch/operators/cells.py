@@ -14,7 +14,7 @@ from snapwatch.operators.comparison import Comparison, one_sided
 from snapwatch.operators.events import differing_ingredients
 from snapwatch.operators.skew import lookup, repeat_rows, tiled_join
 from snapwatch.schema import ATTEMPT_KEY, DISCLOSURE_KEY, HEADER_COLUMNS
-from snapwatch.session import checkpoint
+from snapwatch.session import checkpoint, measured_checkpoint
 
 
 def is_header() -> Column:
@@ -128,7 +128,8 @@ def _cell_counts(comparison: Comparison) -> DataFrame:
 def _value_counts(comparison: Comparison) -> DataFrame:
     """How often, `n`, each `value` of an ingredient key's differing `field`s is old or `is_new`.
 
-    `side` says where the key is found. A key on one side only differs in every field.
+    `side` says where the key is found. A key on one side only differs in every field. No side has
+    more values than the key's `n_rows`.
     """
     # Inside a struct, a null ingredient key joins like any other value.
     ingredient = F.expr("struct(ingredient_key) AS ingredient")
@@ -136,6 +137,7 @@ def _value_counts(comparison: Comparison) -> DataFrame:
         *comparison.disclosure_key,
         ingredient,
         "side",
+        "n_rows",
         F.coalesce("edited", comparison.compared_fields()).alias("differing"),
     )
     rows = lookup(
@@ -150,7 +152,7 @@ def _value_counts(comparison: Comparison) -> DataFrame:
         .withColumn("value", F.element_at("cells", position))
         .selectExpr("*", "explode(map(false, n_old, true, n_new)) AS (is_new, n)")
         .where("n > 0")
-        .groupBy(*comparison.row_key, "side", "field", "is_new", "value")
+        .groupBy(*comparison.row_key, "side", "n_rows", "field", "is_new", "value")
         .agg(F.expr("sum(n) AS n"))
     )
 
@@ -161,7 +163,8 @@ def _value_pairs(comparison: Comparison, counts: DataFrame) -> DataFrame:
     Only the distinct values of one differing cell are joined, and at most one match per value is
     discarded, so the work is proportional to the result.
     """
-    counts = checkpoint(counts)
+    most_values = F.expr("coalesce(max(if(side = 'both', n_rows, 0)), 0)")
+    counts, most = measured_checkpoint(counts, values=most_values)
     cell = [*comparison.row_key, "field", "side"]
     unpaired = counts.where("side <> 'both'").selectExpr(
         *cell, "if(is_new, NULL, value) old_value", "if(is_new, value, NULL) new_value", "n n_cells"
@@ -170,7 +173,7 @@ def _value_pairs(comparison: Comparison, counts: DataFrame) -> DataFrame:
     old = shared.where("NOT is_new").selectExpr("cell", "value AS old_value", "n AS n_old")
     new = shared.where("is_new").selectExpr("cell", "value AS new_value", "n AS n_new")
     return unpaired.union(
-        tiled_join(old, new, ["cell"])
+        tiled_join(old, new, ["cell"], max_key_rows=most["values"])
         .where("old_value IS DISTINCT FROM new_value")
         .selectExpr("cell.*", "old_value", "new_value", "n_old * n_new")
     )

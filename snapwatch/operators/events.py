@@ -50,7 +50,8 @@ def differing_ingredients(comparison: Comparison) -> DataFrame:
 
     `edited` lists the fields in which some old row differs from some new row, and is null for a
     one-sided key. When both sides have rows, such a pair exists exactly if the field's values are
-    not all the same, which needs no pairing of rows however often the key repeats.
+    not all the same, which needs no pairing of rows however often the key repeats. `n_rows` counts
+    the key's rows on the side that has more.
     """
     counts = F.expr("sum(n_old) AS n_old"), F.expr("sum(n_new) AS n_new")
     if "others" in comparison.scope:
@@ -75,7 +76,12 @@ def differing_ingredients(comparison: Comparison) -> DataFrame:
         )
     return (
         ingredients.withColumn("side", side())
-        .selectExpr(*comparison.row_key, "side", "if(side = 'both', varying, NULL) AS edited")
+        .selectExpr(
+            *comparison.row_key,
+            "side",
+            "if(side = 'both', varying, NULL) AS edited",
+            "greatest(n_old, n_new) AS n_rows",
+        )
         .where("edited IS DISTINCT FROM array()")
     )
 

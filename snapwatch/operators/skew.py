@@ -7,7 +7,7 @@ hot keys themselves.
 """
 
 from collections.abc import Sequence
-from math import ceil, sqrt
+from math import ceil, inf, sqrt
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -90,13 +90,18 @@ def lookup(
     return LookupTable(table, keys).join(rows, how, rescan=rescan)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], max_key_rows: float = inf
+) -> DataFrame:
     """Inner join where a key may have many distinct rows on both sides.
 
     The output of a key with too many matches is cut into a grid of tiles that go to different
-    tasks. Both inputs are read twice, so they should be checkpointed.
+    tasks. Both inputs are read twice, so they should be checkpointed. `max_key_rows`, a known bound
+    on one key's rows on either side, spares that pass if it rules out such a key.
     """
     spark = left.sparkSession
+    if (max_key_rows + 1) ** 2 <= size_limit(spark, HOT_GROUP_ROWS):
+        return left.join(right, list(keys))
     key_hash = f"{_key_hash(keys)} AS key_hash"
     sizes = (
         left.selectExpr(key_hash, "1D AS n_left", "0D AS n_right")

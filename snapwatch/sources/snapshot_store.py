@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from snapwatch.operators.series import SnapshotSeries
-from snapwatch.schema import SNAPSHOT_ROWS
+from snapwatch.schema import DISCLOSURE_KEY, SNAPSHOT_ROWS
 from snapwatch.sources.files import Folder, escape_glob
 from snapwatch.sources.store import Editions
 from snapwatch.sources.tables import literal_table
@@ -26,10 +26,17 @@ class SnapshotStore:
         self._editions = Editions(spark, path)
 
     def put(self, rows: DataFrame, dates: Sequence[date]) -> None:
-        """Store the rows of these dates in one write, replacing what the dates held before."""
+        """Store the rows of these dates in one write, replacing what the dates held before.
+
+        Disclosures are dealt to files by a hash of their key, and sorted there. Every later audit
+        thus reduces a disclosure to one row before its shuffle, however the rows were delivered.
+        Spark cuts the share of a giant disclosure into several files.
+        """
+        key = ["snapshot_date", *(name for name in DISCLOSURE_KEY if name in self.schema.names)]
+        chosen = rows.where(F.col("snapshot_date").isin(*dates)).selectExpr(*self.schema.names)
+        laid_out = chosen.hint("rebalance", *key).sortWithinPartitions(*key)
         with self._editions.begin("put") as edition:
-            chosen = rows.where(F.col("snapshot_date").isin(*dates)).selectExpr(*self.schema.names)
-            chosen.write.partitionBy("snapshot_date").parquet(edition.path)
+            laid_out.write.partitionBy("snapshot_date").parquet(edition.path)
             for day in dates:
                 edition.make(f"{_STORED}={day}")
 

@@ -1,11 +1,15 @@
 """What the plans read and shuffle, which decides how they behave on large data."""
 
 import re
+from itertools import groupby
 
 import pytest
 
+from snapwatch.operators.skew import tiled_join
 from snapwatch.queries.catalog import all_queries
 from snapwatch.queries.inputs import snapshots
+from snapwatch.schema import DISCLOSURE_KEY
+from snapwatch.sources.snapshot_store import SnapshotStore
 from tests.support import counted_jobs
 
 
@@ -39,6 +43,23 @@ def test_the_dates_of_a_partitioned_table_are_found_without_a_job(spark, messy_d
     assert not jobs
 
 
+def test_scattered_rows_of_a_disclosure_are_stored_together(spark, messy_dir, tmp_path):
+    series, store = snapshots(spark, messy_dir), SnapshotStore(spark, str(tmp_path))
+    store.put(series.rows.repartition(7), series.dates)
+    keys = store.read().rows.select("snapshot_date", *DISCLOSURE_KEY).collect()
+    assert len(keys) == series.rows.count()
+    assert len(list(groupby(keys))) == len(set(keys))
+
+
+def test_keys_are_counted_only_if_their_bound_allows_a_hot_one(spark):
+    rows = spark.range(10)
+    with counted_jobs(spark) as with_low_bound:
+        tiled_join(rows, rows, ["id"], max_key_rows=10)
+    with counted_jobs(spark) as with_high_bound:
+        tiled_join(rows, rows, ["id"], max_key_rows=1000)
+    assert with_high_bound and not with_low_bound
+
+
 def test_the_bytes_of_a_large_table_of_archives_are_not_shuffled(plan_of, tight_limits):
     shuffles = shuffled_columns(plan_of("schema_drift"))
     assert any("path" in columns for columns in shuffles)
