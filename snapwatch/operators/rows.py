@@ -47,13 +47,15 @@ def well_row_counts(comparison: Comparison) -> DataFrame:
 
     Only disclosures on both sides count. A row with m old and n new copies is shared m × n times,
     as a join on the whole row would have it, though no such join is run. A comparison
-    `for_report` has fetched the rows of these wells already; any other takes one scan.
+    `for_report` has fetched the rows of these wells already. Any other first finds the wells with
+    a changed disclosure, and shuffles the hashes of their rows alone.
     """
     if comparison.with_siblings:
         distinct_rows = comparison.touched_rows
     else:
-        by_row = keyed(comparison.rows).groupBy(*comparison.disclosure_key, "row_hash")
-        distinct_rows = by_row.agg(*side_counts())
+        wells = changed_disclosures(comparison).select(*comparison.well_key).distinct()
+        rows = lookup(keyed(comparison.rows), wells, comparison.well_key, "left_semi", rescan=True)
+        distinct_rows = rows.groupBy(*comparison.disclosure_key, "row_hash").agg(*side_counts())
     counts = ("n_shared", "n_old_only", "n_new_only")
     return (
         distinct_rows.groupBy(*comparison.disclosure_key)
