@@ -45,6 +45,8 @@ HINTS = ("none", *HINT_WORDS)
 _KIND_OF = {tag: KINDS.index(kind) for kind, tags in ELEMENT_KINDS.items() for tag in tags.split()}
 _HINT_OF = {word: HINTS.index(hint) for hint, words in HINT_WORDS.items() for word in words.split()}
 _PAGE, _TEXT, _BOX = map(KINDS.index, ("page", "text", "box"))
+_ADVERT = HINTS.index("advert")
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements whose content a browser does not show as the page's text.
 _UNSEEN = frozenset(
     "script style title template noscript svg iframe object canvas video audio "
@@ -63,6 +65,10 @@ _ENDED_BY = {
 }
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Hint words that are clear enough to count inside a longer one, such as `commentlist`.
+_HINT_STEM = re.compile("comment(?!a)|advert|sponsor|cookie|newsletter|breadcrumb|sidebar|footer")
+# Classes that tell an element's state, topic or spacing, not its part: `has-comments`, `tag-ads`.
+_MODIFIER = re.compile(r"(?<!\S)(has|with|no|tag|category|margin|padding|border|align)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -103,6 +109,7 @@ class _TreeBuilder(HTMLParser):
         self.nodes = [Node(-1, 0, _PAGE)]
         self._open = [_Open("", 0, 0, False, False)]
         self._n_open: Counter[str] = Counter()
+        self._closing_blocks = {*_KIND_OF, *_UNSEEN}
         self._pieces: list[str] = []
         self._n_link_chars = 0
 
@@ -124,7 +131,11 @@ class _TreeBuilder(HTMLParser):
             while self._open[at := self._open[-1].block_at].tag in ended:
                 self._close_from(at)
         outer = self._open[-1]
-        hint, hidden = _read_attributes(attrs) if attrs else (0, False)
+        hint, hidden = _read_attributes(tag, attrs) if attrs else (0, False)
+        # Between blocks, an advert is a box of its own even if it is a mere link or `<ins>`.
+        if kind is None and hint == _ADVERT and not any(map(str.strip, self._pieces)):
+            kind = _BOX
+            self._closing_blocks.add(tag)
         unseen = outer.unseen or hidden or tag in _UNSEEN
         node = outer.node
         if kind is not None and not unseen:
@@ -139,7 +150,7 @@ class _TreeBuilder(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         """An end tag closes all that was left open inside it, but an inline one closes no block."""
         if self._n_open[tag]:
-            inline = tag not in _KIND_OF and tag not in _UNSEEN and "-" not in tag
+            inline = tag not in self._closing_blocks and "-" not in tag
             for at in range(len(self._open) - 1, self._open[-1].block_at if inline else 0, -1):
                 if self._open[at].tag == tag:
                     self._close_from(at)
@@ -163,13 +174,23 @@ class _TreeBuilder(HTMLParser):
         del self._open[at:]
 
 
-def _read_attributes(attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:
+def _read_attributes(tag: str, attrs: list[tuple[str, str | None]]) -> tuple[int, bool]:
     """The element's hint, and whether it is hidden."""
     hints, hidden = [], False
     for name, value in attrs:
-        if name in _NAMING_ATTRIBUTES and value:
-            words = map(str.lower, _NAME_WORD.findall(value))
+        if value and _names_a_part(tag, name, value):
+            names = _MODIFIER.sub("", value)
+            words = [*map(str.lower, _NAME_WORD.findall(names)), *_HINT_STEM.findall(names.lower())]
             hints += filter(None, map(_HINT_OF.get, words))
+        elif name == "data-ad" or name.startswith("data-ad-"):
+            hints.append(_ADVERT)
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value or "")):
             hidden = True
     return min(hints, default=0), hidden
+
+
+def _names_a_part(tag: str, attribute: str, value: str) -> bool:
+    """A heading's id and a long label repeat the text, whose words may be any."""
+    if attribute == "aria-label":
+        return len(value.split()) <= 2
+    return attribute in _NAMING_ATTRIBUTES and not (attribute == "id" and tag in _HEADINGS)

@@ -113,6 +113,9 @@ class _Pages:
         titled = named & (self.titles > 0)
         self.promising = self._is("article", "main") | (self.hints == HINTS.index("content"))
         self.wraps = titled & (self.shares > 0.5) & (self.prose > 2 * self.titles)
+        # Some frameworks put a whole page, landmarks and all, inside one form.
+        landmarks = self.forest.sum_below(self._is("article", "main", "menu", "footer"))
+        self.wraps |= self._is("form") & (landmarks > 0) & (self.shares > 0.5)
         self.heads = titled & self.forest.any_above(self.promising)
         self.furniture = named & ~self.wraps & ~self.heads
         self.in_furniture = self.forest.any_above(self.furniture)
@@ -174,9 +177,10 @@ class _Pages:
         def by_shape(values: np.ndarray, bands: Sequence[float]) -> np.ndarray:
             return 3 * np.digitize(values, bands) + shape
 
-        yield self.kinds
-        yield self.hints
-        yield self.kinds[self.above]
+        kinds = np.where(self.wraps, KINDS.index("box"), self.kinds)
+        yield kinds
+        yield self.hints * ~self.wraps
+        yield kinds[self.above]
         yield np.select([self.furniture, self.wraps, self.heads, promising], [1, 2, 3, 4])
         yield self._relation_to(densest) * 2 + (shape > 0)
         yield self._relation_to(self._with_headline(densest, free)) * 2 + (shape > 0)

@@ -9,7 +9,7 @@ from itertools import product
 import numpy as np
 import pytest
 
-from snapwatch.llm.dom import page_nodes
+from snapwatch.llm.dom import HINTS, page_nodes
 from snapwatch.llm.extraction import extract_main_text, label_by_markup, train_extractor
 from snapwatch.llm.queries import read_corpus_table
 from snapwatch.llm.tree_model import FRAME, Evidence, Forest, TreeModel
@@ -78,6 +78,30 @@ def test_blocks_of_malformed_pages(page, blocks):
     assert found == (blocks.split("|") if isinstance(blocks, str) else blocks)
 
 
+@pytest.mark.parametrize(
+    "element, hint",
+    [
+        ("<div id=usercomments>", "comments"),
+        ("<div class=commentary>", "none"),
+        ("<div class='post has-comments tag-social'>", "content"),
+        ("<p class='margin-top border-bottom'>", "none"),
+        ("<h2 id=related-work>", "none"),
+        ("<div aria-label=Advertisement>", "advert"),
+        ("<div aria-label='The search for life'>", "none"),
+        ("<div data-ad-slot=3>", "advert"),
+        ("<ins class=adsbygoogle>", "advert"),
+    ],
+)
+def test_only_names_of_parts_are_hints(element, hint):
+    assert HINTS[page_nodes(element)[1].hint] == hint
+
+
+def test_an_inline_advert_ends_at_its_end_tag_and_splits_no_sentence():
+    nodes = page_nodes("<a class=ad><p>buy</a><p>one <a class=ad>two</a> three")
+    blocks = [(node.text, nodes[node.parent].parent) for node in nodes if node.text]
+    assert blocks == [("buy", 1), ("one two three", 0)]
+
+
 def unmarked_page(rng: random.Random, n_paragraphs: int, n_comments: int) -> tuple[str, str]:
     """A page of plain `div`s, in which only the tree tells the article from the comments."""
     lines = [prose(rng, 5), *(f"{prose(rng, rng.randint(1, 60))}." for _ in range(n_paragraphs))]
