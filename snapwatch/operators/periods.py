@@ -11,14 +11,19 @@ from pyspark.sql import functions as F
 from snapwatch.functions.aggregates import total
 from snapwatch.functions.hashing import cancels_out, hash_sum, row_hash
 from snapwatch.operators.series import SnapshotSeries, data_columns, date_literal, hashed
-from snapwatch.operators.skew import LookupTable, repeat_rows
+from snapwatch.operators.skew import LookupTable, group_wide_rows, repeat_rows
 from snapwatch.schema import DISCLOSURE_KEY
 
 
 def first_periods(snapshot: DataFrame) -> DataFrame:
     """One open period for each distinct row of a snapshot."""
-    distinct = snapshot.groupBy(*data_columns(snapshot), F.col("snapshot_date").alias("valid_from"))
-    return distinct.agg(date_literal(None).alias("valid_to"), F.count("*").alias("n_copies"))
+    return group_wide_rows(
+        snapshot.withColumnRenamed("snapshot_date", "valid_from"),
+        DISCLOSURE_KEY,
+        [*data_columns(snapshot), "valid_from"],
+        date_literal(None).alias("valid_to"),
+        F.count("*").alias("n_copies"),
+    )
 
 
 def extend_periods(open_periods: DataFrame, series: SnapshotSeries) -> DataFrame:
@@ -37,9 +42,10 @@ def extend_periods(open_periods: DataFrame, series: SnapshotSeries) -> DataFrame
     # `copies[i]` holds from `starts[i]` on, and `turns` are the indexes at which it changes.
     turns = f"filter(sequence(0, {len(days)}), i -> copies[i] IS DISTINCT FROM get(copies, i - 1))"
     return untouched.unionByName(
-        touched.unionByName(signed_rows, allowMissingColumns=True)
-        .groupBy(*columns)
-        .agg(
+        group_wide_rows(
+            touched.unionByName(signed_rows, allowMissingColumns=True),
+            DISCLOSURE_KEY,
+            columns,
             F.array(F.max("valid_from"), *days).alias("starts"),
             F.array(*(total("n_copies", where=counted) for counted in until)).alias("copies"),
         )
@@ -111,5 +117,6 @@ def _split(rows: DataFrame, changed: LookupTable) -> list[DataFrame]:
 
 
 def _net_copies(rows: DataFrame) -> DataFrame:
-    distinct = rows.groupBy(*(name for name in rows.columns if name != "n_copies"))
-    return distinct.agg(F.sum("n_copies").alias("n_copies")).where("n_copies <> 0")
+    columns = [name for name in rows.columns if name != "n_copies"]
+    distinct = group_wide_rows(rows, DISCLOSURE_KEY, columns, F.sum("n_copies").alias("n_copies"))
+    return distinct.where("n_copies <> 0")

@@ -5,10 +5,12 @@ from itertools import groupby
 
 import pytest
 
+from snapwatch.operators.periods import differences, extend_periods, first_periods
 from snapwatch.operators.skew import tiled_join
 from snapwatch.queries.catalog import all_queries
 from snapwatch.queries.inputs import snapshots
 from snapwatch.schema import DISCLOSURE_KEY
+from snapwatch.session import checkpoint
 from snapwatch.sources.snapshot_store import SnapshotStore
 from tests.support import counted_jobs
 
@@ -82,3 +84,18 @@ def test_hashes_stand_in_for_wide_rows(plan_of, name):
     shuffles = shuffled_columns(plan)
     assert shuffles and not any("ingredient_comment" in columns for columns in shuffles)
     assert not re.search("Python|MapInArrow|CartesianProduct|NestedLoop", plan)
+
+
+def assert_scans_hold_no_wide_rows(plan: str) -> None:
+    """A task that aggregates before its shuffle, and so holds its rows, sends partial totals."""
+    wide = [columns for columns in shuffled_columns(plan) if "ingredient_comment" in columns]
+    assert wide and not any(columns & {"count", "sum"} for columns in wide)
+
+
+def test_periods_are_counted_only_after_their_rows_are_dealt_out(spark, messy_dir, capsys):
+    series = snapshots(spark, messy_dir)
+    first, later = first_periods(series.on(series.dates[0])), series.only(series.dates[1:])
+    stored = checkpoint(first)
+    for periods in (first, extend_periods(stored, later), differences(stored, later)):
+        periods.explain("formatted")
+        assert_scans_hold_no_wide_rows(capsys.readouterr().out)

@@ -18,6 +18,7 @@ SIZE_SENSITIVE = [
     "feed_rollbacks",
     "flag_changed_disclosures",
     "restore_snapshot",
+    "row_version_history",
     "similar_refilings",
     "stream_feed_state",
 ]

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from snapwatch.operators import skew
 from snapwatch.operators.components import linked_groups
 from snapwatch.operators.running import earlier_count, earlier_max, earlier_min, with_running
-from snapwatch.operators.skew import lookup, repeat_rows, tiled_join
+from snapwatch.operators.skew import group_wide_rows, lookup, repeat_rows, tiled_join
 from snapwatch.schema import schema_of
 from snapwatch.sources.tables import literal_table
 from tests.support import tuples
@@ -38,6 +39,22 @@ def test_lookup(spark, skewed, how, budget):
     assert largest_share(joined) < 0.5
 
 
+@pytest.mark.parametrize("content", ["id", "id % 3", "0"])
+def test_group_wide_rows(skewed, content):
+    rows, columns = skewed.withColumn("content", F.expr(content)), ["key", "content"]
+    totals = (F.count("*"), F.max("value"))
+    groups = group_wide_rows(rows, ["key"], columns, *totals)
+    assert tuples(groups) == tuples(rows.groupBy(*columns).agg(*totals))
+    assert largest_share(groups) < 0.5
+
+
+@pytest.mark.parametrize("n_rows", [1000, 4000])
+def test_more_wide_rows_get_more_tasks(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(skew, "_MAX_WIDE_ROWS_PER_TASK", 200)
+    groups = group_wide_rows(spark.range(n_rows), ["id"], ["id"], F.count("*"))
+    assert largest_share(groups) * n_rows < 300
+
+
 def test_tiled_join(spark, skewed):
     left, right = skewed.where("id < 200"), skewed.where("id < 100").select("key", "value")
     joined = tiled_join(left, right, ["key"])
