@@ -7,7 +7,7 @@ from snapwatch.functions.aggregates import first_filled
 from snapwatch.functions.text import quoted
 from snapwatch.operators.comparison import Comparison, one_sided, side, side_counts
 from snapwatch.operators.series import keyed
-from snapwatch.operators.skew import lookup
+from snapwatch.operators.skew import group_wide_rows, lookup
 from snapwatch.schema import CARRIED_COLUMNS
 
 
@@ -34,12 +34,9 @@ def matched_rows(comparison: Comparison) -> DataFrame:
     key = comparison.disclosure_key
     unshared = comparison.disclosures().where(one_sided()).select(*key)
     content = [*comparison.scope, *map(quoted, comparison.columns)]
-    return (
-        lookup(keyed(comparison.rows), unshared, key, "left_anti", rescan=True)
-        .groupBy(*content)
-        .agg(*side_counts())
-        .select(*content, side().alias("side"), "n_old", "n_new")
-    )
+    shared = lookup(keyed(comparison.rows), unshared, key, "left_anti", rescan=True)
+    distinct = group_wide_rows(shared, key, content, *side_counts())
+    return distinct.select(*content, side().alias("side"), "n_old", "n_new")
 
 
 def well_row_counts(comparison: Comparison) -> DataFrame:

@@ -99,3 +99,8 @@ def test_periods_are_counted_only_after_their_rows_are_dealt_out(spark, messy_di
     for periods in (first, extend_periods(stored, later), differences(stored, later)):
         periods.explain("formatted")
         assert_scans_hold_no_wide_rows(capsys.readouterr().out)
+
+
+def test_rows_are_matched_only_after_they_are_dealt_out(spark, messy_dir, capsys):
+    all_queries()["row_diff"](spark, messy_dir).explain("formatted")
+    assert_scans_hold_no_wide_rows(capsys.readouterr().out)
