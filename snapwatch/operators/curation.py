@@ -2,19 +2,20 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapwatch.operators.ledger import first_seen_dates
 from snapwatch.operators.running import earlier_rows
-from snapwatch.operators.skew import LookupTable, lookup
+from snapwatch.operators.skew import KeySpread, LookupTable, lookup
 from snapwatch.schema import ATTEMPT_KEY, DATA_COLUMNS, DELIVERY_KEY
-from snapwatch.session import run_together
+from snapwatch.session import run_together, written_copy
 
 # Turns the rows of some deliveries into records with a delivery's key, `upload_key` and `bg_cas`.
 Curation = Callable[[DataFrame], DataFrame]
 
 _RECORD = (*ATTEMPT_KEY, "upload_key", "ingredient_key", "bg_cas")
+_INGREDIENT = ["upload_key", "ingredient_key"]
 
 
 def as_filed(rows: DataFrame) -> DataFrame:
@@ -48,23 +49,22 @@ def analysis_set(
     """Every row of a snapshot with its curated chemical, its companies and its first sighting.
 
     `bg_cas` is what all `records` of the row's upload and ingredient agree on. Each other table is
-    first reduced to one row per key, so none can multiply or drop rows.
+    first reduced to one row per key, so none can multiply or drop rows. The translations are added
+    last, so that they do not widen the rows before these are shuffled.
     """
-    ingredient = ["upload_key", "ingredient_key"]
-    agreed = "if(every(bg_cas IS NOT NULL) AND min(bg_cas) = max(bg_cas), min(bg_cas), NULL)"
     companies = _smallest(company_lookup, "raw_name", "company")
     facts = [
         _smallest(cas_lookup, "cas_number", "category").toDF("cas_number", "cas_category"),
         companies.toDF("operator_name", "operator_company"),
         companies.toDF("supplier_name", "supplier_company"),
-        first_seen_dates(ledger),
-        records.groupBy(*ingredient).agg(F.expr(f"{agreed} AS bg_cas")),
     ]
-    steps = (lambda table=table: LookupTable(table.dropna(), table.columns[:-1]) for table in facts)
-    rows, from_storage = snapshot, True
-    for table in run_together(snapshot.sparkSession, *steps):
-        rows = table.join(rows, "left", rescan=from_storage)
-        from_storage &= table.is_small
+    rows, *translations = run_together(
+        snapshot.sparkSession,
+        lambda: _with_upload_facts(snapshot.select(*DATA_COLUMNS), records, ledger),
+        *(lambda table=table: LookupTable(table.dropna(), table.columns[:-1]) for table in facts),
+    )
+    for table in translations:
+        rows = table.join(rows if table.is_small else written_copy(rows), "left", rescan=True)
     added = ("bg_cas", "cas_category", "operator_company", "supplier_company", "first_seen")
     return rows.select(*DATA_COLUMNS, *added)
 
@@ -103,5 +103,40 @@ def curation_gaps(snapshots: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _with_upload_facts(rows: DataFrame, records: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add `bg_cas` and `first_seen`, whose tables grow with the rows, in one shuffle by upload.
+
+    Rows meet their records in a window. A join would shuffle them once more, by ingredient, and so
+    part the rows of an upload, which compress well together. Only hot uploads are joined that way.
+    """
+    records = records.dropna(subset=_INGREDIENT).selectExpr(
+        *_INGREDIENT, "bg_cas", "bg_cas IS NULL AS unnamed"
+    )
+    both = rows.unionByName(records, allowMissingColumns=True)
+    spread = KeySpread(both, ["upload_key"])
+    bounds = {"lowest": F.min("bg_cas"), "highest": F.max("bg_cas"), "has_null": F.max("unnamed")}
+    agreed = F.expr("if(lowest = highest AND NOT has_null, lowest, NULL) AS bg_cas")
+
+    ingredient = Window.partitionBy(*_INGREDIENT)
+    light = (
+        spread.light(both)
+        .withColumns({name: bound.over(ingredient) for name, bound in bounds.items()})
+        .where(F.isnull("unnamed"))
+        .select(*rows.columns, agreed)
+        .join(spread.light(first_seen_dates(ledger)).hint("merge"), "upload_key", "left")
+    )
+    if spread.hot is None:
+        return light
+    chemicals = (
+        records.where(spread.hot)
+        .groupBy(*_INGREDIENT)
+        .agg(*(bound.alias(name) for name, bound in bounds.items()))
+        .select(*_INGREDIENT, agreed)
+    )
+    heavy = lookup(rows.where(spread.hot), chemicals, _INGREDIENT, "left", rescan=True)
+    first_seen = F.broadcast(first_seen_dates(ledger.where(spread.hot)))
+    return light.unionByName(heavy.join(first_seen, "upload_key", "left"))
+
+
 def _smallest(table: DataFrame, key: str, value: str) -> DataFrame:
     return table.groupBy(key).agg(F.min(value).alias(value))

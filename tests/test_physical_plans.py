@@ -5,14 +5,16 @@ from itertools import groupby
 
 import pytest
 
+from snapwatch.operators.curation import analysis_set
 from snapwatch.operators.periods import differences, extend_periods, first_periods
 from snapwatch.operators.skew import tiled_join
 from snapwatch.queries.catalog import all_queries
-from snapwatch.queries.inputs import snapshots
+from snapwatch.queries.inputs import latest_records, snapshots
 from snapwatch.schema import DISCLOSURE_KEY
-from snapwatch.session import checkpoint
+from snapwatch.session import BROADCAST_BYTES, checkpoint, default_settings
 from snapwatch.sources.snapshot_store import SnapshotStore
-from tests.support import counted_jobs
+from snapwatch.sources.tables import read_table
+from tests.support import counted_jobs, input_table
 
 
 @pytest.fixture
@@ -104,3 +106,18 @@ def test_periods_are_counted_only_after_their_rows_are_dealt_out(spark, messy_di
 def test_rows_are_matched_only_after_they_are_dealt_out(spark, messy_dir, capsys):
     all_queries()["row_diff"](spark, messy_dir).explain("formatted")
     assert_scans_hold_no_wide_rows(capsys.readouterr().out)
+
+
+def test_an_analysis_set_takes_its_rows_from_the_scan_through_one_shuffle(spark, messy_dir, capsys):
+    with default_settings(spark, {BROADCAST_BYTES: "0"}):
+        analysis_set(
+            snapshots(spark, messy_dir).current(),
+            latest_records(spark, messy_dir),
+            input_table(spark, "cas_lookup", []),
+            input_table(spark, "company_lookup", []),
+            read_table(spark, messy_dir, "upload_ledger"),
+        ).explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search("ReadSchema: .*job_start_date", plan)
+    assert sum("ingredient_comment" in columns for columns in shuffled_columns(plan)) == 1
+    assert not re.search(r"hashpartitioning\([^)]*ingredient_key", plan)

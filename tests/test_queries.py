@@ -21,6 +21,7 @@ SIZE_SENSITIVE = [
     "row_version_history",
     "similar_refilings",
     "stream_feed_state",
+    "build_analysis_set",
 ]
 
 
