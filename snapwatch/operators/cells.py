audit_delivered_columns: compare changed cells once, by ingredient

Symptom: An audit of all delivered columns shuffled 22 times the size of its archives.
Evidence: On 24 MB of archives, 329 of 523 MB shuffled came from turning every cell of the changed rows into a row of its own (1.8 million), anew for the events, the report and the column counts.
Fix: Known columns are compared in one row per ingredient, only unknown ones take a row per cell, and the three outputs share the differing ingredients and their value counts, which now hold both sides in one row.
Effect: at 1 GB of input CPU 1956 -> 1364 s, shuffle 9.10 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 26 -> 25 s, peak JVM execution memory of a task 503 -> 388 MB; at 6 GB of input CPU 7114 -> 4668 s, shuffle 55.68 -> 20.69 GB, spill 0.71 -> 0.71 GB, read 11.90 -> 11.90 GB, longest task 73 -> 64 s, peak JVM execution memory of a task 923 -> 923 MB; with hot keys, at 1 GB of input CPU 2092 -> 1281 s, shuffle 9.10 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 2.01 -> 2.01 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 503 -> 388 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from snapwatch.functions.aggregates import nulls_last, total
 from snapwatch.functions.text import literal, quoted, text_array
-from snapwatch.operators.comparison import Comparison, one_sided
+from snapwatch.operators.comparison import Comparison, one_sided, side_sums
 from snapwatch.operators.events import differing_ingredients
 from snapwatch.operators.skew import lookup, repeat_rows, tiled_join
 from snapwatch.schema import ATTEMPT_KEY, DISCLOSURE_KEY, HEADER_COLUMNS
@@ -24,7 +24,7 @@ def is_header() -> Column:
 
 def differing_cells(comparison: Comparison) -> DataFrame:
     """One row per differing cell of the affected wells, with its old and new value."""
-    pairs = checkpoint(_value_pairs(comparison, _value_counts(comparison)))
+    pairs = checkpoint(_value_pairs(comparison, _values_by_side(comparison)))
     return (
         repeat_rows(pairs, "n_cells")
         .select(*comparison.row_key, "field", "old_value", "new_value", "side")
@@ -44,7 +44,7 @@ def abridged_cells(comparison: Comparison) -> DataFrame:
         *comparison.row_key, "field", "is_new", F.when(~is_header(), F.col("value"))
     )
     rank = F.row_number().over(rivals.orderBy(F.asc_nulls_last("value")))
-    shortlist = _value_counts(comparison).withColumn("rank", rank).where("rank <= 2")
+    shortlist = _values_by_side(comparison).withColumn("rank", rank).where("rank <= 2")
 
     cell = nulls_last("ingredient_key", "old_value", "new_value")
     return (
@@ -117,23 +117,21 @@ def _cell_counts(comparison: Comparison) -> DataFrame:
     cell = [*comparison.row_key, "side", "field"]
     unequal_pairs = "sum(n_old) * sum(n_new) - sum(n_old * n_new)"
     return (
-        _value_counts(comparison)
-        .groupBy(*cell, "value")
-        .agg(F.expr("sum(if(is_new, 0, n)) AS n_old"), F.expr("sum(if(is_new, n, 0)) AS n_new"))
+        comparison.reused(_value_counts)
         .groupBy(*cell)
         .agg(F.expr(f"if(side = 'both', {unequal_pairs}, sum(n_old + n_new)) AS n_cells"))
     )
 
 
 def _value_counts(comparison: Comparison) -> DataFrame:
-    """How often, `n`, each `value` of an ingredient key's differing `field`s is old or `is_new`.
+    """The copies, `n_old` and `n_new`, of each `value` of an ingredient key's differing `field`s.
 
     `side` says where the key is found. A key on one side only differs in every field. No side has
     more values than the key's `n_rows`.
     """
     # Inside a struct, a null ingredient key joins like any other value.
     ingredient = F.expr("struct(ingredient_key) AS ingredient")
-    differing = differing_ingredients(comparison).select(
+    differing = comparison.reused(differing_ingredients).select(
         *comparison.disclosure_key,
         ingredient,
         "side",
@@ -150,15 +148,20 @@ def _value_counts(comparison: Comparison) -> DataFrame:
     return (
         rows.withColumn("field", F.explode("differing"))
         .withColumn("value", F.element_at("cells", position))
-        .selectExpr("*", "explode(map(false, n_old, true, n_new)) AS (is_new, n)")
-        .where("n > 0")
-        .groupBy(*comparison.row_key, "side", "n_rows", "field", "is_new", "value")
-        .agg(F.expr("sum(n) AS n"))
+        .groupBy(*comparison.row_key, "side", "n_rows", "field", "value")
+        .agg(*side_sums())
     )
 
 
+def _values_by_side(comparison: Comparison) -> DataFrame:
+    """`_value_counts` with a row for each side, old or `is_new`, that has the value `n` times."""
+    sides = "explode(map(false, n_old, true, n_new)) AS (is_new, n)"
+    counts = comparison.reused(_value_counts)
+    return counts.selectExpr("* EXCEPT (n_old, n_new)", sides).where("n > 0")
+
+
 def _value_pairs(comparison: Comparison, counts: DataFrame) -> DataFrame:
-    """Each distinct `old_value` and `new_value` among `_value_counts`, with its `n_cells`.
+    """Each distinct `old_value` and `new_value` among `_values_by_side`, with its `n_cells`.
 
     Only the distinct values of one differing cell are joined, and at most one match per value is
     discarded, so the work is proportional to the result.

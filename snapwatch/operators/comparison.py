@@ -5,8 +5,8 @@ of row hashes before anything is shuffled. Only the disclosures that turn out to
 changed have their wide rows fetched, and cell-level work is done on those alone.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +28,11 @@ def side_counts() -> tuple[Column, Column]:
     return F.expr("count_if(NOT is_new) AS n_old"), F.expr("count_if(is_new) AS n_new")
 
 
+def side_sums() -> tuple[Column, Column]:
+    """The aggregates `n_old` and `n_new` over rows that are counted already."""
+    return F.expr("sum(n_old) AS n_old"), F.expr("sum(n_new) AS n_new")
+
+
 def balance() -> Column:
     """The aggregate `balance`: the hashes of the new rows minus those of the old ones."""
     return hash_sum("row_hash", weight="if(is_new, 1, -1)").alias("balance")
@@ -67,6 +72,7 @@ class Comparison:
     label: Column
     scope: tuple[str, ...] = ()
     with_siblings: bool = False
+    _results: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def between(cls, old: DataFrame, new: DataFrame, label: str | None = None) -> "Comparison":
@@ -228,6 +234,17 @@ class Comparison:
         """The wells that have unmatched rows, computed once."""
         return LookupTable(self.unmatched_rows().select(*self.well_key).distinct(), self.well_key)
 
+    def reused(self, step: Callable[["Comparison"], DataFrame]) -> DataFrame:
+        """The result of a `step` that events, the report or the counts per column start from.
+
+        An audit of all columns makes all three, so there the step is computed once.
+        """
+        if "others" not in self.scope:
+            return step(self)
+        if step not in self._results:
+            self._results[step] = checkpoint(step(self))
+        return self._results[step]
+
 
 def _compared_cells(columns: Sequence[str], scope: Sequence[str]) -> list[str]:
     """SQL for the columns as text. Those that a row's pair does not compare read as null."""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from snapwatch.functions.aggregates import first_filled, nulls_last
 from snapwatch.functions.text import format_field_list, literal
-from snapwatch.operators.comparison import Comparison, side
+from snapwatch.operators.comparison import Comparison, one_sided, side, side_sums
 from snapwatch.operators.series import keyed
 from snapwatch.operators.skew import lookup
 from snapwatch.schema import CARRIED_COLUMNS, EDIT, REMOVAL
@@ -53,26 +53,21 @@ def differing_ingredients(comparison: Comparison) -> DataFrame:
     not all the same, which needs no pairing of rows however often the key repeats. `n_rows` counts
     the key's rows on the side that has more.
     """
-    counts = F.expr("sum(n_old) AS n_old"), F.expr("sum(n_new) AS n_new")
+    varying = ", ".join(
+        f"if({_varies(f'cells[{i}]')}, {literal(name)}, NULL)"
+        for i, name in enumerate(comparison.fields)
+    )
+    ingredients = (
+        comparison.changed_rows()
+        .groupBy(*comparison.row_key)
+        .agg(*side_sums(), F.expr(f"array_compact(array({varying})) AS varying"))
+    )
     if "others" in comparison.scope:
-        cells = F.explode(F.map_from_arrays(comparison.cell_names(), "cells"))
         ingredients = (
-            comparison.changed_rows()
-            .select(*comparison.row_key, "n_old", "n_new", cells.alias("field", "cell"))
-            .groupBy(*comparison.row_key, "field")
-            .agg(*counts, F.expr(f"if({_varies('cell')}, field, NULL) AS varying"))
+            ingredients.where(one_sided() | (F.size("varying") > 0))
+            .unionByName(_varying_others(comparison))
             .groupBy(*comparison.row_key, "n_old", "n_new")
-            .agg(F.expr("collect_list(varying) AS varying"))
-        )
-    else:
-        varying = ", ".join(
-            f"if({_varies(f'cells[{i}]')}, {literal(name)}, NULL)"
-            for i, name in enumerate(comparison.fields)
-        )
-        ingredients = (
-            comparison.changed_rows()
-            .groupBy(*comparison.row_key)
-            .agg(*counts, F.expr(f"array_compact(array({varying})) AS varying"))
+            .agg(F.expr("flatten(collect_list(varying)) AS varying"))
         )
     return (
         ingredients.withColumn("side", side())
@@ -99,7 +94,7 @@ def edit_summaries(comparison: Comparison, key: Sequence[str]) -> DataFrame:
         .select(*key, row_order.alias("row_order"))
     )
     return (
-        differing_ingredients(comparison)
+        comparison.reused(differing_ingredients)
         .select(*key, "side", F.explode_outer("edited").alias("field"))
         .unionByName(unmatched, allowMissingColumns=True)
         .groupBy(*key)
@@ -116,6 +111,23 @@ def _varies(cell: str) -> str:
     return f"min(xxhash64({cell})) < max(xxhash64({cell}))"
 
 
+def _varying_others(comparison: Comparison) -> DataFrame:
+    """One row for each ingredient key and unknown column in which its rows are `varying`.
+
+    These columns differ from feed to feed, so unlike the known ones they take a row per cell.
+    """
+    cells = F.slice("cells", len(comparison.fields) + 1, F.size("others"))
+    named_cells = F.explode(F.map_from_arrays("others", cells)).alias("field", "cell")
+    return (
+        comparison.changed_rows()
+        .select(*comparison.row_key, "n_old", "n_new", named_cells)
+        .groupBy(*comparison.row_key, "field")
+        .agg(*side_sums(), F.expr(f"{_varies('cell')} AS varies"))
+        .where("varies")
+        .select(*comparison.row_key, "n_old", "n_new", F.array("field").alias("varying"))
+    )
+
+
 def _removals(comparison: Comparison, removed_rows: DataFrame) -> DataFrame:
     labels = (first_filled(name, by="ingredient_key").alias(name) for name in CARRIED_COLUMNS)
     removed = removed_rows.groupBy(*comparison.disclosure_key).agg(*labels)
