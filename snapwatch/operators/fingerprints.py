stream_disclosure_changes: read each batch of snapshots once

Symptom: The disclosure feed read every batch twice, once only to list its dates.
Evidence: A stream's batch is read with all its columns, so on 2,941,974 rows that pass decoded every row again and took 18 of 145 s of JVM CPU.
Fix: The dates come from the checkpointed fingerprints, where keyless rows stay until then so that a snapshot of only such rows still counts.
Effect: at 1 GB of input CPU 933 -> 764 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.49 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 4006 -> 3267 s, shuffle 3.78 -> 3.79 GB, spill 0.00 -> 0.00 GB, read 21.72 -> 15.14 GB, longest task 36 -> 38 s, peak JVM execution memory of a task 201 -> 168 MB; with hot keys, at 1 GB of input CPU 937 -> 785 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 3.64 -> 2.56 GB, longest task 34 -> 24 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -23,15 +23,19 @@ def normalized_rows(snapshot: DataFrame) -> DataFrame:
     )
 
 
-def versions(snapshots: DataFrame) -> DataFrame:
-    """One row per date and disclosure with `n_rows` and `version`, a digest of its row multiset."""
+def versions(snapshots: DataFrame, with_keyless: bool = False) -> DataFrame:
+    """One row per date and disclosure with `n_rows` and `version`, a digest of its row multiset.
+
+    `with_keyless` keeps the rows that lack a key too, with null as a key like any other.
+    """
     return (
-        hashed(keyed(snapshots))
+        hashed(snapshots if with_keyless else keyed(snapshots))
         .groupBy("snapshot_date", *DISCLOSURE_KEY)
         .agg(F.count("*").alias("n_rows"), hash_sum("row_hash").alias("version"))
     )
 
 
-def fingerprints(snapshots: DataFrame) -> DataFrame:
+def fingerprints(snapshots: DataFrame, with_keyless: bool = False) -> DataFrame:
     """`versions` with the digest as text of fixed length, fit to be stored and published."""
-    return versions(snapshots).withColumn("digest", digest_text("version")).drop("version")
+    found = versions(snapshots, with_keyless)
+    return found.withColumn("digest", digest_text("version")).drop("version")

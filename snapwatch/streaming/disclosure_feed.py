@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, LongType
 
 from snapwatch.operators.fingerprints import fingerprints
-from snapwatch.operators.series import SnapshotSeries
+from snapwatch.operators.series import SnapshotSeries, keyed
 from snapwatch.operators.timeline import by_disclosure
 from snapwatch.schema import DISCLOSURE_KEY, SNAPSHOT_ROWS, schema_of
 from snapwatch.session import checkpoint, run_together
@@ -38,18 +38,24 @@ class DisclosureFeed:
 
     def _process(self, snapshots: DataFrame, label: str) -> None:
         passed = sorted(day for (day,) in self._dates.read(before=label).collect())
-        batch = SnapshotSeries.of(snapshots)
+        # Any use of a batch reads all its columns, so the dates are taken from its fingerprints.
+        # Keyless rows stay in until then: a snapshot that has no others still counts.
+        arrived = fingerprints(snapshots, with_keyless=True).withColumn("in_batch", F.lit(True))
+        last_seen = self._last_seen.read(before=label).withColumn("in_batch", F.lit(False))
+        by_date = by_disclosure().orderBy("snapshot_date")
+        neighbours = {
+            "before": F.lag(F.struct("snapshot_date", "n_rows", "digest")).over(by_date),
+            "seen_next": F.lead("snapshot_date").over(by_date),
+        }
+        appearances = checkpoint(arrived.unionByName(last_seen).withColumns(neighbours))
+        batch = SnapshotSeries.of(appearances.where("in_batch"))
         if passed and batch.dates and batch.dates[0] <= passed[-1]:
             raise ValueError(f"rows of {batch.dates[0]} came after the snapshot of {passed[-1]}")
 
-        appearances = fingerprints(snapshots).unionByName(self._last_seen.read(before=label))
-        series = SnapshotSeries(appearances, (*passed, *batch.dates))
-        neighbours = {
-            "before": F.lag(F.struct("snapshot_date", "n_rows", "digest")).over(by_disclosure()),
-            "seen_next": F.lead("snapshot_date").over(by_disclosure()),
-        }
-        linked = checkpoint(series.with_calendar(appearances).withColumns(neighbours))
-        changes = _changes(linked).where(F.col("snapshot_date").isin(*batch.dates))
+        linked = keyed(appearances)
+        series = SnapshotSeries(linked, (*passed, *batch.dates))
+        is_news = F.col("snapshot_date").isin(*batch.dates)
+        changes = _changes(series.with_calendar(linked)).where(is_news)
         run_together(
             self.spark,
             lambda: self.changes.append(changes, label),
