@@ -58,5 +58,5 @@ def removed_rows_vault(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored_snapshots(spark: SparkSession, data_dir: str) -> SnapshotStore:
     series = snapshots(spark, data_dir)
     store = SnapshotStore(spark, fresh_folder(spark, "snapshots"))
-    store.put(series.rows, series.dates)
+    store.put(series.rows, series.dates, rescan=True)
     return store

@@ -9,12 +9,18 @@ from pyspark.sql.types import StructType
 
 from snapwatch.operators.series import SnapshotSeries
 from snapwatch.schema import DISCLOSURE_KEY, SNAPSHOT_ROWS
+from snapwatch.session import default_settings
 from snapwatch.sources.files import Folder, escape_glob
 from snapwatch.sources.store import Editions
 from snapwatch.sources.tables import literal_table
 
 _STORED = "snapshot_date"
 _EXPIRED = "_expired"
+# A task that may keep a file open for each of its dates need not sort its rows by date.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 8
+# Every end of a file or of a task's input may cut a disclosure. A few are not worth a shuffle.
+_MAX_SPLIT_SHARE = 0.01
 
 
 class SnapshotStore:
@@ -25,17 +31,23 @@ class SnapshotStore:
         self.schema = schema
         self._editions = Editions(spark, path)
 
-    def put(self, rows: DataFrame, dates: Sequence[date]) -> None:
+    def put(self, rows: DataFrame, dates: Sequence[date], *, rescan: bool = False) -> None:
         """Store the rows of these dates in one write, replacing what the dates held before.
 
         Disclosures are dealt to files by a hash of their key, and sorted there. Every later audit
         thus reduces a disclosure to one row before its shuffle, however the rows were delivered.
         Spark cuts the share of a giant disclosure into several files.
+
+        `rescan` says that `rows` come straight from storage. Their keys are then read first, and
+        if the disclosures lie together already, the rows are written as they come.
         """
         key = ["snapshot_date", *(name for name in DISCLOSURE_KEY if name in self.schema.names)]
         chosen = rows.where(F.col("snapshot_date").isin(*dates)).selectExpr(*self.schema.names)
-        laid_out = chosen.hint("rebalance", *key).sortWithinPartitions(*key)
-        with self._editions.begin("put") as edition:
+        if rescan and _is_laid_out(chosen, key):
+            laid_out, settings = chosen, {_OPEN_FILES: str(_MAX_OPEN_FILES)}
+        else:
+            laid_out, settings = chosen.hint("rebalance", *key).sortWithinPartitions(*key), {}
+        with self._editions.begin("put") as edition, default_settings(self.spark, settings):
             laid_out.write.partitionBy("snapshot_date").parquet(edition.path)
             for day in dates:
                 edition.make(f"{_STORED}={day}")
@@ -78,3 +90,25 @@ class SnapshotStore:
                 if kind == _STORED:
                     live[day] = f"{edition.path}/{name}"
         return live, retired
+
+
+def _is_laid_out(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether the rows of nearly every key follow one another, and no task has many dates."""
+    position, task = F.monotonically_increasing_id(), F.spark_partition_id()
+    split_share, most_dates = (
+        rows.withColumns({"position": position, "task": task})
+        .groupBy("snapshot_date", F.xxhash64(*key))
+        .agg(
+            F.expr("max(position) - min(position) >= count(*) AS is_split"),
+            F.min("task").alias("task"),
+        )
+        .groupBy("task")
+        .agg(
+            F.count("*").alias("n_keys"),
+            F.count_if("is_split").alias("n_split"),
+            F.size(F.collect_set("snapshot_date")).alias("n_dates"),
+        )
+        .agg(F.sum("n_split") / F.sum("n_keys"), F.max("n_dates"))
+        .first()
+    )
+    return bool(most_dates) and most_dates < _MAX_OPEN_FILES and split_share <= _MAX_SPLIT_SHARE
